@@ -14,7 +14,7 @@ from linkgauge.sources.lake import Lake
 def forecast_model_fit(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Fit and store the model of every device and metric; report each one's trend and error."""
     models = fit_models(Dataset(spark, data_dir).silver)
-    stored = Lake.at(spark, output).forecast_models.replace(models)
+    stored = Lake.at(spark, output).table("forecast_models").replace(models)
     return stored.select(
         "device_id",
         "metric",

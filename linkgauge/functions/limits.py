@@ -10,7 +10,7 @@ from functools import reduce
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from linkgauge.functions.numeric import finite
+from linkgauge.functions.numeric import as_column, clamp, finite
 from linkgauge.schema import AVAILABILITY, LATENCY, METRICS, THROUGHPUT, Metric
 
 DIRECTIONS = {"above": operator.gt, "below": operator.lt}
@@ -33,6 +33,11 @@ class Limit:
         beyond = DIRECTIONS[self.direction](finite(value), self.threshold)
         return F.coalesce(beyond, F.lit(False))
 
+    def headroom(self, value: Column | str) -> Column:
+        """The distance to the threshold as a share of it, negative in breach, within -1 and 1."""
+        above = (as_column(value) - self.threshold) / (abs(self.threshold) or 1.0)
+        return clamp(-above if self.direction == "above" else above, -1.0, 1.0)
+
 
 # The service levels promised to clients, in milliseconds, Mbit/s and percent.
 SERVICE_LIMITS = (

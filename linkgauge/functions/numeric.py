@@ -37,6 +37,11 @@ def finite(value: Column | str) -> Column:
     return F.when(is_finite(value), as_column(value))
 
 
+def clamp(value: Column, low: Column | float, high: Column | float) -> Column:
+    """The value, moved into the range if it lies outside; null stays null."""
+    return F.when(value < low, low).when(value > high, high).otherwise(value)
+
+
 def stable(value: Column) -> Column:
     return F.round(value, STABLE_DECIMALS)
 

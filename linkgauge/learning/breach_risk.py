@@ -8,28 +8,43 @@ from pyspark.sql import Column, DataFrame, WindowSpec
 from pyspark.sql import functions as F
 
 from linkgauge.functions.limits import SERVICE_LIMITS, Limit, window_breaches
-from linkgauge.functions.numeric import finite, present, stable
+from linkgauge.functions.numeric import clamp, finite, present, stable
 from linkgauge.functions.time import minute_start
-from linkgauge.layers.silver import window_minute
-from linkgauge.learning.classifier import train
+from linkgauge.layers.silver import WINDOW_START, window_minute
+from linkgauge.learning.classifier import learn_probability
 from linkgauge.operators.frames import with_moving_frames
 from linkgauge.schema import MEAN_COLUMNS
-from linkgauge.sources.scratch import materialize
 
 AHEAD_MINUTES = 30
-_LONG_MINUTES = 30
-_SHORT_MINUTES = 4
+BACK_MINUTES = 30
 
-# Stands for a feature without data. It lies below all real values, so one cut sets it apart.
-_MISSING = -1e9
-_NOT_FEATURES = ("device_id", "minute", "breached_next")
+
+def recent_risks(silver: DataFrame, limits: Sequence[Limit] = SERVICE_LIMITS) -> DataFrame:
+    """The predicted ``risk`` beside the outcome, for the latest examples whose outcome is known.
+
+    Those lie 30 to 59 minutes before the newest window. The model learns from examples that are at
+    least 90 minutes old, so no label that it learns from reaches into the minutes it is tested on.
+    """
+    newest = silver.select(window_minute()).agg(F.max("minute")).first()[0] or 0
+    age = newest - F.col("minute")
+    teaching = examples(silver, limits).where(age >= 3 * AHEAD_MINUTES)
+    risk = learn_probability(teaching, _features(limits), "breached_next")
+
+    earliest_needed = minute_start(F.lit(newest - 2 * AHEAD_MINUTES - BACK_MINUTES).cast("bigint"))
+    latest = examples(silver.where(F.col(WINDOW_START) > earliest_needed), limits)
+    return latest.where(age.between(AHEAD_MINUTES, 2 * AHEAD_MINUTES - 1)).select(
+        "device_id",
+        minute_start("minute").alias("window_start"),
+        "breached_next",
+        stable(risk).alias("risk"),
+    )
 
 
 def examples(silver: DataFrame, limits: Sequence[Limit] = SERVICE_LIMITS) -> DataFrame:
-    """Each healthy device minute whose next half hour was observed, with features and a label.
+    """Each healthy device minute whose next half hour was observed, with its recent past.
 
-    The features use that minute and the half hour before it, never anything later.
-    ``breached_next`` says whether the device broke a limit in the 30 minutes after.
+    ``breached_next`` says whether the device broke a limit in the 30 minutes after. All other
+    columns describe that minute and the half hour before it, never anything later.
     """
     minutes = (
         silver.where(present("device_id"))
@@ -42,53 +57,38 @@ def examples(silver: DataFrame, limits: Sequence[Limit] = SERVICE_LIMITS) -> Dat
         )
     )
     framed = with_moving_frames(
-        minutes, ["device_id"], _recent_and_next, back=_LONG_MINUTES, ahead=AHEAD_MINUTES
-    )
-    healthy = framed.where(~F.col("breached") & present("breached_next")).drop("breached")
-    return healthy.withColumns(
-        {name: F.coalesce(finite(stable(F.col(name))), F.lit(_MISSING)) for name in _features(healthy)}
+        minutes, ["device_id"], _recent_and_next, back=BACK_MINUTES, ahead=AHEAD_MINUTES
     )
-
-
-def _features(rows: DataFrame) -> list[str]:
-    return [name for name in rows.columns if name not in _NOT_FEATURES]
+    return framed.where(~F.col("breached") & present("breached_next"))
 
 
 def _recent_and_next(in_order: WindowSpec) -> dict[str, Column]:
-    long, short = in_order.rangeBetween(-_LONG_MINUTES, 0), in_order.rangeBetween(-_SHORT_MINUTES, 0)
-    last_breach = F.max(F.when(F.col("breached"), F.col("minute"))).over(long)
-    columns = {
+    recent = in_order.rangeBetween(-BACK_MINUTES, 0)
+    return {
         "breached_next": F.bool_or("breached").over(in_order.rangeBetween(1, AHEAD_MINUTES)),
-        "reported_minutes": F.count("*").over(long),
-        "breach_share": F.avg(F.col("breached").cast("int")).over(long),
-        "minutes_since_breach": F.col("minute") - last_breach,
-        "anomaly_share": F.try_divide(F.sum("anomalies").over(long), F.sum("readings").over(long)),
+        "last_breach": F.max(F.when(F.col("breached"), F.col("minute"))).over(recent),
+        "recent_minutes": F.count("*").over(recent),
+        "recent_breaches": F.count_if("breached").over(recent),
+        "recent_anomalies": F.sum("anomalies").over(recent),
+        "recent_readings": F.sum("readings").over(recent),
+        **{f"recent_{name}": F.avg(name).over(recent) for name in MEAN_COLUMNS},
     }
-    for name in MEAN_COLUMNS:
-        columns[f"{name}_level"] = F.avg(name).over(long)
-        columns[f"{name}_drift"] = F.avg(name).over(short) - F.avg(name).over(long)
-    return columns
 
 
-def recent_risks(silver: DataFrame, limits: Sequence[Limit] = SERVICE_LIMITS) -> DataFrame:
-    """The predicted ``risk`` beside the outcome, for the latest examples whose outcome is known.
+def _features(limits: Sequence[Limit]) -> list[Column]:
+    """How often the device reports, how it has fared lately, and how near it is to each limit."""
 
-    Those lie 30 to 59 minutes before the newest window. The model learns from examples that are at
-    least 90 minutes old, so no label that it learns from reaches into the minutes it is tested on.
-    """
-    newest = silver.select(window_minute()).agg(F.max("minute")).first()[0] or 0
-    age = newest - F.col("minute")
-    teaches, tests = age >= 3 * AHEAD_MINUTES, age.between(AHEAD_MINUTES, 2 * AHEAD_MINUTES - 1)
+    def root_of_share(part: str, whole: str) -> Column:
+        return F.sqrt(clamp(F.try_divide(part, whole), 0.0, 1.0))
 
-    rows = materialize(examples(silver, limits).where(teaches | tests))
-    model = train(
-        rows.where(teaches),
-        _features(rows),
-        "breached_next",
-        max_depth=8,
-        max_bins=32,
-        min_leaf_share=0.005,
-    )
-    return model.with_probability(rows.where(tests), "risk").select(
-        "device_id", minute_start("minute").alias("window_start"), "breached_next", "risk"
-    )
+    features = [
+        F.log1p("readings"),
+        F.log1p("recent_minutes"),
+        root_of_share("recent_breaches", "recent_minutes"),
+        root_of_share("recent_anomalies", "recent_readings"),
+        F.try_divide(F.lit(1), F.col("minute") - F.col("last_breach")),
+    ]
+    for limit in limits:
+        mean = limit.metric.mean
+        features += [limit.headroom(mean), limit.headroom(f"recent_{mean}"), F.isnull(mean)]
+    return features

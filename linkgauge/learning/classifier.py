@@ -1,78 +1,40 @@
-"""A decision tree that comes out the same however its training rows are ordered or split."""
+"""Logistic regression, fitted by MLlib and applied as a plain column expression."""
 
 from __future__ import annotations
 
-import math
 from collections.abc import Sequence
-from dataclasses import dataclass
 
 from pyspark.ml.functions import array_to_vector
-from pyspark.ml.regression import DecisionTreeRegressionModel, DecisionTreeRegressor
+from pyspark.ml.regression import GeneralizedLinearRegression
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-_ROWS_PER_PARTITION = 200_000
-_MIN_PARTITIONS = 8
+from linkgauge.functions.numeric import zero_if_null
+from linkgauge.sources.scratch import materialize
 
+# The weights' last digits depend on the order in which tasks finish. Without them reruns agree.
+_WEIGHT_DECIMALS = 4
+# Just enough shrinkage to keep the weights finite when the labels can be separated perfectly.
+_RIDGE = 1e-5
 
-@dataclass(frozen=True)
-class Classifier:
-    """A fitted tree or, when the training rows did not show both labels, their share of trues."""
 
-    features: Sequence[str]
-    tree: DecisionTreeRegressionModel | None
-    base_rate: float
+def learn_probability(rows: DataFrame, features: Sequence[Column], label: str) -> Column:
+    """An expression for the probability that ``label`` is true, learnt from all the rows.
 
-    def with_probability(self, rows: DataFrame, name: str) -> DataFrame:
-        """Add the probability that each row's label is true."""
-        if self.tree is None:
-            return rows.withColumn(name, F.lit(self.base_rate))
-        scored = self.tree.transform(rows.withColumn("_features", _vector(self.features)))
-        return scored.select(*rows.columns, F.col("_share").alias(name))
-
-
-def _vector(features: Sequence[str]) -> Column:
-    return array_to_vector(F.array(*(F.col(name).cast("double") for name in features)))
-
-
-def train(
-    rows: DataFrame,
-    features: Sequence[str],
-    label: str,
-    *,
-    max_depth: int,
-    max_bins: int,
-    min_leaf_share: float,
-    seed: int = 42,
-) -> Classifier:
-    """Fit a tree on finite features and a boolean label, using all rows.
-
-    The tree is a regression on 0 and 1. That makes the same splits as a classification tree, but
-    does not merge leaves that share a majority, which would flatten the probabilities.
-
-    MLlib picks its candidate cuts from a sample that depends on partitioning and order. So the
-    rows are laid out by their values first, with equal rows merged into one weighted row.
+    Features should be of the order of 1; a null counts as 0. Every Newton step is one aggregation
+    over the stored features. The expression serves any frame or stream that has their columns.
+    Rows with only one kind of label give that label, and no rows give false.
     """
-    count, trues = rows.agg(F.count("*"), F.count_if(label)).first()
-    if trues in (0, count):
-        return Classifier(features, None, float(trues > 0))
-
-    partitions = max(_MIN_PARTITIONS, math.ceil(count / _ROWS_PER_PARTITION))
-    examples = (
-        rows.groupBy(*features, label)
-        .count()
-        .repartition(partitions, *features, label)
-        .sortWithinPartitions(*features, label)
-        .select(_vector(features).alias("_features"), F.col(label).cast("double"), "count")
-    )
-    learner = DecisionTreeRegressor(
-        featuresCol="_features",
-        labelCol=label,
-        weightCol="count",
-        predictionCol="_share",
-        maxDepth=max_depth,
-        maxBins=max_bins,
-        minWeightFractionPerNode=min_leaf_share,
-        seed=seed,
-    )
-    return Classifier(features, learner.fit(examples), trues / count)
+    values = [zero_if_null(feature.cast("double")) for feature in features]
+    names = [f"feature_{number}" for number in range(len(values))]
+    examples = materialize(rows.select(*values, F.col(label).cast("double")).toDF(*names, "label"))
+    share = examples.agg(F.avg("label")).first()[0] or 0.0
+    if share in (0.0, 1.0):
+        return F.lit(share)
+
+    vectors = examples.select(array_to_vector(F.array(*names)).alias("features"), "label")
+    model = GeneralizedLinearRegression(family="binomial", regParam=_RIDGE).fit(vectors)
+    log_odds = F.lit(round(model.intercept, _WEIGHT_DECIMALS))
+    for weight, value in zip(model.coefficients.toArray().tolist(), values):
+        log_odds += round(weight, _WEIGHT_DECIMALS) * value
+    return 1 / (1 + F.exp(-log_odds))

@@ -7,16 +7,18 @@ from datetime import timedelta
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from linkgauge.functions.limits import SERVICE_LIMITS
 from linkgauge.functions.numeric import all_finite, present
 from linkgauge.functions.time import micros
-from linkgauge.learning.classifier import train
+from linkgauge.learning.classifier import learn_probability
 from linkgauge.schema import READING_COLUMNS
 
 
 def classify_readings(readings: DataFrame, newest: timedelta = timedelta(minutes=10)) -> DataFrame:
     """The newest arrivals and all unlabelled readings, with their probability of being anomalous.
 
-    The model learns from the earlier labelled readings, and sees only their three metrics.
+    The model learns from the earlier labelled readings. It sees only each metric's headroom to its
+    service limit, which is bounded, so one wild or drifting metric cannot outvote the other two.
     Readings that lack a finite metric are neither learnt from nor judged.
     """
     last_arrival = readings.agg(F.max(F.unix_micros("arrived_at"))).first()[0] or 0
@@ -26,13 +28,7 @@ def classify_readings(readings: DataFrame, newest: timedelta = timedelta(minutes
     complete = readings.where(all_finite(*READING_COLUMNS)).select(
         "device_id", "arrived_at", *READING_COLUMNS, "is_anomaly"
     )
-    model = train(
-        complete.where(teaches),
-        READING_COLUMNS,
-        "is_anomaly",
-        max_depth=4,
-        max_bins=512,
-        min_leaf_share=0.0005,
-    )
-    judged = model.with_probability(complete.where(~teaches), "probability")
+    features = [limit.headroom(limit.metric.reading) for limit in SERVICE_LIMITS]
+    probability = learn_probability(complete.where(teaches), features, "is_anomaly")
+    judged = complete.where(~teaches).withColumn("probability", probability)
     return judged.withColumn("predicted", F.col("probability") > 0.5)

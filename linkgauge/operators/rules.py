@@ -2,17 +2,30 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from linkgauge.functions.limits import DIRECTIONS, any_of
+from linkgauge.functions.limits import DIRECTIONS, Limit, any_of
 from linkgauge.functions.numeric import is_finite
 from linkgauge.operators.joins import MAX_BROADCAST_ROWS, salt
 
+RULE_SCHEMA = "rule_id bigint, metric string, direction string, threshold double"
+
 # There are only three metrics to join on, so a shuffled join splits each this many ways.
 _RULE_COPIES = 64
 
 
+def rules_from_limits(spark: SparkSession, limits: Sequence[Limit]) -> DataFrame:
+    """Fixed limits as a rule table, numbered from 1."""
+    rows = [
+        (number, limit.metric.name, limit.direction, float(limit.threshold))
+        for number, limit in enumerate(limits, start=1)
+    ]
+    return spark.createDataFrame(rows, RULE_SCHEMA)
+
+
 def fire_rules(
     values: DataFrame, rules: DataFrame, value: str, max_broadcast_rows: int = MAX_BROADCAST_ROWS
 ) -> DataFrame:

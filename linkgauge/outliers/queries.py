@@ -20,7 +20,7 @@ def isolation_forest_fit(
 ) -> DataFrame:
     """Grow one forest on all Silver windows and store its nodes, to score without refitting."""
     nodes = fit_forest(Dataset(spark, data_dir).silver)
-    return Lake.at(spark, output).forest.replace(nodes)
+    return Lake.at(spark, output).table("forest").replace(nodes)
 
 
 def _saved_forest_scores(data: Dataset) -> DataFrame:

@@ -84,26 +84,26 @@ def window_kpis_backfill(
     spark: SparkSession, data_dir: str, output: str | None = None
 ) -> DataFrame:
     """Rebuild the one-minute windows from Bronze in batch, late readings included."""
-    target = Lake.at(spark, output).table("silver/backfilled")
+    target = Lake.at(spark, output).table("backfilled")
     return with_window_bounds(upkeep.backfill_silver(Dataset(spark, data_dir).readings, target))
 
 
 def silver_repair_merge(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Copy Silver, then insert the windows it lacks and replace those that Bronze knows better."""
-    data, copy = Dataset(spark, data_dir), Lake.at(spark, output).table("silver/repaired")
-    upkeep.store_windows(data.silver, copy)
+    data, copy = Dataset(spark, data_dir), Lake.at(spark, output).table("repaired")
+    upkeep.copy_for_repair(data.silver, copy)
     return with_window_bounds(upkeep.repair_silver(data.readings, copy)).drop("window_end")
 
 
 def silver_compaction(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Rewrite Silver into date partitions with each window once; report the rows per date."""
-    target = Lake.at(spark, output).table("silver/compacted")
+    target = Lake.at(spark, output).table("compacted")
     return upkeep.compact_silver(Dataset(spark, data_dir).silver, target)
 
 
 def kpi_rollups(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Roll the minute windows up to hours and days, weighted by readings."""
-    target = Lake.at(spark, output).table("gold/rollups")
+    target = Lake.at(spark, output).table("rollups")
     return upkeep.rebuild_rollups(Dataset(spark, data_dir).silver, target)
 
 

@@ -32,8 +32,13 @@ def backfill_silver(readings: DataFrame, target: Table) -> DataFrame:
     return store_windows(window_kpis(readings), target).drop("window_date")
 
 
+def copy_for_repair(silver: DataFrame, target: Table) -> None:
+    """Store a copy of Silver that repairs can change. The stream's own table is append-only."""
+    store_windows(silver.withColumn("merge_action", F.lit("kept")), target)
+
+
 def repair_silver(readings: DataFrame, silver: Table) -> DataFrame:
-    """Merge windows recomputed from Bronze into a table made by :func:`store_windows`.
+    """Merge windows recomputed from Bronze into a table made by :func:`copy_for_repair`.
 
     A missing window is inserted. A stored one is replaced only if Bronze has more readings for it
     than every stored copy, so a second merge changes nothing. Only the dates that Bronze covers
@@ -59,7 +64,7 @@ def repair_silver(readings: DataFrame, silver: Table) -> DataFrame:
         .where(action.isNotNull())
         .select(*recomputed.columns, action.alias("merge_action"))
     )
-    return table.read(spark, _REPAIRED_SCHEMA).fillna({"merge_action": "kept"}).drop("window_date")
+    return table.read(spark, _REPAIRED_SCHEMA).drop("window_date")
 
 
 def compact_silver(silver: DataFrame, target: Table) -> DataFrame:

@@ -10,7 +10,7 @@ from linkgauge.functions.time import DAY, HOUR, minute_start, slot_start
 from linkgauge.layers.silver import WINDOW_START, window_minute
 from linkgauge.operators.runs import minute_runs
 
-# 2^14 registers give a standard error of 0.8% in a sketch of 16 KB.
+# A sketch keeps the 2^14 least hashes, which gives a standard error of 0.8%.
 _SKETCH_BITS = 14
 _LATENCY_QUANTILES = {"p50": 0.5, "p95": 0.95, "p99": 0.99}
 
@@ -37,7 +37,8 @@ def owner_history(silver: DataFrame) -> DataFrame:
 def active_devices(silver: DataFrame) -> DataFrame:
     """Estimates of the devices that report, and that see anomalies, per hour, day and overall.
 
-    Only the hours read Silver. Days and the total are unions of the hours' HyperLogLog sketches.
+    Only the hours read Silver. Days and the total are unions of the hours' theta sketches. Their
+    estimate depends on the set of ids alone; that of a HyperLogLog sketch also on row order.
     """
     # Sketches ignore the empty string, which is a valid id, so they count the ids' hashes.
     device = F.xxhash64("device_id")
@@ -50,7 +51,7 @@ def active_devices(silver: DataFrame) -> DataFrame:
         .groupBy(slot_start(WINDOW_START, HOUR).alias("hour"))
         .agg(
             F.count("*").alias("window_count"),
-            *(F.hll_sketch_agg(ids, _SKETCH_BITS).alias(name) for name, ids in counted.items()),
+            *(F.theta_sketch_agg(ids, _SKETCH_BITS).alias(name) for name, ids in counted.items()),
         )
     )
     grain = F.when(present("hour"), "hour").when(present("day"), "day").otherwise("all")
@@ -59,7 +60,10 @@ def active_devices(silver: DataFrame) -> DataFrame:
         .rollup("day", "hour")
         .agg(
             F.sum("window_count").alias("window_count"),
-            *(F.hll_sketch_estimate(F.hll_union_agg(name)).alias(name) for name in counted),
+            *(
+                F.theta_sketch_estimate(F.theta_union_agg(name, _SKETCH_BITS)).alias(name)
+                for name in counted
+            ),
         )
         .where(F.col("window_count") > 0)
         .select(

@@ -10,9 +10,17 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import NumericType
 
 from linkgauge.functions.limits import reading_is_impossible, reading_is_incomplete
-from linkgauge.functions.numeric import finite, percent, present
-from linkgauge.functions.time import DAY, SECOND, elapsed, minute_number, slot_number, slot_start
-from linkgauge.layers.silver import with_window_bounds
+from linkgauge.functions.numeric import finite, percent, present, zero_if_null
+from linkgauge.functions.time import (
+    DAY,
+    MINUTE,
+    SECOND,
+    elapsed,
+    minute_number,
+    slot_number,
+    slot_start,
+)
+from linkgauge.layers.silver import with_window_bounds, with_window_start
 from linkgauge.operators.joins import null_safe_join
 from linkgauge.operators.quantiles import exact_quantiles
 from linkgauge.schema import READING_IDENTITY, SILVER_VALUES
@@ -82,6 +90,27 @@ def reading_faults(readings: DataFrame) -> DataFrame:
     return null_safe_join(counts, medians.drop("value_count"), ["device_id"])
 
 
+def layer_balance(readings: DataFrame, silver: DataFrame) -> DataFrame:
+    """Per event minute, the readings in Bronze beside those that Silver has counted.
+
+    The difference is in windows that are still open or came too late. Readings without a
+    readable time are counted under a null minute.
+    """
+    landed = readings.select(
+        slot_start("event_time", MINUTE).alias("window_start"), F.lit(1).alias("landed")
+    )
+    counted = with_window_start(silver).select("window_start", "reading_count")
+    return (
+        landed.unionByName(counted, allowMissingColumns=True)
+        .groupBy("window_start")
+        .agg(
+            F.count("landed").alias("bronze_readings"),
+            zero_if_null(F.sum("reading_count")).alias("silver_readings"),
+            F.count("reading_count").alias("silver_windows"),
+        )
+    )
+
+
 def watermark_losses(
     readings: DataFrame,
     delays_in_minutes: Sequence[int] = (1, 2, 5, 10, 30),

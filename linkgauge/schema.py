@@ -34,6 +34,10 @@ READING_COLUMNS = tuple(metric.reading for metric in METRICS)
 MEAN_COLUMNS = tuple(metric.mean for metric in METRICS)
 FORECAST_COLUMNS = tuple(metric.forecast for metric in METRICS)
 
+BRONZE_SCHEMA = (
+    "device_id string, client_id string, latency_ms double, throughput_mbps double, "
+    "availability_pct double, is_anomaly boolean, event_time timestamp, arrived_at timestamp"
+)
 # Two deliveries are the same reading when they agree in all of these columns.
 READING_IDENTITY = ("device_id", "client_id", "event_time", *READING_COLUMNS, "is_anomaly")
 

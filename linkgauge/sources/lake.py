@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from collections.abc import Mapping
+from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -10,51 +11,68 @@ from linkgauge.schema import SILVER_KEY, SILVER_SCHEMA, SILVER_VALUES
 from linkgauge.sources.scratch import new_folder
 from linkgauge.sources.tables import Table
 
+STANDARD_FOLDERS = {
+    "checkpoints": "checkpoints",
+    "bronze": "bronze/kpi-readings",
+    "accepted": "bronze/accepted",
+    "quarantine": "bronze/quarantine",
+    "silver": "silver/kpi-windows",
+    "backfilled": "silver/backfilled",
+    "repaired": "silver/repaired",
+    "compacted": "silver/compacted",
+    "gold": "gold/client-summary",
+    "rollups": "silver/rollups",
+    "outliers": "models/outliers",
+    "forest": "models/isolation-forest",
+    "forecasts": "models/forecasts",
+    "forecast_models": "models/forecast-models",
+}
+
 
 @dataclass(frozen=True)
 class Lake:
+    """``paths`` moves single entries of the layout elsewhere, for example to their own bucket."""
+
     root: str
     format: str = "parquet"
+    paths: Mapping[str, str] = field(default_factory=dict)
 
     @classmethod
     def at(cls, spark: SparkSession, root: str | None) -> Lake:
         """The lake at ``root`` or, without one, in a new scratch folder."""
         return cls(root or new_folder(spark, "lake"))
 
+    def path(self, name: str) -> str:
+        """Names outside the standard layout are those of live monitors."""
+        folder = STANDARD_FOLDERS.get(name, f"monitors/{name}")
+        return self.paths.get(name, f"{self.root}/{folder}")
+
     def table(self, name: str) -> Table:
-        return Table(f"{self.root}/{name}", self.format)
+        return Table(self.path(name), self.format)
 
     @property
     def checkpoints(self) -> str:
-        return f"{self.root}/checkpoints"
+        return self.path("checkpoints")
 
     @property
     def bronze(self) -> Table:
-        return self.table("bronze/kpi-readings")
+        return self.table("bronze")
 
     @property
     def silver(self) -> Table:
-        return self.table("silver/kpi-windows")
+        return self.table("silver")
 
     @property
     def gold(self) -> Table:
-        return self.table("gold/client-summary")
+        return self.table("gold")
 
     @property
     def outliers(self) -> Table:
-        return self.table("models/outliers")
-
-    @property
-    def forest(self) -> Table:
-        return self.table("models/isolation-forest")
+        return self.table("outliers")
 
     @property
     def forecasts(self) -> Table:
-        return self.table("models/forecasts")
-
-    @property
-    def forecast_models(self) -> Table:
-        return self.table("models/forecast-models")
+        return self.table("forecasts")
 
 
 def read_silver(spark: SparkSession, silver: Table) -> DataFrame:

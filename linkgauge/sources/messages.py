@@ -8,16 +8,11 @@ from __future__ import annotations
 
 from collections.abc import Mapping
 from dataclasses import dataclass, field
-from typing import Protocol
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 
-class MessageSource(Protocol):
-    def stream(self, spark: SparkSession) -> DataFrame: ...
-
-
 @dataclass(frozen=True)
 class Topic:
     """A Kafka topic. The session needs Spark's Kafka connector.

@@ -40,6 +40,8 @@ class KeyedTable:
         are collected, and must not be null.
         """
         spark, schema = changes.sparkSession, changes.schema
+        if files.exists(spark, f"{self.table.path}/_spark_metadata"):
+            raise ValueError(f"{self.table.path} belongs to a stream's commit log; use a copy")
         stored = self.read(spark, schema)
         staging = files.OwnFolder(spark, self.table.path, "_staged")
         staged = self._staged(staging.name)

@@ -27,14 +27,16 @@ _QUIET_SCHEMA = (
 )
 
 
-def keep_current(rows: DataFrame, key: str, table: Table, job: StreamJob, buckets: int = 8) -> None:
-    """Keep one stored row per key of a streaming aggregate.
+def keep_current(
+    name: str, rows: DataFrame, key: str, table: Table, job: StreamJob, buckets: int = 8
+) -> None:
+    """Keep one stored row per key of a streaming aggregate, with its checkpoint under ``name``.
 
     The table is partitioned by a hash of the key into ``buckets``, a number that must stay the
     same for its life. A batch rewrites only the buckets in which a row changed.
     """
     bucketed = rows.withColumn("bucket", F.pmod(F.xxhash64(key), F.lit(buckets)))
-    job.run(job.updating("current", bucketed, KeyedTable(table, [key], "bucket").upsert))
+    job.run(job.updating(name, bucketed, KeyedTable(table, [key], "bucket").upsert))
 
 
 def latest_readings(readings: DataFrame) -> DataFrame:

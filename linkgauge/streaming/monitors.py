@@ -13,6 +13,8 @@ from linkgauge.outliers.forest import score_rows
 from linkgauge.schema import MEAN_COLUMNS, METRICS, SILVER_KEY, Metric
 from linkgauge.streaming.ingest import WATERMARK_DELAY
 
+SCORE_CUTOFF = 0.6
+
 # Merges sessions before the shuffle, so that a flooding device sends sessions and not readings.
 BURST_SETTINGS = {"spark.sql.streaming.sessionWindow.merge.sessions.in.local.partition": "true"}
 
@@ -73,7 +75,9 @@ def anomaly_bursts(
     )
 
 
-def outlying_windows(silver: DataFrame, forest_nodes: DataFrame, cutoff: float = 0.6) -> DataFrame:
+def outlying_windows(
+    silver: DataFrame, forest_nodes: DataFrame, cutoff: float = SCORE_CUTOFF
+) -> DataFrame:
     """The windows that score above the cutoff under a saved forest. It keeps no state."""
     windows = silver.where(all_finite(*MEAN_COLUMNS)).select(*SILVER_KEY, *MEAN_COLUMNS)
     return score_rows(with_window_start(windows), forest_nodes).where(F.col("score") > cutoff)

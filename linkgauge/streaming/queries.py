@@ -16,10 +16,12 @@ from linkgauge.functions.time import slot_number
 from linkgauge.layers.bronze import parse_messages
 from linkgauge.layers.gold import client_summary
 from linkgauge.layers.silver import with_window_bounds
+from linkgauge.reports.quality import layer_balance
 from linkgauge.session import with_settings
 from linkgauge.sources.dataset import Dataset
 from linkgauge.sources.lake import Lake, read_silver
 from linkgauge.streaming import current, ingest, monitors
+from linkgauge.streaming.live import run_live
 from linkgauge.streaming.replay import deliveries, even_deliveries, ordered_deliveries
 from linkgauge.streaming.runner import StreamJob
 
@@ -44,7 +46,7 @@ def _kept_current(
     table = lake.table("current")
     for stream in even_deliveries(rows, runs):
         summary = aggregate(stream)
-        current.keep_current(summary, key, table, _backlog_job(lake))
+        current.keep_current("current", summary, key, table, _backlog_job(lake))
     return table.read_or_empty(rows.sparkSession, summary.schema).select(summary.columns)
 
 
@@ -58,6 +60,21 @@ def telemetry_stream_job(
     return with_window_bounds(read_silver(spark, lake.silver))
 
 
+def live_topic_ingest(
+    spark: SparkSession, data_dir: str, output: str | None = None, trigger: str = "250 milliseconds"
+) -> DataFrame:
+    """Rehearse the unattended job, with the stored messages standing in for the broker's topic.
+
+    It runs on a timer, as in production, until it has caught up, and returns the readings that
+    reached each layer per minute. For a real topic use :func:`linkgauge.streaming.live.run_live`.
+    """
+    lake = Lake.at(spark, output)
+    messages = Dataset(spark, data_dir, streaming=True).messages
+    run_live(messages, lake, trigger, until_idle=True)
+    readings = lake.bronze.read(spark, "event_time timestamp")
+    return layer_balance(readings, read_silver(spark, lake.silver))
+
+
 def stream_bronze_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Land every message in Bronze exactly once, with a stop and a restart halfway."""
     lake = Lake.at(spark, None)
@@ -80,7 +97,7 @@ def stream_silver_restart(spark: SparkSession, data_dir: str) -> DataFrame:
 def message_quarantine(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Split the messages into accepted and quarantined ones, and list the latter with a reason."""
     lake = Lake.at(spark, output)
-    accepted, quarantine = lake.table("bronze/accepted"), lake.table("bronze/quarantine")
+    accepted, quarantine = lake.table("accepted"), lake.table("quarantine")
     messages = Dataset(spark, data_dir, streaming=True).messages
     ingest.quarantine_messages(messages, accepted, quarantine, _backlog_job(lake))
     return quarantine.read(spark, "message_id bigint, reason string, payload_bytes bigint")
@@ -122,7 +139,10 @@ def stream_anomaly_bursts(
 
 
 def stream_outlier_scoring(
-    spark: SparkSession, data_dir: str, output: str | None = None, cutoff: float = 0.6
+    spark: SparkSession,
+    data_dir: str,
+    output: str | None = None,
+    cutoff: float = monitors.SCORE_CUTOFF,
 ) -> DataFrame:
     """The Silver windows that score above the cutoff under the saved forest, as they arrive."""
     silver = Dataset(spark, data_dir, streaming=True).silver

@@ -20,12 +20,12 @@ class StreamJob:
     """Where a job keeps its checkpoints, one per output, and how often it takes a batch.
 
     With ``trigger=None`` the job works off what is waiting and ends. Otherwise it runs until an
-    output stops or fails, or until ``until``, which is asked with the running queries, says so.
+    output stops or fails or, with ``until_idle``, until a trigger finds nothing left to do.
     """
 
     checkpoints: str
     trigger: str | None = DEFAULT_TRIGGER
-    until: Callable[[list[StreamingQuery]], bool] | None = None
+    until_idle: bool = False
 
     def appending(
         self, name: str, rows: DataFrame, table: Table, partition_by: str | None = None
@@ -50,19 +50,11 @@ class StreamJob:
             for output in outputs:
                 queries.append(output.start())
                 on_exit.callback(queries[-1].stop)
-            while (running := self._still_running(queries)) is not None:
-                running.awaitTermination(_POLL_SECONDS)
-
-    def _still_running(self, queries: list[StreamingQuery]) -> StreamingQuery | None:
-        """A query to wait for, or ``None`` when the job is over."""
-        active = [query for query in queries if query.isActive]
-        for query in queries:
-            if query not in active:
-                query.awaitTermination()
-        one_stopped = self.trigger is not None and len(active) < len(queries)
-        if not active or one_stopped or (self.until and self.until(queries)):
-            return None
-        return active[0]
+            if self.until_idle:
+                for query in queries:
+                    query.processAllAvailable()
+            else:
+                _await(queries, ended=any if self.trigger else all)
 
     def _writer(self, name: str, rows: DataFrame, mode: str) -> DataStreamWriter:
         trigger = {"processingTime": self.trigger} if self.trigger else {"availableNow": True}
@@ -71,3 +63,9 @@ class StreamJob:
             .option("checkpointLocation", f"{self.checkpoints}/{name}")
             .trigger(**trigger)
         )
+
+
+def _await(queries: list[StreamingQuery], ended: Callable[[list[bool]], bool]) -> None:
+    """Wait on these queries only; the session's own wait would also wake for unrelated ones."""
+    while not ended([query.awaitTermination(_POLL_SECONDS) for query in queries]):
+        pass

@@ -2,29 +2,22 @@
 
 from __future__ import annotations
 
+import io
 import math
+from contextlib import redirect_stdout
 from pathlib import Path
 
 import duckdb
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-TABLES = (
-    "kpi_messages",
-    "bronze_readings",
-    "silver_windows",
-    "served_outliers",
-    "served_forecasts",
-    "store_objects",
-    "alert_rules",
-    "forest_nodes",
-)
+from tests.build import SCHEMAS
 
 
 def run_sql(sql: str, data_dir: str) -> pa.Table:
     with duckdb.connect() as connection:
         connection.execute("SET TimeZone = 'UTC'")
-        for name in TABLES:
+        for name in SCHEMAS:
             path = Path(data_dir, f"{name}.parquet")
             if path.exists():
                 source = path / "*.parquet" if path.is_dir() else path
@@ -37,6 +30,18 @@ def records(result: DataFrame | pa.Table) -> list[dict]:
     return (result.toArrow() if isinstance(result, DataFrame) else result).to_pylist()
 
 
+def tuples(result: DataFrame, *columns: str) -> list[tuple]:
+    """The given columns, or all, as rows in ascending order with nulls first."""
+    chosen = result.select(*columns or result.columns)
+    return [tuple(row.values()) for row in records(chosen.orderBy(*chosen.columns))]
+
+
+def plan_of(result: DataFrame) -> str:
+    with redirect_stdout(io.StringIO()) as printed:
+        result.explain("formatted")
+    return printed.getvalue()
+
+
 def assert_same_rows(
     actual: DataFrame | pa.Table, expected: DataFrame | pa.Table, tolerance: float = 1e-9
 ) -> None:
