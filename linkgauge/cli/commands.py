@@ -93,6 +93,9 @@ def monitor(spark: SparkSession, options: Namespace) -> Outcome:
     def append(rows: DataFrame) -> None:
         job.run(job.appending(name, rows, table))
 
+    def upsert(rows: DataFrame, key: str) -> None:
+        current.keep_current(name, rows, key, table, job, options.buckets)
+
     with with_settings(spark, {**LARGE_STATE_SETTINGS, **monitors.BURST_SETTINGS}):
         match name:
             case "distinct-readings":
@@ -107,13 +110,11 @@ def monitor(spark: SparkSession, options: Namespace) -> Outcome:
                 forest = lake.table("forest").read(spark)
                 append(monitors.outlying_windows(windows(), forest, options.cutoff))
             case "client-summary":
-                current.keep_current(name, client_summary(windows()), "client_id", table, job)
+                upsert(client_summary(windows()), "client_id")
             case "device-status":
-                latest = current.latest_readings(readings())
-                current.keep_current(name, latest, "device_id", table, job)
+                upsert(current.latest_readings(readings()), "device_id")
             case "device-outlook":
-                outlook = current.half_hour_outlook(windows())
-                current.keep_current(name, outlook, "device_id", table, job)
+                upsert(current.half_hour_outlook(windows()), "device_id")
             case "silences":
                 current.watch_for_silence(readings(), table, job)
     return {"table": table.path}

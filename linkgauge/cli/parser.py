@@ -9,6 +9,7 @@ from linkgauge.cli import commands
 from linkgauge.functions.limits import Limit
 from linkgauge.outliers.detection import CONTAMINATION
 from linkgauge.schema import METRICS
+from linkgauge.streaming.current import BUCKETS
 from linkgauge.streaming.ingest import WATERMARK_DELAY
 from linkgauge.streaming.monitors import SCORE_CUTOFF
 from linkgauge.streaming.runner import DEFAULT_TRIGGER
@@ -93,6 +94,7 @@ def _monitor(sub: ArgumentParser) -> None:
     sub.add_argument("name", choices=commands.MONITORS)
     sub.add_argument("--rules", metavar="PATH", help="alert rules (default: the service limits)")
     sub.add_argument("--cutoff", type=float, default=SCORE_CUTOFF, help="least outlier score")
+    sub.add_argument("--buckets", type=int, default=BUCKETS, help="partitions of an upserted table")
 
 
 def _run_time(sub: ArgumentParser) -> None:

@@ -7,49 +7,22 @@ and the model is solved on the sum of those vectors.
 
 from __future__ import annotations
 
-import math
-from collections.abc import Iterator
-from typing import NamedTuple
-
-import numpy as np
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from linkgauge.forecasting import solver
+from linkgauge.forecasting.batches import SOLVED_SCHEMA, Block, reduce_blocks, solve_series
+from linkgauge.forecasting.cycles import CYCLES, FREQUENCIES, PHASES, Cycle
+from linkgauge.forecasting.solver import MAX_CHANGEPOINTS
 from linkgauge.functions.metrics import per_metric
-from linkgauge.functions.numeric import finite, present, zero_if_null
+from linkgauge.functions.numeric import array_total, double_array, finite, present, zero_if_null
 from linkgauge.functions.time import MINUTES_PER_DAY
 from linkgauge.layers.silver import window_minute
 from linkgauge.schema import METRICS, MIN_HISTORY_ROWS, Metric
 
-
-class Cycle(NamedTuple):
-    name: str
-    period_days: float
-    order: int
-    min_span_days: int
-
-
-# Each cycle's period, its number of harmonics, and the history that switches it on.
-CYCLES = (Cycle("daily", 1, 4, 2), Cycle("weekly", 7, 3, 14), Cycle("yearly", 365.25, 10, 730))
-
-# Cycle term i is sin(frequency * minutes + phase): a sine and a cosine for each harmonic.
-_FREQUENCIES = [
-    2 * math.pi * harmonic / (cycle.period_days * MINUTES_PER_DAY)
-    for cycle in CYCLES
-    for harmonic in range(1, cycle.order + 1)
-    for _ in ("sine", "cosine")
-]
-_PHASES = [0.0, math.pi / 2] * (len(_FREQUENCIES) // 2)
-
 BLOCK_MINUTES = 7 * MINUTES_PER_DAY
 
-_SERIES = ("device_id", "metric", "point_count", "first_minute", "last_minute", "least", "greatest")
-_FITTED = (
-    "offset double, slope double, changepoints array<double>, slope_changes array<double>, "
-    "cycle_weights array<double>, scaled_mean double, scaled_rmse double"
-)
+_EXTENT = ("point_count", "first_minute", "last_minute", "least", "greatest")
+_SERIES = ("device_id", "metric", *_EXTENT, "value_scale", "cycle_terms")
 
 
 def fit_models(
@@ -67,41 +40,28 @@ def fit_models(
         .select("device_id", window_minute(), *(finite(m.mean).alias(m.name) for m in METRICS))
         .withColumn("block", F.floor(F.col("minute") / block_minutes))
     )
-
-    def series_block(metric: Metric) -> dict[str, Column]:
-        extent = {name: F.col(metric.name)[name] for name in (*_SERIES[2:], "rows_before")}
-        points = {name: F.col(f"points.{metric.name}_{name}") for name in ("weight", "mean")}
-        scatter = F.col(f"{metric.name}_scatter")
-        return {**extent, **points, "minute": F.col("points.minute"), "scatter": scatter}
-
-    blocks = (
-        _block_points(history)
-        .join(_block_places(history, min_device_rows), ["device_id", "block"])
-        .select("device_id", "block", per_metric(series_block))
-        .where(_span() > 0)
-        .withColumns({"value_scale": _value_scale(), "cycle_terms": _cycle_terms()})
-    )
-    numbers = F.struct(*blocks.drop("device_id", "metric").columns)
-    sums = F.arrow_udf(_reduce_blocks, "array<double>")(numbers).alias("sums")
-    fitted = F.arrow_udf(_solve_series, _FITTED).asNondeterministic()("sums", "cycle_terms")
+    sums = F.arrow_udf(reduce_blocks, "array<double>")(*Block._fields)
+    # The mark only keeps Spark from solving again for each field or filter that reads the result.
+    solve = F.arrow_udf(solve_series, SOLVED_SCHEMA).asNondeterministic()
     return _describe(
-        blocks.select(*_SERIES, "value_scale", "cycle_terms", "block", sums)
-        .groupBy(*_SERIES, "value_scale", "cycle_terms")
+        _series_blocks(history, min_device_rows)
+        .select(*_SERIES, "block", sums.alias("sums"))
+        .groupBy(*_SERIES)
         .agg(F.sort_array(F.collect_list(F.struct("block", "sums")))["sums"].alias("sums"))
-        .withColumn("fitted", fitted)
+        .withColumn("fitted", solve("sums", "cycle_terms"))
     )
 
 
 def predict(model: Column, minute: Column) -> Column:
     """A model's value at a minute from its last one onwards. See :func:`forecast_terms`."""
     elapsed = minute - model["first_minute"]
-    frequencies, phases = F.lit(_FREQUENCIES), F.lit(_PHASES)
-    terms = F.transform(
-        model["cycle_weights"], lambda weight, i: weight * F.sin(frequencies[i] * elapsed + phases[i])
-    )
-    cycles = F.aggregate(terms, F.lit(0.0), lambda total, term: total + term)
+
+    def term(weight: Column, index: Column) -> Column:
+        angle = double_array(FREQUENCIES)[index] * elapsed + double_array(PHASES)[index]
+        return weight * F.sin(angle)
+
     trend = model["end_level"] + model["end_slope"] * (minute - model["last_minute"])
-    return trend + model["value_scale"] * cycles
+    return trend + model["value_scale"] * array_total(F.transform(model["cycle_weights"], term))
 
 
 def forecast_terms() -> Column:
@@ -127,6 +87,24 @@ def _value_scale() -> Column:
     return F.coalesce(F.nullifzero(F.greatest(F.abs("least"), F.abs("greatest"))), F.lit(1.0))
 
 
+def _series_blocks(history: DataFrame, min_device_rows: int) -> DataFrame:
+    """One row per device, metric and block, with the fields of :class:`Block`."""
+
+    def fields(metric: Metric) -> dict[str, Column]:
+        place = {name: F.col(metric.name)[name] for name in (*_EXTENT, "rows_before")}
+        points = {name: F.col(f"points.{metric.name}_{name}") for name in ("weight", "mean")}
+        scatter = F.col(f"{metric.name}_scatter")
+        return {**place, **points, "minute": F.col("points.minute"), "scatter": scatter}
+
+    return (
+        _block_points(history)
+        .join(_block_places(history, min_device_rows), ["device_id", "block"])
+        .select("device_id", "block", per_metric(fields))
+        .where(_span() > 0)
+        .withColumns({"value_scale": _value_scale(), "cycle_terms": _cycle_terms()})
+    )
+
+
 def _block_points(history: DataFrame) -> DataFrame:
     """One row per device and block, holding at most one point for each minute of the block."""
     moments = {}
@@ -170,52 +148,6 @@ def _block_places(history: DataFrame, min_device_rows: int) -> DataFrame:
     )
 
 
-def _each_list(lists: pa.ListArray) -> Iterator[np.ndarray]:
-    values, offsets = lists.values.to_numpy(), lists.offsets.to_numpy()
-    return (values[start:end] for start, end in zip(offsets, offsets[1:]))
-
-
-def _reduce_blocks(blocks: pa.Array) -> pa.Array:
-    """The sums of each block in a batch."""
-    fields = {
-        field.name: _each_list(values) if pa.types.is_list(field.type) else values.to_numpy()
-        for field, values in zip(blocks.type, blocks.flatten())
-    }
-    sums = []
-    for values in zip(*fields.values()):
-        block = dict(zip(fields, values))
-        measured, terms, scale = block["weight"] > 0, block["cycle_terms"], block["value_scale"]
-        elapsed = block["minute"][measured] - block["first_minute"]
-        z = np.column_stack(
-            [
-                np.ones(len(elapsed)),
-                elapsed / (block["last_minute"] - block["first_minute"]),
-                np.sin(np.outer(elapsed, _FREQUENCIES[:terms]) + _PHASES[:terms]),
-                block["mean"][measured] / scale,
-            ]
-        )
-        weight, scatter = block["weight"][measured], block["scatter"] / scale / scale
-        sums.append(solver.block_sums(z, weight, scatter, block["rows_before"], block["point_count"]))
-    return pa.array(sums, pa.list_(pa.float64()))
-
-
-def _solve_series(block_sums: pa.Array, cycle_terms: pa.Array) -> pa.Array:
-    """The fitted values of each series in a batch. Series of the same shape are solved together."""
-    terms = cycle_terms.to_numpy()
-    solved = []
-    for shape in np.unique(terms):
-        alike = block_sums.filter(terms == shape)
-        blocks = alike.value_lengths().to_numpy()
-        vectors = alike.flatten().flatten().to_numpy().reshape(blocks.sum(), -1)
-        fitted = solver.fit(np.add.reduceat(vectors, np.cumsum(blocks) - blocks), shape)
-        columns = [
-            pa.array(values) if values.ndim == 1 else pa.array(list(values), pa.list_(pa.float64()))
-            for values in fitted.values()
-        ]
-        solved.append(pa.StructArray.from_arrays(columns, list(fitted)))
-    return pa.concat_arrays(solved).take(np.argsort(np.argsort(terms, kind="stable")))
-
-
 def _describe(series: DataFrame) -> DataFrame:
     """Lay out the solved series as the model table.
 
@@ -230,9 +162,6 @@ def _describe(series: DataFrame) -> DataFrame:
     def unless_constant(value: Column) -> Column:
         return F.when(varies, value).otherwise(0.0)
 
-    def total(values: Column) -> Column:
-        return F.aggregate(values, F.lit(0.0), lambda so_far, value: so_far + value)
-
     changes = F.transform(F.slice("fitted.slope_changes", 1, count), unless_constant)
     rise = F.zip_with("slope_changes", "changepoints", lambda change, start: change * (1 - start))
     return series.select(
@@ -253,7 +182,7 @@ def _describe(series: DataFrame) -> DataFrame:
         unless_constant(F.col("fitted.scaled_rmse") * scale).alias("rmse"),
     ).withColumns(
         {
-            "end_level": (F.col("offset") + F.col("slope") + total(rise)) * scale,
-            "end_slope": (F.col("slope") + total(F.col("slope_changes"))) * scale / _span(),
+            "end_level": (F.col("offset") + F.col("slope") + array_total(rise)) * scale,
+            "end_slope": (F.col("slope") + array_total("slope_changes")) * scale / _span(),
         }
     )

@@ -35,25 +35,26 @@ def backtest(silver: DataFrame, held_out_minutes: int = HORIZON_MINUTES) -> Data
     rows = attach_group_figures(rows, splits, ["device_id"], "rows")
     trains = minute_number(WINDOW_START) <= F.col("split")
 
-    held_out = F.sequence(F.col("split") + 1, F.col("split") + held_out_minutes)
-    predictions = (
+    models = (
         additive.fit_models(rows.where(trains))
         .where(F.col("point_count") >= MIN_HISTORY_ROWS)
         .join(splits, "device_id")
-        .withColumn("minute", F.explode(held_out))
-        .withColumn("predicted", additive.predict(additive.forecast_terms(), F.col("minute")))
+        .withColumn("model", additive.forecast_terms())
+        .select("device_id", "metric", "rows", "point_count", "mean_value", "model")
     )
-    actual = F.col("actual")
-    return (
+    actual, predicted = F.col("actual"), additive.predict(F.col("model"), F.col("minute"))
+    held_out = (
         rows.where(~trains)
         .select("device_id", window_minute(), per_metric(lambda m: {"actual": F.col(m.mean)}))
         .where(is_finite(actual))
-        .join(predictions, ["device_id", "metric", "minute"])
+    )
+    return (
+        attach_group_figures(held_out, models, ["device_id", "metric"], "rows")
         .groupBy("device_id", "metric", F.col("point_count").alias("train_count"))
         .agg(
             F.count("*").alias("test_count"),
             F.avg(F.abs(actual - F.col("mean_value"))).alias("baseline_mae"),
-            F.avg(F.abs(actual - F.col("predicted"))).alias("model_mae"),
+            F.avg(F.abs(actual - predicted)).alias("model_mae"),
         )
     )
 

@@ -13,67 +13,72 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from linkgauge.forecasting import additive, linear
-from linkgauge.functions.limits import SERVICE_LIMITS, Limit, breaks, forecast_breaches
+from linkgauge.functions.limits import SERVICE_LIMITS, Limit, any_of, breaks
 from linkgauge.functions.metrics import value_for
 from linkgauge.functions.time import minute_number, minute_start
 from linkgauge.layers.gold import device_summary
 from linkgauge.schema import METRICS
 
 HORIZON_MINUTES = 30
-NEXT_HALF_HOUR = range(1, HORIZON_MINUTES + 1)
+
+Predictor = Callable[[Column, Column], Column]
 
 
 def additive_forecasts(
-    silver: DataFrame,
-    limits: Sequence[Limit] = SERVICE_LIMITS,
-    steps: Sequence[int] = NEXT_HALF_HOUR,
+    silver: DataFrame, limits: Sequence[Limit] = SERVICE_LIMITS, minutes: int = HORIZON_MINUTES
 ) -> DataFrame:
     """Fit the trend and seasonality models afresh and forecast with them."""
     devices = device_summary(silver).where("can_forecast")
-    return forecasts_from_models(devices, additive.fit_models(silver), limits, steps)
+    return forecasts_from_models(devices, additive.fit_models(silver), limits, minutes)
 
 
 def forecasts_from_models(
     devices: DataFrame,
     models: DataFrame,
     limits: Sequence[Limit] = SERVICE_LIMITS,
-    steps: Sequence[int] = NEXT_HALF_HOUR,
+    minutes: int = HORIZON_MINUTES,
 ) -> DataFrame:
     """Forecast devices (``device_id``, ``client_id``, ``last_window_start``) from a model table."""
     by_device = models.groupBy("device_id").agg(
         *(value_for(metric, additive.forecast_terms()).alias(metric.name) for metric in METRICS)
     )
-    devices = devices.withColumn("last_minute", minute_number("last_window_start"))
-    return _forecast(devices.join(by_device, "device_id", "left"), additive.predict, limits, steps)
+    fitted = devices.withColumn("last_minute", minute_number("last_window_start")).join(
+        by_device, "device_id", "left"
+    )
+    return _forecast_table(fitted, additive.predict, limits, minutes)
 
 
 def linear_forecasts(
-    silver: DataFrame,
-    limits: Sequence[Limit] = SERVICE_LIMITS,
-    steps: Sequence[int] = NEXT_HALF_HOUR,
+    silver: DataFrame, limits: Sequence[Limit] = SERVICE_LIMITS, minutes: int = HORIZON_MINUTES
 ) -> DataFrame:
-    """Forecast along straight lines. This runs wholly in the JVM and also takes a stream."""
-    return _forecast(linear.fit_lines(silver), linear.predict, limits, steps)
+    """Forecast along straight lines, which is cheaper and runs wholly in the JVM."""
+    owners = device_summary(silver).select("device_id", "client_id")
+    fitted = linear.fit_lines(silver).join(owners, "device_id")
+    return _forecast_table(fitted, linear.predict, limits, minutes)
 
 
-def _forecast(
-    devices: DataFrame,
-    predict: Callable[[Column, Column], Column],
-    limits: Sequence[Limit],
-    steps: Sequence[int],
+def look_ahead(
+    fitted: DataFrame, predict: Predictor, step: Column | int, limits: Sequence[Limit]
+) -> DataFrame:
+    """Add the time, forecasts and alerts for ``step`` minutes after each row's ``last_minute``.
+
+    ``fitted`` holds each metric's model in a column of the metric's name.
+    """
+    minute = F.col("last_minute") + step
+    forecasts = {metric.forecast: predict(F.col(metric.name), minute) for metric in METRICS}
+    alerts = {metric.alert: breaks(metric, metric.forecast, limits) for metric in METRICS}
+    timed = fitted.withColumns({"forecast_time": minute_start(minute), **forecasts})
+    return timed.withColumns(alerts).withColumn("any_alert", any_of(map(F.col, alerts)))
+
+
+def _forecast_table(
+    fitted: DataFrame, predict: Predictor, limits: Sequence[Limit], minutes: int
 ) -> DataFrame:
-    minute = F.col("last_minute") + F.col("step")
-    columns = []
-    for metric in METRICS:
-        columns += [metric.forecast, breaks(metric, metric.forecast, limits).alias(metric.alert)]
-    return (
-        devices.withColumn("step", F.explode(F.lit(list(steps))))
-        .withColumns({metric.forecast: predict(F.col(metric.name), minute) for metric in METRICS})
-        .select(
-            "client_id",
-            "device_id",
-            minute_start(minute).alias("forecast_time"),
-            *columns,
-            forecast_breaches(limits).alias("any_alert"),
-        )
+    steps = fitted.withColumn("step", F.explode(F.sequence(F.lit(1), F.lit(minutes))))
+    return look_ahead(steps, predict, F.col("step"), limits).select(
+        "client_id",
+        "device_id",
+        "forecast_time",
+        *(name for metric in METRICS for name in (metric.forecast, metric.alert)),
+        "any_alert",
     )

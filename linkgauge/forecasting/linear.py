@@ -11,7 +11,6 @@ from pyspark.sql import functions as F
 
 from linkgauge.functions.numeric import finite, is_finite, present
 from linkgauge.functions.time import minute_number
-from linkgauge.layers.gold import first_owner
 from linkgauge.layers.silver import WINDOW_START
 from linkgauge.schema import METRICS, MIN_HISTORY_ROWS, Metric
 
@@ -20,7 +19,7 @@ _ORIGIN_MINUTE = 28_928_160
 
 
 def fit_lines(silver: DataFrame, min_device_rows: int = MIN_HISTORY_ROWS) -> DataFrame:
-    """One row per device with enough rows: its client, its ``last_minute`` and a line per metric.
+    """One row per device with enough rows: its ``last_minute`` and a line for each metric.
 
     A line is null when its metric has finite values at fewer than two times.
     """
@@ -40,12 +39,7 @@ def fit_lines(silver: DataFrame, min_device_rows: int = MIN_HISTORY_ROWS) -> Dat
     return (
         silver.where(present("device_id"))
         .groupBy("device_id")
-        .agg(
-            first_owner(),
-            F.max(minute).alias("last_minute"),
-            F.count("*").alias("rows"),
-            *map(line, METRICS),
-        )
+        .agg(F.max(minute).alias("last_minute"), F.count("*").alias("rows"), *map(line, METRICS))
         .where(F.col("rows") >= min_device_rows)
         .drop("rows")
     )

@@ -60,8 +60,11 @@ def fit(sums: np.ndarray, cycle_terms: int) -> dict[str, np.ndarray]:
     after = after.reshape(-1, MAX_CHANGEPOINTS, 2, width)
     products = products.reshape(-1, width, width)
 
-    hinge_by_z = after[:, :, 1] - changepoints[:, :, None] * after[:, :, 0]
-    by_later_hinge = hinge_by_z[:, None, :, 1] - changepoints[:, :, None] * hinge_by_z[:, None, :, 0]
+    # A hinge is t - changepoint from its changepoint on, so its products follow from those of t
+    # and 1 over the points after it.
+    starts = changepoints[:, :, None]
+    hinge_by_z = after[:, :, 1] - starts * after[:, :, 0]
+    by_later_hinge = hinge_by_z[:, None, :, 1] - starts * hinge_by_z[:, None, :, 0]
     hinge_by_hinge = np.triu(by_later_hinge) + np.triu(by_later_hinge, 1).mT
     gram = np.block([[hinge_by_hinge, hinge_by_z], [hinge_by_z.mT, products]])
 

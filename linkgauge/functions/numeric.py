@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import math
 import operator
+from collections.abc import Iterable
 from functools import reduce
 
 from pyspark.sql import Column
@@ -18,6 +19,15 @@ def as_column(value: Column | str) -> Column:
     return F.col(value) if isinstance(value, str) else value
 
 
+def double_array(values: Iterable[float]) -> Column:
+    """A constant array of doubles, made in one call to the JVM and not in one per element."""
+    return F.expr(f"array({', '.join(f'{value!r}D' for value in values)})")
+
+
+def array_total(values: Column | str) -> Column:
+    return F.aggregate(values, F.lit(0.0), lambda total, value: total + value)
+
+
 def is_finite(value: Column | str) -> Column:
     """True for a real number, false for NaN (which Spark orders last) and infinities."""
     return F.abs(value) < math.inf

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from linkgauge.functions.limits import any_of
 from linkgauge.functions.numeric import as_column, finite
 from linkgauge.schema import READING_COLUMNS
 
@@ -27,8 +28,9 @@ _LOCAL_TIME = r"\A\d{4}-\d\d-\d\dT\d\d:\d\d:\d\d(\.\d+)?"
 _OFFSET = r"(Z|[+-]\d\d(:?\d\d)?)"
 
 # Spark reads the strings "NaN" and "Infinity" as numbers, but no quoted metric is a number here.
+_NON_FINITE_WORDS = ("NaN", "INF", "Infinity")
 _METRIC_KEYS = "|".join(name for name, _, kind in WIRE_FIELDS if kind == "double")
-_QUOTED_NON_FINITE = rf'("(?:{_METRIC_KEYS})"\s*:\s*)"[+-]?(?:NaN|INF|Infinity)"'
+_QUOTED_NON_FINITE = rf'("(?:{_METRIC_KEYS})"\s*:\s*)"[+-]?(?:{"|".join(_NON_FINITE_WORDS)})"'
 
 
 def decode_reading(payload: Column | str) -> Column:
@@ -38,8 +40,10 @@ def decode_reading(payload: Column | str) -> Column:
     inside an envelope, because on its own ``from_json`` gives the same struct of nulls for
     ``{}`` and for a cut-off message, and overlooks anything that follows the first object.
     """
-    text = F.try_validate_utf8(as_column(payload).cast("string"))
-    text = F.regexp_replace(text, _QUOTED_NON_FINITE, "$1null")
+    raw = as_column(payload).cast("string")
+    text = F.try_validate_utf8(raw)
+    suspect = any_of(raw.contains(f'{word}"') for word in _NON_FINITE_WORDS)
+    text = F.when(suspect, F.regexp_replace(text, _QUOTED_NON_FINITE, "$1null")).otherwise(text)
     envelope = F.from_json(
         F.concat(F.lit('{"reading":'), text, F.lit(',"closed":true}')),
         f"reading {_WIRE_TYPE}, closed boolean",

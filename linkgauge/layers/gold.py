@@ -2,10 +2,10 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from linkgauge.functions.numeric import finite, round_half_up
+from linkgauge.functions.numeric import finite, present, round_half_up
 from linkgauge.layers.silver import WINDOW_START
 from linkgauge.schema import MEAN_COLUMNS, MIN_HISTORY_ROWS
 
@@ -22,22 +22,27 @@ def client_summary(silver: DataFrame) -> DataFrame:
     )
 
 
-def first_owner() -> Column:
-    """An aggregate for the client on the earliest window; among ties the least, null last."""
-    client = F.col("client_id")
-    return F.min(F.struct(WINDOW_START, client.isNull(), client))["client_id"].alias("client_id")
-
-
 def device_summary(silver: DataFrame) -> DataFrame:
-    """Each device's credited client, the extent of its history and whether it can be forecast."""
+    """Each device's credited client, the extent of its history and whether it can be forecast.
+
+    A device is credited to the client on its earliest window; among ties to the least, null last.
+    Comparing clients needs a sort, so the rows are first reduced to one per device and client.
+    """
+    client = F.col("client_id")
     return (
-        silver.where(F.col("device_id").isNotNull())
+        silver.where(present("device_id"))
+        .groupBy("device_id", "client_id")
+        .agg(
+            F.min(WINDOW_START).alias("first"),
+            F.max(WINDOW_START).alias("last"),
+            F.count("*").alias("rows"),
+        )
         .groupBy("device_id")
         .agg(
-            first_owner(),
-            F.min(WINDOW_START).alias("first_window_start"),
-            F.max(WINDOW_START).alias("last_window_start"),
-            F.count("*").alias("window_count"),
+            F.min(F.struct("first", client.isNull(), client))["client_id"].alias("client_id"),
+            F.min("first").alias("first_window_start"),
+            F.max("last").alias("last_window_start"),
+            F.sum("rows").alias("window_count"),
         )
         .withColumn("can_forecast", F.col("window_count") >= MIN_HISTORY_ROWS)
     )

@@ -1,6 +1,7 @@
 -- Silver with its window start, non-finite means as null, and whether the row breaks a limit.
 SELECT *,
-       coalesce(avg_latency > 100 OR avg_throughput < 50 OR avg_availability < 95, false) AS breaches
+       coalesce(avg_latency > 100 OR avg_throughput < 50 OR avg_availability < 95, false)
+           AS breaches
 FROM (
     SELECT client_id, device_id, time_window.start AS window_start,
            epoch_us(time_window.start) // 60000000 AS minute_no,

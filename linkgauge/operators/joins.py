@@ -11,6 +11,7 @@ from linkgauge.sources.scratch import materialize
 
 # The most rows that are ever broadcast; they hold ids and a few numbers each.
 MAX_BROADCAST_ROWS = 200_000
+_MAX_HOT_GROUPS = 10_000
 
 
 def null_safe_join(
@@ -40,19 +41,24 @@ def attach_group_figures(
 ) -> DataFrame:
     """Add to every row the columns of its group's row in ``figures``.
 
-    ``figures`` has one row for each group of ``rows``, with the group's row count in the column
-    ``size``. It is counted and broadcast if it is small. Otherwise only the largest groups are
-    broadcast and the rest are shuffled, so a hot group never gathers in one task. Without keys
-    the single row of figures is read through a scalar subquery.
+    This is an inner join in which null keys match. ``figures`` has at most one row per group, with
+    the group's row count in the column ``size``. It is counted, and broadcast if it is small.
+    Otherwise only the largest groups are broadcast and the rest are shuffled, so a hot group never
+    gathers in one task. Without keys the single row of figures comes from a scalar subquery.
     """
     if not keys:
         packed = figures.select(F.struct(*figures.columns)).scalar()
         return rows.withColumn("_figures", packed).select(*rows.columns, "_figures.*")
 
     figures = materialize(figures)
-    if figures.count() <= max_broadcast_rows:
+    groups, total, largest = figures.agg(F.count("*"), F.sum(size), F.max(size)).first()
+    if groups <= max_broadcast_rows:
         return null_safe_join(rows, F.broadcast(figures), keys)
 
-    largest = F.broadcast(figures.orderBy(F.desc(size), *keys).limit(max_broadcast_rows))
-    others = null_safe_join(rows, largest, keys, "left_anti")
-    return null_safe_join(rows, largest, keys).unionByName(null_safe_join(others, figures, keys))
+    # Fewer than n groups can each hold more than an nth of the rows.
+    hot_size = total / min(max_broadcast_rows, _MAX_HOT_GROUPS)
+    if largest <= hot_size:
+        return null_safe_join(rows, figures, keys)
+    hot = F.broadcast(figures.where(F.col(size) > hot_size))
+    others = null_safe_join(rows, hot, keys, "left_anti")
+    return null_safe_join(rows, hot, keys).unionByName(null_safe_join(others, figures, keys))

@@ -21,7 +21,7 @@ def number_rows(
 
     The rows are sorted into evenly sized slices, which split a hot key and even a run of tied
     rows. A row's number is its place in its slice plus the rows in the slices before. The slices
-    come from a sample, so they are checkpointed before they are counted.
+    come from a sample, so they are stored before they are counted.
     """
     sliced = materialize(
         rows.withColumn("_origin", F.spark_partition_id())
@@ -56,7 +56,7 @@ def number_by_time(rows: DataFrame, keys: Sequence[str], time: str, name: str) -
     """Number each key's rows from 1 by a time that does not repeat within the key.
 
     Days are numbered separately and then offset by the rows of earlier days. Since the calendar
-    gives the slices, this needs neither a sample nor a checkpoint.
+    gives the slices, this needs neither a sample nor a stored copy.
     """
     dated = rows.withColumn("_day", slot_number(time, DAY))
     before = F.sum("count").over(Window.partitionBy(*keys).orderBy("_day")) - F.col("count")

@@ -7,14 +7,14 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from linkgauge.functions.numeric import clamp, double_array
 from linkgauge.operators.joins import attach_group_figures
-from linkgauge.sources.scratch import materialize
 
 # The most distinct values of one group that the final, exact aggregate has to hold.
-MAX_EXACT_VALUES = 50_000
+MAX_EXACT_VALUES = 250_000
 
-# Each pass cuts a bracket into _STEPS equal parts with a sketch and keeps the part that holds
-# the quantile, with _MARGIN parts on either side for the sketch's error of half a part.
+# Each pass cuts a bracket into _STEPS equal parts with a sketch and keeps the parts that hold
+# the quantile, with _MARGIN more on either side for the sketch's error of half a part.
 _STEPS = 512
 _MARGIN = 2
 _SHRINKAGE = _STEPS // (2 * _MARGIN + 4)
@@ -31,65 +31,56 @@ def exact_quantiles(
 
     Values must be finite or null. Quantile q is interpolated at place q(n - 1) of the group's
     sorted values. Spark's ``percentile`` does that, but holds all distinct values of a group in
-    one task. So for a large group a bracket around the quantile is narrowed first, by a factor
-    of 64 per pass over the rows. Clamping the values to that bracket leaves the quantile as it
-    is, and leaves few distinct values. The input is read several times.
+    one task. So the groups are counted first, and for a large one a bracket around the quantile
+    is narrowed, by a factor of 64 per pass over the rows. Clamping the values to that bracket
+    leaves the quantile as it is, and leaves few distinct values.
     """
     values = rows.select(*keys, F.col(value).cast("double").alias("_value"))
-    extremes = F.struct(F.min("_value").alias("low"), F.max("_value").alias("high"))
-    value_count = F.count("_value").alias("value_count")
-    row_count = F.count("*").alias("_rows")
+    row_count, value_count = F.count("*").alias("_rows"), F.count("_value").alias("value_count")
 
-    brackets = materialize(
-        values.groupBy(*keys).agg(row_count, *(extremes.alias(name) for name in quantiles))
-    )
-    remaining = brackets.agg(F.max("_rows")).first()[0] or 0
+    remaining = values.groupBy(*keys).agg(row_count).agg(F.max("_rows")).first()[0] or 0
     if remaining <= max_exact_values:
-        exact = [F.percentile("_value", q).alias(name) for name, q in quantiles.items()]
-        return values.groupBy(*keys).agg(value_count, *exact)
+        exact = F.percentile("_value", list(quantiles.values()))
+        named = (exact[index].alias(name) for index, name in enumerate(quantiles))
+        return values.groupBy(*keys).agg(value_count, *named)
 
+    extremes = F.struct(F.min("_value").alias("low"), F.max("_value").alias("high"))
+    figures = values.groupBy(*keys).agg(row_count, extremes.alias("_extremes"))
+    brackets = dict.fromkeys(quantiles, F.col("_extremes"))
     is_large = F.col("_rows") > max_exact_values
     while remaining > max_exact_values:
-        brackets = (
-            attach_group_figures(values, brackets, keys, "_rows")
-            .groupBy(*keys)
-            .agg(row_count, *(_narrowed(n, q, is_large).alias(n) for n, q in quantiles.items()))
-        )
+        tighter = (_narrowed(brackets[n], q, is_large).alias(n) for n, q in quantiles.items())
+        bracketed = attach_group_figures(values, figures, keys, "_rows")
+        figures = bracketed.groupBy(*keys).agg(row_count, *tighter)
+        brackets = {name: F.col(name) for name in quantiles}
         remaining //= _SHRINKAGE
 
-    exact = [F.percentile(_clamped(name), q).alias(name) for name, q in quantiles.items()]
-    bracketed = attach_group_figures(values, brackets, keys, "_rows")
-    return bracketed.groupBy(*keys).agg(value_count, *exact)
-
+    def within_bracket(name: str) -> Column:
+        clamped = clamp(F.col("_value"), brackets[name]["low"], brackets[name]["high"])
+        return F.percentile(clamped, quantiles[name]).alias(name)
 
-def _clamped(bracket: str) -> Column:
-    value, low, high = F.col("_value"), F.col(f"{bracket}.low"), F.col(f"{bracket}.high")
-    return F.when(value < low, low).when(value > high, high).otherwise(value)
+    bracketed = attach_group_figures(values, figures, keys, "_rows")
+    return bracketed.groupBy(*keys).agg(value_count, *map(within_bracket, quantiles))
 
 
-def _narrowed(bracket: str, quantile: float, is_large: Column) -> Column:
+def _narrowed(bracket: Column, quantile: float, is_large: Column) -> Column:
     """An aggregate for a tighter bracket that still holds both values next to the quantile.
 
     Values equal to a bracket's ends stay out of the sketch, so heavy ties cannot stall it.
     """
-    value, low, high = F.col("_value"), F.col(f"{bracket}.low"), F.col(f"{bracket}.high")
+    value, low, high = F.col("_value"), bracket["low"], bracket["high"]
     inside = F.when(is_large & (value > low) & (value < high), value)
-    marks = F.percentile_approx(inside, _step_fractions(), 2 * _STEPS)
+    fractions = double_array(step / _STEPS for step in range(_STEPS + 1))
+    marks = F.percentile_approx(inside, fractions, 2 * _STEPS)
     place = quantile * (F.count(value) - 1) - F.count_if(value <= low)
 
     def step_of(place_inside: Column) -> Column:
         return F.try_divide(place_inside * _STEPS, F.count(inside))
 
-    def mark(step: Column) -> Column:
-        return F.get(marks, F.greatest(F.least(step, F.lit(_STEPS)), F.lit(0)).cast("int"))
-
     below = F.floor(step_of(F.floor(place))) - _MARGIN
     above = F.ceil(step_of(F.ceil(place) + 1)) + _MARGIN
+    new_low = F.when(below >= 0, marks[F.least(below, F.lit(_STEPS))])
+    new_high = F.when(above <= _STEPS, marks[F.greatest(above, F.lit(0))])
     return F.struct(
-        F.when(below >= 0, mark(below)).otherwise(F.min(low)).alias("low"),
-        F.when(above <= _STEPS, mark(above)).otherwise(F.max(high)).alias("high"),
+        new_low.otherwise(F.min(low)).alias("low"), new_high.otherwise(F.max(high)).alias("high")
     )
-
-
-def _step_fractions() -> Column:
-    return F.expr(f"array({', '.join(f'{step / _STEPS}D' for step in range(_STEPS + 1))})")

@@ -4,7 +4,8 @@ WITH RECURSIVE nodes AS (
            feature IS NULL OR cut IS NULL OR left_id IS NULL OR right_id IS NULL AS is_leaf,
            node_depth + CASE
                WHEN sample_count > 2
-               THEN 2 * (ln(sample_count - 1) + 0.5772156649) - 2 * (sample_count - 1) / sample_count
+               THEN 2 * (ln(sample_count - 1) + 0.5772156649)
+                   - 2 * (sample_count - 1) / sample_count
                WHEN sample_count = 2 THEN 1
                ELSE 0 END AS path_length
     FROM forest_nodes

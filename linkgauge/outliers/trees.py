@@ -56,7 +56,8 @@ def grow(pool: np.ndarray, tree_count: int, sample_size: int, seed: int) -> Fore
         moving = np.flatnonzero(np.repeat(splits, count))
         parent = np.repeat(nodes[splits], count[splits])
         child = first_child[parent] + (points[moving, feature[parent]] > cut[parent])
-        points = points.take(moving[np.argsort(child, kind="stable")], axis=0)
+        by_child = np.argsort(child.astype(np.min_scalar_type(2 * len(nodes))), kind="stable")
+        points = points.take(moving[by_child], axis=0)
         tree_id = np.repeat(tree_id[splits], 2)
         node_id = (2 * node_id[splits, None] + (0, 1)).ravel()
         count = np.bincount(child)
@@ -66,7 +67,8 @@ def grow(pool: np.ndarray, tree_count: int, sample_size: int, seed: int) -> Fore
 def expected_depth(rows: np.ndarray) -> np.ndarray:
     """The mean number of random cuts that isolate one of this many rows."""
     many = np.maximum(rows, 3)
-    return np.where(rows > 2, 2 * (np.log(many - 1) + _EULER_GAMMA) - 2 * (many - 1) / many, rows == 2)
+    harmonic = np.log(many - 1) + _EULER_GAMMA
+    return np.where(rows > 2, 2 * harmonic - 2 * (many - 1) / many, rows == 2)
 
 
 def scores(forest: Forest, points: np.ndarray) -> np.ndarray:

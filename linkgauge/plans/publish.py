@@ -52,7 +52,7 @@ def publish(
 
 
 def audit(spark: SparkSession, database: ServingDatabase) -> DataFrame:
-    """The rows read back from each serving table and their total, with the rows that are flagged."""
+    """The rows read back from each serving table and their total, with the flagged rows."""
 
     def counts(table: ServingTable) -> DataFrame:
         rows = table.read(spark, database)

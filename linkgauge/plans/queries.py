@@ -110,7 +110,7 @@ def kpi_rollups(spark: SparkSession, data_dir: str, output: str | None = None) -
 def replay_readings_as_messages(
     spark: SparkSession, data_dir: str, output: str | None = None
 ) -> DataFrame:
-    """Publish the stored readings to a message folder, and return the messages with their fields."""
+    """Publish the stored readings to a message folder; return the messages and their fields."""
     folder = MessageFolder(output or new_folder(spark, "messages"))
     folder.publish(to_messages(Dataset(spark, data_dir).readings))
     decoded = folder.read(spark).withColumn("reading", decode_reading("payload"))

@@ -45,12 +45,11 @@ def repair_silver(readings: DataFrame, silver: Table) -> DataFrame:
     are read, and only those that change are rewritten. The whole table is returned, with each
     row's ``merge_action``: ``inserted``, ``replaced`` or ``kept``.
     """
-    spark = readings.sparkSession
-    table = KeyedTable(silver, SILVER_KEY, "window_date")
+    table = KeyedTable(readings.sparkSession, silver, SILVER_KEY, "window_date")
     recomputed = materialize(with_window_date(window_kpis(readings)))
     dates = [row[0] for row in recomputed.select("window_date").distinct().collect()]
     fullest = (
-        table.read(spark, _REPAIRED_SCHEMA)
+        table.read(_REPAIRED_SCHEMA)
         .where(F.col("window_date").isin(dates))
         .groupBy(*SILVER_KEY)
         .agg(F.max("reading_count").alias("stored_count"))
@@ -64,7 +63,7 @@ def repair_silver(readings: DataFrame, silver: Table) -> DataFrame:
         .where(action.isNotNull())
         .select(*recomputed.columns, action.alias("merge_action"))
     )
-    return table.read(spark, _REPAIRED_SCHEMA).drop("window_date")
+    return table.read(_REPAIRED_SCHEMA).drop("window_date")
 
 
 def compact_silver(silver: DataFrame, target: Table) -> DataFrame:

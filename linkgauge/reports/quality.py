@@ -157,10 +157,10 @@ def _newest_minute_before(arrivals: DataFrame) -> DataFrame:
         .withColumn("day", slot_number("batch", DAY))
     )
     days = batches.groupBy("day").agg(F.max("newest").alias("newest"))
-    batches = batches.withColumn("days", days.agg(F.collect_list(F.struct("day", "newest"))).scalar())
+    all_days = days.agg(F.collect_list(F.struct("day", "newest"))).scalar()
     earlier_days = F.filter("days", lambda other: other["day"] < F.col("day"))["newest"]
     earlier_today = (
         Window.partitionBy("day").orderBy("batch").rowsBetween(Window.unboundedPreceding, -1)
     )
     newest = F.greatest(F.array_max(earlier_days), F.max("newest").over(earlier_today))
-    return batches.select("batch", newest.alias("newest_before"))
+    return batches.withColumn("days", all_days).select("batch", newest.alias("newest_before"))

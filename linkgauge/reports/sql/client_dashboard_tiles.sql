@@ -6,7 +6,8 @@ WITH history AS (
     SELECT client_id, count(*) AS analysed, count(*) FILTER (is_outlier) AS flagged
     FROM served_outliers GROUP BY client_id
 ), alerting AS (
-    SELECT client_id, count(*) FILTER (alerts) AS alerts FROM {{finite_forecasts}} GROUP BY client_id
+    SELECT client_id, count(*) FILTER (alerts) AS alerts
+    FROM {{finite_forecasts}} GROUP BY client_id
 )
 SELECT client_id,
        coalesce(windows, 0) AS window_count,

@@ -1,5 +1,6 @@
 SELECT layer,
-       CASE WHEN contains(object_key, '/') THEN split_part(object_key, '/', 1) ELSE '' END AS folder,
+       CASE WHEN contains(object_key, '/') THEN split_part(object_key, '/', 1) ELSE '' END
+           AS folder,
        modified_at::DATE AS write_date,
        count(*) AS file_count, sum(size_bytes)::BIGINT AS total_bytes,
        count(*) FILTER (size_bytes < 1048576) AS small_count,

@@ -120,10 +120,10 @@ def latency_baselines(
         ["device_id"],
         lambda in_order: _pooled_moments(in_order.rangeBetween(-minutes_back, -1)),
         back=minutes_back,
-    )
+    ).drop("mean", "scatter")
     excess = F.col("avg_latency") - (F.col("baseline_mean") + deviations * F.col("baseline_stddev"))
     is_spike = (F.col("baseline_count") >= min_rows) & (excess > _SPIKE_TOLERANCE)
-    return rows.join(baselines, ["device_id", "minute"]).select(
+    return attach_group_figures(rows, baselines, ["device_id", "minute"], "weight").select(
         "device_id",
         minute_start("minute").alias("window_start"),
         "avg_latency",

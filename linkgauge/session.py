@@ -20,7 +20,9 @@ DELTA_SETTINGS = {
 }
 
 
-def session_settings(table_format: str = "parquet", s3_endpoint: str | None = None) -> dict[str, str]:
+def session_settings(
+    table_format: str = "parquet", s3_endpoint: str | None = None
+) -> dict[str, str]:
     """The settings for a table format and, optionally, an S3-compatible store behind ``s3a://``.
 
     Credentials are left to the store connector's own providers, such as its environment variables.

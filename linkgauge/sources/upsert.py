@@ -21,17 +21,21 @@ class KeyedTable:
     An upsert rewrites only the partitions it touches. Swapping partitions is not atomic on plain
     files, so their new content is first stored beside them and named in a marker file. Whoever
     finds the marker set finishes that swap before doing anything else.
+
+    The merge runs in ``spark`` even when the changes come from a stream's batch, whose session
+    lacks the adaptive execution that splits large partitions and hot keys.
     """
 
+    spark: SparkSession
     table: Table
     keys: Sequence[str]
     partition: str
 
-    def read(self, spark: SparkSession, schema: StructType | str) -> DataFrame:
+    def read(self, schema: StructType | str) -> DataFrame:
         """The stored rows, for the table's writer; none before the first upsert."""
-        if staging := files.read_text(spark, self._marker):
-            self._swap_in(self._staged(staging).read(spark))
-        return self.table.read_or_empty(spark, schema)
+        if staging := files.read_text(self.spark, self._marker):
+            self._swap_in(self._staged(staging).read(self.spark))
+        return self.table.read_or_empty(self.spark, schema)
 
     def upsert(self, changes: DataFrame) -> None:
         """Store the changes in place of all stored rows that have one of their keys.
@@ -39,19 +43,19 @@ class KeyedTable:
         The changes are computed once. Their partition values, such as dates or bucket numbers,
         are collected, and must not be null.
         """
-        spark, schema = changes.sparkSession, changes.schema
-        if files.exists(spark, f"{self.table.path}/_spark_metadata"):
+        if files.exists(self.spark, f"{self.table.path}/_spark_metadata"):
             raise ValueError(f"{self.table.path} belongs to a stream's commit log; use a copy")
-        stored = self.read(spark, schema)
-        staging = files.OwnFolder(spark, self.table.path, "_staged")
+        stored = self.read(changes.schema).select(changes.columns)
+        staging = files.OwnFolder(self.spark, self.table.path, "_staged")
         staged = self._staged(staging.name)
-        changes = staged.replace(changes)
+        changes.write.parquet(staged.path)
+        changes = staged.read(self.spark, changes.schema)
         if touched := [row[0] for row in changes.select(self.partition).distinct().collect()]:
             neighbours = stored.where(F.col(self.partition).isin(touched))
             kept = null_safe_join(neighbours, changes.select(*self.keys), self.keys, "left_anti")
-            kept.select(changes.columns).write.parquet(staged.path, mode="append")
-            files.write_text(spark, self._marker, staging.name)
-            self._swap_in(staged.read(spark, schema))
+            kept.write.parquet(staged.path, mode="append")
+            files.write_text(self.spark, self._marker, staging.name)
+            self._swap_in(staged.read(self.spark, changes.schema))
         staging.remove()
 
     @property
@@ -63,4 +67,4 @@ class KeyedTable:
 
     def _swap_in(self, partitions: DataFrame) -> None:
         self.table.replace_partitions(partitions, self.partition)
-        files.write_text(partitions.sparkSession, self._marker, "")
+        files.write_text(self.spark, self._marker, "")

@@ -6,20 +6,25 @@ therefore yields whole new rows and not increments, and storing it twice does no
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from linkgauge.forecasting.horizon import HORIZON_MINUTES, linear_forecasts
+from linkgauge.forecasting import linear
+from linkgauge.forecasting.horizon import HORIZON_MINUTES, look_ahead
+from linkgauge.functions.limits import SERVICE_LIMITS, Limit
 from linkgauge.functions.numeric import finite, present
 from linkgauge.functions.time import MINUTE, elapsed, utc_date
 from linkgauge.operators.runs import quiet_periods
 from linkgauge.schema import FORECAST_COLUMNS, READING_COLUMNS
+from linkgauge.sources import files
 from linkgauge.sources.tables import Table
 from linkgauge.sources.upsert import KeyedTable
 from linkgauge.streaming.runner import StreamJob
 
+BUCKETS = 8
 SILENCE = timedelta(minutes=5)
 _QUIET_SCHEMA = (
     "device_id string, silent_since timestamp, resumed_at timestamp, silent_minutes double, "
@@ -28,15 +33,20 @@ _QUIET_SCHEMA = (
 
 
 def keep_current(
-    name: str, rows: DataFrame, key: str, table: Table, job: StreamJob, buckets: int = 8
+    name: str, rows: DataFrame, key: str, table: Table, job: StreamJob, buckets: int = BUCKETS
 ) -> None:
     """Keep one stored row per key of a streaming aggregate, with its checkpoint under ``name``.
 
     The table is partitioned by a hash of the key into ``buckets``, a number that must stay the
     same for its life. A batch rewrites only the buckets in which a row changed.
     """
+    spark, layout = rows.sparkSession, f"{table.path}/_buckets"
+    if not (stored := files.read_text(spark, layout)):
+        files.write_text(spark, layout, str(buckets))
+    elif int(stored) != buckets:
+        raise ValueError(f"{table.path} has {stored} buckets, not {buckets}")
     bucketed = rows.withColumn("bucket", F.pmod(F.xxhash64(key), F.lit(buckets)))
-    job.run(job.updating(name, bucketed, KeyedTable(table, [key], "bucket").upsert))
+    job.run(job.updating(name, bucketed, KeyedTable(spark, table, [key], "bucket").upsert))
 
 
 def latest_readings(readings: DataFrame) -> DataFrame:
@@ -51,9 +61,9 @@ def latest_readings(readings: DataFrame) -> DataFrame:
     )
 
 
-def half_hour_outlook(silver: DataFrame) -> DataFrame:
+def half_hour_outlook(silver: DataFrame, limits: Sequence[Limit] = SERVICE_LIMITS) -> DataFrame:
     """Each device's straight-line forecast and alert for 30 minutes after its last window."""
-    forecasts = linear_forecasts(silver, steps=[HORIZON_MINUTES])
+    forecasts = look_ahead(linear.fit_lines(silver), linear.predict, HORIZON_MINUTES, limits)
     return forecasts.select("device_id", "forecast_time", *FORECAST_COLUMNS, "any_alert")
 
 
@@ -66,11 +76,11 @@ def watch_for_silence(
     there is. Each batch measures those rows against the newest arrival of any device, so a
     silence shows while it lasts. Silences that are over lie in the partition of their last day.
     """
-    periods = KeyedTable(table, ["device_id", "resumed_at"], "ended")
+    periods = KeyedTable(readings.sparkSession, table, ["device_id", "resumed_at"], "ended")
 
     def record(batch: DataFrame) -> None:
-        known = periods.read(batch.sparkSession, _QUIET_SCHEMA).where(F.col("ended") == "open")
-        arrivals = batch.union(known.select("device_id", "silent_since"))
+        known = periods.read(_QUIET_SCHEMA).where(F.col("ended") == "open")
+        arrivals = known.select("device_id", "silent_since").toDF(*batch.columns).union(batch)
         quiet = quiet_periods(arrivals, ["device_id"], "arrived_at", longer_than).persist()
         try:
             periods.upsert(_measured(quiet, longer_than))

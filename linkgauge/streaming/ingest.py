@@ -21,7 +21,7 @@ WATERMARK_DELAY = "2 minutes"
 
 
 def bronze_output(readings: DataFrame, bronze: Table, job: StreamJob) -> DataStreamWriter:
-    """Append every reading, partitioned by its date of arrival, since device clocks can be wrong."""
+    """Append every reading, partitioned by arrival date, since device clocks can be wrong."""
     dated = readings.withColumn("arrival_date", utc_date("arrived_at"))
     return job.appending("bronze", dated, bronze, "arrival_date")
 

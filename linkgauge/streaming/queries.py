@@ -1,4 +1,4 @@
-"""The streaming jobs, run over the stored tables of a data folder. Each takes ``(spark, data_dir)``.
+"""The streaming jobs, run over the tables of a data folder. Each takes ``(spark, data_dir)``.
 
 A query runs its job until the table is used up and returns what the job stored. Some take the
 table as one backlog, and resume when called again with the same ``output``. The others replay it

@@ -29,7 +29,7 @@ def run(spark, capsys):
 
 @pytest.fixture(scope="module")
 def lake(spark, tmp_path_factory) -> Path:
-    """Twelve closed minutes of a healthy and a slow device, and one of a device that falls silent."""
+    """Twelve closed minutes of a healthy and a slow device, and one of a third device."""
     root = tmp_path_factory.mktemp("lake")
     lines = [payload(at(minute)) for minute in range(15)] + [payload(at(0), equipement_id="gone")]
     lines += [
@@ -99,7 +99,8 @@ def test_a_named_query_can_be_saved(spark, run, awkward_dir, tmp_path):
 
 def test_defaults_of_the_live_job():
     options = build_parser().parse_args(["live", "--topic", "broker:9092", "kpis", "--lake", "x"])
-    assert (options.format, options.trigger, options.watermark) == ("delta", "30 seconds", "2 minutes")
+    assert options.format == "delta"
+    assert (options.trigger, options.watermark) == ("30 seconds", "2 minutes")
 
 
 def test_a_malformed_limit_is_refused():

@@ -10,7 +10,11 @@ import pytest
 from linkgauge.forecasting import queries
 from linkgauge.forecasting.additive import fit_models
 from linkgauge.forecasting.evaluation import backtest
-from linkgauge.forecasting.horizon import additive_forecasts, forecasts_from_models, linear_forecasts
+from linkgauge.forecasting.horizon import (
+    additive_forecasts,
+    forecasts_from_models,
+    linear_forecasts,
+)
 from linkgauge.functions.limits import Limit
 from linkgauge.layers.gold import device_summary
 from linkgauge.plans.queries import forecast_alert_job
@@ -104,7 +108,11 @@ def test_known_shapes_are_continued(spark):
         "weekly": (range(0, 21 * 1440, 60), lambda m: 50 + m / 9000 + wave(m, 1) + wave(m, 7)),
         "yearly": (range(0, 800 * 1440, 433), lambda m: 50 + wave(m, 1) + wave(m, 365.25)),
     }
-    rows = [window(m, shape(m), device=name) for name, (times, shape) in shapes.items() for m in times]
+    rows = [
+        window(minute, shape(minute), device=name)
+        for name, (times, shape) in shapes.items()
+        for minute in times
+    ]
     forecasts = additive_forecasts(silver(spark, rows)).toArrow().to_pandas()
     for name, (times, shape) in shapes.items():
         own = forecasts[forecasts["device_id"] == name].sort_values("forecast_time")

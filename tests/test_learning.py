@@ -21,7 +21,8 @@ READINGS_SQL = """
     FROM bronze_readings
     WHERE isfinite(latency_ms) AND isfinite(throughput_mbps) AND isfinite(availability_pct)
       AND {} (is_anomaly IS NOT NULL
-              AND arrived_at <= (SELECT max(arrived_at) - INTERVAL 10 MINUTE FROM bronze_readings))"""
+              AND arrived_at <= (
+                  SELECT max(arrived_at) - INTERVAL 10 MINUTE FROM bronze_readings))"""
 
 HELD_OUT_MINUTES_SQL = f"""
     WITH windows AS ({expected_sql("finite_windows")})
@@ -64,7 +65,8 @@ def test_the_classifier_is_as_good_as_the_best_single_cut(spark, sample_dir):
     training = run_sql(READINGS_SQL.format(""), sample_dir).to_pandas()
     labels = held_out["is_anomaly"]
     assert labels.sum() >= 100
-    assert f1(held_out["predicted"], labels) >= f1(best_single_cut(training, held_out), labels) - 0.01
+    by_one_cut = f1(best_single_cut(training, held_out), labels)
+    assert f1(held_out["predicted"], labels) >= by_one_cut - 0.01
 
 
 def test_the_classifier_judges_new_and_unlabelled_readings(spark, awkward_dir):

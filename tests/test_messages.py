@@ -112,8 +112,8 @@ def test_replayed_readings_come_back_exactly(spark, awkward_dir):
 
 
 def test_broker_records_become_readings(spark):
-    layout = "key binary, value binary, topic string, partition int, offset long, timestamp timestamp"
-    delivered = spark.createDataFrame([(None, SOUND, "kpis", 2, 40, at(3))], layout)
+    layout = "value binary, topic string, partition int, offset long, timestamp timestamp"
+    delivered = spark.createDataFrame([(SOUND, "kpis", 2, 40, at(3))], layout)
     readings = parse_messages(from_broker_records(delivered))
     assert tuples(readings, "partition", "offset", "arrived_at", "event_time") == [
         (2, 40, at(3), at(1))

@@ -117,7 +117,8 @@ def test_runs_continue_over_midnight(spark, across_gaps):
     data = [(key, *point) for key, points in series.items() for point in points]
     minutes = spark.createDataFrame(data, "key string, minute bigint, state string")
     found = minute_runs(minutes, ["key"], label="state", across_gaps=across_gaps)
-    assert tuples(found, "key", "first", "last", "state", "length", "next_first") == sorted(expected)
+    columns = ("key", "first", "last", "state", "length", "next_first")
+    assert tuples(found, *columns) == sorted(expected)
 
 
 def test_a_gap_of_exactly_the_limit_is_not_quiet(spark):
@@ -132,7 +133,7 @@ def test_a_gap_of_exactly_the_limit_is_not_quiet(spark):
 
 
 def test_moving_frames_see_the_neighbouring_days(spark):
-    minutes = spark.range(-2000, 2000, 7).select(F.lit("a").alias("key"), F.col("id").alias("minute"))
+    minutes = spark.range(-2000, 2000, 7).toDF("minute").withColumn("key", F.lit("a"))
 
     def total(in_order):
         return {"total": F.sum("minute").over(in_order.rangeBetween(-30, 20))}
@@ -166,9 +167,7 @@ def test_components_of_chains_stars_and_random_graphs(spark):
 def test_rules_fire_strictly_on_finite_values(spark, max_broadcast_rows):
     measured = [("latency", value) for value in (9.0, 10.0, 11.0, NAN, None)]
     values = spark.createDataFrame(measured, "metric string, value double")
-    rules = spark.createDataFrame(
-        [(1, "latency", "above", 10.0), (2, "latency", "below", 10.0), (3, "latency", "below", NAN)],
-        RULE_SCHEMA,
-    )
+    limits = [(1, "above", 10.0), (2, "below", 10.0), (3, "below", NAN)]
+    rules = spark.createDataFrame([(n, "latency", *limit) for n, *limit in limits], RULE_SCHEMA)
     fired = fire_rules(values, rules, "value", max_broadcast_rows)
     assert tuples(fired, "rule_id", "value") == [(1, 11.0), (2, 9.0)]

@@ -110,7 +110,8 @@ def test_trees_are_whole(spark, rows):
         assert node["low_value"] <= node["cut"] < node["high_value"]
         assert sum(child["sample_count"] for child in children) == node["sample_count"]
         left, right = (child["feature"] == node["feature"] and child for child in children)
-        assert not left or node["low_value"] == left["low_value"] < left["high_value"] <= node["cut"]
+        assert not left or node["low_value"] == left["low_value"]
+        assert not left or left["high_value"] <= node["cut"]
         assert not right or node["cut"] < right["low_value"]
 
 
@@ -129,7 +130,8 @@ def test_each_client_is_judged_by_its_own_rows(spark, awkward_dir):
         SELECT client_id, device_id, time_window.start AS window_start, COLUMNS('avg_')
         FROM silver_windows WHERE client_id IS NOT NULL AND isfinite(COLUMNS('avg_'))"""
     assert_same_rows(result.drop("score", "is_outlier"), run_sql(usable, awkward_dir))
-    large = [rows for _, rows in result.toArrow().to_pandas().groupby("client_id") if len(rows) > 99]
+    clients = result.toArrow().to_pandas().groupby("client_id")
+    large = [rows for _, rows in clients if len(rows) >= 100]
     assert len(large) == 3
     for rows in large:
         assert_scored_like_the_textbook(rows)

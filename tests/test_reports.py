@@ -6,7 +6,6 @@ from bisect import bisect_left, bisect_right
 from collections import defaultdict
 
 import pytest
-from pyspark.sql import functions as F
 
 from linkgauge.functions.numeric import is_finite
 from linkgauge.layers.gold import client_summary, device_summary
@@ -15,7 +14,7 @@ from linkgauge.reports import fleet, outages, overview, quality, queries, superv
 from linkgauge.reports.freshness import GOLD_WATCH, SILVER_WATCH, layer_status
 from linkgauge.sources.dataset import Dataset
 from tests.build import NAN, at, frame, reading, silver, window
-from tests.compare import plan_of, records, tuples
+from tests.compare import plan_of, tuples
 
 
 def test_window_means_skip_missing_values_but_count_their_rows(spark):
@@ -27,10 +26,8 @@ def test_window_means_skip_missing_values_but_count_their_rows(spark):
         reading(None, arrived=at(0)),
     ]
     windows = window_kpis(frame(spark, "bronze_readings", readings))
-    assert tuples(windows, "time_window.start", "avg_latency", "anomaly_count", "reading_count") == [
-        (at(0), 20.0, 1, 3),
-        (at(1), None, None, 1),
-    ]
+    found = tuples(windows, "time_window.start", "avg_latency", "anomaly_count", "reading_count")
+    assert found == [(at(0), 20.0, 1, 3), (at(1), None, None, 1)]
 
 
 def test_client_means_are_unweighted_and_round_halves_away_from_zero(spark):
@@ -143,7 +140,7 @@ def test_unknown_metrics_are_refused(spark, awkward_dir, query):
 
 
 def test_device_estimates_are_close_and_ignore_repeats(spark):
-    rows = [window(number % 1500, device=f"d{number}", anomalies=number % 4) for number in range(30_000)]
+    rows = [window(n % 1500, device=f"d{n}", anomalies=n % 4) for n in range(30_000)]
     rows += [window(-1, device=device) for device in ("", " ", "a", "A", None)]
     once = silver(spark, rows)
     estimates = fleet.active_devices(once)

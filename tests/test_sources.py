@@ -37,7 +37,7 @@ def test_a_cluster_must_name_its_shared_folder():
 
 
 def test_an_upsert_replaces_null_keys_too_and_spares_other_partitions(spark, tmp_path):
-    keyed = KeyedTable(Table(str(tmp_path / "table")), ["key"], "part")
+    keyed = KeyedTable(spark, Table(str(tmp_path / "table")), ["key"], "part")
     keyed.upsert(spark.createDataFrame([("a", 1, 0), (None, 1, 0), ("b", 1, 1)], KEYED))
     spared = set(tmp_path.glob("table/part=1/*"))
     keyed.upsert(spark.createDataFrame([(None, 2, 0), ("c", 2, 2)], KEYED))
@@ -47,7 +47,7 @@ def test_an_upsert_replaces_null_keys_too_and_spares_other_partitions(spark, tmp
 
 
 def test_an_upsert_that_stops_in_mid_swap_loses_nothing(spark, tmp_path, monkeypatch):
-    keyed = KeyedTable(Table(str(tmp_path / "table")), ["key"], "part")
+    keyed = KeyedTable(spark, Table(str(tmp_path / "table")), ["key"], "part")
     keyed.upsert(spark.createDataFrame([("a", 1, 0), ("bystander", 1, 0)], KEYED))
     swap = Table.replace_partitions
 
