@@ -156,7 +156,7 @@ def _describe(series: DataFrame) -> DataFrame:
     """
     varies = F.col("least") < F.col("greatest")
     scale = F.col("value_scale")
-    count = F.least(F.floor(F.col("point_count") * 4 / 5) - 1, F.lit(solver.MAX_CHANGEPOINTS))
+    count = F.least(F.floor(F.col("point_count") * 4 / 5) - 1, F.lit(MAX_CHANGEPOINTS))
     count = count.cast("int")
 
     def unless_constant(value: Column) -> Column:
