@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from linkgauge.functions.time import DAY, slot_number
 from linkgauge.operators.joins import null_safe_join
+from linkgauge.operators.sorting import sort_evenly
 from linkgauge.sources.scratch import materialize
 
 
@@ -24,9 +25,7 @@ def number_rows(
     come from a sample, so they are stored before they are counted.
     """
     sliced = materialize(
-        rows.withColumn("_origin", F.spark_partition_id())
-        .orderBy(*keys, *order, "_origin")
-        .select(
+        sort_evenly(rows, *keys, *order).select(
             *rows.columns,
             F.spark_partition_id().alias("_slice"),
             F.monotonically_increasing_id().alias("_id"),

@@ -64,9 +64,12 @@ def detect_outliers_per_client(
 
 
 def approximate_cutoffs(
-    scored: DataFrame, percentages: Sequence[int] = (1, 2, 5, 10), accuracy: int = 10_000
+    scored: DataFrame, percentages: Sequence[int] = (1, 2, 5, 10), accuracy: int = 2_000
 ) -> DataFrame:
-    """For each contamination percentage, a sketched cutoff and the exact count of scores above."""
+    """For each contamination percentage, a sketched cutoff and the exact count of scores above.
+
+    A cutoff's rank is off by at most ``1 / accuracy`` of the scores.
+    """
     scores = materialize(scored.select("score"))
     ranks = [1 - percentage / 100 for percentage in percentages]
     cutoffs = scores.agg(F.percentile_approx("score", ranks, accuracy)).scalar()

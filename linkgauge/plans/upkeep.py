@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from linkgauge.layers.silver import fullest_windows, rollups, window_kpis, with_window_date
 from linkgauge.operators.joins import null_safe_join
+from linkgauge.operators.sorting import sort_evenly
 from linkgauge.schema import SILVER_KEY, SILVER_SCHEMA
 from linkgauge.sources import files
 from linkgauge.sources.scratch import materialize
@@ -19,12 +20,15 @@ _REPAIRED_SCHEMA = f"{SILVER_SCHEMA}, merge_action string, window_date date"
 def store_windows(windows: DataFrame, target: Table) -> DataFrame:
     """Replace the target by the windows, in date partitions, and return them as stored.
 
-    The target must not hold the windows' own input, which replacing it would destroy.
+    Sorting gives a quiet date one file and a busy one many writers, and lets a later filter on the
+    client skip most of each date. The target must not hold the windows' own input, which replacing
+    it would destroy.
     """
     folder = files.qualified(windows.sparkSession, target.path)
     if any(files.lies_in(source, folder) for source in windows.inputFiles()):
         raise ValueError(f"cannot replace {target.path} with rows that are read from it")
-    return target.replace(with_window_date(windows), "window_date")
+    clustered = sort_evenly(with_window_date(windows), "window_date", *SILVER_KEY)
+    return target.replace(clustered, "window_date")
 
 
 def backfill_silver(readings: DataFrame, target: Table) -> DataFrame:

@@ -75,7 +75,7 @@ def active_devices(silver: DataFrame) -> DataFrame:
     )
 
 
-def latency_percentiles(readings: DataFrame, accuracy: int = 10_000) -> DataFrame:
+def latency_percentiles(readings: DataFrame, accuracy: int = 2_000) -> DataFrame:
     """Each client's median and tail latency, to within ``1 / accuracy`` of the true rank."""
     sketch = F.percentile_approx("latency_ms", list(_LATENCY_QUANTILES.values()), accuracy)
     return (

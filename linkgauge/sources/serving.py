@@ -13,6 +13,8 @@ from pyspark.sql import functions as F
 from linkgauge.functions.numeric import finite
 from linkgauge.sources.scratch import new_folder
 
+_LOAD_ATTEMPTS = 3
+
 
 class ServingDatabase(Protocol):
     def replace(self, name: str, rows: DataFrame) -> None:
@@ -31,13 +33,22 @@ class JdbcDatabase:
     max_connections: int = 16
 
     def replace(self, name: str, rows: DataFrame) -> None:
-        """NaN and infinite values are stored as null, since not every database takes them."""
+        """NaN and infinite values are stored as null, since not every database takes them.
+
+        A task whose executor is lost just after its commit is run again and inserts its rows
+        twice. So the table is counted, and loaded afresh if the count is wrong.
+        """
         doubles = {column: finite(column) for column, kind in rows.dtypes if kind == "double"}
-        rows.withColumns(doubles).write.save(
-            format="jdbc",
-            mode="overwrite",
-            **self._with(dbtable=name, numPartitions=self.max_connections, batchsize=10_000),
-        )
+        options = self._with(dbtable=name, numPartitions=self.max_connections, batchsize=10_000)
+        expected = rows.count()
+        for _ in range(_LOAD_ATTEMPTS):
+            rows.withColumns(doubles).write.save(format="jdbc", mode="overwrite", **options)
+            if self.count(rows.sparkSession, name) == expected:
+                return
+        raise RuntimeError(f"{name} does not hold the {expected} rows that were loaded into it")
+
+    def count(self, spark: SparkSession, name: str) -> int:
+        return self._ask(spark, f'SELECT COUNT(*) AS "n" FROM {name}').first()[0]
 
     def read(self, spark: SparkSession, name: str, split_by: str | None = None) -> DataFrame:
         ranges = self._ranges(spark, name, split_by) if split_by else {}
@@ -45,7 +56,7 @@ class JdbcDatabase:
 
     def _ranges(self, spark: SparkSession, name: str, column: str) -> dict[str, object]:
         query = f'SELECT MIN("{column}") AS "low", MAX("{column}") AS "high" FROM {name}'
-        bounds = spark.read.load(format="jdbc", **self._with(query=query))
+        bounds = self._ask(spark, query)
         low, high = bounds.select(F.col("low").cast("string"), F.col("high").cast("string")).first()
         if low is None:
             return {}
@@ -56,6 +67,9 @@ class JdbcDatabase:
             "numPartitions": self.max_connections,
         }
 
+    def _ask(self, spark: SparkSession, query: str) -> DataFrame:
+        return spark.read.load(format="jdbc", **self._with(query=query))
+
     def _with(self, **options: object) -> dict[str, object]:
         return {"url": self.url, "fetchsize": 10_000, **options, **self.options}
 

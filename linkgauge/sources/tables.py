@@ -64,9 +64,7 @@ class Table:
         self._overwrite(rows, partition_by, "dynamic")
 
     def _overwrite(self, rows: DataFrame, partition_by: str | None, scope: str) -> None:
-        # Rebalancing gives a small partition one file and a large one many writers.
-        sized = rows.hint("rebalance", partition_by) if partition_by else rows
-        sized.write.save(
+        rows.write.save(
             self.path,
             format=self.format,
             mode="overwrite",

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from linkgauge.operators.joins import null_safe_join
+from linkgauge.operators.sorting import sort_evenly
 from linkgauge.sources import files
 from linkgauge.sources.tables import Table
 
@@ -23,7 +24,7 @@ class KeyedTable:
     finds the marker set finishes that swap before doing anything else.
 
     The merge runs in ``spark`` even when the changes come from a stream's batch, whose session
-    lacks the adaptive execution that splits large partitions and hot keys.
+    lacks the adaptive execution that sizes files and splits hot keys.
     """
 
     spark: SparkSession
@@ -66,5 +67,6 @@ class KeyedTable:
         return Table(f"{self.table.path}/{staging}/rows")
 
     def _swap_in(self, partitions: DataFrame) -> None:
-        self.table.replace_partitions(partitions, self.partition)
+        clustered = sort_evenly(partitions, self.partition, *self.keys)
+        self.table.replace_partitions(clustered, self.partition)
         files.write_text(self.spark, self._marker, "")

@@ -96,6 +96,16 @@ def test_tables_survive_the_trip_through_jdbc(spark, request, folder):
     assert_same_rows(served_overview, fleet_overview(spark, data_dir))
 
 
+def test_a_jdbc_load_with_the_wrong_count_is_repeated(spark, monkeypatch):
+    database = JdbcDatabase(f"jdbc:derby:memory:{uuid.uuid4().hex};create=true")
+    counts = iter([7, 5, 7, 7, 7])
+    monkeypatch.setattr(JdbcDatabase, "count", lambda *_: next(counts))
+    database.replace("numbers", spark.range(5))
+    assert database.read(spark, "numbers", split_by="id").count() == 5
+    with pytest.raises(RuntimeError, match="5 rows"):
+        database.replace("numbers", spark.range(5))
+
+
 def test_a_repair_rewrites_only_changed_dates_and_only_once(spark, tmp_path):
     copy = Table(str(tmp_path))
     stored = [window(-1, 1.0), window(0, 2.0), window(0, 3.0), window(1, 4.0, readings=2)]
