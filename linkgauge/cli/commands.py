@@ -24,7 +24,7 @@ from linkgauge.plans import upkeep
 from linkgauge.reports.freshness import GOLD_WATCH, SILVER_WATCH, layer_status
 from linkgauge.schema import BRONZE_SCHEMA, SILVER_SCHEMA
 from linkgauge.session import with_settings
-from linkgauge.sources.lake import STANDARD_FOLDERS, Lake, read_silver
+from linkgauge.sources.lake import STANDARD_FOLDERS, Lake, read_bronze, read_silver
 from linkgauge.sources.listing import folder_listing
 from linkgauge.sources.messages import MessageFolder, Topic
 from linkgauge.sources.serving import CatalogDatabase, JdbcDatabase, ServingDatabase
@@ -190,7 +190,7 @@ def backfill(spark: SparkSession, options: Namespace) -> Outcome:
 def repair(spark: SparkSession, options: Namespace) -> Outcome:
     """Merge missing and undercounted windows from Bronze into a copy of Silver."""
     copy = _lake(options).table("repaired")
-    upkeep.copy_for_repair(_silver(spark, options), copy)
+    upkeep.copy_for_repair(read_silver(spark, _lake(options).silver), copy)
     repaired = upkeep.repair_silver(_bronze(spark, options), copy)
     return dict(repaired.groupBy("merge_action").count().collect())
 
@@ -219,7 +219,8 @@ def query(spark: SparkSession, options: Namespace) -> Outcome:
     """Run a named query over a data folder."""
     result = named_queries()[options.name](spark, options.data_dir)
     if options.save:
-        result = Table(options.save, options.format).replace(result)
+        result.write.save(options.save, format=options.format)
+        result = Table(options.save, options.format).read(spark)
     else:
         result.show(truncate=40)
     return {"rows": result.count()}
@@ -246,11 +247,11 @@ def _job(options: Namespace) -> StreamJob:
 
 
 def _bronze(spark: SparkSession, options: Namespace) -> DataFrame:
-    return _lake(options).bronze.snapshot(spark, BRONZE_SCHEMA)
+    return read_bronze(spark, _lake(options).bronze, options.since)
 
 
 def _silver(spark: SparkSession, options: Namespace) -> DataFrame:
-    return read_silver(spark, _lake(options).silver)
+    return read_silver(spark, _lake(options).silver, options.since)
 
 
 def _channel(options: Namespace) -> Topic | MessageFolder:

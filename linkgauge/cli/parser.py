@@ -2,8 +2,8 @@
 
 from __future__ import annotations
 
-from argparse import ArgumentParser, ArgumentTypeError
-from datetime import datetime
+from argparse import ArgumentParser, ArgumentTypeError, RawDescriptionHelpFormatter
+from datetime import date, datetime
 
 from linkgauge.cli import commands
 from linkgauge.functions.limits import Limit
@@ -22,7 +22,7 @@ def build_parser() -> ArgumentParser:
     def command(run, *add_arguments, tables=None) -> ArgumentParser:
         name = run.__name__.replace("_", "-")
         sub = choices.add_parser(name, help=run.__doc__, description=run.__doc__)
-        sub.set_defaults(run=run)
+        sub.set_defaults(run=run, since=None)
         sub.add_argument("--format", default="parquet", help="table format (default: %(default)s)")
         sub.add_argument("--s3-endpoint", metavar="URL", help="S3-compatible store behind s3a://")
         if tables is not None:
@@ -40,14 +40,14 @@ def build_parser() -> ArgumentParser:
     command(commands.catch_up, _source, _run_time, tables=f"{streamed} gold")
     command(commands.monitor, _monitor, _trigger, _once, tables=f"{streamed} forest")
     command(commands.gold, _run_time, tables="silver gold")
-    command(commands.outliers, _contamination, tables="silver outliers")
-    command(commands.forecast, _limits, tables="silver forecasts")
-    command(commands.save_models, tables="silver forest forecast_models")
+    command(commands.outliers, _contamination, _since, tables="silver outliers")
+    command(commands.forecast, _limits, _since, tables="silver forecasts")
+    command(commands.save_models, _since, tables="silver forest forecast_models")
     command(commands.publish, _database, tables=served)
     command(commands.refresh, _database, _run_time, _limits, _contamination, tables=served)
     command(commands.check_freshness, _freshness)
     command(commands.backfill, tables="bronze backfilled")
-    command(commands.repair, tables="bronze silver repaired")
+    command(commands.repair, _since, tables="bronze silver repaired")
     command(commands.compact, tables="silver compacted")
     command(commands.rollups, tables="silver rollups")
     command(commands.replay, _channel, tables="bronze")
@@ -102,6 +102,11 @@ def _run_time(sub: ArgumentParser) -> None:
     sub.add_argument("--run-time", type=datetime.fromisoformat, help=about)
 
 
+def _since(sub: ArgumentParser) -> None:
+    about = "read only the partitions from this UTC date on (default: all history)"
+    sub.add_argument("--since", type=date.fromisoformat, metavar="DATE", help=about)
+
+
 def _contamination(sub: ArgumentParser) -> None:
     about = "share of the windows to flag (default: %(default)s)"
     sub.add_argument("--contamination", type=float, default=CONTAMINATION, help=about)
@@ -129,9 +134,13 @@ def _freshness(sub: ArgumentParser) -> None:
 
 
 def _query(sub: ArgumentParser) -> None:
-    sub.add_argument("name", choices=commands.named_queries(), metavar="NAME", help="%(choices)s")
+    queries = commands.named_queries()
+    purposes = (f"  {name}\n      {run.__doc__.splitlines()[0]}" for name, run in queries.items())
+    sub.epilog = "\n".join(["queries:", *purposes])
+    sub.formatter_class = RawDescriptionHelpFormatter
+    sub.add_argument("name", choices=queries, metavar="NAME", help="one of the queries below")
     sub.add_argument("data_dir", help="folder that holds each table as <name>.parquet")
-    sub.add_argument("--save", metavar="PATH", help="store the result there instead of showing it")
+    sub.add_argument("--save", metavar="PATH", help="store the result in this new folder")
 
 
 def _pairs(sub: ArgumentParser, flag: str, about: str) -> None:

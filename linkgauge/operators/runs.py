@@ -12,6 +12,8 @@ from linkgauge.functions.time import DAY, MINUTES_PER_DAY, micros, slot_number
 
 Combiner = Callable[[str], Column]
 
+_HOUR_MINUTES = 60
+
 
 def minute_runs(
     minutes: DataFrame,
@@ -37,6 +39,31 @@ def minute_runs(
     return _merge_spans(spans, keys, label, None if across_gaps else 1, MINUTES_PER_DAY, combine)
 
 
+def covered_runs(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """As :func:`minute_runs`, when only the presence of a ``minute`` matters. Rows may repeat.
+
+    Each hour of a key is reduced to 60 bits before the shuffle, so far fewer rows are moved.
+    """
+    of_hour = F.pmod("minute", F.lit(_HOUR_MINUTES))
+    hours = rows.groupBy(*keys, (F.col("minute") - of_hour).alias("_hour")).agg(
+        F.bit_or(F.call_function("shiftleft", F.lit(1).cast("bigint"), of_hour)).alias("_covered")
+    )
+
+    covered, bit = F.col("_covered"), F.col("_bit")
+    span_starts = covered.bitwiseAND(F.bitwise_not(F.shiftleft(covered, 1)))
+    from_bit_on = F.call_function("shiftright", covered, bit)
+    # Adding 1 flips all trailing ones and the zero that follows them.
+    span_length = F.bit_count(from_bit_on.bitwiseXOR(from_bit_on + 1)) - 1
+    first = F.col("_hour") + bit
+    spans = (
+        hours.withColumn("_bit", F.explode(F.sequence(F.lit(0), F.lit(_HOUR_MINUTES - 1))))
+        .where(F.bit_get(span_starts, bit) == 1)
+        .select(*keys, first.alias("first"), (first + span_length - 1).alias("last"))
+    )
+    runs = _merge_spans(spans, keys, None, 1, MINUTES_PER_DAY, {})
+    return runs.withColumn("length", F.col("last") - F.col("first") + 1)
+
+
 def quiet_periods(
     events: DataFrame, keys: Sequence[str], time: str, longer_than: timedelta
 ) -> DataFrame:

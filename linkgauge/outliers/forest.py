@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 
 import numpy as np
@@ -25,7 +25,7 @@ NODE_SCHEMA = (
 
 # A forest's size follows from its settings, not from the data: 51,100 nodes at most by default.
 MAX_FOREST_NODES = 2_000_000
-MAX_ROWS_PER_SHARD = 100_000
+ROWS_PER_SHARD = 100_000
 
 
 @dataclass(frozen=True)
@@ -35,7 +35,7 @@ class ForestSettings:
     sample_size: int = 256
     seed: int = 42
 
-    def points(self, table: pa.Table) -> np.ndarray:
+    def points(self, table: pa.Table | pa.RecordBatch) -> np.ndarray:
         return np.column_stack([table[name].to_numpy() for name in self.features])
 
     def grow(self, pool: pa.Table) -> trees.Forest:
@@ -159,32 +159,40 @@ def score_within_groups(
     rows: DataFrame,
     keys: Sequence[str],
     settings: ForestSettings = DEFAULT_SETTINGS,
-    max_rows_per_shard: int = MAX_ROWS_PER_SHARD,
+    rows_per_shard: int = ROWS_PER_SHARD,
 ) -> DataFrame:
     """The rows with keys and finite features, each with a ``score`` from its group's own forest.
 
-    A large group is split into shards that are scored in parallel. Each shard receives the
-    group's training pool and grows the same forest from it, which is cheaper than shuffling
-    forests: most groups have fewer rows than their forest has nodes.
+    A large group is split into shards that are scored in parallel. Each shard is sent the group's
+    training pool ahead of its rows and grows the same forest from it, which is cheaper than
+    shuffling forests. The rows then stream past that forest, so no shard is held in memory.
     """
     usable = rows.where(present(*keys) & all_finite(*settings.features))
     sized = _with_group_size(usable, keys)
-    shard_count = F.ceil(F.col("_group_size") / max_rows_per_shard)
+    shard_count = F.ceil(F.col("_group_size") / rows_per_shard)
     shards = sized.select(*rows.columns, salt(usable, shard_count).alias("_shard"))
-    pools = _training_pool(sized, keys, settings).select(
-        *(F.col(name).alias(name) for name in (*keys, *settings.features, "copies")),
-        F.explode(F.sequence(F.lit(0), shard_count - 1)).alias("_shard"),
-    )
+    every_shard = F.explode(F.sequence(F.lit(0), shard_count - 1))
+    pools = _training_pool(sized, keys, settings).withColumn("_shard", every_shard)
 
+    columns = rows.columns
     schema = StructType([*rows.schema, StructField("score", DoubleType())]).toNullable()
     arrow_schema = to_arrow_schema(schema)
 
-    def score_shard(shard: pa.Table, pool: pa.Table) -> pa.Table:
-        values = trees.scores(settings.grow(pool), settings.points(shard))
-        return pa.table([*shard.drop_columns("_shard").columns, values], schema=arrow_schema)
+    def score_shard(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        pool, forest = [], None
+        for batch in batches:
+            pool_rows = len(batch) - batch["copies"].null_count
+            if pool_rows:
+                pool.append(batch[:pool_rows])
+            if len(to_score := batch[pool_rows:]):
+                forest = forest or settings.grow(pa.Table.from_batches(pool))
+                values = trees.scores(forest, settings.points(to_score))
+                yield pa.record_batch([*to_score.select(columns).columns, values], arrow_schema)
 
     return (
-        shards.groupBy(*keys, "_shard")
-        .cogroup(pools.groupBy(*keys, "_shard"))
+        shards.unionByName(pools.drop("_group_size"), allowMissingColumns=True)
+        .repartition(*keys, "_shard")
+        .sortWithinPartitions(*keys, "_shard", F.asc_nulls_last("copies"))
+        .groupBy(*keys, "_shard")
         .applyInArrow(score_shard, schema)
     )

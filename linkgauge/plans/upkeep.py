@@ -37,8 +37,14 @@ def backfill_silver(readings: DataFrame, target: Table) -> DataFrame:
 
 
 def copy_for_repair(silver: DataFrame, target: Table) -> None:
-    """Store a copy of Silver that repairs can change. The stream's own table is append-only."""
-    store_windows(silver.withColumn("merge_action", F.lit("kept")), target)
+    """Store a copy of Silver that repairs can change; the stream's own table is append-only.
+
+    A finished copy is left as it is, since repairs bring in all later windows from Bronze.
+    """
+    finished = f"{target.path}/_copied"
+    if not files.exists(silver.sparkSession, finished):
+        store_windows(silver.withColumn("merge_action", F.lit("kept")), target)
+        files.write_text(silver.sparkSession, finished, "")
 
 
 def repair_silver(readings: DataFrame, silver: Table) -> DataFrame:

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from linkgauge.functions.numeric import present, zero_if_null
 from linkgauge.functions.time import MINUTE, elapsed, instant, later, minute_start, utc_date
 from linkgauge.layers.silver import window_minute
-from linkgauge.operators.runs import minute_runs, quiet_periods
+from linkgauge.operators.runs import covered_runs, quiet_periods
 
 MEBIBYTE = 1024 * 1024
 
@@ -88,7 +88,7 @@ def device_status(silver: DataFrame, max_age_minutes: int = 5) -> DataFrame:
     gap = zero_if_null(F.col("next_first") - F.col("last") - 1)
     stale = F.col("age_minutes") > max_age_minutes
     return (
-        minute_runs(minutes.where(present("device_id")).distinct(), ["device_id"])
+        covered_runs(minutes.where(present("device_id")), ["device_id"])
         .groupBy("device_id")
         .agg(
             F.max("last").alias("last"),

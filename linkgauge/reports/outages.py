@@ -13,10 +13,12 @@ from linkgauge.functions.time import minute_start, utc_date
 from linkgauge.layers.silver import WINDOW_START, window_minute
 from linkgauge.operators.components import connected_components
 from linkgauge.operators.joins import attach_group_figures
-from linkgauge.operators.runs import minute_runs
+from linkgauge.operators.runs import covered_runs, minute_runs
 from linkgauge.schema import METRICS
 from linkgauge.sources.scratch import materialize
 
+_IDS = ("client_id", "device_id")
+
 
 def _period(name: str) -> list[Column]:
     """The start, exclusive end and duration of a run of minutes."""
@@ -27,13 +29,8 @@ def _period(name: str) -> list[Column]:
     ]
 
 
-def _down_minutes(silver: DataFrame, keys: Sequence[str], limits: Sequence[Limit]) -> DataFrame:
-    """One row per key and reported minute, which is ``down`` if any of its rows breaches."""
-    return (
-        silver.where(present(*keys))
-        .groupBy(*keys, window_minute())
-        .agg(F.bool_or(window_breaches(limits)).alias("down"))
-    )
+def _breaching_minutes(silver: DataFrame, limits: Sequence[Limit]) -> DataFrame:
+    return silver.where(present(*_IDS) & window_breaches(limits)).select(*_IDS, window_minute())
 
 
 def episodes(silver: DataFrame, limits: Sequence[Limit] = SERVICE_LIMITS) -> DataFrame:
@@ -75,12 +72,17 @@ def reliability(silver: DataFrame, limits: Sequence[Limit] = SERVICE_LIMITS) ->
 
     A failure is a run of down minutes. Minutes without a row count as neither up nor down.
     """
+    # Runs are found in two layers: all reported minutes, and the down minutes among them.
+    layers = F.when(window_breaches(limits), F.lit([False, True])).otherwise(F.lit([False]))
+    minutes = silver.where(present("device_id")).select(
+        "device_id", window_minute(), F.explode(layers).alias("down")
+    )
     down, length = F.col("down"), F.col("length")
     return (
-        minute_runs(_down_minutes(silver, ["device_id"], limits), ["device_id"], label="down")
+        covered_runs(minutes, ["device_id", "down"])
         .groupBy("device_id")
         .agg(
-            F.sum(F.when(down, 0).otherwise(length)).alias("up_minutes"),
+            F.sum(F.when(down, -length).otherwise(length)).alias("up_minutes"),
             F.sum(F.when(down, length).otherwise(0)).alias("down_minutes"),
             F.count_if(down).alias("failure_count"),
         )
@@ -100,17 +102,20 @@ def incidents(
     min_share: float = 0.5,
 ) -> DataFrame:
     """Each client's runs of minutes in which enough of its reporting devices were down at once."""
-    device_minutes = _down_minutes(silver, ["client_id", "device_id"], limits)
     down_devices = F.col("peak_devices")
     affected = (
-        device_minutes.groupBy("client_id", "minute")
+        silver.where(present(*_IDS))
+        .groupBy(*_IDS, window_minute())
+        .agg(F.bool_or(window_breaches(limits)).alias("down"))
+        .groupBy("client_id", "minute")
         .agg(F.count_if("down").alias("peak_devices"), F.count("*").alias("reporting"))
         .where((down_devices >= min_devices) & (down_devices >= F.col("reporting") * min_share))
     )
     runs = minute_runs(affected, ["client_id"], combine={"peak_devices": F.max})
     run_minutes = runs.withColumn("minute", F.explode(F.sequence("first", "last")))
     return (
-        device_minutes.where("down")
+        _breaching_minutes(silver, limits)
+        .distinct()
         .join(run_minutes, ["client_id", "minute"])
         .groupBy("client_id", *_period("incident"), "peak_devices")
         .agg(F.count_distinct("device_id").alias("affected_devices"))
@@ -125,15 +130,15 @@ def co_failing_devices(
     The devices of one episode are each linked to the least of them, not to each other. That
     connects the same devices with one edge per device in place of one per pair.
     """
-    ids, episode = ["client_id", "device_id"], ["client_id", "first", "last"]
-    minutes = silver.where(present(*ids) & window_breaches(limits)).select(*ids, window_minute())
+    episode = ["client_id", "first", "last"]
     outages = materialize(
-        minute_runs(minutes.distinct(), ids)
+        covered_runs(_breaching_minutes(silver, limits), _IDS)
         .where(F.col("length") >= min_minutes)
         .select(*episode, F.col("device_id").alias("node"))
     )
     hubs = outages.groupBy(*episode).agg(F.min("node").alias("other"), F.count("*").alias("size"))
-    members = connected_components(attach_group_figures(outages, hubs, episode, "size"), ids[:1])
+    links = attach_group_figures(outages, hubs, episode, "size")
+    members = connected_components(links, ["client_id"])
 
     group = ["client_id", "root"]
     sizes = members.groupBy(*group).agg(F.count("*").alias("group_size"))

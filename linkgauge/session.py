@@ -27,7 +27,11 @@ def session_settings(
 
     Credentials are left to the store connector's own providers, such as its environment variables.
     """
-    settings = {"spark.sql.session.timeZone": "UTC"}
+    settings = {
+        "spark.sql.session.timeZone": "UTC",
+        # The default, INT96, has no statistics, so a filter on time could skip nothing.
+        "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
+    }
     if table_format == "delta":
         settings.update(DELTA_SETTINGS)
     if s3_endpoint:

@@ -4,10 +4,12 @@ from __future__ import annotations
 
 from collections.abc import Mapping
 from dataclasses import dataclass, field
+from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from linkgauge.schema import SILVER_KEY, SILVER_SCHEMA, SILVER_VALUES
+from linkgauge.schema import BRONZE_SCHEMA, SILVER_KEY, SILVER_SCHEMA, SILVER_VALUES
 from linkgauge.sources.scratch import new_folder
 from linkgauge.sources.tables import Table
 
@@ -75,6 +77,17 @@ class Lake:
         return self.table("forecasts")
 
 
-def read_silver(spark: SparkSession, silver: Table) -> DataFrame:
-    """A snapshot of the committed rows of a Silver table, without its partition column."""
-    return silver.snapshot(spark, SILVER_SCHEMA).select(*SILVER_KEY, *SILVER_VALUES)
+def read_silver(spark: SparkSession, silver: Table, since: date | None = None) -> DataFrame:
+    """A snapshot of the committed windows of a Silver table, optionally from a UTC date on."""
+    windows = _from_date(silver.snapshot(spark, SILVER_SCHEMA), "window_date", since)
+    return windows.select(*SILVER_KEY, *SILVER_VALUES)
+
+
+def read_bronze(spark: SparkSession, bronze: Table, since: date | None = None) -> DataFrame:
+    """A snapshot of the committed readings of Bronze, optionally from an arrival date on."""
+    return _from_date(bronze.snapshot(spark, BRONZE_SCHEMA), "arrival_date", since)
+
+
+def _from_date(rows: DataFrame, partition: str, since: date | None) -> DataFrame:
+    """The filter is on the partition column, so earlier dates are never opened."""
+    return rows if since is None else rows.where(F.col(partition) >= since)

@@ -10,6 +10,10 @@ from pyspark.sql.types import StructType
 
 from linkgauge.sources import files
 
+# The folder in which a stream lists the files that it has committed.
+STREAM_LOG = "_spark_metadata"
+_WRITTEN_BY_SPARK = re.compile(r"part-|[._]|\w+=")
+
 
 @dataclass(frozen=True)
 class Table:
@@ -55,7 +59,8 @@ class Table:
         return spark.readStream.load(path, format=self.format, schema=schema)
 
     def replace(self, rows: DataFrame, partition_by: str | None = None) -> DataFrame:
-        """Store the rows in place of the previous content and return them as stored."""
+        """Store the rows in place of the previous run's and return them as stored."""
+        self._check_replaceable(rows.sparkSession)
         self._overwrite(rows, partition_by, "static")
         return self.read(rows.sparkSession, rows.schema).select(rows.columns)
 
@@ -63,6 +68,14 @@ class Table:
         """Replace the partitions that occur in the rows and leave the others."""
         self._overwrite(rows, partition_by, "dynamic")
 
+    def _check_replaceable(self, spark: SparkSession) -> None:
+        """Overwriting empties the folder, so a mistyped path must not get that far."""
+        if self.format == "delta" or not self.exists(spark):
+            return
+        for name in files.child_names(spark, self.path):
+            if name == STREAM_LOG or not _WRITTEN_BY_SPARK.match(name):
+                raise ValueError(f"{self.path} holds {name}, so it is not a batch job's output")
+
     def _overwrite(self, rows: DataFrame, partition_by: str | None, scope: str) -> None:
         rows.write.save(
             self.path,

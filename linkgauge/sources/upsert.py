@@ -12,7 +12,7 @@ from pyspark.sql.types import StructType
 from linkgauge.operators.joins import null_safe_join
 from linkgauge.operators.sorting import sort_evenly
 from linkgauge.sources import files
-from linkgauge.sources.tables import Table
+from linkgauge.sources.tables import STREAM_LOG, Table
 
 
 @dataclass(frozen=True)
@@ -44,7 +44,7 @@ class KeyedTable:
         The changes are computed once. Their partition values, such as dates or bucket numbers,
         are collected, and must not be null.
         """
-        if files.exists(self.spark, f"{self.table.path}/_spark_metadata"):
+        if files.exists(self.spark, f"{self.table.path}/{STREAM_LOG}"):
             raise ValueError(f"{self.table.path} belongs to a stream's commit log; use a copy")
         stored = self.read(changes.schema).select(changes.columns)
         staging = files.OwnFolder(self.spark, self.table.path, "_staged")

@@ -61,9 +61,16 @@ def test_the_refresh_into_another_lake(spark, run, lake, tmp_path):
     assert stamps.to_pylist() == [at(60)]
 
 
+def test_history_can_be_bounded(run, lake, tmp_path):
+    places = ["--lake", lake, "--outliers", tmp_path]
+    assert run("outliers", *places, "--since", "2025-03-18")["windows"] == 25
+    assert run("outliers", *places, "--since", "2025-03-19")["windows"] == 0
+
+
 def test_upkeep(run, lake):
     assert run("backfill", "--lake", lake)["windows"] == 31
-    assert run("repair", "--lake", lake) == {"kept": 25, "inserted": 6, "exit": 0}
+    for _ in range(2):
+        assert run("repair", "--lake", lake) == {"kept": 25, "inserted": 6, "exit": 0}
     assert run("compact", "--lake", lake) == {"rows_before": 25, "rows_after": 25, "exit": 0}
     assert run("rollups", "--lake", lake) == {"hour": 3, "day": 3, "exit": 0}
 

@@ -18,7 +18,7 @@ from linkgauge.operators.joins import attach_group_figures, salt
 from linkgauge.operators.numbering import number_by_time, number_rows
 from linkgauge.operators.quantiles import exact_quantiles
 from linkgauge.operators.rules import RULE_SCHEMA, fire_rules
-from linkgauge.operators.runs import minute_runs, quiet_periods
+from linkgauge.operators.runs import covered_runs, minute_runs, quiet_periods
 from linkgauge.session import with_settings
 from tests.build import NAN, at
 from tests.compare import assert_same_rows, records, tuples
@@ -121,6 +121,15 @@ def test_runs_continue_over_midnight(spark, across_gaps):
     assert tuples(found, *columns) == sorted(expected)
 
 
+def test_covered_runs_equal_the_runs_of_the_distinct_minutes(spark):
+    random = Random(5)
+    data = [("full", minute) for minute in range(-1500, 1500)]
+    data += [(random.choice(["a", "a", None]), random.randint(-200, 200)) for _ in range(900)]
+    rows = spark.createDataFrame(data, "key string, minute bigint")
+    expected = minute_runs(rows.distinct(), ["key"])
+    assert_same_rows(covered_runs(rows, ["key"]).select(expected.columns), expected)
+
+
 def test_a_gap_of_exactly_the_limit_is_not_quiet(spark):
     times = [at(-9), at(-4), at(1), at(1), at(6, 1e-6), at(7), at(3000)]
     events = spark.createDataFrame([("a", time) for time in times], "key string, time timestamp")

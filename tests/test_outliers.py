@@ -5,6 +5,7 @@ from __future__ import annotations
 import math
 
 import numpy as np
+import pyarrow.compute as pc
 import pytest
 from pyspark.sql import functions as F
 
@@ -13,6 +14,7 @@ from linkgauge.outliers.detection import detect_outliers, detect_outliers_per_cl
 from linkgauge.outliers.forest import ForestSettings, fit_forest, score_rows, score_within_groups
 from linkgauge.plans.queries import outlier_detection_job
 from linkgauge.schema import MEAN_COLUMNS
+from linkgauge.session import with_settings
 from linkgauge.sources.dataset import Dataset
 from tests.build import INF, NAN, silver, window
 from tests.compare import assert_same_rows, records, run_sql, tuples
@@ -144,11 +146,16 @@ def test_each_client_is_judged_by_its_own_rows(spark, awkward_dir):
 
 
 def test_splitting_a_large_client_changes_no_score(spark):
-    rows = silver(spark, fleet(2900, 100, "large") + fleet(40, 2, "small"))
+    copies = [window(0, client="one row many times")] * 2000
+    rows = silver(spark, fleet(2900, 100, "large") + fleet(40, 2, "small") + copies)
     settings = ForestSettings(tree_count=10, sample_size=32)
-    whole = score_within_groups(rows, ["client_id"], settings)
-    split = score_within_groups(rows, ["client_id"], settings, max_rows_per_shard=250)
-    assert_same_rows(split, whole, tolerance=0)
+    with with_settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": "70"}):
+        split = score_within_groups(rows, ["client_id"], settings, rows_per_shard=250).toArrow()
+    assert_same_rows(score_within_groups(rows, ["client_id"], settings), split, tolerance=0)
+
+    large = rows.where("client_id = 'large'")
+    alone = score_rows(large, fit_forest(large, settings))
+    assert_same_rows(alone, split.filter(pc.field("client_id") == "large"), tolerance=0)
 
 
 @pytest.mark.parametrize("folder", ["sample_dir", "awkward_dir"])

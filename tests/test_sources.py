@@ -36,6 +36,14 @@ def test_a_cluster_must_name_its_shared_folder():
         shared_folder(SimpleNamespace(conf={}, sparkContext=cluster))
 
 
+@pytest.mark.parametrize("content", ["notes.txt", "_spark_metadata"])
+def test_only_the_output_of_a_batch_job_is_replaced(spark, tmp_path, content):
+    (tmp_path / content).touch()
+    with pytest.raises(ValueError, match="not a batch job's output"):
+        Table(str(tmp_path)).replace(spark.range(1))
+    assert (tmp_path / content).exists()
+
+
 def test_an_upsert_replaces_null_keys_too_and_spares_other_partitions(spark, tmp_path):
     keyed = KeyedTable(spark, Table(str(tmp_path / "table")), ["key"], "part")
     keyed.upsert(spark.createDataFrame([("a", 1, 0), (None, 1, 0), ("b", 1, 1)], KEYED))
