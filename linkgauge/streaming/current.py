@@ -20,6 +20,7 @@ from linkgauge.functions.time import MINUTE, elapsed, utc_date
 from linkgauge.operators.runs import quiet_periods
 from linkgauge.schema import FORECAST_COLUMNS, READING_COLUMNS
 from linkgauge.sources import files
+from linkgauge.sources.scratch import materialize, scratch_scope
 from linkgauge.sources.tables import Table
 from linkgauge.sources.upsert import KeyedTable
 from linkgauge.streaming.runner import StreamJob
@@ -70,31 +71,37 @@ def half_hour_outlook(silver: DataFrame, limits: Sequence[Limit] = SERVICE_LIMIT
 def watch_for_silence(
     readings: DataFrame, table: Table, job: StreamJob, longer_than: timedelta = SILENCE
 ) -> None:
-    """Record when devices send nothing for too long. Batches must come in order of arrival.
+    """Record when devices send nothing for too long. Batches should come in order of arrival.
 
     The table's partition ``ended=open`` holds every device's last arrival, which is all the state
     there is. Each batch measures those rows against the newest arrival of any device, so a
     silence shows while it lasts. Silences that are over lie in the partition of their last day.
+    An arrival from before its device's stored one changes nothing.
     """
     periods = KeyedTable(readings.sparkSession, table, ["device_id", "resumed_at"], "ended")
 
     def record(batch: DataFrame) -> None:
-        known = periods.read(_QUIET_SCHEMA).where(F.col("ended") == "open")
-        arrivals = known.select("device_id", "silent_since").toDF(*batch.columns).union(batch)
-        quiet = quiet_periods(arrivals, ["device_id"], "arrived_at", longer_than).persist()
-        try:
-            periods.upsert(_measured(quiet, longer_than))
-        finally:
-            quiet.unpersist()
+        known = (
+            periods.read(_QUIET_SCHEMA)
+            .where(F.col("ended") == "open")
+            .select("device_id", F.col("silent_since").alias("arrived_at"))
+        )
+        is_old_news = F.coalesce(F.col("next_seen") <= F.col("arrived_at"), F.lit(False))
+        quiet = (
+            quiet_periods(known.unionByName(batch), ["device_id"], "arrived_at", longer_than)
+            .join(known, "device_id", "left")
+            .where(~is_old_news)
+        )
+        with scratch_scope():
+            periods.upsert(_measured(materialize(quiet), longer_than))
 
     signs_of_life = readings.where(present("device_id")).select("device_id", "arrived_at")
     job.run(job.updating("silences", signs_of_life, record))
 
 
 def _measured(quiet: DataFrame, longer_than: timedelta) -> DataFrame:
-    newest = quiet.agg(F.max(F.unix_micros("last_seen"))).first()[0]
-    until = F.coalesce("next_seen", F.timestamp_micros(F.lit(newest).cast("bigint")))
-    minutes = elapsed("last_seen", until, MINUTE)
+    newest = quiet.agg(F.max("last_seen")).scalar()
+    minutes = elapsed("last_seen", F.coalesce("next_seen", newest), MINUTE)
     return quiet.select(
         "device_id",
         F.col("last_seen").alias("silent_since"),

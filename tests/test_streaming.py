@@ -98,6 +98,7 @@ def test_a_silence_shows_while_it_lasts(spark, feed, lake, job):
     assert silences_after(quiet=[0], busy=[0, 5]) == []
     assert silences_after(busy=[6]) == [("quiet", at(0), None, 6.0)]
     assert silences_after(busy=[9], quiet=[8]) == [("quiet", at(0), at(8), 8.0)]
+    assert silences_after(busy=[1]) == [("quiet", at(0), at(8), 8.0)]
 
 
 def test_a_batch_replayed_after_a_failure_counts_once(spark, tmp_path, lake, job, monkeypatch):
