@@ -154,7 +154,8 @@ def publish(spark: SparkSession, options: Namespace) -> Outcome:
     """Copy Silver, Gold and both stored model outputs into the dashboard's tables."""
     lake = _lake(options)
     stored = (table.read(spark) for table in (lake.gold, lake.outliers, lake.forecasts))
-    audit = publish_plan.publish(_database(options), _silver(spark, options), *stored)
+    tables = publish_plan.Published(_silver(spark, options), *stored)
+    audit = publish_plan.publish(_database(options), tables)
     return dict(audit.select("table_name", "row_count").collect())
 
 

@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from linkgauge.functions.numeric import finite, is_finite
-from linkgauge.functions.time import DAY, HOUR, minute_number, slot_start, utc_date
+from linkgauge.functions.time import DAY, HOUR, MINUTE, later, minute_number, slot_start, utc_date
 from linkgauge.schema import MEAN_COLUMNS, METRICS, SILVER_KEY, SILVER_VALUES
 
 WINDOW_START = "time_window.start"
@@ -48,6 +48,15 @@ def with_window_start(windows: DataFrame) -> DataFrame:
     )
 
 
+def with_window_struct(windows: DataFrame) -> DataFrame:
+    """The inverse of :func:`with_window_start`, so that reports can run on served Silver."""
+    start = F.col("window_start")
+    window = F.struct(start.alias("start"), later(start, MINUTE).alias("end"))
+    return windows.withColumn("window_start", window).withColumnRenamed(
+        "window_start", "time_window"
+    )
+
+
 def with_window_bounds(windows: DataFrame) -> DataFrame:
     """Replace the window struct by leading ``window_start`` and ``window_end`` columns."""
     start, end = F.col(WINDOW_START), F.col("time_window.end")

@@ -2,9 +2,7 @@
 
 from __future__ import annotations
 
-import json
 from collections.abc import Sequence
-from itertools import accumulate
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -44,11 +42,12 @@ def number_rows(
 
 
 def _shift_by_slice(slices: DataFrame) -> Column:
-    """A constant map with one entry for each shuffle partition, however large the table is."""
-    sizes = sorted(slices.select("_slice", "_rows", "_first_id").collect())
-    before = accumulate((size["_rows"] for size in sizes), initial=0)
-    shifts = {size["_slice"]: count - size["_first_id"] for size, count in zip(sizes, before)}
-    return F.from_json(F.lit(json.dumps(shifts)), "map<string, bigint>").cast("map<int, bigint>")
+    """A constant array with one entry for each shuffle partition, however large the table is."""
+    shifts, before = {}, 0
+    for number, rows, first_id in sorted(slices.select("_slice", "_rows", "_first_id").collect()):
+        shifts[number] = before - first_id
+        before += rows
+    return F.lit([shifts.get(number, 0) for number in range(max(shifts, default=0) + 1)])
 
 
 def number_by_time(rows: DataFrame, keys: Sequence[str], time: str, name: str) -> DataFrame:

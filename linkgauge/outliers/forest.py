@@ -35,6 +35,11 @@ class ForestSettings:
     sample_size: int = 256
     seed: int = 42
 
+    @property
+    def pool_size(self) -> int:
+        """The rows that all trees draw, with enough to spare that chance leaves no tree short."""
+        return max(self.tree_count * self.sample_size, 4 * self.sample_size + 100)
+
     def points(self, table: pa.Table | pa.RecordBatch) -> np.ndarray:
         return np.column_stack([table[name].to_numpy() for name in self.features])
 
@@ -50,7 +55,8 @@ def fit_forest(rows: DataFrame, settings: ForestSettings = DEFAULT_SETTINGS) ->
     """The nodes of one forest over the rows whose features are all finite.
 
     A tree's root is node 1, and node n has the children 2n (at most ``cut``) and 2n + 1. The
-    forest depends only on the values and the seed, not on row order or partitioning.
+    forest depends only on the values and the seed, not on row order or partitioning. Spark draws
+    a pool whose size does not grow with the table, and a single short task grows the trees on it.
     """
     usable = rows.where(all_finite(*settings.features)).select(*settings.features)
 
@@ -81,15 +87,12 @@ def _with_group_size(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
 
 
 def _training_pool(sized: DataFrame, keys: Sequence[str], settings: ForestSettings) -> DataFrame:
-    """About as many rows per group as its trees draw in total, each row being equally likely.
+    """``pool_size`` rows per group, give or take its square root; every row is equally likely.
 
     The draw is a hash of the values, which would take or leave all equal rows together. So equal
     rows are counted first, and get their share of the pool as ``copies``, rounded at random.
     """
-    pool_size = settings.tree_count * settings.sample_size
-    # The headroom keeps a pool that comes out small large enough for one tree.
-    pool_size = max(pool_size, 4 * settings.sample_size + 100)
-    rate = F.least(pool_size / F.col("_group_size"), F.lit(1.0))
+    rate = F.least(settings.pool_size / F.col("_group_size"), F.lit(1.0))
     draw = F.shiftrightunsigned(F.xxhash64(F.lit(settings.seed), *settings.features), 32) / 2.0**32
     return (
         sized.groupBy(*keys, "_group_size", *settings.features)

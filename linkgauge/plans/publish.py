@@ -4,11 +4,12 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 from functools import partial, reduce
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from linkgauge.layers.silver import with_window_start
+from linkgauge.layers.silver import with_window_start, with_window_struct
 from linkgauge.session import side_by_side
 from linkgauge.sources.serving import ServingDatabase
 
@@ -21,41 +22,45 @@ class ServingTable:
     split_by: str | None = None
     flag: str | None = None
 
-    def read(self, spark: SparkSession, database: ServingDatabase) -> DataFrame:
-        return database.read(spark, self.name, self.split_by)
 
+# The table names that the dashboard queries, in the order of the fields of Published.
+SERVING_TABLES = (
+    ServingTable("silver_kpis", "window_start"),
+    ServingTable("gold_resume_client"),
+    ServingTable("ml_anomalies", "window_start", "is_outlier"),
+    ServingTable("ml_predictions", "forecast_time", "any_alert"),
+)
 
-# The table names that the dashboard queries.
-SERVED_SILVER = ServingTable("silver_kpis", "window_start")
-SERVED_GOLD = ServingTable("gold_resume_client")
-SERVED_OUTLIERS = ServingTable("ml_anomalies", "window_start", "is_outlier")
-SERVED_FORECASTS = ServingTable("ml_predictions", "forecast_time", "any_alert")
-SERVING_TABLES = (SERVED_SILVER, SERVED_GOLD, SERVED_OUTLIERS, SERVED_FORECASTS)
 
+class Published(NamedTuple):
+    silver: DataFrame
+    gold: DataFrame
+    outliers: DataFrame
+    forecasts: DataFrame
 
-def publish(
-    database: ServingDatabase,
-    silver: DataFrame,
-    gold: DataFrame,
-    outliers: DataFrame,
-    forecasts: DataFrame,
-) -> DataFrame:
+
+def publish(database: ServingDatabase, tables: Published) -> DataFrame:
     """Replace the four serving tables and return the :func:`audit` of what arrived.
 
     Each table is replaced whole, but not all four in one transaction. Pass frames that are already
     stored, so that no table stands empty while a model is being fitted.
     """
-    spark = silver.sparkSession
-    loads = zip(SERVING_TABLES, (with_window_start(silver), gold, outliers, forecasts))
+    spark = tables.silver.sparkSession
+    loads = zip(SERVING_TABLES, tables._replace(silver=with_window_start(tables.silver)))
     side_by_side(spark, *(partial(database.replace, table.name, rows) for table, rows in loads))
     return audit(spark, database)
 
 
+def read_published(spark: SparkSession, database: ServingDatabase) -> Published:
+    """The four serving tables, in the form that the reports take."""
+    silver, *others = (database.read(spark, table.name, table.split_by) for table in SERVING_TABLES)
+    return Published(with_window_struct(silver), *others)
+
+
 def audit(spark: SparkSession, database: ServingDatabase) -> DataFrame:
     """The rows read back from each serving table and their total, with the flagged rows."""
 
-    def counts(table: ServingTable) -> DataFrame:
-        rows = table.read(spark, database)
+    def counts(table: ServingTable, rows: DataFrame) -> DataFrame:
         flagged = F.count_if(table.flag) if table.flag in rows.columns else F.lit(None)
         return rows.agg(
             F.lit(table.name).alias("name"), F.count("*").alias("rows"), flagged.alias("flagged")
@@ -63,7 +68,7 @@ def audit(spark: SparkSession, database: ServingDatabase) -> DataFrame:
 
     is_table = F.grouping("name") == 0
     return (
-        reduce(DataFrame.unionByName, map(counts, SERVING_TABLES))
+        reduce(DataFrame.unionByName, map(counts, SERVING_TABLES, read_published(spark, database)))
         .rollup("name")
         .agg(
             F.coalesce("name", F.lit("total")).alias("table_name"),

@@ -16,7 +16,7 @@ from linkgauge.layers.bronze import to_messages
 from linkgauge.layers.silver import with_window_bounds
 from linkgauge.plans import refresh, upkeep
 from linkgauge.plans.catch_up import catch_up
-from linkgauge.plans.publish import publish
+from linkgauge.plans.publish import Published, publish
 from linkgauge.sources.dataset import EXTRACTED_AT, Dataset
 from linkgauge.sources.lake import Lake
 from linkgauge.sources.messages import MessageFolder
@@ -55,8 +55,8 @@ def publish_serving_tables(
     """Load Silver, Gold and the stored model outputs into the serving tables; count each."""
     data = Dataset(spark, data_dir)
     gold = client_summary_job(spark, data_dir)
-    database = database or CatalogDatabase.in_scratch(spark)
-    return publish(database, data.silver, gold, data.outliers, data.forecasts).drop("flagged_count")
+    tables = Published(data.silver, gold, data.outliers, data.forecasts)
+    return publish(database or CatalogDatabase.in_scratch(spark), tables).drop("flagged_count")
 
 
 def hourly_refresh(

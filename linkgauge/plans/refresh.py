@@ -12,7 +12,7 @@ from linkgauge.functions.limits import SERVICE_LIMITS, Limit
 from linkgauge.functions.time import instant
 from linkgauge.layers.gold import client_summary
 from linkgauge.outliers.detection import CONTAMINATION, detect_outliers
-from linkgauge.plans.publish import publish
+from linkgauge.plans.publish import Published, publish
 from linkgauge.session import side_by_side
 from linkgauge.sources.lake import Lake
 from linkgauge.sources.serving import ServingDatabase
@@ -65,4 +65,4 @@ def refresh(
         lambda: rebuild_outliers(silver, lake.outliers, contamination),
         lambda: rebuild_forecasts(silver, lake.forecasts, limits),
     )
-    return publish(database, silver, gold, outliers, forecasts)
+    return publish(database, Published(silver, gold, outliers, forecasts))

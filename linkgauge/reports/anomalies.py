@@ -65,7 +65,9 @@ def scatter_cells(outliers: DataFrame, cell_size: float = 5.0) -> DataFrame:
     """The scatter as counted square cells, each named by its lower corner."""
 
     def corner(name: str) -> Column:
-        return F.floor(F.col(name) / cell_size) * float(cell_size)
+        # Spark's floor stops at the range of a long. A double this large is whole already.
+        cells = F.col(name) / cell_size
+        return F.when(F.abs(cells) < 2.0**53, F.floor(cells)).otherwise(cells) * cell_size
 
     return (
         outliers.where(all_finite("avg_latency", "avg_throughput"))

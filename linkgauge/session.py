@@ -42,7 +42,9 @@ def session_settings(
 
 def build_session(name: str, settings: Mapping[str, str]) -> SparkSession:
     """A session on whatever cluster ``spark-submit`` names."""
-    return SparkSession.builder.appName(name).config(map=dict(settings)).getOrCreate()
+    builder = SparkSession.builder.appName(name).config(map=dict(settings))
+    # Noting the Python call site of every column takes longer than planning the larger jobs.
+    return builder.config("spark.python.sql.dataFrameDebugging.enabled", "false").getOrCreate()
 
 
 @contextmanager

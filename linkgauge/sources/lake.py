@@ -9,6 +9,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from linkgauge.functions.time import utc_date
 from linkgauge.schema import BRONZE_SCHEMA, SILVER_KEY, SILVER_SCHEMA, SILVER_VALUES
 from linkgauge.sources.scratch import new_folder
 from linkgauge.sources.tables import Table
@@ -79,15 +80,18 @@ class Lake:
 
 def read_silver(spark: SparkSession, silver: Table, since: date | None = None) -> DataFrame:
     """A snapshot of the committed windows of a Silver table, optionally from a UTC date on."""
-    windows = _from_date(silver.snapshot(spark, SILVER_SCHEMA), "window_date", since)
+    stored = silver.snapshot(spark, SILVER_SCHEMA)
+    windows = _from_date(stored, since, "window_date", "time_window.start")
     return windows.select(*SILVER_KEY, *SILVER_VALUES)
 
 
 def read_bronze(spark: SparkSession, bronze: Table, since: date | None = None) -> DataFrame:
     """A snapshot of the committed readings of Bronze, optionally from an arrival date on."""
-    return _from_date(bronze.snapshot(spark, BRONZE_SCHEMA), "arrival_date", since)
+    return _from_date(bronze.snapshot(spark, BRONZE_SCHEMA), since, "arrival_date", "arrived_at")
 
 
-def _from_date(rows: DataFrame, partition: str, since: date | None) -> DataFrame:
-    """The filter is on the partition column, so earlier dates are never opened."""
-    return rows if since is None else rows.where(F.col(partition) >= since)
+def _from_date(rows: DataFrame, since: date | None, partition: str, time: str) -> DataFrame:
+    """Filter on the partition column if the table has it, so that earlier dates stay unopened."""
+    if since is None:
+        return rows
+    return rows.where((F.col(partition) if partition in rows.columns else utc_date(time)) >= since)

@@ -89,7 +89,9 @@ class CatalogDatabase:
         return cls(name)
 
     def replace(self, name: str, rows: DataFrame) -> None:
-        rows.write.saveAsTable(f"{self.name}.{name}", mode="overwrite")
+        """The table's folder is named outright, for catalogs that forget it between sessions."""
+        folder = rows.sparkSession.catalog.getDatabase(self.name).locationUri
+        rows.write.saveAsTable(f"{self.name}.{name}", mode="overwrite", path=f"{folder}/{name}")
 
     def read(self, spark: SparkSession, name: str, split_by: str | None = None) -> DataFrame:
         """Catalog tables are split by their files, whatever ``split_by`` says."""

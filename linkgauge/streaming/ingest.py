@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
+from linkgauge.functions.numeric import present
 from linkgauge.functions.time import utc_date
 from linkgauge.layers.bronze import parse_messages, split_by_validity
 from linkgauge.layers.silver import window_kpis, with_window_date
@@ -56,18 +57,22 @@ def quarantine_messages(
     job.run(job.appending("accepted", sound, accepted), job.appending("faulty", faulty, quarantine))
 
 
-def distinct_readings(readings: DataFrame, horizon: str | None = "24 hours") -> DataFrame:
+def distinct_readings(readings: DataFrame, memory: str = "24 hours") -> DataFrame:
     """Each reading that has a device and an event time once, however often it is delivered.
 
-    Readings are remembered for ``horizon`` of event time, and any that arrives later than that is
-    dropped. With ``None`` nothing is dropped, and the state grows with every reading.
+    A reading is remembered for ``memory`` after it first arrived. Going by arrival and not by event
+    time means that no reading is ever lost to a wrong device clock.
     """
     # The state compares bytes, so all NaNs, and both zeros, are given one form.
     one_form = {name: F.nanvl(F.col(name) + 0.0, F.lit(float("nan"))) for name in READING_COLUMNS}
-    timed = readings.dropna(subset=["device_id", "event_time"]).select(*READING_IDENTITY)
-    thinned = timed.withColumns(one_form).mapInArrow(_distinct_in_each_batch, timed.schema)
-    remembered = thinned.withWatermark("event_time", horizon) if horizon else thinned
-    return remembered.dropDuplicates()
+    timed = readings.where(present("device_id", "event_time"))
+    deliveries = timed.withColumns(one_form).select(*READING_IDENTITY, "arrived_at")
+    return (
+        deliveries.mapInArrow(_distinct_in_each_batch, deliveries.schema)
+        .withWatermark("arrived_at", memory)
+        .dropDuplicatesWithinWatermark(list(READING_IDENTITY))
+        .drop("arrived_at")
+    )
 
 
 def _distinct_in_each_batch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -76,5 +81,6 @@ def _distinct_in_each_batch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Re
     Without this, a flood of one reading would all go to the one task that holds its state.
     """
     for batch in batches:
-        rows = pa.Table.from_batches([batch])
-        yield from rows.group_by(rows.column_names, use_threads=False).aggregate([]).to_batches()
+        copies = pa.Table.from_batches([batch]).group_by(READING_IDENTITY, use_threads=False)
+        distinct = copies.aggregate([("arrived_at", "max")])
+        yield from distinct.rename_columns(batch.column_names).to_batches()

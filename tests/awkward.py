@@ -25,7 +25,7 @@ def tables(seed: int = 7) -> dict[str, list]:
         "kpi_messages": _messages(random, readings),
         "served_outliers": [
             row | {"is_outlier": random.random() < 0.2, "window_start": row["time_window"]["start"]}
-            for row in random.sample(windows, 400)
+            for row in [*random.sample(windows, 400), window(0, 1e20, -1e20)]
         ],
         "served_forecasts": [
             (random.choice([*CLIENTS, "only forecast"]), device, at(minute), *_metrics(random))

@@ -11,11 +11,10 @@ import pytest
 from pyspark.sql import functions as F
 
 from linkgauge.functions.numeric import finite
-from linkgauge.layers.silver import with_window_start
 from linkgauge.plans import queries, refresh, upkeep
-from linkgauge.plans.publish import SERVED_GOLD, SERVED_SILVER
-from linkgauge.reports.overview import headline_figures
-from linkgauge.reports.queries import fleet_overview
+from linkgauge.plans.publish import read_published
+from linkgauge.reports.overview import dashboard_tiles, headline_figures
+from linkgauge.reports.queries import client_dashboard_tiles, fleet_overview
 from linkgauge.schema import MEAN_COLUMNS
 from linkgauge.sources.dataset import Dataset
 from linkgauge.sources.lake import Lake, read_silver
@@ -77,7 +76,7 @@ def test_the_refresh_sees_one_snapshot_and_publishes_only_on_success(spark, tmp_
     monkeypatch.setattr(refresh, "additive_forecasts", fail)
     with pytest.raises(OSError):
         refresh.refresh(read_silver(spark, Table(str(feed.folder))), lake, database)
-    assert tuples(SERVED_GOLD.read(spark, database), "client_id") == [("c",)]
+    assert tuples(read_published(spark, database).gold, "client_id") == [("c",)]
 
 
 @pytest.mark.parametrize("folder", ["awkward_dir", "empty_dir"])
@@ -89,11 +88,12 @@ def test_tables_survive_the_trip_through_jdbc(spark, request, folder):
     for _ in range(2):
         assert tuples(queries.publish_serving_tables(spark, data_dir, database)) == expected_counts
 
-    flat = with_window_start(Dataset(spark, data_dir).silver)
-    expected = flat.withColumns({name: finite(name) for name in MEAN_COLUMNS})
-    assert_same_rows(SERVED_SILVER.read(spark, database), expected, tolerance=0)
-    served_overview = headline_figures(SERVED_GOLD.read(spark, database))
-    assert_same_rows(served_overview, fleet_overview(spark, data_dir))
+    served, windows = read_published(spark, database), Dataset(spark, data_dir).silver
+    expected = windows.withColumns({name: finite(name) for name in MEAN_COLUMNS})
+    assert_same_rows(served.silver, expected, tolerance=0)
+    assert_same_rows(headline_figures(served.gold), fleet_overview(spark, data_dir))
+    tiles = dashboard_tiles(served.silver, served.outliers, served.forecasts)
+    assert_same_rows(tiles, client_dashboard_tiles(spark, data_dir))
 
 
 def test_a_jdbc_load_with_the_wrong_count_is_repeated(spark, monkeypatch):

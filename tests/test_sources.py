@@ -10,11 +10,13 @@ import pytest
 
 from linkgauge.session import session_settings, side_by_side
 from linkgauge.sources import files
+from linkgauge.sources.lake import read_silver
 from linkgauge.sources.listing import folder_listing
 from linkgauge.sources.scratch import materialize, new_folder, scratch_scope, shared_folder
+from linkgauge.sources.serving import CatalogDatabase
 from linkgauge.sources.tables import Table
 from linkgauge.sources.upsert import KeyedTable
-from tests.build import at
+from tests.build import at, window, write_folder
 from tests.compare import tuples
 
 KEYED = "key string, value int, part int"
@@ -70,6 +72,21 @@ def test_an_upsert_that_stops_in_mid_swap_loses_nothing(spark, tmp_path, monkeyp
     assert tuples(keyed.table.read(spark), "key", "value") == [("a", 2), ("b", 3), ("bystander", 1)]
 
 
+def test_a_catalog_table_is_replaced_after_the_catalog_forgot_it(spark):
+    database = CatalogDatabase.in_scratch(spark)
+    folder = spark.catalog.getDatabase(database.name).locationUri
+    spark.range(9).write.parquet(f"{folder}/numbers")
+    database.replace("numbers", spark.range(2))
+    assert tuples(database.read(spark, "numbers")) == [(0,), (1,)]
+
+
+@pytest.mark.parametrize("name", ["silver_windows.parquet", "silver_*.parquet"])
+def test_silver_is_read_from_a_date_without_partitions(spark, tmp_path, name):
+    write_folder(tmp_path, silver_windows=[window(-1), window(0)])
+    recent = read_silver(spark, Table(f"{tmp_path}/{name}"), since=at(0).date())
+    assert tuples(recent, "time_window.start") == [(at(0),)]
+
+
 def test_a_listing_has_log_files_and_empty_files(spark, tmp_path):
     contents = {"_log/0.json": b"{}", "date=1/relevé 1.parquet": b"data", "empty": b""}
     for minute, (name, content) in enumerate(contents.items()):

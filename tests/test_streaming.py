@@ -2,8 +2,8 @@
 
 from __future__ import annotations
 
-import time
 from concurrent.futures import ThreadPoolExecutor
+from time import sleep
 
 import pytest
 from pyspark.errors import StreamingQueryException
@@ -76,6 +76,14 @@ def test_redelivered_readings_are_stored_once(spark, feed, lake, job):
     assert tuples(stored) == [(None,), ("0.0",), ("1.0",), ("NaN",)]
 
 
+def test_wrong_clocks_cost_no_distinct_reading(spark, feed, lake, job):
+    table, years = lake.table("distinct"), [2099, 2025, 1969]
+    for minute, year in enumerate(years):
+        feed.add([reading(at(0).replace(year=year), arrived=at(minute))])
+        job.run(job.appending("distinct", ingest.distinct_readings(feed.stream), table))
+    assert [time.year for (time,) in tuples(table.read(spark), "event_time")] == sorted(years)
+
+
 def test_an_unfinished_burst_waits_in_the_checkpoint(spark, feed, lake, job):
     def bursts_after(*seconds: int) -> list[tuple]:
         feed.add(reading(at(0, second), label=True) for second in seconds)
@@ -128,7 +136,7 @@ def test_the_job_ends_when_one_output_stops(spark, feed, lake):
     with ThreadPoolExecutor(1) as threads:
         running = threads.submit(ingest.ingest_readings, feed.stream, lake.bronze, lake.silver, job)
         while len(spark.streams.active) < 2 and not running.done():
-            time.sleep(0.05)
+            sleep(0.05)
         spark.streams.active[0].stop()
         running.result(timeout=60)
     assert spark.streams.active == []
