@@ -2,15 +2,13 @@
 
 from __future__ import annotations
 
-import inspect
 import os
 from argparse import Namespace
-from collections.abc import Callable
-from importlib import import_module
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from linkgauge.catalog import named_queries
 from linkgauge.forecasting.additive import fit_models
 from linkgauge.functions.limits import SERVICE_LIMITS, Limit
 from linkgauge.layers.bronze import to_messages
@@ -47,7 +45,6 @@ MONITORS = (
     "device-outlook",
     "silences",
 )
-_QUERY_PACKAGES = ("streaming", "plans", "reports", "outliers", "forecasting", "learning")
 
 Outcome = dict[str, object]
 
@@ -227,17 +224,6 @@ def query(spark: SparkSession, options: Namespace) -> Outcome:
     return {"rows": result.count()}
 
 
-def named_queries() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
-    """The public functions of every package's ``queries`` module."""
-    modules = (import_module(f"linkgauge.{package}.queries") for package in _QUERY_PACKAGES)
-    return {
-        name: function
-        for module in modules
-        for name, function in inspect.getmembers(module, inspect.isfunction)
-        if function.__module__ == module.__name__ and not name.startswith("_")
-    }
-
-
 def _lake(options: Namespace) -> Lake:
     moved = {name: path for name in STANDARD_FOLDERS if (path := getattr(options, name, None))}
     return Lake(options.lake, options.format, moved)

@@ -3,8 +3,10 @@
 from __future__ import annotations
 
 from argparse import ArgumentParser, ArgumentTypeError, RawDescriptionHelpFormatter
+from collections.abc import Callable
 from datetime import date, datetime
 
+from linkgauge.catalog import named_queries, purpose
 from linkgauge.cli import commands
 from linkgauge.functions.limits import Limit
 from linkgauge.outliers.detection import CONTAMINATION
@@ -19,13 +21,14 @@ def build_parser() -> ArgumentParser:
     parser = ArgumentParser(prog="linkgauge", description="Network telemetry jobs on Spark.")
     choices = parser.add_subparsers(dest="command", required=True, metavar="COMMAND")
 
-    def command(run, *add_arguments, tables=None) -> ArgumentParser:
+    def command(run: Callable, *add_arguments: Callable, tables: str = "") -> ArgumentParser:
+        """Add the command that ``run`` carries out; ``tables`` names the lake's parts it uses."""
         name = run.__name__.replace("_", "-")
         sub = choices.add_parser(name, help=run.__doc__, description=run.__doc__)
         sub.set_defaults(run=run, since=None)
         sub.add_argument("--format", default="parquet", help="table format (default: %(default)s)")
         sub.add_argument("--s3-endpoint", metavar="URL", help="S3-compatible store behind s3a://")
-        if tables is not None:
+        if tables:
             _locations(sub, tables.split())
         for add in add_arguments:
             add(sub)
@@ -134,8 +137,8 @@ def _freshness(sub: ArgumentParser) -> None:
 
 
 def _query(sub: ArgumentParser) -> None:
-    queries = commands.named_queries()
-    purposes = (f"  {name}\n      {run.__doc__.splitlines()[0]}" for name, run in queries.items())
+    queries = named_queries()
+    purposes = (f"  {name}\n      {purpose(query)}" for name, query in queries.items())
     sub.epilog = "\n".join(["queries:", *purposes])
     sub.formatter_class = RawDescriptionHelpFormatter
     sub.add_argument("name", choices=queries, metavar="NAME", help="one of the queries below")

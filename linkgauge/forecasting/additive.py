@@ -7,6 +7,8 @@ and the model is solved on the sum of those vectors.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -17,16 +19,16 @@ from linkgauge.functions.metrics import per_metric
 from linkgauge.functions.numeric import array_total, double_array, finite, present, zero_if_null
 from linkgauge.functions.time import MINUTES_PER_DAY
 from linkgauge.layers.silver import window_minute
-from linkgauge.schema import METRICS, MIN_HISTORY_ROWS, Metric
+from linkgauge.schema import DEVICE_KEY, METRICS, MIN_HISTORY_ROWS, Metric
 
 BLOCK_MINUTES = 7 * MINUTES_PER_DAY
 
 _EXTENT = ("point_count", "first_minute", "last_minute", "least", "greatest")
-_SERIES = ("device_id", "metric", *_EXTENT, "value_scale", "cycle_terms")
+_SERIES = ("metric", *_EXTENT, "value_scale", "cycle_terms")
 
 
 def fit_models(
-    silver: DataFrame, min_device_rows: int = MIN_HISTORY_ROWS, block_minutes: int = BLOCK_MINUTES
+    silver: DataFrame, keys: Sequence[str] = DEVICE_KEY, block_minutes: int = BLOCK_MINUTES
 ) -> DataFrame:
     """One model per device with enough rows and metric with finite means at two or more times.
 
@@ -36,20 +38,21 @@ def fit_models(
     minute), ``mean_value`` and ``rmse`` are in the metric's own unit.
     """
     history = (
-        silver.where(present("device_id"))
-        .select("device_id", window_minute(), *(finite(m.mean).alias(m.name) for m in METRICS))
+        silver.where(present(*keys))
+        .select(*keys, window_minute(), *(finite(m.mean).alias(m.name) for m in METRICS))
         .withColumn("block", F.floor(F.col("minute") / block_minutes))
     )
     sums = F.arrow_udf(reduce_blocks, "array<double>")(*Block._fields)
     # The mark only keeps Spark from solving again for each field or filter that reads the result.
     solve = F.arrow_udf(solve_series, SOLVED_SCHEMA).asNondeterministic()
-    return _describe(
-        _series_blocks(history, min_device_rows)
-        .select(*_SERIES, "block", sums.alias("sums"))
-        .groupBy(*_SERIES)
+    solved = (
+        _series_blocks(history, keys)
+        .select(*keys, *_SERIES, "block", sums.alias("sums"))
+        .groupBy(*keys, *_SERIES)
         .agg(F.sort_array(F.collect_list(F.struct("block", "sums")))["sums"].alias("sums"))
         .withColumn("fitted", solve("sums", "cycle_terms"))
     )
+    return _describe(solved, keys)
 
 
 def predict(model: Column, minute: Column) -> Column:
@@ -87,7 +90,7 @@ def _value_scale() -> Column:
     return F.coalesce(F.nullifzero(F.greatest(F.abs("least"), F.abs("greatest"))), F.lit(1.0))
 
 
-def _series_blocks(history: DataFrame, min_device_rows: int) -> DataFrame:
+def _series_blocks(history: DataFrame, keys: Sequence[str]) -> DataFrame:
     """One row per device, metric and block, with the fields of :class:`Block`."""
 
     def fields(metric: Metric) -> dict[str, Column]:
@@ -97,15 +100,15 @@ def _series_blocks(history: DataFrame, min_device_rows: int) -> DataFrame:
         return {**place, **points, "minute": F.col("points.minute"), "scatter": scatter}
 
     return (
-        _block_points(history)
-        .join(_block_places(history, min_device_rows), ["device_id", "block"])
-        .select("device_id", "block", per_metric(fields))
+        _block_points(history, keys)
+        .join(_block_places(history, keys), [*keys, "block"])
+        .select(*keys, "block", per_metric(fields))
         .where(_span() > 0)
         .withColumns({"value_scale": _value_scale(), "cycle_terms": _cycle_terms()})
     )
 
 
-def _block_points(history: DataFrame) -> DataFrame:
+def _block_points(history: DataFrame, keys: Sequence[str]) -> DataFrame:
     """One row per device and block, holding at most one point for each minute of the block."""
     moments = {}
     for metric in METRICS:
@@ -116,9 +119,9 @@ def _block_points(history: DataFrame) -> DataFrame:
     scatters = [name for name in moments if name.endswith("_scatter")]
     point = F.struct("minute", *(name for name in moments if name not in scatters))
     return (
-        history.groupBy("device_id", "block", "minute")
+        history.groupBy(*keys, "block", "minute")
         .agg(*(value.alias(name) for name, value in moments.items()))
-        .groupBy("device_id", "block")
+        .groupBy(*keys, "block")
         .agg(
             F.sort_array(F.collect_list(point)).alias("points"),
             *(F.sum(name).alias(name) for name in scatters),
@@ -126,9 +129,9 @@ def _block_points(history: DataFrame) -> DataFrame:
     )
 
 
-def _block_places(history: DataFrame, min_device_rows: int) -> DataFrame:
+def _block_places(history: DataFrame, keys: Sequence[str]) -> DataFrame:
     """For each block of a device with enough rows, each series' extent and its rows so far."""
-    device = Window.partitionBy("device_id")
+    device = Window.partitionBy(*keys)
 
     def place(metric: Metric) -> Column:
         rows, minute = F.count(metric.name), F.when(present(metric.name), F.col("minute"))
@@ -142,13 +145,13 @@ def _block_places(history: DataFrame, min_device_rows: int) -> DataFrame:
         ).alias(metric.name)
 
     return (
-        history.groupBy("device_id", "block")
+        history.groupBy(*keys, "block")
         .agg(F.sum(F.count("*")).over(device).alias("device_rows"), *map(place, METRICS))
-        .where(F.col("device_rows") >= min_device_rows)
+        .where(F.col("device_rows") >= MIN_HISTORY_ROWS)
     )
 
 
-def _describe(series: DataFrame) -> DataFrame:
+def _describe(series: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Lay out the solved series as the model table.
 
     A constant series is set to exactly its constant. The priors would pull it slightly towards
@@ -165,7 +168,7 @@ def _describe(series: DataFrame) -> DataFrame:
     changes = F.transform(F.slice("fitted.slope_changes", 1, count), unless_constant)
     rise = F.zip_with("slope_changes", "changepoints", lambda change, start: change * (1 - start))
     return series.select(
-        "device_id",
+        *keys,
         "metric",
         "point_count",
         count.alias("changepoint_count"),

@@ -17,7 +17,7 @@ from linkgauge.functions.limits import SERVICE_LIMITS, Limit, any_of, breaks
 from linkgauge.functions.metrics import value_for
 from linkgauge.functions.time import minute_number, minute_start
 from linkgauge.layers.gold import device_summary
-from linkgauge.schema import METRICS
+from linkgauge.schema import DEVICE_KEY, METRICS
 
 HORIZON_MINUTES = 30
 
@@ -25,11 +25,14 @@ Predictor = Callable[[Column, Column], Column]
 
 
 def additive_forecasts(
-    silver: DataFrame, limits: Sequence[Limit] = SERVICE_LIMITS, minutes: int = HORIZON_MINUTES
+    silver: DataFrame,
+    limits: Sequence[Limit] = SERVICE_LIMITS,
+    minutes: int = HORIZON_MINUTES,
+    keys: Sequence[str] = DEVICE_KEY,
 ) -> DataFrame:
     """Fit the trend and seasonality models afresh and forecast with them."""
-    devices = device_summary(silver).where("can_forecast")
-    return forecasts_from_models(devices, additive.fit_models(silver), limits, minutes)
+    devices = device_summary(silver, keys).where("can_forecast")
+    return forecasts_from_models(devices, additive.fit_models(silver, keys), limits, minutes, keys)
 
 
 def forecasts_from_models(
@@ -37,23 +40,26 @@ def forecasts_from_models(
     models: DataFrame,
     limits: Sequence[Limit] = SERVICE_LIMITS,
     minutes: int = HORIZON_MINUTES,
+    keys: Sequence[str] = DEVICE_KEY,
 ) -> DataFrame:
-    """Forecast devices (``device_id``, ``client_id``, ``last_window_start``) from a model table."""
-    by_device = models.groupBy("device_id").agg(
+    """Forecast devices (keys, ``client_id``, ``last_window_start``) from a model table."""
+    by_device = models.groupBy(*keys).agg(
         *(value_for(metric, additive.forecast_terms()).alias(metric.name) for metric in METRICS)
     )
     fitted = devices.withColumn("last_minute", minute_number("last_window_start")).join(
-        by_device, "device_id", "left"
+        by_device, list(keys), "left"
     )
     return _forecast_table(fitted, additive.predict, limits, minutes)
 
 
 def linear_forecasts(
-    silver: DataFrame, limits: Sequence[Limit] = SERVICE_LIMITS, minutes: int = HORIZON_MINUTES
+    silver: DataFrame,
+    limits: Sequence[Limit] = SERVICE_LIMITS,
+    minutes: int = HORIZON_MINUTES,
+    keys: Sequence[str] = DEVICE_KEY,
 ) -> DataFrame:
     """Forecast along straight lines, which is cheaper and runs wholly in the JVM."""
-    owners = device_summary(silver).select("device_id", "client_id")
-    fitted = linear.fit_lines(silver).join(owners, "device_id")
+    fitted = linear.fit_lines(silver, keys).join(device_summary(silver, keys), list(keys))
     return _forecast_table(fitted, linear.predict, limits, minutes)
 
 

@@ -6,19 +6,21 @@ serves a batch, where it combines before the shuffle, and a stream, where it nev
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from linkgauge.functions.numeric import finite, is_finite, present
 from linkgauge.functions.time import minute_number
 from linkgauge.layers.silver import WINDOW_START
-from linkgauge.schema import METRICS, MIN_HISTORY_ROWS, Metric
+from linkgauge.schema import DEVICE_KEY, METRICS, MIN_HISTORY_ROWS, Metric
 
 # Minutes are counted from 2025 here. Small numbers keep more digits in the running moments.
 _ORIGIN_MINUTE = 28_928_160
 
 
-def fit_lines(silver: DataFrame, min_device_rows: int = MIN_HISTORY_ROWS) -> DataFrame:
+def fit_lines(silver: DataFrame, keys: Sequence[str] = DEVICE_KEY) -> DataFrame:
     """One row per device with enough rows: its ``last_minute`` and a line for each metric.
 
     A line is null when its metric has finite values at fewer than two times.
@@ -37,10 +39,10 @@ def fit_lines(silver: DataFrame, min_device_rows: int = MIN_HISTORY_ROWS) -> Dat
         return F.when(F.min(x) < F.max(x), through_means).alias(metric.name)
 
     return (
-        silver.where(present("device_id"))
-        .groupBy("device_id")
+        silver.where(present(*keys))
+        .groupBy(*keys)
         .agg(F.max(minute).alias("last_minute"), F.count("*").alias("rows"), *map(line, METRICS))
-        .where(F.col("rows") >= min_device_rows)
+        .where(F.col("rows") >= MIN_HISTORY_ROWS)
         .drop("rows")
     )
 

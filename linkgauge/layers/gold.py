@@ -2,12 +2,14 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from linkgauge.functions.numeric import finite, present, round_half_up
 from linkgauge.layers.silver import WINDOW_START
-from linkgauge.schema import MEAN_COLUMNS, MIN_HISTORY_ROWS
+from linkgauge.schema import DEVICE_KEY, MEAN_COLUMNS, MIN_HISTORY_ROWS
 
 
 def client_summary(silver: DataFrame) -> DataFrame:
@@ -22,27 +24,33 @@ def client_summary(silver: DataFrame) -> DataFrame:
     )
 
 
-def device_summary(silver: DataFrame) -> DataFrame:
+def device_summary(silver: DataFrame, keys: Sequence[str] = DEVICE_KEY) -> DataFrame:
     """Each device's credited client, the extent of its history and whether it can be forecast.
 
     A device is credited to the client on its earliest window; among ties to the least, null last.
     Comparing clients needs a sort, so the rows are first reduced to one per device and client.
     """
-    client = F.col("client_id")
+    client, others = F.col("client_id"), [key for key in keys if key != "client_id"]
     return (
-        silver.where(present("device_id"))
-        .groupBy("device_id", "client_id")
+        silver.where(present(*keys))
+        .groupBy(*others, client)
         .agg(
             F.min(WINDOW_START).alias("first"),
             F.max(WINDOW_START).alias("last"),
             F.count("*").alias("rows"),
         )
-        .groupBy("device_id")
+        .groupBy(*keys)
         .agg(
-            F.min(F.struct("first", client.isNull(), client))["client_id"].alias("client_id"),
-            F.min("first").alias("first_window_start"),
+            F.min(F.struct("first", client.isNull(), client)).alias("earliest"),
             F.max("last").alias("last_window_start"),
             F.sum("rows").alias("window_count"),
         )
-        .withColumn("can_forecast", F.col("window_count") >= MIN_HISTORY_ROWS)
+        .select(
+            *others,
+            "earliest.client_id",
+            F.col("earliest.first").alias("first_window_start"),
+            "last_window_start",
+            "window_count",
+            (F.col("window_count") >= MIN_HISTORY_ROWS).alias("can_forecast"),
+        )
     )

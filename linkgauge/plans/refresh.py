@@ -1,4 +1,8 @@
-"""The hourly refresh and its steps: Gold, outliers, forecasts, and publishing them."""
+"""The hourly refresh and its steps: Gold, outliers, forecasts, and publishing them.
+
+Each step does its heavy work into scratch space before it touches its table. So the previous
+result stays readable while a model is fitted, and is still there if the fit fails.
+"""
 
 from __future__ import annotations
 
@@ -15,6 +19,7 @@ from linkgauge.outliers.detection import CONTAMINATION, detect_outliers
 from linkgauge.plans.publish import Published, publish
 from linkgauge.session import side_by_side
 from linkgauge.sources.lake import Lake
+from linkgauge.sources.scratch import materialize
 from linkgauge.sources.serving import ServingDatabase
 from linkgauge.sources.tables import Table
 
@@ -26,7 +31,8 @@ def rebuild_gold(silver: DataFrame, gold: Table, run_time: datetime | None = Non
 
     The stored summary is also made available to SQL as the view ``client_summary``.
     """
-    stored = gold.replace(client_summary(silver).withColumn("computed_at", instant(run_time)))
+    summary = client_summary(silver).withColumn("computed_at", instant(run_time))
+    stored = gold.replace(materialize(summary))
     stored.createOrReplaceTempView(GOLD_VIEW)
     return stored
 
@@ -42,7 +48,7 @@ def rebuild_forecasts(
     silver: DataFrame, forecasts: Table, limits: Sequence[Limit] = SERVICE_LIMITS
 ) -> DataFrame:
     """Fit every device's models afresh, replace the forecasts and alerts and return them."""
-    return forecasts.replace(additive_forecasts(silver, limits))
+    return forecasts.replace(materialize(additive_forecasts(silver, limits)))
 
 
 def refresh(

@@ -49,5 +49,8 @@ SILVER_SCHEMA = (
 SILVER_KEY = ("client_id", "device_id", "time_window")
 SILVER_VALUES = (*MEAN_COLUMNS, "anomaly_count", "reading_count")
 
+# Device ids are taken to be unique over all clients. Where they are not, add "client_id".
+DEVICE_KEY = ("device_id",)
+
 # A device needs this many Silver rows before it is forecast.
 MIN_HISTORY_ROWS = 10

@@ -140,6 +140,24 @@ def test_alerts_are_strict_and_need_a_forecast(spark, forecast):
     )
 
 
+@pytest.mark.parametrize("forecast", [additive_forecasts, linear_forecasts])
+def test_clients_that_share_a_device_id_can_be_kept_apart(spark, forecast):
+    levels = {"a": 10.0, "b": 30.0}
+    rows = [window(m, level, client=client) for client, level in levels.items() for m in range(10)]
+    merged = forecast(silver(spark, rows), minutes=1)
+    apart = forecast(silver(spark, rows), minutes=1, keys=["client_id", "device_id"])
+    assert tuples(merged, "client_id", "latency_forecast") == [("a", pytest.approx(20, rel=0.01))]
+    assert tuples(apart, "client_id", "latency_forecast") == list(levels.items())
+
+
+def test_stored_models_forecast_without_the_history(spark, awkward_dir, tmp_path):
+    queries.forecast_model_fit(spark, awkward_dir, str(tmp_path))
+    models = Lake(str(tmp_path)).table("forecast_models").read(spark)
+    windows = Dataset(spark, awkward_dir).silver
+    devices = spark.createDataFrame(device_summary(windows).where("can_forecast").toArrow())
+    assert_same_rows(forecasts_from_models(devices, models), additive_forecasts(windows))
+
+
 def test_limits_are_parameters(spark):
     rows = silver(spark, [window(minute, 20.0, 1.0) for minute in range(10)])
     result = additive_forecasts(rows, [Limit(LATENCY, "below", 25)])

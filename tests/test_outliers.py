@@ -33,7 +33,8 @@ def textbook_scores(points: np.ndarray) -> np.ndarray:
             total[rows] += depth + cuts_to_isolate(len(sample))
             return
         feature = random.choice(varying)
-        cut = random.uniform(sample[:, feature].min(), sample[:, feature].max())
+        low, high = sample[:, feature].min(), sample[:, feature].max()
+        cut = min(random.uniform(low, high), np.nextafter(high, low))
         for side in (np.less_equal, np.greater):
             reaching = rows[side(points[rows, feature], cut)]
             descend(sample[side(sample[:, feature], cut)], reaching, depth + 1)

@@ -8,6 +8,7 @@ from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from linkgauge.functions.numeric import finite
@@ -33,6 +34,18 @@ def test_gold_is_replaced_stamped_and_named(spark, tmp_path):
     assert_same_rows(spark.sql("SELECT * FROM client_summary"), stored)
 
 
+@pytest.mark.parametrize(
+    "rebuild", [refresh.rebuild_gold, refresh.rebuild_outliers, refresh.rebuild_forecasts]
+)
+def test_a_failed_rebuild_leaves_the_previous_result(spark, tmp_path, rebuild):
+    target, windows = Table(str(tmp_path)), silver(spark, [window(m, m) for m in range(10)])
+    previous = rebuild(windows, target).toArrow()
+    unreadable = F.raise_error("device_id").cast("double")
+    with pytest.raises(PySparkException):
+        rebuild(windows.repartition(2).withColumn("avg_latency", unreadable), target)
+    assert_same_rows(target.read(spark), previous)
+
+
 def test_uncommitted_silver_files_stay_out_of_gold(spark, awkward_dir, tmp_path):
     first = queries.messages_to_client_summary(spark, awkward_dir, str(tmp_path)).toArrow()
     partition = next(Path(Lake(str(tmp_path)).silver.path).glob("window_date=*"))

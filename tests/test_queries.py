@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import pytest
 
-from linkgauge.cli.commands import named_queries
+from linkgauge.catalog import named_queries
 from linkgauge.expected import expected_sql, has_expected_sql
 from tests.compare import assert_same_rows, plan_of, records, run_sql
 
