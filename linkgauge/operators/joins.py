@@ -7,11 +7,12 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from linkgauge.functions.numeric import zero_if_null
 from linkgauge.sources.scratch import materialize
 
-# The most rows that are ever broadcast; they hold ids and a few numbers each.
-MAX_BROADCAST_ROWS = 200_000
-_MAX_HOT_GROUPS = 10_000
+MAX_BROADCAST_BYTES = 32 * 1024 * 1024
+MAX_HOT_GROUPS = 10_000
+_ROW_OVERHEAD_BYTES = 48
 
 
 def null_safe_join(
@@ -32,17 +33,27 @@ def salt(rows: DataFrame, ways: Column | int) -> Column:
     return F.pmod(F.xxhash64(*rows.columns, F.spark_partition_id()), F.lit(ways))
 
 
+def broadcast_bytes(rows: DataFrame) -> Column:
+    """An aggregate for about the memory that the rows would take. Ids can be of any length."""
+    size = F.lit(_ROW_OVERHEAD_BYTES + 8 * len(rows.columns))
+    for name, kind in rows.dtypes:
+        if kind.startswith(("string", "binary", "array", "map", "struct")):
+            size += zero_if_null(F.octet_length(F.col(name).cast("string")))
+    return zero_if_null(F.sum(size))
+
+
 def attach_group_figures(
     rows: DataFrame,
     figures: DataFrame,
     keys: Sequence[str],
     size: str,
-    max_broadcast_rows: int = MAX_BROADCAST_ROWS,
+    max_broadcast_bytes: int = MAX_BROADCAST_BYTES,
+    max_hot_groups: int = MAX_HOT_GROUPS,
 ) -> DataFrame:
     """Add to every row the columns of its group's row in ``figures``.
 
     This is an inner join in which null keys match. ``figures`` has at most one row per group, with
-    the group's row count in the column ``size``. It is counted, and broadcast if it is small.
+    the group's row count in the column ``size``. It is measured, and broadcast if it is small.
     Otherwise only the largest groups are broadcast and the rest are shuffled, so a hot group never
     gathers in one task. Without keys the single row of figures comes from a scalar subquery.
     """
@@ -51,12 +62,12 @@ def attach_group_figures(
         return rows.withColumn("_figures", packed).select(*rows.columns, "_figures.*")
 
     figures = materialize(figures)
-    groups, total, largest = figures.agg(F.count("*"), F.sum(size), F.max(size)).first()
-    if groups <= max_broadcast_rows:
+    memory, total, largest = figures.agg(broadcast_bytes(figures), F.sum(size), F.max(size)).first()
+    if memory <= max_broadcast_bytes:
         return null_safe_join(rows, F.broadcast(figures), keys)
 
     # Fewer than n groups can each hold more than an nth of the rows.
-    hot_size = total / min(max_broadcast_rows, _MAX_HOT_GROUPS)
+    hot_size = total / max_hot_groups
     if largest <= hot_size:
         return null_safe_join(rows, figures, keys)
     hot = F.broadcast(figures.where(F.col(size) > hot_size))

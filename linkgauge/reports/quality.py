@@ -146,6 +146,27 @@ def watermark_losses(
     )
 
 
+def fast_clocks(readings: DataFrame) -> DataFrame:
+    """The devices that date readings later than their arrival, and by how many seconds.
+
+    All devices share one watermark, so the fastest clock shortens the time that everyone else's
+    late readings have. :func:`watermark_losses` shows who suffers; this shows the cause.
+    """
+    lead = elapsed("arrived_at", "event_time", SECOND)
+    early = F.when(lead > 0, lead)
+    return (
+        readings.where(present("event_time"))
+        .groupBy("device_id")
+        .agg(
+            F.count("*").alias("timed_count"),
+            F.count(early).alias("early_count"),
+            F.avg(early).alias("mean_lead_seconds"),
+            F.max(early).alias("max_lead_seconds"),
+        )
+        .where(F.col("early_count") > 0)
+    )
+
+
 def _newest_minute_before(arrivals: DataFrame) -> DataFrame:
     """For each batch, the greatest event minute of all earlier batches.
 

@@ -216,6 +216,11 @@ def watermark_loss_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality.watermark_losses(Dataset(spark, data_dir).readings)
 
 
+def fast_clock_devices(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The devices whose clocks run ahead, and so close every device's windows early."""
+    return quality.fast_clocks(Dataset(spark, data_dir).readings)
+
+
 def silver_freshness_check(
     spark: SparkSession, data_dir: str, as_of: datetime | None = EXTRACTED_AT
 ) -> DataFrame:

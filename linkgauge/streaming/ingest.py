@@ -7,7 +7,6 @@ from collections.abc import Iterator
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamWriter
 
 from linkgauge.functions.numeric import present
 from linkgauge.functions.time import utc_date
@@ -15,13 +14,13 @@ from linkgauge.layers.bronze import parse_messages, split_by_validity
 from linkgauge.layers.silver import window_kpis, with_window_date
 from linkgauge.schema import READING_COLUMNS, READING_IDENTITY
 from linkgauge.sources.tables import Table
-from linkgauge.streaming.runner import StreamJob
+from linkgauge.streaming.runner import Output, StreamJob
 
 # How long after its end a window stays open for readings, by the newest event time seen.
 WATERMARK_DELAY = "2 minutes"
 
 
-def bronze_output(readings: DataFrame, bronze: Table, job: StreamJob) -> DataStreamWriter:
+def bronze_output(readings: DataFrame, bronze: Table, job: StreamJob) -> Output:
     """Append every reading, partitioned by arrival date, since device clocks can be wrong."""
     dated = readings.withColumn("arrival_date", utc_date("arrived_at"))
     return job.appending("bronze", dated, bronze, "arrival_date")
@@ -29,7 +28,7 @@ def bronze_output(readings: DataFrame, bronze: Table, job: StreamJob) -> DataStr
 
 def silver_output(
     readings: DataFrame, silver: Table, job: StreamJob, delay: str = WATERMARK_DELAY
-) -> DataStreamWriter:
+) -> Output:
     """Append each one-minute window once, when it closes. Later readings for it are dropped."""
     windows = window_kpis(readings.withWatermark("event_time", delay))
     return job.appending("silver", with_window_date(windows), silver, "window_date")

@@ -15,9 +15,6 @@ from linkgauge.streaming.ingest import WATERMARK_DELAY
 
 SCORE_CUTOFF = 0.6
 
-# Merges sessions before the shuffle, so that a flooding device sends sessions and not readings.
-BURST_SETTINGS = {"spark.sql.streaming.sessionWindow.merge.sessions.in.local.partition": "true"}
-
 
 def sliding_client_kpis(
     readings: DataFrame,
@@ -59,7 +56,6 @@ def anomaly_bursts(
     """Each device's labelled readings in bursts, which end at a pause of more than ``gap``.
 
     A burst is finished once the newest labelled reading is ``gap`` and ``delay`` past its last.
-    Start the stream under :data:`BURST_SETTINGS`.
     """
     return (
         readings.where(F.col("is_anomaly") & present("device_id", "event_time"))

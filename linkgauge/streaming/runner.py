@@ -5,14 +5,45 @@ from __future__ import annotations
 from collections.abc import Callable
 from contextlib import ExitStack
 from dataclasses import dataclass
+from threading import Lock
+from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from linkgauge.session import with_settings
 from linkgauge.sources.tables import Table
 
 DEFAULT_TRIGGER = "30 seconds"
+
+# Every stream starts with these, except where the session has a value of its own.
+STREAM_DEFAULTS = {
+    # The state of a large fleet stays off the heap, and a batch uploads only what it changed.
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    # Sessions merge before the shuffle, so a flooding device sends sessions and not readings.
+    "spark.sql.streaming.sessionWindow.merge.sessions.in.local.partition": "true",
+}
+
 _POLL_SECONDS = 0.1
+_one_start_at_a_time = Lock()
+
+
+class Output(NamedTuple):
+    """A stream and its destination, ready to start."""
+
+    spark: SparkSession
+    writer: DataStreamWriter
+
+    def start(self) -> StreamingQuery:
+        """The query takes a copy of the settings, so the session is left as it was."""
+        with _one_start_at_a_time:
+            own_or = self.spark.conf.get
+            chosen = {key: own_or(key, default) for key, default in STREAM_DEFAULTS.items()}
+            with with_settings(self.spark, chosen):
+                return self.writer.start()
 
 
 @dataclass(frozen=True)
@@ -29,21 +60,22 @@ class StreamJob:
 
     def appending(
         self, name: str, rows: DataFrame, table: Table, partition_by: str | None = None
-    ) -> DataStreamWriter:
+    ) -> Output:
         """An output that adds each row to the table exactly once."""
         writer = self._writer(name, rows, "append").format(table.format).option("path", table.path)
-        return writer.partitionBy(partition_by) if partition_by else writer
+        if partition_by:
+            writer = writer.partitionBy(partition_by)
+        return Output(rows.sparkSession, writer)
 
-    def updating(
-        self, name: str, rows: DataFrame, store: Callable[[DataFrame], None]
-    ) -> DataStreamWriter:
+    def updating(self, name: str, rows: DataFrame, store: Callable[[DataFrame], None]) -> Output:
         """An output that hands each batch's new or changed rows to ``store``.
 
         After a failure ``store`` may see its last batch again, so it has to be idempotent.
         """
-        return self._writer(name, rows, "update").foreachBatch(lambda batch, _: store(batch))
+        writer = self._writer(name, rows, "update").foreachBatch(lambda batch, _: store(batch))
+        return Output(rows.sparkSession, writer)
 
-    def run(self, *outputs: DataStreamWriter) -> None:
+    def run(self, *outputs: Output) -> None:
         """Start the outputs and wait. No output outlives the job, and a failure is raised."""
         with ExitStack() as on_exit:
             queries = []

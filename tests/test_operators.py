@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from linkgauge.operators.components import connected_components
 from linkgauge.operators.frames import with_moving_frames
-from linkgauge.operators.joins import attach_group_figures, salt
+from linkgauge.operators.joins import attach_group_figures, broadcast_bytes, salt
 from linkgauge.operators.numbering import number_by_time, number_rows
 from linkgauge.operators.quantiles import exact_quantiles
 from linkgauge.operators.rules import RULE_SCHEMA, fire_rules
@@ -27,15 +27,20 @@ from tests.compare import assert_same_rows, records, tuples
 SPREAD = {"spark.sql.adaptive.coalescePartitions.enabled": "false"}
 
 
-@pytest.mark.parametrize("max_broadcast_rows", [2, 100])
-def test_group_figures_reach_every_row(spark, max_broadcast_rows):
+@pytest.mark.parametrize("bounds", [(10_000, 1), (100, 2), (100, 1)], ids=["all", "hot", "none"])
+def test_group_figures_reach_every_row_whichever_are_broadcast(spark, bounds):
     keys = ["hot"] * 40 + [None] * 3 + list("abcabd")
     rows = spark.createDataFrame(list(enumerate(keys)), "id int, key string")
     figures = rows.groupBy("key").count()
-    attached = attach_group_figures(rows, figures, ["key"], "count", max_broadcast_rows)
+    attached = attach_group_figures(rows, figures, ["key"], "count", *bounds)
     assert tuples(attached) == [(number, key, keys.count(key)) for number, key in enumerate(keys)]
 
 
+def test_long_ids_count_towards_the_size_of_a_broadcast(spark):
+    rows = spark.createDataFrame([("é" * 5000, 1), (None, 2)], "key string, n int")
+    assert 10_000 < rows.agg(broadcast_bytes(rows)).first()[0] < 10_200
+
+
 def test_salt_splits_copies_of_one_row(spark):
     copies = spark.range(0, 6400, numPartitions=64).select(F.lit("same").alias("value"))
     shares = copies.groupBy(salt(copies, 4)).count()
@@ -172,11 +177,11 @@ def test_components_of_chains_stars_and_random_graphs(spark):
     assert tuples(connected_components(edges, ["graph"])) == sorted(expected)
 
 
-@pytest.mark.parametrize("max_broadcast_rows", [0, 100])
-def test_rules_fire_strictly_on_finite_values(spark, max_broadcast_rows):
+@pytest.mark.parametrize("max_broadcast_bytes", [0, 10_000])
+def test_rules_fire_strictly_on_finite_values(spark, max_broadcast_bytes):
     measured = [("latency", value) for value in (9.0, 10.0, 11.0, NAN, None)]
     values = spark.createDataFrame(measured, "metric string, value double")
     limits = [(1, "above", 10.0), (2, "below", 10.0), (3, "below", NAN)]
     rules = spark.createDataFrame([(n, "latency", *limit) for n, *limit in limits], RULE_SCHEMA)
-    fired = fire_rules(values, rules, "value", max_broadcast_rows)
+    fired = fire_rules(values, rules, "value", max_broadcast_bytes)
     assert tuples(fired, "rule_id", "value") == [(1, 11.0), (2, 9.0)]

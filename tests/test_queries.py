@@ -2,9 +2,11 @@
 
 from __future__ import annotations
 
+from pathlib import Path
+
 import pytest
 
-from linkgauge.catalog import named_queries
+from linkgauge.catalog import named_queries, purpose
 from linkgauge.expected import expected_sql, has_expected_sql
 from tests.compare import assert_same_rows, plan_of, records, run_sql
 
@@ -26,3 +28,9 @@ def test_query_matches_its_sql_without_a_cross_join(spark, request, folder, name
 def test_query_copes_with_empty_tables(spark, empty_dir, name):
     fixed_rows = {"hourly_refresh": 5, "outlier_cutoff_approx": 4}
     assert len(records(QUERIES[name](spark, empty_dir))) == fixed_rows.get(name, 0)
+
+
+def test_every_query_is_documented():
+    documentation = (Path(__file__).parents[1] / "docs/queries.md").read_text(encoding="utf-8")
+    for name, query in QUERIES.items():
+        assert f"| `{name}` | {purpose(query)} |" in documentation

@@ -11,11 +11,10 @@ from pyspark.sql import functions as F
 
 from linkgauge.expected import expected_sql
 from linkgauge.layers.gold import client_summary
-from linkgauge.session import with_settings
 from linkgauge.sources.lake import Lake, read_silver
 from linkgauge.sources.upsert import KeyedTable
 from linkgauge.streaming import current, ingest, live, monitors, queries
-from linkgauge.streaming.runner import StreamJob
+from linkgauge.streaming.runner import STREAM_DEFAULTS, StreamJob
 from tests.build import NAN, Feed, at, messages, payload, reading, window
 from tests.compare import assert_same_rows, run_sql, tuples
 
@@ -47,6 +46,7 @@ def test_windows_close_by_the_watermark_across_restarts(spark, feed, lake, job):
     assert closed_after(240) == [(at(0), 2), (at(1), 2)]
     assert closed_after(600) == [(at(0), 2), (at(1), 2), (at(3), 1), (at(4), 1)]
     assert lake.bronze.read(spark).count() == 8
+    assert {spark.conf.get(key, None) for key in STREAM_DEFAULTS} == {None}
 
 
 @pytest.mark.parametrize(
@@ -88,8 +88,7 @@ def test_an_unfinished_burst_waits_in_the_checkpoint(spark, feed, lake, job):
     def bursts_after(*seconds: int) -> list[tuple]:
         feed.add(reading(at(0, second), label=True) for second in seconds)
         table = lake.table("bursts")
-        with with_settings(spark, monitors.BURST_SETTINGS):
-            job.run(job.appending("bursts", monitors.anomaly_bursts(feed.stream), table))
+        job.run(job.appending("bursts", monitors.anomaly_bursts(feed.stream), table))
         return tuples(table.read(spark, "last_event_time timestamp, anomaly_count bigint"))
 
     assert bursts_after(0, 60) == []
