@@ -56,10 +56,10 @@ def number_by_time(rows: DataFrame, keys: Sequence[str], time: str, name: str) -
     Days are numbered separately and then offset by the rows of earlier days. Since the calendar
     gives the slices, this needs neither a sample nor a stored copy.
     """
-    dated = rows.withColumn("_day", slot_number(time, DAY))
-    before = F.sum("count").over(Window.partitionBy(*keys).orderBy("_day")) - F.col("count")
-    days = dated.groupBy(*keys, "_day").count().select(*keys, "_day", before.alias("_before"))
-    place = F.row_number().over(Window.partitionBy(*keys, "_day").orderBy(time))
-    return null_safe_join(dated, days, [*keys, "_day"]).select(
-        *rows.columns, (F.col("_before") + place).alias(name)
-    )
+    # As one struct the keys match when null, and the join's shuffle also serves the window.
+    sliced = rows.withColumn("_slice", F.struct(*keys, slot_number(time, DAY).alias("_day")))
+    by_day = Window.partitionBy(*(f"_slice.{key}" for key in keys)).orderBy("_slice._day")
+    before = F.sum("count").over(by_day) - F.col("count")
+    days = sliced.groupBy("_slice").count().select("_slice", before.alias("_before"))
+    place = F.row_number().over(Window.partitionBy("_slice").orderBy(time))
+    return sliced.join(days, "_slice").select(*rows.columns, (F.col("_before") + place).alias(name))

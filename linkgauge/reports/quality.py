@@ -21,7 +21,7 @@ from linkgauge.functions.time import (
     slot_start,
 )
 from linkgauge.layers.silver import with_window_bounds, with_window_start
-from linkgauge.operators.joins import null_safe_join
+from linkgauge.operators.joins import attach_group_figures, null_safe_join
 from linkgauge.operators.quantiles import exact_quantiles
 from linkgauge.schema import READING_IDENTITY, SILVER_VALUES
 
@@ -130,15 +130,13 @@ def watermark_losses(
     losses = (
         F.struct(
             F.lit(delay).alias("delay_minutes"),
-            F.sum("count").alias("reading_count"),
-            F.sum(F.when(minutes_closed >= delay, F.col("count")).otherwise(0)).alias("lost_count"),
+            F.count("*").alias("reading_count"),
+            F.count_if(minutes_closed >= delay).alias("lost_count"),
         )
         for delay in delays_in_minutes
     )
     return (
-        arrivals.groupBy("client_id", "batch", "minute")
-        .count()
-        .join(_newest_minute_before(arrivals), "batch")
+        attach_group_figures(arrivals, _newest_minute_before(arrivals), ["batch"], "readings")
         .groupBy("client_id")
         .agg(F.array(*losses).alias("losses"))
         .select("client_id", F.inline("losses"))
@@ -174,7 +172,7 @@ def _newest_minute_before(arrivals: DataFrame) -> DataFrame:
     """
     batches = (
         arrivals.groupBy("batch")
-        .agg(F.max("minute").alias("newest"))
+        .agg(F.max("minute").alias("newest"), F.count("*").alias("readings"))
         .withColumn("day", slot_number("batch", DAY))
     )
     days = batches.groupBy("day").agg(F.max("newest").alias("newest"))
@@ -184,4 +182,5 @@ def _newest_minute_before(arrivals: DataFrame) -> DataFrame:
         Window.partitionBy("day").orderBy("batch").rowsBetween(Window.unboundedPreceding, -1)
     )
     newest = F.greatest(F.array_max(earlier_days), F.max("newest").over(earlier_today))
-    return batches.withColumn("days", all_days).select("batch", newest.alias("newest_before"))
+    with_days = batches.withColumn("days", all_days)
+    return with_days.select("batch", "readings", newest.alias("newest_before"))

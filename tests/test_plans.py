@@ -8,7 +8,6 @@ from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
-from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from linkgauge.functions.numeric import finite
@@ -40,8 +39,8 @@ def test_gold_is_replaced_stamped_and_named(spark, tmp_path):
 def test_a_failed_rebuild_leaves_the_previous_result(spark, tmp_path, rebuild):
     target, windows = Table(str(tmp_path)), silver(spark, [window(m, m) for m in range(10)])
     previous = rebuild(windows, target).toArrow()
-    unreadable = F.raise_error("device_id").cast("double")
-    with pytest.raises(PySparkException):
+    unreadable = F.raise_error("made-up fault").cast("double")
+    with pytest.raises(Exception, match="made-up fault"):
         rebuild(windows.repartition(2).withColumn("avg_latency", unreadable), target)
     assert_same_rows(target.read(spark), previous)
 

@@ -144,7 +144,7 @@ def test_the_job_ends_when_one_output_stops(spark, feed, lake):
 def test_a_failing_output_stops_the_other(spark, feed, lake):
     job = StreamJob(lake.checkpoints)
     feed.add([reading(at(0))])
-    doomed = feed.stream.select(F.raise_error("device_id").cast("string").alias("never"))
+    doomed = feed.stream.select(F.raise_error("made-up fault").cast("string").alias("never"))
     outputs = job.appending("a", feed.stream, lake.bronze), job.appending("b", doomed, lake.silver)
     with pytest.raises(StreamingQueryException):
         job.run(*outputs)
