@@ -15,6 +15,8 @@ SOLVED_SCHEMA = (
     "offset double, slope double, changepoints array<double>, slope_changes array<double>, "
     "cycle_weights array<double>, scaled_mean double, scaled_rmse double"
 )
+# Keeps the stacked equations of one solve to a few megabytes.
+_SERIES_PER_SOLVE = 256
 
 
 class Block(NamedTuple):
@@ -41,16 +43,21 @@ def reduce_blocks(*fields: pa.Array) -> pa.Array:
 def solve_series(block_sums: pa.Array, cycle_terms: pa.Array) -> pa.Array:
     """Add up each series' block sums and solve. Series of the same shape are solved together."""
     terms = cycle_terms.to_numpy()
-    solved = []
+    places, solved = [], []
     for shape in np.unique(terms):
-        alike = block_sums.filter(terms == shape)
-        blocks = alike.value_lengths().to_numpy()
-        vectors = alike.flatten().flatten().to_numpy().reshape(blocks.sum(), -1)
-        fitted = solver.fit(np.add.reduceat(vectors, np.cumsum(blocks) - blocks), shape)
-        columns = [values if values.ndim == 1 else _as_lists(values) for values in fitted.values()]
-        solved.append(pa.StructArray.from_arrays(columns, list(fitted)))
-    order_solved = np.argsort(terms, kind="stable")
-    return pa.concat_arrays(solved).take(np.argsort(order_solved))
+        alike = np.flatnonzero(terms == shape)
+        for start in range(0, len(alike), _SERIES_PER_SOLVE):
+            places.append(alike[start : start + _SERIES_PER_SOLVE])
+            solved.append(_solve(block_sums.take(places[-1]), shape))
+    return pa.concat_arrays(solved).take(np.argsort(np.concatenate(places)))
+
+
+def _solve(block_sums: pa.Array, cycle_terms: int) -> pa.Array:
+    blocks = block_sums.value_lengths().to_numpy()
+    vectors = block_sums.flatten().flatten().to_numpy().reshape(blocks.sum(), -1)
+    fitted = solver.fit(np.add.reduceat(vectors, np.cumsum(blocks) - blocks), cycle_terms)
+    columns = [values if values.ndim == 1 else _as_lists(values) for values in fitted.values()]
+    return pa.StructArray.from_arrays(columns, list(fitted))
 
 
 def _sums(block: Block) -> np.ndarray:

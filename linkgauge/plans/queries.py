@@ -6,14 +6,17 @@ Serving tables go to ``database``, or to a new database in the session's catalog
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from linkgauge.functions.limits import SERVICE_LIMITS, Limit
 from linkgauge.functions.wire import decode_reading
 from linkgauge.layers.bronze import to_messages
 from linkgauge.layers.silver import with_window_bounds
+from linkgauge.outliers.detection import CONTAMINATION
 from linkgauge.plans import refresh, upkeep
 from linkgauge.plans.catch_up import catch_up
 from linkgauge.plans.publish import Published, publish
@@ -36,17 +39,25 @@ def client_summary_job(
 
 
 def outlier_detection_job(
-    spark: SparkSession, data_dir: str, output: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    output: str | None = None,
+    contamination: float = CONTAMINATION,
 ) -> DataFrame:
     """Fit one isolation forest on all Silver windows and flag the most isolated 5%."""
     silver = Dataset(spark, data_dir).silver
-    return refresh.rebuild_outliers(silver, Lake.at(spark, output).outliers)
+    return refresh.rebuild_outliers(silver, Lake.at(spark, output).outliers, contamination)
 
 
-def forecast_alert_job(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+def forecast_alert_job(
+    spark: SparkSession,
+    data_dir: str,
+    output: str | None = None,
+    limits: Sequence[Limit] = SERVICE_LIMITS,
+) -> DataFrame:
     """Forecast each device's metrics 30 minutes ahead and raise alerts on the service limits."""
     silver = Dataset(spark, data_dir).silver
-    return refresh.rebuild_forecasts(silver, Lake.at(spark, output).forecasts)
+    return refresh.rebuild_forecasts(silver, Lake.at(spark, output).forecasts, limits)
 
 
 def publish_serving_tables(
