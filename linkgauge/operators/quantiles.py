@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
@@ -38,15 +39,15 @@ def exact_quantiles(
     values = rows.select(*keys, F.col(value).cast("double").alias("_value"))
     row_count, value_count = F.count("*").alias("_rows"), F.count("_value").alias("value_count")
 
-    remaining = values.groupBy(*keys).agg(row_count).agg(F.max("_rows")).first()[0] or 0
+    figures = values.groupBy(*keys).agg(row_count)
+    remaining = figures.agg(F.max("_rows")).first()[0] or 0
     if remaining <= max_exact_values:
         exact = F.percentile("_value", list(quantiles.values()))
         named = (exact[index].alias(name) for index, name in enumerate(quantiles))
         return values.groupBy(*keys).agg(value_count, *named)
 
-    extremes = F.struct(F.min("_value").alias("low"), F.max("_value").alias("high"))
-    figures = values.groupBy(*keys).agg(row_count, extremes.alias("_extremes"))
-    brackets = dict.fromkeys(quantiles, F.col("_extremes"))
+    unbounded = F.struct(F.lit(-math.inf).alias("low"), F.lit(math.inf).alias("high"))
+    brackets = dict.fromkeys(quantiles, unbounded)
     is_large = F.col("_rows") > max_exact_values
     while remaining > max_exact_values:
         tighter = (_narrowed(brackets[n], q, is_large).alias(n) for n, q in quantiles.items())

@@ -24,13 +24,14 @@ def grow(pool: np.ndarray, tree_count: int, sample_size: int, seed: int) -> Fore
     max_depth = (size - 1).bit_length()
     draws = [random.choice(len(pool), size, replace=False) for _ in range(tree_count)]
 
-    points = pool[np.concatenate(draws)]
+    # One column per drawn row, kept in the order of the level's nodes.
+    points = pool.T.take(np.concatenate(draws), axis=1)
     tree_id, node_id = np.arange(tree_count), np.ones(tree_count, np.int64)
     count = np.full(tree_count, size)
     levels, nodes_so_far = [], 0
     while len(count):
         nodes, starts = np.arange(len(count)), np.cumsum(count) - count
-        lows, highs = np.minimum.reduceat(points, starts), np.maximum.reduceat(points, starts)
+        lows, highs = (end.reduceat(points, starts, axis=1).T for end in (np.minimum, np.maximum))
         varies = (lows < highs) & (len(levels) < max_depth)
         splits = varies.any(axis=1)
         feature = np.argmax(varies + random.random(varies.shape), axis=1)
@@ -53,11 +54,11 @@ def grow(pool: np.ndarray, tree_count: int, sample_size: int, seed: int) -> Fore
             }
         )
 
-        moving = np.flatnonzero(np.repeat(splits, count))
-        parent = np.repeat(nodes[splits], count[splits])
-        child = first_child[parent] + (points[moving, feature[parent]] > cut[parent])
+        moving, sizes = np.flatnonzero(splits.repeat(count)), count[splits]
+        values = points.take((feature[splits] * points.shape[1]).repeat(sizes) + moving)
+        child = first_child[splits].repeat(sizes) + (values > cut[splits].repeat(sizes))
         by_child = np.argsort(child.astype(np.min_scalar_type(2 * len(nodes))), kind="stable")
-        points = points.take(moving[by_child], axis=0)
+        points = points.take(moving.take(by_child), axis=1)
         tree_id = np.repeat(tree_id[splits], 2)
         node_id = (2 * node_id[splits, None] + (0, 1)).ravel()
         count = np.bincount(child)
