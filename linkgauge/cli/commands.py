@@ -20,8 +20,14 @@ from linkgauge.plans import publish as publish_plan
 from linkgauge.plans import refresh as refresh_plan
 from linkgauge.plans import upkeep
 from linkgauge.reports.freshness import GOLD_WATCH, SILVER_WATCH, layer_status
-from linkgauge.schema import BRONZE_SCHEMA, SILVER_SCHEMA
-from linkgauge.sources.lake import STANDARD_FOLDERS, Lake, read_bronze, read_silver
+from linkgauge.sources.lake import (
+    STANDARD_FOLDERS,
+    Lake,
+    follow_bronze,
+    follow_silver,
+    read_bronze,
+    read_silver,
+)
 from linkgauge.sources.listing import folder_listing
 from linkgauge.sources.messages import MessageFolder, Topic
 from linkgauge.sources.serving import CatalogDatabase, JdbcDatabase, ServingDatabase
@@ -81,10 +87,10 @@ def monitor(spark: SparkSession, options: Namespace) -> Outcome:
     table = lake.table(name)
 
     def readings() -> DataFrame:
-        return lake.bronze.stream(spark, BRONZE_SCHEMA)
+        return follow_bronze(spark, lake.bronze)
 
     def windows() -> DataFrame:
-        return lake.silver.stream(spark, SILVER_SCHEMA)
+        return follow_silver(spark, lake.silver)
 
     def append(rows: DataFrame) -> None:
         job.run(job.appending(name, rows, table))

@@ -90,6 +90,19 @@ def read_bronze(spark: SparkSession, bronze: Table, since: date | None = None) -
     return _from_date(bronze.snapshot(spark, BRONZE_SCHEMA), since, "arrival_date", "arrived_at")
 
 
+def follow_silver(spark: SparkSession, silver: Table) -> DataFrame:
+    """The committed windows of a Silver table, and those to come, as a stream.
+
+    The partition column is declared, since a table without files cannot reveal it yet.
+    """
+    return silver.stream(spark, f"{SILVER_SCHEMA}, window_date date").drop("window_date")
+
+
+def follow_bronze(spark: SparkSession, bronze: Table) -> DataFrame:
+    """The committed readings of a Bronze table, and those to come, as a stream."""
+    return bronze.stream(spark, f"{BRONZE_SCHEMA}, arrival_date date").drop("arrival_date")
+
+
 def _from_date(rows: DataFrame, since: date | None, partition: str, time: str) -> DataFrame:
     """Filter on the partition column if the table has it, so that earlier dates stay unopened."""
     if since is None:

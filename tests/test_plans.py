@@ -146,6 +146,9 @@ def test_compaction_keeps_whole_rows_and_then_has_nothing_to_do(spark, request,
     upkeep.compact_silver(windows.repartition(5), shuffled)
     compacted = read_silver(spark, once)
     assert len(compacted.inputFiles()) == dates
+    for file in tmp_path.glob("once/*/*.parquet"):
+        clients = pq.ParquetFile(file).read()["client_id"].drop_null().to_pylist()
+        assert clients == sorted(clients)
     assert compacted.exceptAll(windows).isEmpty()
     assert compacted.exceptAll(read_silver(spark, shuffled)).isEmpty()
     again = upkeep.compact_silver(compacted, twice)

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import ExitStack
 from time import sleep
 
 import pytest
@@ -10,8 +11,10 @@ from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
 from linkgauge.expected import expected_sql
+from linkgauge.functions.limits import SERVICE_LIMITS
 from linkgauge.layers.gold import client_summary
-from linkgauge.sources.lake import Lake, read_silver
+from linkgauge.operators.rules import fire_rules, rules_from_limits
+from linkgauge.sources.lake import Lake, follow_bronze, follow_silver, read_silver
 from linkgauge.sources.upsert import KeyedTable
 from linkgauge.streaming import current, ingest, live, monitors, queries
 from linkgauge.streaming.runner import STREAM_DEFAULTS, StreamJob
@@ -130,6 +133,32 @@ def test_a_batch_replayed_after_a_failure_counts_once(spark, tmp_path, lake, job
     assert stored == [(None, 7.0, 1), ("c", 15.0, 2)]
 
 
+def test_a_monitor_may_start_before_the_first_reading(spark, feed, lake, job):
+    ingest.ingest_readings(feed.stream, lake.bronze, lake.silver, job)
+    streams = {"b": follow_bronze(spark, lake.bronze), "s": follow_silver(spark, lake.silver)}
+    timed = StreamJob(lake.checkpoints, "100 milliseconds")
+    with ExitStack() as on_exit:
+        running = [timed.appending(n, rows, lake.table(n)).start() for n, rows in streams.items()]
+        for query in running:
+            on_exit.callback(query.stop)
+            query.processAllAvailable()
+        feed.add([reading(at(0)), reading(at(3))])
+        ingest.ingest_readings(feed.stream, lake.bronze, lake.silver, job)
+        # Twice, since the first wait may end with a trigger that listed the files too early.
+        for query in running * 2:
+            query.processAllAvailable()
+    assert [lake.table(name).read(spark).count() for name in streams] == [2, 1]
+
+
+def test_a_stream_can_meet_rules_that_are_too_many_to_broadcast(spark, feed, lake, job):
+    feed.add([reading(at(0), 100.0), reading(at(0), 101.0)])
+    values = feed.stream.select(F.lit("latency").alias("metric"), "latency_ms")
+    rules = rules_from_limits(spark, SERVICE_LIMITS)
+    fired = fire_rules(values, rules, "latency_ms", max_broadcast_bytes=0)
+    job.run(job.appending("fired", fired, lake.table("fired")))
+    assert tuples(lake.table("fired").read(spark), "rule_id", "latency_ms") == [(1, 101.0)]
+
+
 def test_the_job_ends_when_one_output_stops(spark, feed, lake):
     job = StreamJob(lake.checkpoints)
     with ThreadPoolExecutor(1) as threads:
