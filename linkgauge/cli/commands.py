@@ -199,7 +199,8 @@ def repair(spark: SparkSession, options: Namespace) -> Outcome:
 
 def compact(spark: SparkSession, options: Namespace) -> Outcome:
     """Rewrite Silver into few large files per date, with each window stored once."""
-    report = upkeep.compact_silver(_silver(spark, options), _lake(options).table("compacted"))
+    target = _lake(options).table("compacted")
+    report = upkeep.compact_silver(_silver(spark, options), target, options.since)
     totals = (F.sum(name).alias(name) for name in ("rows_before", "rows_after"))
     return report.agg(*totals).first().asDict()
 

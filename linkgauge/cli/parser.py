@@ -51,7 +51,7 @@ def build_parser() -> ArgumentParser:
     command(commands.check_freshness, _freshness)
     command(commands.backfill, tables="bronze backfilled")
     command(commands.repair, _since, tables="bronze silver repaired")
-    command(commands.compact, tables="silver compacted")
+    command(commands.compact, _since, tables="silver compacted")
     command(commands.rollups, tables="silver rollups")
     command(commands.replay, _channel, tables="bronze")
     command(commands.query, _query)

@@ -1,8 +1,9 @@
 """Plain SQL statements of what the queries return, for checking them against another engine.
 
-Each lies in the ``sql`` folder beside its query, under the query's name. They are written for
-DuckDB over views named like the tables of a data folder, with the time zone set to UTC, and they
-favour clarity over speed. ``{{name}}`` in a statement stands for the statement of that name.
+Each lies in the ``sql`` folder beside its query, under the query's name. The other statements there
+are shared steps, or the part of a model's result that SQL can state. They are written for DuckDB
+over views named like the tables of a data folder, with the time zone set to UTC, and they favour
+clarity over speed. ``{{name}}`` in a statement stands for the statement of that name.
 """
 
 from __future__ import annotations

@@ -19,7 +19,8 @@ from linkgauge.sources.scratch import materialize
 def connected_components(edges: DataFrame, keys: Sequence[str]) -> DataFrame:
     """For edges (``node``, ``other``), each linked ``node`` and its component's least as ``root``.
 
-    Every value of ``keys`` is a graph of its own. Loops are ignored.
+    Every value of ``keys`` is a graph of its own. Loops are ignored. Throughout, an edge points
+    from its greater node to its smaller one.
     """
     node, other = F.col("node"), F.col("other")
     edges = edges.where(node != other).select(

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from datetime import date
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -17,9 +19,10 @@ from linkgauge.sources.upsert import KeyedTable
 _REPAIRED_SCHEMA = f"{SILVER_SCHEMA}, merge_action string, window_date date"
 
 
-def store_windows(windows: DataFrame, target: Table) -> DataFrame:
+def store_windows(windows: DataFrame, target: Table, since: date | None = None) -> DataFrame:
     """Replace the target by the windows, in date partitions, and return them as stored.
 
+    With ``since``, the windows are those from that date on, and earlier dates are left alone.
     Sorting gives a quiet date one file and a busy one many writers, and lets a later filter on the
     client skip most of each date. The target must not hold the windows' own input, which replacing
     it would destroy.
@@ -28,7 +31,11 @@ def store_windows(windows: DataFrame, target: Table) -> DataFrame:
     if any(files.lies_in(source, folder) for source in windows.inputFiles()):
         raise ValueError(f"cannot replace {target.path} with rows that are read from it")
     clustered = sort_evenly(with_window_date(windows), "window_date", *SILVER_KEY)
-    return target.replace(clustered, "window_date")
+    if since is None:
+        return target.replace(clustered, "window_date")
+    target.replace_partitions(clustered, "window_date")
+    stored = target.read_or_empty(windows.sparkSession, clustered.schema)
+    return stored.where(F.col("window_date") >= since)
 
 
 def backfill_silver(readings: DataFrame, target: Table) -> DataFrame:
@@ -76,11 +83,14 @@ def repair_silver(readings: DataFrame, silver: Table) -> DataFrame:
     return table.read(_REPAIRED_SCHEMA).drop("window_date")
 
 
-def compact_silver(silver: DataFrame, target: Table) -> DataFrame:
-    """Rewrite Silver with each window once, in few files per date; report what that removed."""
+def compact_silver(silver: DataFrame, target: Table, since: date | None = None) -> DataFrame:
+    """Rewrite Silver with each window once, in few files per date; report what that removed.
+
+    To compact only recent dates, pass the same ``since`` that ``silver`` was read with.
+    """
     fullest = fullest_windows(silver)
     after = (
-        store_windows(fullest.drop("copies"), target)
+        store_windows(fullest.drop("copies"), target, since)
         .groupBy("window_date")
         .agg(F.count("*").alias("rows_after"), F.sum("reading_count").alias("total_readings"))
     )

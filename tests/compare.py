@@ -11,6 +11,7 @@ import duckdb
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
+from linkgauge.expected import expected_sql
 from tests.build import SCHEMAS
 
 
@@ -25,6 +26,10 @@ def run_sql(sql: str, data_dir: str) -> pa.Table:
         return pa.table(connection.sql(sql))
 
 
+def expected_rows(name: str, data_dir: str) -> pa.Table:
+    return run_sql(expected_sql(name), data_dir)
+
+
 def records(result: DataFrame | pa.Table) -> list[dict]:
     """The rows as dicts. Going through Arrow keeps timestamps in UTC on any machine."""
     return (result.toArrow() if isinstance(result, DataFrame) else result).to_pylist()

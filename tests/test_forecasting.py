@@ -22,28 +22,14 @@ from linkgauge.schema import LATENCY
 from linkgauge.sources.dataset import Dataset
 from linkgauge.sources.lake import Lake
 from tests.build import NAN, at, silver, window
-from tests.compare import assert_same_rows, records, run_sql, tuples
-
-SERIES_SQL = """
-    SELECT device_id, metric[5:] AS metric,
-           list(epoch(time_window.start) // 60 ORDER BY time_window.start, y) AS minutes,
-           list(y ORDER BY time_window.start, y) AS measured,
-           any_value(newest) AS newest
-    FROM (UNPIVOT (
-        SELECT *, epoch(max(time_window.start) OVER (PARTITION BY device_id)) // 60 AS newest
-        FROM silver_windows WHERE device_id IS NOT NULL
-        QUALIFY count(*) OVER (PARTITION BY device_id) >= 10
-    ) ON COLUMNS('avg_.*') INTO NAME metric VALUE y)
-    WHERE isfinite(y)
-    GROUP BY ALL
-    HAVING count(DISTINCT time_window.start) > 1"""
+from tests.compare import assert_same_rows, expected_rows, records, tuples
 
 
 def all_series(data_dir: str) -> dict[tuple[str, str], tuple[np.ndarray, np.ndarray, float]]:
     return {
         (device, metric): (np.array(minutes), np.array(values), newest)
         for device, metric, minutes, values, newest in (
-            row.values() for row in records(run_sql(SERIES_SQL, data_dir))
+            row.values() for row in records(expected_rows("modelled_series", data_dir))
         )
     }
 

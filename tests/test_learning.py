@@ -4,38 +4,17 @@ from __future__ import annotations
 
 import numpy as np
 import pandas as pd
+import pyarrow.compute as pc
 import pytest
 from pyspark.sql import functions as F
 
-from linkgauge.expected import expected_sql
 from linkgauge.learning import queries
 from linkgauge.learning.breach_risk import recent_risks
 from linkgauge.learning.readings import classify_readings
 from linkgauge.schema import READING_COLUMNS
 from linkgauge.sources.dataset import Dataset
 from tests.build import at, frame, reading
-from tests.compare import assert_same_rows, run_sql, tuples
-
-READINGS_SQL = """
-    SELECT device_id, arrived_at, latency_ms, throughput_mbps, availability_pct, is_anomaly
-    FROM bronze_readings
-    WHERE isfinite(latency_ms) AND isfinite(throughput_mbps) AND isfinite(availability_pct)
-      AND {} (is_anomaly IS NOT NULL
-              AND arrived_at <= (
-                  SELECT max(arrived_at) - INTERVAL 10 MINUTE FROM bronze_readings))"""
-
-HELD_OUT_MINUTES_SQL = f"""
-    WITH windows AS ({expected_sql("finite_windows")})
-    SELECT device_id, window_start,
-           bool_or(bool_or(breaches)) OVER (
-               PARTITION BY device_id ORDER BY minute_no RANGE BETWEEN 1 FOLLOWING AND 30 FOLLOWING
-           ) AS breached_next,
-           avg(avg_latency) AS latency
-    FROM windows
-    WHERE device_id IS NOT NULL
-    GROUP BY device_id, window_start, minute_no
-    QUALIFY breached_next IS NOT NULL AND NOT bool_or(breaches)
-        AND (SELECT max(minute_no) FROM windows) - minute_no BETWEEN 30 AND 59"""
+from tests.compare import assert_same_rows, expected_rows, tuples
 
 
 def f1(predicted: pd.Series, actual: pd.Series) -> float:
@@ -62,7 +41,7 @@ def roc_area(scores: pd.Series, actual: pd.Series) -> float:
 def test_the_classifier_is_as_good_as_the_best_single_cut(spark, sample_dir):
     judged = queries.reading_anomaly_classifier(spark, sample_dir).dropna(subset="is_anomaly")
     held_out = judged.toArrow().to_pandas()
-    training = run_sql(READINGS_SQL.format(""), sample_dir).to_pandas()
+    training = expected_rows("split_readings", sample_dir).filter(pc.field("teaches")).to_pandas()
     labels = held_out["is_anomaly"]
     assert labels.sum() >= 100
     by_one_cut = f1(best_single_cut(training, held_out), labels)
@@ -71,8 +50,8 @@ def test_the_classifier_is_as_good_as_the_best_single_cut(spark, sample_dir):
 
 def test_the_classifier_judges_new_and_unlabelled_readings(spark, awkward_dir):
     judged = queries.reading_anomaly_classifier(spark, awkward_dir)
-    expected = run_sql(READINGS_SQL.format("NOT"), awkward_dir)
-    assert_same_rows(judged.drop("probability", "predicted"), expected)
+    expected = expected_rows("split_readings", awkward_dir).filter(~pc.field("teaches"))
+    assert_same_rows(judged.drop("probability", "predicted"), expected.drop("teaches"))
     for probability, predicted in tuples(judged, "probability", "predicted"):
         assert 0 <= probability <= 1 and predicted == (probability > 0.5)
 
@@ -96,13 +75,14 @@ def test_training_rows_of_one_kind_give_that_kind(spark):
 def test_risks_cover_the_held_out_minutes(spark, request, folder):
     data_dir = request.getfixturevalue(folder)
     risks = queries.breach_risk_model(spark, data_dir)
-    assert_same_rows(risks.drop("risk"), run_sql(HELD_OUT_MINUTES_SQL, data_dir).drop("latency"))
+    expected = expected_rows("held_out_minutes", data_dir)
+    assert_same_rows(risks.drop("risk"), expected.drop("latency"))
     assert all(0 <= risk <= 1 for (risk,) in tuples(risks, "risk"))
 
 
 def test_risk_ranks_better_than_latency(spark, sample_dir):
     risks = queries.breach_risk_model(spark, sample_dir).toArrow().to_pandas()
-    both = risks.merge(run_sql(HELD_OUT_MINUTES_SQL, sample_dir).to_pandas())
+    both = risks.merge(expected_rows("held_out_minutes", sample_dir).to_pandas())
     by_latency = roc_area(both["latency"].fillna(-np.inf), both["breached_next"])
     assert roc_area(both["risk"], both["breached_next"]) > max(by_latency, 0.5)
 

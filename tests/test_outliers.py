@@ -17,7 +17,7 @@ from linkgauge.schema import MEAN_COLUMNS
 from linkgauge.session import with_settings
 from linkgauge.sources.dataset import Dataset
 from tests.build import INF, NAN, silver, window
-from tests.compare import assert_same_rows, records, run_sql, tuples
+from tests.compare import assert_same_rows, expected_rows, records, tuples
 
 
 def textbook_scores(points: np.ndarray) -> np.ndarray:
@@ -65,10 +65,7 @@ def fleet(normal: int, faulty: int, client: str = "c") -> list[dict]:
 def test_the_job_scores_every_window(spark, request, folder):
     data_dir = request.getfixturevalue(folder)
     result = outlier_detection_job(spark, data_dir)
-    unchanged = """
-        SELECT client_id, device_id, time_window.start AS window_start, COLUMNS('avg_|_count')
-        FROM silver_windows"""
-    assert_same_rows(result.drop("score", "is_outlier"), run_sql(unchanged, data_dir))
+    assert_same_rows(result.drop("score", "is_outlier"), expected_rows("flat_windows", data_dir))
 
     scored = result.toArrow().to_pandas()
     usable = np.isfinite(scored[list(MEAN_COLUMNS)]).all(axis=1)
@@ -129,10 +126,8 @@ def test_a_stored_forest_scores_like_a_fresh_one(spark, awkward_dir, tmp_path):
 
 def test_each_client_is_judged_by_its_own_rows(spark, awkward_dir):
     result = queries.per_client_outliers(spark, awkward_dir)
-    usable = """
-        SELECT client_id, device_id, time_window.start AS window_start, COLUMNS('avg_')
-        FROM silver_windows WHERE client_id IS NOT NULL AND isfinite(COLUMNS('avg_'))"""
-    assert_same_rows(result.drop("score", "is_outlier"), run_sql(usable, awkward_dir))
+    usable = expected_rows("complete_client_windows", awkward_dir)
+    assert_same_rows(result.drop("score", "is_outlier"), usable)
     clients = result.toArrow().to_pandas().groupby("client_id")
     large = [rows for _, rows in clients if len(rows) >= 100]
     assert len(large) == 3

@@ -155,6 +155,18 @@ def test_compaction_keeps_whole_rows_and_then_has_nothing_to_do(spark, request,
     assert again.where(F.col("rows_before") != F.col("rows_after")).isEmpty()
 
 
+def test_compacting_recent_dates_leaves_the_earlier_ones(spark, tmp_path):
+    source, target = Table(str(tmp_path / "source")), Table(str(tmp_path / "target"))
+    upkeep.compact_silver(silver(spark, [window(-1), window(0)]), target)
+    day_before, today = set(tmp_path.glob("target/*-17/*")), at(0).date()
+    upkeep.store_windows(silver(spark, [window(-2), window(0), window(1), window(1)]), source)
+
+    report = upkeep.compact_silver(read_silver(spark, source, today), target, today)
+    assert tuples(report) == [(today, 3, 2, 1, 2)]
+    assert tuples(target.read(spark), "time_window.start") == [(at(-1),), (at(0),), (at(1),)]
+    assert set(tmp_path.glob("target/*-17/*")) == day_before
+
+
 def test_compaction_refuses_to_overwrite_its_input(spark, tmp_path):
     stored = Table(str(tmp_path / "with space"))
     upkeep.store_windows(silver(spark, [window(0)]), stored)

@@ -7,8 +7,8 @@ from pathlib import Path
 import pytest
 
 from linkgauge.catalog import named_queries, purpose
-from linkgauge.expected import expected_sql, has_expected_sql
-from tests.compare import assert_same_rows, plan_of, records, run_sql
+from linkgauge.expected import has_expected_sql
+from tests.compare import assert_same_rows, expected_rows, plan_of, records
 
 QUERIES = named_queries()
 WITH_SQL = [name for name in QUERIES if has_expected_sql(name)]
@@ -20,7 +20,7 @@ WITHOUT_SQL = [name for name in QUERIES if not has_expected_sql(name)]
 def test_query_matches_its_sql_without_a_cross_join(spark, request, folder, name):
     data_dir = request.getfixturevalue(folder)
     result = QUERIES[name](spark, data_dir)
-    assert_same_rows(result, run_sql(expected_sql(name), data_dir))
+    assert_same_rows(result, expected_rows(name, data_dir))
     assert "Cartesian" not in plan_of(result) and "NestedLoop" not in plan_of(result)
 
 

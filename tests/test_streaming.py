@@ -10,7 +10,6 @@ import pytest
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
-from linkgauge.expected import expected_sql
 from linkgauge.functions.limits import SERVICE_LIMITS
 from linkgauge.layers.gold import client_summary
 from linkgauge.operators.rules import fire_rules, rules_from_limits
@@ -19,7 +18,7 @@ from linkgauge.sources.upsert import KeyedTable
 from linkgauge.streaming import current, ingest, live, monitors, queries
 from linkgauge.streaming.runner import STREAM_DEFAULTS, StreamJob
 from tests.build import NAN, Feed, at, messages, payload, reading, window
-from tests.compare import assert_same_rows, run_sql, tuples
+from tests.compare import assert_same_rows, tuples
 
 
 @pytest.fixture
@@ -180,18 +179,6 @@ def test_a_failing_output_stops_the_other(spark, feed, lake):
     assert spark.streams.active == []
 
 
-def test_live_ingestion_accounts_for_every_message(spark, awkward_dir):
-    expected = f"""
-        WITH readings AS ({expected_sql("parsed_messages")})
-        SELECT date_trunc('minute', event_time) AS window_start, count(*) AS bronze_readings,
-               count(*) FILTER (closed) AS silver_readings,
-               count(DISTINCT (client_id, device_id)) FILTER (closed) AS silver_windows
-        FROM (SELECT *, date_trunc('minute', event_time) + INTERVAL 3 MINUTE
-                            <= max(event_time) OVER () AS closed FROM readings)
-        GROUP BY ALL"""
-    assert_same_rows(queries.live_topic_ingest(spark, awkward_dir), run_sql(expected, awkward_dir))
-
-
 def test_live_ingestion_resumes_after_a_fault(spark, tmp_path, lake, monkeypatch):
     feed = Feed(spark, tmp_path, "kpi_messages")
     feed.add(messages([payload(at(0)), payload(at(3))]))
