@@ -88,7 +88,7 @@ def scores(forest: Forest, points: np.ndarray) -> np.ndarray:
     for start in range(0, len(points), _ROWS_PER_WALK):
         rows = points[start : start + _ROWS_PER_WALK]
         values, row_offset = rows.ravel(), np.arange(len(rows)) * rows.shape[1]
-        node = np.repeat(roots[:, None], len(rows), axis=1)
+        node = roots[:, None]
         for _ in range(forest["node_depth"].max()):
             goes_right = values.take(feature.take(node) + row_offset) > forest["cut"].take(node)
             node = children.take(2 * node + goes_right)
