@@ -32,7 +32,7 @@ def backtest(silver: DataFrame, held_out_minutes: int = HORIZON_MINUTES) -> Data
         (F.max(minute_number(WINDOW_START)) - held_out_minutes).alias("split"),
         F.count("*").alias("rows"),
     )
-    rows = attach_group_figures(rows, splits, ["device_id"], "rows")
+    rows = attach_group_figures(rows, splits, ["device_id"])
     trains = minute_number(WINDOW_START) <= F.col("split")
 
     models = (
@@ -49,7 +49,7 @@ def backtest(silver: DataFrame, held_out_minutes: int = HORIZON_MINUTES) -> Data
         .where(is_finite(actual))
     )
     return (
-        attach_group_figures(held_out, models, ["device_id", "metric"], "rows")
+        attach_group_figures(held_out, models, ["device_id", "metric"])
         .groupBy("device_id", "metric", F.col("point_count").alias("train_count"))
         .agg(
             F.count("*").alias("test_count"),

@@ -50,10 +50,8 @@ def _only_stars(edges: DataFrame, keys: Sequence[str]) -> bool:
 
 
 def _with_least_neighbour(edges: DataFrame, keys: Sequence[str]) -> DataFrame:
-    least = edges.groupBy(*keys, "node").agg(
-        F.least(F.min("other"), F.col("node")).alias("least"), F.count("*").alias("degree")
-    )
-    return attach_group_figures(edges, least, [*keys, "node"], "degree")
+    least = edges.groupBy(*keys, "node").agg(F.least(F.min("other"), F.col("node")).alias("least"))
+    return attach_group_figures(edges, least, [*keys, "node"])
 
 
 def _large_star(edges: DataFrame, keys: Sequence[str]) -> DataFrame:

@@ -1,4 +1,4 @@
-"""Joins on nullable keys, and joins that bring a group's figures back to its rows."""
+"""Joins on nullable keys, and joins that stay parallel when one key holds much of a table."""
 
 from __future__ import annotations
 
@@ -11,7 +11,8 @@ from linkgauge.functions.numeric import zero_if_null
 from linkgauge.sources.scratch import materialize
 
 MAX_BROADCAST_BYTES = 32 * 1024 * 1024
-MAX_HOT_GROUPS = 10_000
+MAX_ROWS_PER_KEY = 100_000
+MAX_HOT_KEYS = 500_000
 _ROW_OVERHEAD_BYTES = 48
 
 
@@ -30,7 +31,8 @@ def salt(rows: DataFrame, ways: Column | int) -> Column:
     It depends on a row's content and input partition, never on its position, so a task that is
     run again after a failure sends each row to the same place.
     """
-    return F.pmod(F.xxhash64(*rows.columns, F.spark_partition_id()), F.lit(ways))
+    hashable = [name for name, kind in rows.dtypes if "map<" not in kind and "variant" not in kind]
+    return F.pmod(F.xxhash64(*hashable, F.spark_partition_id()), F.lit(ways))
 
 
 def broadcast_bytes(rows: DataFrame) -> Column:
@@ -42,34 +44,51 @@ def broadcast_bytes(rows: DataFrame) -> Column:
     return zero_if_null(F.sum(size))
 
 
-def attach_group_figures(
-    rows: DataFrame,
-    figures: DataFrame,
-    keys: Sequence[str],
-    size: str,
-    max_broadcast_bytes: int = MAX_BROADCAST_BYTES,
-    max_hot_groups: int = MAX_HOT_GROUPS,
+def fits_broadcast(table: DataFrame) -> bool:
+    """Measure the table. It should be stored, or it is computed again when it is used."""
+    return table.agg(broadcast_bytes(table)).first()[0] <= MAX_BROADCAST_BYTES
+
+
+def lookup_join(
+    rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "inner"
 ) -> DataFrame:
-    """Add to every row the columns of its group's row in ``figures``.
+    """Join rows whose keys may be hot to a stored table that has few rows for each key.
 
-    This is an inner join in which null keys match. ``figures`` has at most one row per group, with
-    the group's row count in the column ``size``. It is measured, and broadcast if it is small.
-    Otherwise only the largest groups are broadcast and the rest are shuffled, so a hot group never
-    gathers in one task. Without keys the single row of figures comes from a scalar subquery.
+    Null keys match, and ``how`` is inner, left, left_semi or left_anti. The table is broadcast if
+    it is small. Otherwise the rows of each hot key are dealt over several tasks and the table's
+    rows for that key are copied to each of them.
+    """
+    if fits_broadcast(table):
+        return null_safe_join(rows, F.broadcast(table), keys, how)
+
+    # Hot keys are known by their hashes, so this broadcast is bounded in bytes as well as in rows.
+    key_hash = F.xxhash64(*keys)
+    hot = materialize(
+        rows.groupBy(key_hash.alias("_hot_key"))
+        .agg(F.ceil(F.count("*") / MAX_ROWS_PER_KEY).alias("_ways"))
+        .where(F.col("_ways") > 1)
+        .orderBy(F.desc("_ways"))
+        .limit(MAX_HOT_KEYS)
+    )
+    ways = F.coalesce("_ways", F.lit(1))
+
+    def dealt(side: DataFrame, way: Column) -> DataFrame:
+        marked = side.join(F.broadcast(hot), key_hash == F.col("_hot_key"), "left")
+        return marked.select(*side.columns, way.alias("_way"))
+
+    every_way = F.explode(F.sequence(F.lit(0), ways - 1))
+    return null_safe_join(
+        dealt(rows, salt(rows, ways)), dealt(table, every_way), [*keys, "_way"], how
+    ).drop("_way")
+
+
+def attach_group_figures(rows: DataFrame, figures: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Add to every row the columns of its group's row in ``figures``, which is computed once.
+
+    This is an inner ``lookup_join``, so a hot group never gathers in one task. Without keys the
+    single row of figures comes from a scalar subquery.
     """
     if not keys:
         packed = figures.select(F.struct(*figures.columns)).scalar()
         return rows.withColumn("_figures", packed).select(*rows.columns, "_figures.*")
-
-    figures = materialize(figures)
-    memory, total, largest = figures.agg(broadcast_bytes(figures), F.sum(size), F.max(size)).first()
-    if memory <= max_broadcast_bytes:
-        return null_safe_join(rows, F.broadcast(figures), keys)
-
-    # Fewer than n groups can each hold more than an nth of the rows.
-    hot_size = total / max_hot_groups
-    if largest <= hot_size:
-        return null_safe_join(rows, figures, keys)
-    hot = F.broadcast(figures.where(F.col(size) > hot_size))
-    others = null_safe_join(rows, hot, keys, "left_anti")
-    return null_safe_join(rows, hot, keys).unionByName(null_safe_join(others, figures, keys))
+    return lookup_join(rows, materialize(figures), keys)

@@ -51,7 +51,7 @@ def exact_quantiles(
     is_large = F.col("_rows") > max_exact_values
     while remaining > max_exact_values:
         tighter = (_narrowed(brackets[n], q, is_large).alias(n) for n, q in quantiles.items())
-        bracketed = attach_group_figures(values, figures, keys, "_rows")
+        bracketed = attach_group_figures(values, figures, keys)
         figures = bracketed.groupBy(*keys).agg(row_count, *tighter)
         brackets = {name: F.col(name) for name in quantiles}
         remaining //= _SHRINKAGE
@@ -60,7 +60,7 @@ def exact_quantiles(
         clamped = clamp(F.col("_value"), brackets[name]["low"], brackets[name]["high"])
         return F.percentile(clamped, quantiles[name]).alias(name)
 
-    bracketed = attach_group_figures(values, figures, keys, "_rows")
+    bracketed = attach_group_figures(values, figures, keys)
     return bracketed.groupBy(*keys).agg(value_count, *map(within_bracket, quantiles))
 
 

@@ -36,7 +36,7 @@ def flag_most_isolated(
     scored = materialize(scored)
     cutoffs = exact_quantiles(scored, keys, "score", {"cutoff": 1 - contamination})
     is_outlier = F.coalesce(F.col("score") > F.col("cutoff"), F.lit(False))
-    return attach_group_figures(scored, cutoffs, keys, "value_count").select(
+    return attach_group_figures(scored, cutoffs, keys).select(
         *scored.columns, is_outlier.alias("is_outlier")
     )
 

@@ -83,7 +83,7 @@ def fit_forest(rows: DataFrame, settings: ForestSettings = DEFAULT_SETTINGS) ->
 
 def _with_group_size(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     sizes = rows.groupBy(*keys).agg(F.count("*").alias("_group_size"))
-    return attach_group_figures(rows, sizes, keys, "_group_size")
+    return attach_group_figures(rows, sizes, keys)
 
 
 def _training_pool(sized: DataFrame, keys: Sequence[str], settings: ForestSettings) -> DataFrame:

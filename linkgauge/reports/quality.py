@@ -136,7 +136,7 @@ def watermark_losses(
         for delay in delays_in_minutes
     )
     return (
-        attach_group_figures(arrivals, _newest_minute_before(arrivals), ["batch"], "readings")
+        attach_group_figures(arrivals, _newest_minute_before(arrivals), ["batch"])
         .groupBy("client_id")
         .agg(F.array(*losses).alias("losses"))
         .select("client_id", F.inline("losses"))

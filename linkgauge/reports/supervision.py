@@ -90,7 +90,7 @@ def downsample_latency(silver: DataFrame, max_points: int = 100) -> DataFrame:
     into_bucket = F.pmod(F.col("minute") - F.col("origin"), "bucket_minutes")
     bucket_start = minute_start(F.col("minute") - into_bucket).alias("bucket_start")
     return (
-        attach_group_figures(rows, spans, ["device_id"], "rows")
+        attach_group_figures(rows, spans, ["device_id"])
         .groupBy("device_id", bucket_start, "bucket_minutes")
         .agg(
             F.count("*").alias("window_count"),
@@ -123,7 +123,7 @@ def latency_baselines(
     ).drop("mean", "scatter")
     excess = F.col("avg_latency") - (F.col("baseline_mean") + deviations * F.col("baseline_stddev"))
     is_spike = (F.col("baseline_count") >= min_rows) & (excess > _SPIKE_TOLERANCE)
-    return attach_group_figures(rows, baselines, ["device_id", "minute"], "weight").select(
+    return attach_group_figures(rows, baselines, ["device_id", "minute"]).select(
         "device_id",
         minute_start("minute").alias("window_start"),
         "avg_latency",

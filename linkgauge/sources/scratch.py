@@ -3,9 +3,10 @@
 from __future__ import annotations
 
 import tempfile
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
+from functools import wraps
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -44,10 +45,23 @@ def materialize(frame: DataFrame) -> DataFrame:
 
     Unlike a checkpoint, a Parquet table lets later passes read only the columns they need.
     """
+    return _stored(frame, new_folder(frame.sparkSession, "step"))
+
+
+@contextmanager
+def stored_for_now(frame: DataFrame) -> Iterator[DataFrame]:
+    """As :func:`materialize`, for a large table that is removed as soon as the block ends."""
     spark = frame.sparkSession
-    folder = new_folder(spark, "step")
+    folder = OwnFolder(spark, shared_folder(spark), "step")
+    try:
+        yield _stored(frame, folder.path)
+    finally:
+        folder.remove()
+
+
+def _stored(frame: DataFrame, folder: str) -> DataFrame:
     frame.write.parquet(folder, mode="append")
-    return spark.read.schema(frame.schema).parquet(folder)
+    return frame.sparkSession.read.schema(frame.schema).parquet(folder)
 
 
 @contextmanager
@@ -64,3 +78,15 @@ def scratch_scope() -> Iterator[None]:
         _made_in_scope.reset(token)
         for folder in made:
             folder.remove()
+
+
+def only_result(job: Callable[..., DataFrame]) -> Callable[..., DataFrame]:
+    """Make a job that takes the session first store its result and remove its other scratch."""
+
+    @wraps(job)
+    def tidy_job(spark: SparkSession, *args, **options) -> DataFrame:
+        folder = new_folder(spark, "result")
+        with scratch_scope():
+            return _stored(job(spark, *args, **options), folder)
+
+    return tidy_job

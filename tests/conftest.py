@@ -8,6 +8,7 @@ from pathlib import Path
 import pytest
 from pyspark.sql import SparkSession
 
+from linkgauge.operators import joins
 from linkgauge.sources.scratch import scratch_scope
 from tests import awkward
 from tests.build import write_folder
@@ -40,8 +41,17 @@ def scratch():
         yield
 
 
+@pytest.fixture
+def cluster_paths(monkeypatch):
+    """Make small inputs take the plans of large ones: nothing fits a broadcast, and keys are hot."""
+    monkeypatch.setattr(joins, "MAX_BROADCAST_BYTES", -1)
+    monkeypatch.setattr(joins, "MAX_ROWS_PER_KEY", 5)
+
+
 @pytest.fixture(scope="session")
 def sample_dir() -> str:
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("set TEST_DATA_DIR to the folder that holds sf0.01", pytrace=False)
     return str(Path(os.environ["TEST_DATA_DIR"], "sf0.01"))
 
 

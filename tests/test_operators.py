@@ -12,6 +12,7 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
+from linkgauge.operators import joins
 from linkgauge.operators.components import connected_components
 from linkgauge.operators.frames import with_moving_frames
 from linkgauge.operators.joins import attach_group_figures, broadcast_bytes, salt
@@ -27,15 +28,26 @@ from tests.compare import assert_same_rows, records, tuples
 SPREAD = {"spark.sql.adaptive.coalescePartitions.enabled": "false"}
 
 
-@pytest.mark.parametrize("bounds", [(10_000, 1), (100, 2), (100, 1)], ids=["all", "hot", "none"])
-def test_group_figures_reach_every_row_whichever_are_broadcast(spark, bounds):
+@pytest.mark.parametrize("bounds", [(10_000, 1), (100, 2), (100, 99)], ids=["all", "hot", "none"])
+def test_group_figures_reach_every_row_whichever_keys_are_split(spark, monkeypatch, bounds):
+    monkeypatch.setattr(joins, "MAX_BROADCAST_BYTES", bounds[0])
+    monkeypatch.setattr(joins, "MAX_ROWS_PER_KEY", bounds[1])
     keys = ["hot"] * 40 + [None] * 3 + list("abcabd")
     rows = spark.createDataFrame(list(enumerate(keys)), "id int, key string")
     figures = rows.groupBy("key").count()
-    attached = attach_group_figures(rows, figures, ["key"], "count", *bounds)
+    attached = attach_group_figures(rows, figures, ["key"])
     assert tuples(attached) == [(number, key, keys.count(key)) for number, key in enumerate(keys)]
 
 
+@pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
+def test_a_split_join_gives_the_rows_of_a_plain_one(spark, cluster_paths, how):
+    keys = ["hot"] * 40 + ["unmatched"] * 20 + [None] * 9 + list("abcabd")
+    rows = spark.createDataFrame(list(enumerate(keys)), "id int, key string")
+    table = spark.createDataFrame([("hot", 1), ("hot", 2), (None, 3), ("a", 4)], "key string, n int")
+    expected = joins.null_safe_join(rows, table, ["key"], how)
+    assert_same_rows(joins.lookup_join(rows, table, ["key"], how), expected)
+
+
 def test_long_ids_count_towards_the_size_of_a_broadcast(spark):
     rows = spark.createDataFrame([("é" * 5000, 1), (None, 2)], "key string, n int")
     assert 10_000 < rows.agg(broadcast_bytes(rows)).first()[0] < 10_200
