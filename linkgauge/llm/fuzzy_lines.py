@@ -20,6 +20,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from linkgauge.llm.documents import fetch_texts, in_id_order, ref, text
+from linkgauge.llm.edit_similarity import edit_similar
 from linkgauge.operators.components import connected_components
 from linkgauge.operators.joins import lookup_join
 from linkgauge.sources.scratch import materialize
@@ -200,17 +201,11 @@ def _open_pairs(members: DataFrame, groups: DataFrame, percent: int) -> DataFram
 
 def _verified(pairs: DataFrame, texts: DataFrame, percent: int) -> DataFrame:
     """The pairs (``line``, ``other``) whose edit similarity is high enough."""
-    both = lookup_join(lookup_join(pairs, texts, ["line"]), texts.toDF("other", "second"), ["other"])
-    longer = F.greatest(F.length("normalised"), F.length("second")).cast("long")
-    allowed = F.floor(longer * (100 - percent) / 100)
-
-    def within(edits: Column) -> Column:
-        ends = F.col("normalised"), F.col("second")
-        return F.call_function("levenshtein", *ends, edits.cast("int")) >= 0
-
-    # The cost grows with the bound, and most pairs differ in far less than they may.
-    similar = within(allowed / 16) | within(allowed / 4) | within(allowed)
-    return both.where(similar).select("line", "other")
+    # Pairs are small but slow to check, so they get more tasks than their bytes would call for.
+    pairs = pairs.repartition(int(pairs.sparkSession.conf.get("spark.sql.shuffle.partitions")), "line")
+    both = lookup_join(pairs, texts.toDF("line", "first"), ["line"])
+    both = lookup_join(both, texts.toDF("other", "second"), ["other"])
+    return both.where(edit_similar(F.col("first"), F.col("second"), percent)).select("line", "other")
 
 
 def _without_lines(rows: DataFrame) -> DataFrame:
