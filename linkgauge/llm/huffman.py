@@ -82,7 +82,8 @@ class CanonicalCode:
         blocks = -(-counts // block)
         block_starts = np.repeat(offsets[:-1], blocks) + block * ranges(0, blocks)
         checkpoints = unpadded[block_starts] - np.repeat(run_starts[:-1], blocks)
-        return cells.astype(">u4").view(np.uint8), byte_offsets, checkpoints, offsets_of(blocks)
+        data = cells.astype(">u4").view(np.uint8)[: byte_offsets[-1]]
+        return data, byte_offsets, checkpoints, offsets_of(blocks)
 
     def decode(self, data: np.ndarray, positions: np.ndarray, counts: np.ndarray) -> np.ndarray:
         """The ``counts[i]`` symbols from each bit position on. All blocks advance in step."""
