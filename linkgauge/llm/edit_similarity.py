@@ -1,67 +1,43 @@
-"""Whether two strings are within a share of edits of each other, in built-in functions.
+"""Edit similarity of sequences of words, in built-in functions.
 
-Spark's ``levenshtein`` takes time in the product of the lengths, even with a threshold. Near copies
-are therefore aligned word by word first. Any alignment's cost is an upper bound of the distance,
-so the answer is exact, and only the pairs that the bounds leave open pay the full price.
+Words are the unit of editing, as in Lee et al., "Deduplicating Training Data Makes Language Models
+Better" (2022). Each is spelt as one character, so that Spark's ``levenshtein`` applies.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable
-
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# After a mismatch, the alignment looks this many words ahead for the place to resume.
-_LOOKAHEAD = 200
-
-
-def edit_similar(one: Column, other: Column, percent: int) -> Column:
-    """Whether the Levenshtein distance is at most ``100 - percent`` percent of the greater length."""
-    longer = F.greatest(F.length(one), F.length(other)).cast("long")
-    allowed = F.floor(longer * (100 - percent) / 100).cast("int")
-    lengths_allow = F.abs(F.length(one) - F.length(other)) <= allowed
-    exactly = F.call_function("levenshtein", one, other, allowed) >= 0
-    return F.when(lengths_allow, (alignment_cost(one, other) <= allowed) | exactly).otherwise(False)
-
+_FIRST_SUPPLEMENTARY = 0x10000
+_CHUNK_WORDS = 1000
 
-def alignment_cost(one: Column, other: Column) -> Column:
-    """The characters that a greedy alignment replaces, deletes and inserts, in whole words."""
 
-    def align(words: Column) -> Column:
-        a, b = words["a"], words["b"]
+def spelt(word_hashes: Column) -> Column:
+    """One character for each word. Two different words get the same one time in a million."""
 
-        def step(at: Column, _: Column) -> Column:
-            i, j, cost = at["i"], at["j"], at["cost"]
-            x, y = F.get(a, i), F.get(b, j)
-            return (
-                F.when(x == y, state(i + 1, j + 1, cost))
-                .when(x.isNull() & y.isNull(), at)
-                .when(y.isNull() | (skip(a, i, b, j) < skip(b, j, a, i)), state(i + 1, j, cost + F.length(x) + 1))
-                .when(x.isNull() | (skip(b, j, a, i) <= _LOOKAHEAD), state(i, j + 1, cost + F.length(y) + 1))
-                .otherwise(state(i + 1, j + 1, cost + F.greatest(F.length(x), F.length(y))))
-            )
+    def code_point(word: Column) -> Column:
+        return F.lpad(F.hex(word.bitwiseAND(0xFFFFF) + _FIRST_SUPPLEMENTARY), 8, "0")
 
-        start = state(F.lit(0), F.lit(0), F.lit(0).cast("long"))
-        return F.aggregate(F.array_repeat(F.lit(0), F.size(a) + F.size(b)), start, step)["cost"]
+    return F.decode(F.unhex(F.concat_ws("", F.transform(word_hashes, code_point))), "UTF-32")
 
-    def state(i: Column, j: Column, cost: Column) -> Column:
-        return F.struct(i.alias("i"), j.alias("j"), cost.alias("cost"))
 
-    def skip(words: Column, at: Column, target: Column, place: Column) -> Column:
-        """How far from ``at`` the two words at the target's ``place`` turn up, if they do."""
-        found = F.filter(
-            F.sequence(F.lit(1), F.lit(_LOOKAHEAD)),
-            lambda ahead: F.when(
-                F.get(words, at + ahead) == F.get(target, place),
-                F.get(words, at + ahead + 1).eqNullSafe(F.get(target, place + 1)),
-            ),
-        )
-        return F.coalesce(F.get(found, 0), F.lit(_LOOKAHEAD + 1))
-
-    return _let(F.struct(F.split(one, " ").alias("a"), F.split(other, " ").alias("b")), align)
-
-
-def _let(value: Column, use: Callable[[Column], Column]) -> Column:
-    """Compute the value once, however often ``use`` reads it."""
-    return F.transform(F.array(value), use)[0]
+def edit_similar(one: Column, other: Column, percent: int) -> Column:
+    """Whether the Levenshtein distance is at most ``100 - percent`` percent of the greater length.
+
+    ``levenshtein`` takes time in the product of the lengths, even with a threshold. Long strings
+    are therefore compared chunk by chunk first. That gives an upper bound, which settles most near
+    copies and leaves the answer exact.
+    """
+    longer = F.greatest(F.length(one), F.length(other))
+    allowed = F.floor(longer.cast("long") * (100 - percent) / 100).cast("int")
+
+    def add_chunk(edits: Column, start: Column) -> Column:
+        return edits + F.levenshtein(*(F.substring(side, start, _CHUNK_WORDS) for side in (one, other)))
+
+    by_chunks = F.aggregate(F.sequence(F.lit(1), longer, F.lit(_CHUNK_WORDS)), F.lit(0), add_chunk)
+    return (
+        F.when(F.abs(F.length(one) - F.length(other)) > allowed, False)
+        .when(F.when(longer > _CHUNK_WORDS, by_chunks <= allowed), True)
+        .otherwise(F.call_function("levenshtein", one, other, allowed) >= 0)
+    )

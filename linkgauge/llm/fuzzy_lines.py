@@ -1,9 +1,9 @@
 """Removing lines that repeat across the corpus, exactly or nearly. Built-in functions only.
 
-A line is normalised to its lower-cased runs of letters, marks and digits. Its SimHash has four
-blocks of 28 bits, and each distinct word votes on the bits of one block. Changing a word therefore
-leaves two blocks as they were, in a short line as in a long one, and by the pigeonhole principle
-the two versions agree on one of the six pairs of blocks.
+A line is normalised to its lower-cased words, without punctuation, and is known by a 64-bit hash of
+them. Its SimHash has four blocks of 20 bits, and each distinct word votes on the bits of one block.
+Changing a word therefore leaves two blocks as they were, in a short line as in a long one, and by
+the pigeonhole principle the two versions agree on one of the six pairs of blocks.
 
 Two lines are linked if they are equal once normalised, or if they agree on a pair of blocks that
 stands for enough words and their edit similarity is high enough. Of each connected group the first
@@ -20,32 +20,36 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from linkgauge.llm.documents import fetch_texts, in_id_order, ref, text
-from linkgauge.llm.edit_similarity import edit_similar
+from linkgauge.llm.edit_similarity import edit_similar, spelt
 from linkgauge.operators.components import connected_components
 from linkgauge.operators.joins import lookup_join
 from linkgauge.sources.scratch import materialize
 
 TILE_LINES = 512
-_WORD = r"[\p{L}\p{M}\p{N}]+"
-_BLOCKS = 4
-# Votes are counted in seven lanes of nine bits of one long, four times over at a shift of one bit.
-_LANES = sum(1 << 9 * lane for lane in range(7))
-_SHIFTS = range(4)
-_MAX_LANE_COUNT = 511
+# What parts words beside a space: the controls and punctuation of Latin-1, and Unicode's blocks of
+# punctuation and symbols. The former are listed one by one, which Java matches by a single look-up.
+_LATIN_SEPARATORS = "".join(
+    rf"\x{code:02x}" for code in range(256) if not chr(code).isalnum() and chr(code) != " "
+)
+_SEPARATOR = rf"[{_LATIN_SEPARATORS}\u2000-\u303f]"
+# A word's block is the quarter of all longs that its hash lies in.
+_BLOCK_BOUNDS = (-(1 << 62), 0, 1 << 62)
+# A hash votes with two of every six of its lower 60 bits.
+_VOTING_BITS = tuple(bit for bit in range(60) if bit % 6 < 2)
 
 
 def remove_repeated_lines(docs: DataFrame, percent: int = 80, min_key_words: int = 4) -> DataFrame:
     """``doc_id``, ``n_lines``, the ``removed`` line numbers (from 0) and the ``text`` left.
 
-    Lines end at line feeds. Edit similarity is one less the Levenshtein distance over the greater
-    length, and has to reach ``percent``. The first occurrence is the earliest line of the smallest
-    id, and rows without an id come last. Lines without a letter or digit always stay, so a null or
+    Lines end at line feeds. Edit similarity is one less the distance in words over the greater
+    number of words, and has to reach ``percent``. The first occurrence is the earliest line of the
+    smallest id, and rows without an id come last. Lines without a word always stay, and a null or
     empty text gives an empty one. Every row is returned, and repeated rows get the same result.
     """
-    occurrences = materialize(fingerprint_lines(docs, min_key_words))
-    lines = materialize(occurrences.groupBy("line", "length", "keys").count())
-    groups = _linked_groups(docs, occurrences, lines, percent)
-    repeated = lines.where(F.col("count") > 1).select("line", F.col("line").alias("root"))
+    occurrences = materialize(fingerprint_lines(docs, min_key_words)).dropna(subset="line")
+    groups = _linked_groups(docs, occurrences, percent)
+    repeated = occurrences.groupBy("line").count().where(F.col("count") > 1)
+    repeated = repeated.select("line", F.col("line").alias("root"))
     groups = materialize(lookup_join(repeated, groups, ["line"], "left_anti").union(groups))
 
     place = F.struct(in_id_order().alias("row"), "position")
@@ -61,14 +65,16 @@ def remove_repeated_lines(docs: DataFrame, percent: int = 80, min_key_words: int
 
 
 def fingerprint_lines(docs: DataFrame, min_key_words: int) -> DataFrame:
-    """For each line with a word: ``ref``, ``position``, its digest ``line``, ``length`` and ``keys``.
+    """For each line: ``ref``, ``position``, its hash ``line`` if it has a word, and its ``keys``.
 
-    The digest and the length are those of the normalised line, and a key is a pair of blocks.
+    A key stands for a pair of blocks on which at least ``min_key_words`` words have voted.
     """
-    blocks = range(_BLOCKS)
+    blocks, bounds = range(4), [F.lit(bound).cast("long") for bound in _BLOCK_BOUNDS]
+    # The bounds are sorted in with the hashes, and so mark where each block's voters end.
+    marks = [F.lit(0), *(F.array_position("sorted", bound) for bound in bounds), F.size("sorted") + 1]
 
     def voters(block: int) -> Column:
-        return F.filter("hashes", lambda word: word.bitwiseAND(0x30) == block << 4)
+        return F.slice("sorted", marks[block] + 1, marks[block + 1] - marks[block] - 1)
 
     def key(one: int, other: int) -> Column:
         words = F.size(f"voters{one}") + F.size(f"voters{other}")
@@ -78,73 +84,74 @@ def fingerprint_lines(docs: DataFrame, min_key_words: int) -> DataFrame:
     return (
         docs.select(ref(), text())
         .select("ref", F.posexplode(F.split("text", "\n")).alias("position", "raw"))
-        .where(F.col("raw").rlike(_WORD))
-        .withColumn("words", _words("raw"))
-        .withColumn("normalised", F.concat_ws(" ", "words"))
-        .withColumn("hashes", F.array_distinct(F.transform("words", lambda word: F.xxhash64(word))))
+        .withColumn("hashes", _word_hashes("raw"))
+        .withColumn("sorted", F.sort_array(F.array_union("hashes", F.array(*bounds))))
         .withColumns({f"voters{block}": voters(block) for block in blocks})
         .withColumns({f"block{block}": _majority(F.col(f"voters{block}")) for block in blocks})
         .select(
             "ref",
             "position",
-            F.unhex(F.md5("normalised")).alias("line"),
-            F.length("normalised").alias("length"),
+            F.when(F.size("hashes") > 0, F.xxhash64("hashes")).alias("line"),
             F.array_compact(F.array(*(key(*pair) for pair in combinations(blocks, 2)))).alias("keys"),
         )
     )
 
 
-def _words(line: Column | str) -> Column:
-    return F.regexp_extract_all(F.lower(line), F.lit(_WORD), 0)
+def _word_hashes(line: str) -> Column:
+    parts = F.split(F.lower(F.regexp_replace(line, _SEPARATOR, " ")), " ")
+    return F.array_remove(F.transform(parts, lambda word: F.xxhash64(word)), F.xxhash64(F.lit("")))
 
 
 def _majority(hashes: Column) -> Column:
-    """The voting bits that more than half of the hashes have set."""
-    n, lanes = F.size(hashes), F.lit(_LANES)
+    """The voting bits that more than half of the hashes have set.
+
+    One sum counts several bits at once, each in a lane of a long. The fewer the hashes, the
+    narrower the lanes can be and the fewer sums it takes.
+    """
+    n = F.size(hashes)
+
+    def elected(width: int, first: int) -> Column:
+        shift = first - first % 6
+        lanes = sum(1 << bit for bit in range(first % 6, 60, width))
+
+        def add_vote(votes: Column, word: Column) -> Column:
+            return votes + (F.shiftright(word, shift) if shift else word).bitwiseAND(lanes)
 
-    def in_lanes(shift: int) -> Column:
         # Each lane starts so far below its top bit that only a majority reaches it.
-        start = (255 - F.shiftright(n, 1)) * lanes
-        total = F.aggregate(
-            hashes, start, lambda votes, word: votes + F.shiftright(word, shift).bitwiseAND(lanes)
-        )
-        return F.shiftright(total, 8 - shift).bitwiseAND(_LANES << shift)
+        start = ((1 << width - 1) - 1 - F.shiftright(n, 1)).cast("long") * lanes
+        tops = F.shiftright(F.aggregate(hashes, start, add_vote), width - 1)
+        return F.shiftleft(tops.bitwiseAND(lanes), shift)
 
-    def add_if_elected(elected: Column, bit: Column) -> Column:
-        votes = F.size(F.filter(hashes, lambda word: word.bitwiseAND(bit) != 0))
-        return F.when(2 * votes > n, elected + bit).otherwise(elected)
+    def in_lanes(width: int) -> Column:
+        return reduce(Column.bitwiseOR, (elected(width, bit) for bit in _VOTING_BITS if bit < width))
 
-    bits = [F.lit(1 << 9 * lane + shift).cast("long") for lane in range(7) for shift in _SHIFTS]
-    return F.when(n <= _MAX_LANE_COUNT, reduce(Column.bitwiseOR, map(in_lanes, _SHIFTS))).otherwise(
-        F.aggregate(F.array(*bits), F.lit(0).cast("long"), add_if_elected)
-    )
+    return F.when(n < 1 << 6, in_lanes(6)).when(n < 1 << 12, in_lanes(12)).otherwise(in_lanes(30))
 
 
-def _linked_groups(
-    docs: DataFrame, occurrences: DataFrame, lines: DataFrame, percent: int
-) -> DataFrame:
+def _linked_groups(docs: DataFrame, occurrences: DataFrame, percent: int) -> DataFrame:
     """The ``root`` of each distinct ``line`` that is linked with another."""
-    keyed = lines.select("line", "length", F.explode("keys").alias("key"))
-    shared = materialize(keyed.groupBy("key").count().where(F.col("count") > 1).select("key"))
-    members = materialize(lookup_join(keyed, shared, ["key"], "left_semi"))
-    texts = materialize(_normalised_texts(docs, occurrences, members))
+    keyed = occurrences.select("line", F.explode("keys").alias("key"))
+    pivots = keyed.groupBy("key").agg(F.min("line").alias("other"), F.max("line").alias("last"))
+    pivots = materialize(pivots.where(F.col("other") < F.col("last")).drop("last"))
+    members = materialize(lookup_join(keyed, pivots, ["key"]).distinct())
+    texts = materialize(_member_words(docs, occurrences, members))
+
+    def links(pairs: DataFrame) -> DataFrame:
+        return _verified(materialize(pairs.distinct()), texts, percent)
 
-    def groups_of(pairs: DataFrame, *known: DataFrame) -> DataFrame:
-        links = materialize(_verified(materialize(pairs.distinct()), texts, percent))
-        edges = reduce(DataFrame.union, known, links).toDF("node", "other")
-        return materialize(connected_components(edges, []).toDF("line", "root"))
+    def groups_of(edges: DataFrame) -> DataFrame:
+        return materialize(connected_components(edges.toDF("node", "other"), []).toDF("line", "root"))
 
-    pivots = materialize(members.groupBy("key").agg(F.min("line").alias("other")))
-    others = lookup_join(members, pivots, ["key"]).where(F.col("line") != F.col("other"))
-    groups = groups_of(others.select("line", "other"))
-    return groups_of(_open_pairs(others.drop("other"), groups, percent), groups)
+    others = members.where(F.col("line") != F.col("other"))
+    groups = groups_of(links(others.select("line", "other")))
+    further = materialize(links(_open_pairs(others.drop("other"), groups)))
+    return groups if further.isEmpty() else groups_of(further.union(groups))
 
 
-def _normalised_texts(docs: DataFrame, occurrences: DataFrame, members: DataFrame) -> DataFrame:
-    """The ``normalised`` text of each member ``line``, taken from one of its occurrences."""
-    wanted = materialize(members.select("line").distinct())
+def _member_words(docs: DataFrame, occurrences: DataFrame, members: DataFrame) -> DataFrame:
+    """The ``words`` of each member ``line``, taken from one of its occurrences."""
     places = materialize(
-        lookup_join(occurrences.select("line", "ref", "position"), wanted, ["line"], "left_semi")
+        lookup_join(occurrences.drop("keys"), members.select("line"), ["line"], "left_semi")
         .groupBy("line")
         .agg(F.min(F.struct("ref", "position")).alias("at"))
         .groupBy("at.ref")
@@ -158,12 +165,12 @@ def _normalised_texts(docs: DataFrame, occurrences: DataFrame, members: DataFram
         fetch_texts(docs, places)
         .select("places", F.split("text", "\n").alias("parts"))
         .select(F.inline(picked))
-        .select("line", F.concat_ws(" ", _words("raw")).alias("normalised"))
+        .select("line", spelt(_word_hashes("raw")).alias("words"))
     )
 
 
-def _open_pairs(members: DataFrame, groups: DataFrame, percent: int) -> DataFrame:
-    """The pairs in a bucket that are in different groups, and whose lengths allow a link.
+def _open_pairs(members: DataFrame, groups: DataFrame) -> DataFrame:
+    """The pairs in a bucket that are in different groups.
 
     Such a pair has a line outside the bucket's largest group, so only those lines look for
     partners. Both sides are dealt into tiles, which spreads a large bucket over many tasks.
@@ -190,11 +197,10 @@ def _open_pairs(members: DataFrame, groups: DataFrame, percent: int) -> DataFram
         return lines.withColumn(f"of_{copied}", F.explode(F.sequence(F.lit(0), F.col(copied) - 1)))
 
     outer = side(tiled.where(F.col("root") != F.col("core")), "rows", "columns").alias("a")
-    ends, lengths = ("a.line", "b.line"), ("a.length", "b.length")
+    ends = "a.line", "b.line"
     return (
         outer.join(side(tiled, "columns", "rows").alias("b"), ["key", "of_rows", "of_columns"])
         .where(F.col("a.root") != F.col("b.root"))
-        .where(F.least(*lengths).cast("long") * 100 >= F.greatest(*lengths).cast("long") * percent)
         .select(F.greatest(*ends).alias("line"), F.least(*ends).alias("other"))
     )
 
