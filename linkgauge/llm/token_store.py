@@ -55,14 +55,14 @@ def write_token_store(
 
     The code comes from the counts of all ids, and only coded ids are shuffled. A null or empty text
     is the end id alone. Every row is written, repeated ones too. Rows without an id come last, and
-    rows that share an id are ordered by their length and then their bits.
+    rows that share an id are ordered by their length and then a hash.
     """
     spark = docs.sparkSession
     with scratch_scope():
         with stored_for_now(tokenize(docs, vocabulary, end_id)) as tokenized:
             lengths = code_lengths(count_ids(tokenized, vocabulary), max_bits)
             coded = materialize(_encode(tokenized, lengths, vocabulary.dtype, block_tokens))
-        ordered = sort_evenly(coded, F.asc_nulls_last("doc_id"), "n_tokens", "bits")
+        ordered = sort_evenly(coded, F.asc_nulls_last("doc_id"), "n_tokens", F.xxhash64("bits"))
         placed = ordered.mapInArrow(_place, f"{_CODED}, part int, start_in_part long")
         placed.write.parquet(f"{folder}/documents")
 
