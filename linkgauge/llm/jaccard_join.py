@@ -42,7 +42,7 @@ from linkgauge.sources.scratch import materialize
 # A shard of a group holds about this many documents or shingles, whichever is reached first.
 SHARD_DOCUMENTS = 512
 SHARD_SHINGLES = 1 << 18
-# Keys that a sample shows to be frequent skip the shuffle. This changes the plan, not the result.
+# Keys that a sample shows to be frequent are salted. This changes the plan, not the result.
 _SAMPLE_RATE = 1 / 64
 _MIN_SAMPLED_ROWS = 4
 _MAX_HOT_KEYS = 500_000
@@ -141,23 +141,25 @@ def _group_members(profiles: DataFrame) -> DataFrame:
 def _with_bucket_figures(keys: DataFrame, sample: DataFrame) -> DataFrame:
     """Add the size of each key's bucket (``rows``) and its least member (``pivot``).
 
-    For hot keys both come from the sample. Any figures do, so long as a key's rows all get the same.
+    The rows of a hot key stay apart and take both from the sample. Any figures do, so long as all
+    rows of a key get the same.
     """
     estimate = (F.count("*") / _SAMPLE_RATE).cast("long")
-    hot = F.broadcast(
-        materialize(
-            sample.groupBy("key")
-            .agg(estimate.alias("rows"), F.min("tag").alias("pivot"))
-            .where(F.col("rows") >= _MIN_SAMPLED_ROWS / _SAMPLE_RATE)
-            .orderBy(F.desc("rows"))
-            .limit(_MAX_HOT_KEYS)
-        )
+    hot = materialize(
+        sample.groupBy("key")
+        .agg(F.struct(estimate.alias("rows"), F.min("tag").alias("pivot")).alias("sampled"))
+        .where(F.col("sampled.rows") >= _MIN_SAMPLED_ROWS / _SAMPLE_RATE)
+        .orderBy(F.desc("sampled"))
+        .limit(_MAX_HOT_KEYS)
     )
-    bucket = Window.partitionBy("key")
-    others = keys.join(hot, "key", "left_anti").withColumns(
-        {"rows": F.count("*").over(bucket), "pivot": F.min("tag").over(bucket)}
+    salt = F.when(F.col("sampled").isNotNull(), F.spark_partition_id())
+    salted = keys.join(F.broadcast(hot), "key", "left").withColumn("salt", salt)
+    bucket = Window.partitionBy("key", "salt")
+    return salted.select(
+        *keys.columns,
+        F.coalesce("sampled.rows", F.count("*").over(bucket)).alias("rows"),
+        F.coalesce("sampled.pivot", F.min("tag").over(bucket)).alias("pivot"),
     )
-    return others.unionByName(keys.join(hot, "key"))
 
 
 def _shard_count() -> Column:
