@@ -14,7 +14,7 @@ from linkgauge.llm.arrays import offsets_of, owners, ranges
 
 _BATCH_ROWS = 64
 _MIN_STEPS = 1000
-_RATE = 4.0
+_RATE = 2.0
 
 
 class SparseRows(NamedTuple):
@@ -45,7 +45,7 @@ class OrdinalModel(NamedTuple):
 
 
 def fit(
-    rows: SparseRows, ratings: np.ndarray, dimensions: int, epochs: int = 4, l1: float = 1.0
+    rows: SparseRows, ratings: np.ndarray, dimensions: int, epochs: int = 4, l1: float = 4.0
 ) -> OrdinalModel:
     """Maximise the likelihood less an L1 penalty, which keeps rare words from being learnt by heart.
 
@@ -59,6 +59,10 @@ def fit(
         return OrdinalModel(grades, thresholds, weights)
 
     pull, squares, threshold_squares = np.zeros(dimensions), np.zeros(dimensions), 1.0
+    # Rare features take longer steps, as if the values had been weighted by inverse frequency.
+    frequencies = np.ones(dimensions)
+    np.add.at(frequencies, rows.columns, 1.0)
+    rates = _RATE * np.log1p(len(ratings) / frequencies)
     random, batches = np.random.default_rng(0), -(-len(ratings) // _BATCH_ROWS)
     for _ in range(max(epochs, _MIN_STEPS // batches)):
         for chosen in np.array_split(random.permutation(len(ratings)), batches):
@@ -69,7 +73,7 @@ def fit(
             pull[touched] += gradient
             squares[touched] += gradient**2
             excess = np.sign(pull[touched]) * np.maximum(np.abs(pull[touched]) - l1, 0)
-            weights[touched] = _RATE * excess / (0.1 + np.sqrt(squares[touched]))
+            weights[touched] = rates[touched] * excess / (0.1 + np.sqrt(squares[touched]))
             threshold_squares += by_threshold**2
             thresholds = _ordered(thresholds + _RATE * by_threshold / np.sqrt(threshold_squares))
     return OrdinalModel(grades, thresholds, weights)

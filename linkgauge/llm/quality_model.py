@@ -10,22 +10,26 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from linkgauge.llm.arrays import list_array, run_offsets, sliced
+from linkgauge.llm.arrays import list_array, offsets_of, sliced
 from linkgauge.llm.documents import doc_id, text
 from linkgauge.llm.ordinal import OrdinalModel, SparseRows, fit
 from linkgauge.llm.words import Words, load_bytes, mix
 from linkgauge.sources.scratch import materialize, scratch_scope
 
+# Words, stems and endings each have a quarter of the columns.
 HASH_BITS = 20
-_STEM_BYTES = 5
+_FAMILY_BITS = HASH_BITS - 2
+_WORD, _STEM, _ENDING = range(3)
+_STEM_BYTES = 4
 _ENDING_BYTES = 2
 
 
 def fit_quality_model(
-    docs: DataFrame, ratings: DataFrame, max_rows: int = 20_000, max_features: int = 16_000_000
+    docs: DataFrame, ratings: DataFrame, max_rows: int = 20_000, max_features: int = 8_000_000
 ) -> OrdinalModel:
     """Fit on the documents that ``ratings`` (``doc_id``, numeric ``grade``) covers.
 
@@ -97,30 +101,37 @@ def grade_documents(
 
 
 def hashed_features(texts: pa.Array) -> SparseRows:
-    """Each text's words, word stems and word endings, by the square root of their frequency."""
+    """Each text's words and endings by the square root of their frequency, and its word stems.
+
+    A stem counts by its presence, and fades more slowly with the text's length, so that a few
+    telling words still weigh in a long text.
+    """
     words = Words(texts, fold_ascii_case=True)
-    lengths = words.ends - words.starts
+    lengths, owner = words.ends - words.starts, words.texts() << HASH_BITS
     stem, ending = np.minimum(lengths, _STEM_BYTES), np.minimum(lengths, _ENDING_BYTES)
-    families = (
-        words.hashes(),
-        mix(load_bytes(words.data, words.starts, stem)),
-        mix(~load_bytes(words.data, words.ends - ending, ending)),
-    )
-    owner = words.texts() << HASH_BITS
-    cells = np.sort(np.concatenate([owner | (f >> np.uint64(64 - HASH_BITS)).view(np.int64) for f in families]))
-    runs = run_offsets(cells)
-    rows, columns = np.divmod(cells[runs[:-1]], 1 << HASH_BITS)
-    values = np.sqrt(np.diff(runs) / words.counts[rows]).astype(np.float32)
-    return SparseRows(columns.astype(np.int32), values, np.searchsorted(rows, np.arange(len(texts) + 1)))
+    families = {
+        _WORD: words.hashes(),
+        _STEM: mix(load_bytes(words.data, words.starts, stem)),
+        _ENDING: mix(load_bytes(words.data, words.ends - ending, ending)),
+    }
+    cells = [
+        owner | family << _FAMILY_BITS | (hashes >> np.uint64(64 - _FAMILY_BITS)).view(np.int64)
+        for family, hashes in families.items()
+    ]
+    cells, counts = np.unique(np.concatenate(cells), return_counts=True)
+    rows, columns = cells >> HASH_BITS, (cells & (1 << HASH_BITS) - 1).astype(np.int32)
+    is_stem, n_words = columns >> _FAMILY_BITS == _STEM, words.counts[rows]
+    values = np.sqrt(np.where(is_stem, np.sqrt(n_words), counts) / n_words).astype(np.float32)
+    return SparseRows(columns, values, np.searchsorted(rows, np.arange(len(texts) + 1)))
 
 
 def _gather(examples: DataFrame, max_features: int) -> tuple[SparseRows, np.ndarray]:
-    """Bring the examples that fit the budget to the driver, in the order of their draw."""
+    """Collect the examples that fit the budget, in the order of their draw."""
     sizes = examples.select("draw", "size").toArrow().sort_by("draw")
     fitting = np.searchsorted(np.cumsum(sizes["size"].to_numpy()), max_features, "right")
     if fitting < sizes.num_rows:
         examples = examples.where(F.col("draw") < sizes["draw"][fitting].as_py())
-    table = examples.toArrow().sort_by("draw")
-    columns, values = (table[name].combine_chunks() for name in ("columns", "values"))
-    rows = SparseRows(columns.values.to_numpy(), values.values.to_numpy(), columns.offsets.to_numpy())
-    return rows, table["grade"].to_numpy()
+    table = examples.orderBy("draw").toArrow()
+    columns, values = (pc.list_flatten(table[name]).to_numpy() for name in ("columns", "values"))
+    offsets = offsets_of(table["size"].to_numpy())
+    return SparseRows(columns, values, offsets), table["grade"].to_numpy()

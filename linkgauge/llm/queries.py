@@ -27,7 +27,7 @@ BYTE_BPE = "byte_bpe_50k.json"
 WORD_BPE = "word_bpe_49k.json"
 END_ID = 2
 # The grades that the two flags of ``labels`` stand for.
-JUNK, TOXIC, CLEAN = 0, 1, 2
+TOXIC, JUNK, CLEAN = 0, 1, 2
 
 
 def secret_spans(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -63,9 +63,9 @@ def exact_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def quality_grades(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each document's expected grade from junk through toxic to clean, learnt from ``labels``."""
+    """Each document's expected grade from toxic through junk to clean, learnt from ``labels``."""
     docs, quality, toxic = read_table(spark, data_dir), F.col("quality"), F.col("toxic")
-    grade = F.when(quality == 0, JUNK).when(toxic == 1, TOXIC).when(quality > toxic, CLEAN)
+    grade = F.when(toxic == 1, TOXIC).when(quality == 0, JUNK).when(quality > toxic, CLEAN)
     ratings = read_table(spark, data_dir, "labels").select("doc_id", grade.alias("grade"))
     return grade_documents(docs, fit_quality_model(docs, ratings), min_grade=CLEAN)
 
