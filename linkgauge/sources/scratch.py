@@ -80,13 +80,18 @@ def scratch_scope() -> Iterator[None]:
             folder.remove()
 
 
+def materialize_alone(spark: SparkSession, build: Callable[[], DataFrame]) -> DataFrame:
+    """Store the frame that ``build`` returns, and remove the scratch that it made on the way."""
+    folder = new_folder(spark, "result")
+    with scratch_scope():
+        return _stored(build(), folder)
+
+
 def only_result(job: Callable[..., DataFrame]) -> Callable[..., DataFrame]:
-    """Make a job that takes the session first store its result and remove its other scratch."""
+    """Apply :func:`materialize_alone` to a job whose first argument is the session."""
 
     @wraps(job)
     def tidy_job(spark: SparkSession, *args, **options) -> DataFrame:
-        folder = new_folder(spark, "result")
-        with scratch_scope():
-            return _stored(job(spark, *args, **options), folder)
+        return materialize_alone(spark, lambda: job(spark, *args, **options))
 
     return tidy_job
