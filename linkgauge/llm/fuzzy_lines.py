@@ -23,7 +23,7 @@ from linkgauge.llm.documents import fetch_texts, in_id_order, ref, text
 from linkgauge.llm.edit_similarity import edit_similar, spelt
 from linkgauge.operators.components import connected_components
 from linkgauge.operators.joins import lookup_join
-from linkgauge.sources.scratch import materialize
+from linkgauge.sources.scratch import materialize, materialize_alone
 
 TILE_LINES = 512
 # What parts words beside a space: the controls and punctuation of Latin-1, and Unicode's blocks of
@@ -46,6 +46,12 @@ def remove_repeated_lines(docs: DataFrame, percent: int = 80, min_key_words: int
     smallest id, and rows without an id come last. Lines without a word always stay, and a null or
     empty text gives an empty one. Every row is returned, and repeated rows get the same result.
     """
+    removals = materialize_alone(docs.sparkSession, lambda: _removals(docs, percent, min_key_words))
+    return _without_lines(lookup_join(docs.select(ref(), text()), removals, ["ref"], "left"))
+
+
+def _removals(docs: DataFrame, percent: int, min_key_words: int) -> DataFrame:
+    """The ``removed`` line numbers of each row (``ref``) that loses any."""
     occurrences = materialize(fingerprint_lines(docs, min_key_words)).dropna(subset="line")
     groups = _linked_groups(docs, occurrences, percent)
     repeated = occurrences.groupBy("line").count().where(F.col("count") > 1)
@@ -55,13 +61,12 @@ def remove_repeated_lines(docs: DataFrame, percent: int = 80, min_key_words: int
     place = F.struct(in_id_order().alias("row"), "position")
     grouped = lookup_join(occurrences.select("line", place.alias("place")), groups, ["line"])
     firsts = materialize(grouped.groupBy("root").agg(F.min("place").alias("first")))
-    removals = materialize(
+    return (
         lookup_join(grouped, firsts, ["root"])
         .where(F.col("place") != F.col("first"))
         .groupBy("place.row.ref")
         .agg(F.sort_array(F.collect_set("place.position")).alias("removed"))
     )
-    return _without_lines(lookup_join(docs.select(ref(), text()), removals, ["ref"], "left"))
 
 
 def fingerprint_lines(docs: DataFrame, min_key_words: int) -> DataFrame:

@@ -21,7 +21,7 @@ from linkgauge.llm.secret_scan import RANDOM, find_secrets
 from linkgauge.llm.substring_dedup import remove_repeated_passages
 from linkgauge.llm.token_store import read_token_store, write_token_store
 from linkgauge.llm.tokens import Vocabulary, tokenizer_file
-from linkgauge.sources.scratch import new_folder
+from linkgauge.sources.scratch import new_folder, only_result
 
 BYTE_BPE = "byte_bpe_50k.json"
 WORD_BPE = "word_bpe_49k.json"
@@ -52,11 +52,13 @@ def secret_spans(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+@only_result
 def near_duplicate_classes(spark: SparkSession, data_dir: str) -> DataFrame:
     """The class of each document among those linked by 85% of their four-word shingles."""
     return similarity_classes(read_table(spark, data_dir), shingle_words=4, percent=85)
 
 
+@only_result
 def exact_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each document, the one that stays among those with its text."""
     return find_exact_duplicates(read_table(spark, data_dir))
@@ -77,6 +79,7 @@ def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+@only_result
 def packed_sequences(
     spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None
 ) -> DataFrame:

@@ -34,7 +34,7 @@ from linkgauge.llm.arrays import (
 from linkgauge.llm.documents import REF_TYPE, fetch_texts, ref, text
 from linkgauge.llm.words import Words, rolling_hashes, window_ranks
 from linkgauge.operators.joins import lookup_join
-from linkgauge.sources.scratch import materialize
+from linkgauge.sources.scratch import materialize, materialize_alone
 
 BUCKET_STRETCHES = 2000
 
@@ -53,13 +53,16 @@ def remove_repeated_passages(
     """
     if not 1 <= minimiser_words <= window_words:
         raise ValueError("a minimiser has at least one word and at most those of a window")
-    repeats = _repeated_windows(docs, window_words, minimiser_words)
-    by_row = repeats.groupBy("ref").agg(F.collect_list(F.struct("first", "windows")).alias("runs"))
+
+    def runs_by_row() -> DataFrame:
+        runs = F.collect_list(F.struct("first", "windows")).alias("runs")
+        return _repeated_windows(docs, window_words, minimiser_words).groupBy("ref").agg(runs)
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         return (_cut(batch, window_words) for batch in sliced(batches))
 
-    return lookup_join(docs.select(ref(), text()), materialize(by_row), ["ref"], "left").mapInArrow(
+    repeats = materialize_alone(docs.sparkSession, runs_by_row)
+    return lookup_join(docs.select(ref(), text()), repeats, ["ref"], "left").mapInArrow(
         cut,
         "doc_id long, n_words long, n_removed long, text string,"
         " removed array<struct<start: long, end: long>>",
