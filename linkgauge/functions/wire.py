@@ -22,10 +22,24 @@ WIRE_FIELDS = (
 WIRE_TIME_FORMAT = "yyyy-MM-dd'T'HH:mm:ss.SSSSSSxxx"
 
 _WIRE_TYPE = "struct<{}>".format(", ".join(f"`{name}`: {kind}" for name, _, kind in WIRE_FIELDS))
-_READING_TYPE = "struct<{}>".format(", ".join(f"{name}: {kind}" for _, name, kind in WIRE_FIELDS))
 
 _LOCAL_TIME = r"\A\d{4}-\d\d-\d\dT\d\d:\d\d:\d\d(\.\d+)?"
 _OFFSET = r"(Z|[+-]\d\d(:?\d\d)?)"
+# The rarer spellings of ISO-8601 and how they become the usual one: the basic format, a time
+# without seconds, and a comma before the fraction.
+_RESPELLINGS = (
+    (r"\A(\d{4})(\d\d)(\d\d)T(\d\d)(\d\d)(\d\d)", "$1-$2-$3T$4:$5:$6"),
+    (r"\A(\d{4})(\d\d)(\d\d)T(\d\d)(\d\d)(?!:)", "$1-$2-$3T$4:$5"),
+    (r"(T\d\d:\d\d)(?=[Z+-]|\z)", "$1:00"),
+    (",", "."),
+)
+
+_ID_FIELDS = ("client_id", "equipement_id")
+_UNQUOTED_ID = r'_id"\s*:\s*[-\d\[{]'
+_STRING = r'"(?:[^"\\]++|\\.)*+"'
+_FLAT = rf'{_STRING}|[^"\[\]{{}}]++'
+_MAX_DEPTH = 32
+_NESTED = rf"[\[{{](?:{_FLAT}|" * _MAX_DEPTH + "(?!)" + r")*+[\]}]" * _MAX_DEPTH
 
 # Spark reads the strings "NaN" and "Infinity" as numbers, but no quoted metric is a number here.
 _NON_FINITE_WORDS = ("NaN", "INF", "Infinity")
@@ -36,31 +50,51 @@ _QUOTED_NON_FINITE = rf'("(?:{_METRIC_KEYS})"\s*:\s*)"[+-]?(?:{"|".join(_NON_FIN
 def decode_reading(payload: Column | str) -> Column:
     """The payload's fields as a struct, or null unless it is exactly one UTF-8 JSON object.
 
-    A missing or wrongly typed field is null and leaves the others intact. The text is parsed
-    inside an envelope, because on its own ``from_json`` gives the same struct of nulls for
-    ``{}`` and for a cut-off message, and overlooks anything that follows the first object.
+    A missing or wrongly typed field is null and leaves the others intact. On its own ``from_json``
+    gives the same struct of nulls for ``{}`` and for a cut-off message, and overlooks anything that
+    follows the first object. So the text is parsed as the first of exactly two array elements. The
+    second holds the payload's hash, which the payload cannot forge.
     """
     raw = as_column(payload).cast("string")
     text = F.try_validate_utf8(raw)
     suspect = any_of(raw.contains(f'{word}"') for word in _NON_FINITE_WORDS)
     text = F.when(suspect, F.regexp_replace(text, _QUOTED_NON_FINITE, "$1null")).otherwise(text)
+    seal = F.xxhash64(raw).cast("string")
     envelope = F.from_json(
-        F.concat(F.lit('{"reading":'), text, F.lit(',"closed":true}')),
-        f"reading {_WIRE_TYPE}, closed boolean",
+        F.concat(F.lit("["), text, F.lit(',{"timestamp":"'), seal, F.lit('"}]')),
+        f"array<{_WIRE_TYPE}>",
         {"allowSingleQuotes": "false"},
     )
-    # The lambda names the parsed value, so that reading two of its fields parses only once.
-    opened = F.transform(F.array(envelope), lambda it: F.when(it["closed"], it["reading"]))
-    return opened[0].cast(_READING_TYPE)
+
+    def opened(pair: Column) -> Column:
+        values = {name: F.get(pair, 0)[name] for name, _, _ in WIRE_FIELDS}
+        values |= {name: F.coalesce(_unquoted_id(raw, name), values[name]) for name in _ID_FIELDS}
+        reading = F.struct(*(values[name].alias(column) for name, column, _ in WIRE_FIELDS))
+        return F.when((F.size(pair) == 2) & (F.get(pair, 1)["timestamp"] == seal), reading)
+
+    # The lambda names the parsed value, so that reading several of its fields parses only once.
+    return F.transform(F.array(envelope), opened)[0]
+
+
+def _unquoted_id(message: Column, name: str) -> Column:
+    """The JSON text of an id that is a number, array or object, which Spark would write anew."""
+    field = rf'"{name}"\s*:\s*({_STRING}|{_NESTED}|[^\s,}}]++)'
+    token = F.regexp_extract(message, rf"\A\s*\{{(?:{field}|{_FLAT}|{_NESTED})*+\}}", 1)
+    return F.when(message.rlike(_UNQUOTED_ID), F.regexp_substr(token, F.lit(r"(?s)\A[-\d\[{].*")))
 
 
 def parse_time(text: Column | str) -> Column:
     """The instant that an ISO-8601 date and time names, UTC if it has no offset; else null."""
-    text = as_column(text)
-    zoned = F.when(text.rlike(rf"{_LOCAL_TIME}{_OFFSET}\z"), text).when(
-        text.rlike(rf"{_LOCAL_TIME}\z"), F.concat(text, F.lit("Z"))
-    )
-    return zoned.try_cast("timestamp_ltz")
+
+    def zoned(usual: Column) -> Column:
+        return F.when(usual.rlike(rf"{_LOCAL_TIME}{_OFFSET}\z"), usual).when(
+            usual.rlike(rf"{_LOCAL_TIME}\z"), F.concat(usual, F.lit("Z"))
+        )
+
+    respelt = text = as_column(text)
+    for pattern, replacement in _RESPELLINGS:
+        respelt = F.regexp_replace(respelt, pattern, replacement)
+    return F.coalesce(zoned(text), zoned(respelt)).try_cast("timestamp_ltz")
 
 
 def encode_reading() -> Column:

@@ -26,6 +26,9 @@ def test_anything_but_one_json_object_gives_nulls(spark):
     unreadable = [
         *(None, b"", b" ", b"null", b"7", b'"text"', b"[" + SOUND + b"]", b"\xff\xfe"),
         *(SOUND + tail for tail in (b"}", b" x", SOUND)),
+        *(SOUND + tail for tail in (b',"x":1', b',"closed":true} garbage', b",{}]}", b",5", b",")),
+        *(head + SOUND for head in (b'0,"reading":', b"null,", b'],"pair":[')),
+        SOUND + b',{"timestamp":"0"}],"x":[0',
         *(SOUND[:length] for length in range(1, len(SOUND))),
         SOUND.replace(b'"', b"'"),
         SOUND.replace(b'"c"', b'"\xc3"'),
@@ -52,6 +55,15 @@ def test_numbers_and_ids_are_kept(spark):
     assert math.isnan(row["availability_pct"])
 
 
+def test_ids_that_are_not_strings_keep_their_json_text(spark):
+    ids = ["1.50", "1e3", "-0", "1.5E+2", "true", "[1.50, 2]", '{ "client_id" : 1.0, "a": "}" }']
+    nested = b'{"x": {"equipement_id": 9.0}, '
+    sent = (nested + SOUND[1:].replace(b'"d"', text.encode()) for text in ['"d"', *ids])
+    assert [(r["client_id"], r["device_id"]) for r in parsed(spark, *sent)] == [
+        ("c", text) for text in ["d", *ids]
+    ]
+
+
 def test_times_are_read_as_instants(spark):
     times = {
         "2025-03-18T00:01:02": at(1, 2),
@@ -59,6 +71,11 @@ def test_times_are_read_as_instants(spark):
         "2025-03-18T00:01:02.25": at(1, 2.25),
         "2025-03-18T01:01:02.000001+01:00": at(1, 2.000001),
         "2025-03-17T20:31:02-0330": at(1, 2),
+        "2025-03-18T10:30Z": at(630),
+        "2025-03-18T10:30:03,25Z": at(630, 3.25),
+        "20250318T103003Z": at(630, 3),
+        "20250318T1130+0100": at(630),
+        "2025-03-18T10:30": at(630),
         "2025-02-30T00:00:00Z": None,
         "2025-03-18T25:00:00": None,
         "2025-03-18": None,
