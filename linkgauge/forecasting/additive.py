@@ -1,8 +1,8 @@
 """A piecewise-linear trend plus daily, weekly and yearly cycles for every device and metric.
 
-The model is that of Taylor and Letham, "Forecasting at Scale" (2018). No task ever holds a whole
-series: rows are reduced to minutes, each week of minutes is reduced to a short vector of sums,
-and the model is solved on the sum of those vectors.
+The model is that of Taylor and Letham, "Forecasting at Scale" (2018). Silver is scanned once and
+reduced to minutes before a device's rows meet. Each week of minutes is then reduced to a short
+vector of sums, and the model is solved on the sum of those vectors.
 """
 
 from __future__ import annotations
@@ -15,7 +15,6 @@ from pyspark.sql import functions as F
 from linkgauge.forecasting.batches import SOLVED_SCHEMA, Block, reduce_blocks, solve_series
 from linkgauge.forecasting.cycles import CYCLES, FREQUENCIES, PHASES, Cycle
 from linkgauge.forecasting.solver import MAX_CHANGEPOINTS
-from linkgauge.functions.metrics import per_metric
 from linkgauge.functions.numeric import array_total, double_array, finite, present, zero_if_null
 from linkgauge.functions.time import MINUTES_PER_DAY
 from linkgauge.layers.silver import window_minute
@@ -24,7 +23,8 @@ from linkgauge.schema import DEVICE_KEY, METRICS, MIN_HISTORY_ROWS, Metric
 BLOCK_MINUTES = 7 * MINUTES_PER_DAY
 
 _EXTENT = ("point_count", "first_minute", "last_minute", "least", "greatest")
-_SERIES = ("metric", *_EXTENT, "value_scale", "cycle_terms")
+_DEVICE = ("owner", "newest_minute")
+_SERIES = ("metric", *_DEVICE, *_EXTENT, "value_scale", "line", "cycle_terms")
 
 
 def fit_models(
@@ -37,20 +37,27 @@ def fit_models(
     ``last_minute``, and values are divided by ``value_scale``. ``end_level``, ``end_slope`` (per
     minute), ``mean_value`` and ``rmse`` are in the metric's own unit.
     """
-    history = (
-        silver.where(present(*keys))
-        .select(*keys, window_minute(), *(finite(m.mean).alias(m.name) for m in METRICS))
-        .withColumn("block", F.floor(F.col("minute") / block_minutes))
-    )
+    series = fit_all_series(silver, keys, block_minutes)
+    return series.where("has_model").drop("has_model", *_DEVICE)
+
+
+def fit_all_series(
+    silver: DataFrame, keys: Sequence[str] = DEVICE_KEY, block_minutes: int = BLOCK_MINUTES
+) -> DataFrame:
+    """As :func:`fit_models`, with a row for every metric of every device with enough rows.
+
+    ``has_model`` tells the series apart. ``owner`` is the least client on the device's earliest
+    window, and ``newest_minute`` is the minute of its latest.
+    """
     sums = F.arrow_udf(reduce_blocks, "array<double>")(*Block._fields)
     # The mark only keeps Spark from solving again for each field or filter that reads the result.
     solve = F.arrow_udf(solve_series, SOLVED_SCHEMA).asNondeterministic()
     solved = (
-        _series_blocks(history, keys)
+        _series_blocks(_blocks(silver, keys, block_minutes), keys)
         .select(*keys, *_SERIES, "block", sums.alias("sums"))
         .groupBy(*keys, *_SERIES)
         .agg(F.sort_array(F.collect_list(F.struct("block", "sums")))["sums"].alias("sums"))
-        .withColumn("fitted", solve("sums", "cycle_terms"))
+        .withColumn("fitted", solve("sums", "line", "cycle_terms"))
     )
     return _describe(solved, keys)
 
@@ -90,64 +97,93 @@ def _value_scale() -> Column:
     return F.coalesce(F.nullifzero(F.greatest(F.abs("least"), F.abs("greatest"))), F.lit(1.0))
 
 
-def _series_blocks(history: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """One row per device, metric and block, with the fields of :class:`Block`."""
-
-    def fields(metric: Metric) -> dict[str, Column]:
-        place = {name: F.col(metric.name)[name] for name in (*_EXTENT, "rows_before")}
-        points = {name: F.col(f"points.{metric.name}_{name}") for name in ("weight", "mean")}
-        scatter = F.col(f"{metric.name}_scatter")
-        return {**place, **points, "minute": F.col("points.minute"), "scatter": scatter}
-
-    return (
-        _block_points(history, keys)
-        .join(_block_places(history, keys), [*keys, "block"])
-        .select(*keys, "block", per_metric(fields))
-        .where(_span() > 0)
-        .withColumns({"value_scale": _value_scale(), "cycle_terms": _cycle_terms()})
-    )
-
-
-def _block_points(history: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """One row per device and block, holding at most one point for each minute of the block."""
-    moments = {}
+def _blocks(silver: DataFrame, keys: Sequence[str], block_minutes: int) -> DataFrame:
+    """One row per device and block: at most one point for each minute, and each metric's extent."""
+    moments, extents = {}, []
     for metric in METRICS:
-        rows = F.count(metric.name)
-        moments[f"{metric.name}_weight"] = rows
-        moments[f"{metric.name}_mean"] = zero_if_null(F.avg(metric.name))
-        moments[f"{metric.name}_scatter"] = zero_if_null(F.var_pop(metric.name) * rows)
-    scatters = [name for name in moments if name.endswith("_scatter")]
-    point = F.struct("minute", *(name for name in moments if name not in scatters))
+        value, mean = finite(metric.mean), F.col(f"{metric.name}_mean")
+        moments[f"{metric.name}_weight"] = F.count(value)
+        moments[f"{metric.name}_mean"] = F.avg(value)
+        moments[f"{metric.name}_scatter"] = zero_if_null(F.var_pop(value) * F.count(value))
+        moments[f"{metric.name}_least"] = F.min(value)
+        moments[f"{metric.name}_greatest"] = F.max(value)
+        minute = F.when(mean.isNotNull(), F.col("minute"))
+        extent = F.struct(
+            F.sum(f"{metric.name}_weight").alias("rows"),
+            F.sum(f"{metric.name}_scatter").alias("scatter"),
+            F.min(f"{metric.name}_least").alias("least"),
+            F.max(f"{metric.name}_greatest").alias("greatest"),
+            F.min(minute).alias("first_minute"),
+            F.max(minute).alias("last_minute"),
+            F.min_by(mean, minute).alias("first_mean"),
+            F.max_by(mean, minute).alias("last_mean"),
+        )
+        extents.append(extent.alias(f"{metric.name}_block"))
+    point = F.struct("minute", *(name for name in moments if name.endswith(("_weight", "_mean"))))
     return (
-        history.groupBy(*keys, "block", "minute")
-        .agg(*(value.alias(name) for name, value in moments.items()))
-        .groupBy(*keys, "block")
+        silver.where(present(*keys))
+        .groupBy(*keys, window_minute())
+        .agg(
+            F.count("*").alias("rows"),
+            F.min("client_id").alias("owner"),
+            *(value.alias(name) for name, value in moments.items()),
+        )
+        .repartition(*keys)
+        .groupBy(*keys, F.floor(F.col("minute") / block_minutes).alias("block"))
         .agg(
+            F.sum("rows").alias("rows"),
+            F.min_by("owner", "minute").alias("owner"),
+            F.max("minute").alias("newest_minute"),
             F.sort_array(F.collect_list(point)).alias("points"),
-            *(F.sum(name).alias(name) for name in scatters),
+            *extents,
         )
     )
 
 
-def _block_places(history: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """For each block of a device with enough rows, each series' extent and its rows so far."""
-    device = Window.partitionBy(*keys)
-
-    def place(metric: Metric) -> Column:
-        rows, minute = F.count(metric.name), F.when(present(metric.name), F.col("minute"))
+def _series_blocks(blocks: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The fields of :class:`Block` for each metric and block of each device with enough rows."""
+    in_order = Window.partitionBy(*keys).orderBy("block")
+    device = in_order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+
+    def series(metric: Metric) -> Column:
+        own = F.col(f"{metric.name}_block")
+        whole = {
+            "point_count": F.sum(own["rows"]),
+            "first_minute": F.min(own["first_minute"]),
+            "last_minute": F.max(own["last_minute"]),
+            "least": F.min(own["least"]),
+            "greatest": F.max(own["greatest"]),
+            "first_mean": F.min_by(own["first_mean"], own["first_minute"]),
+            "last_mean": F.max_by(own["last_mean"], own["last_minute"]),
+        }
         return F.struct(
-            F.sum(rows).over(device).alias("point_count"),
-            F.min(F.min(minute)).over(device).alias("first_minute"),
-            F.max(F.max(minute)).over(device).alias("last_minute"),
-            F.min(F.min(metric.name)).over(device).alias("least"),
-            F.max(F.max(metric.name)).over(device).alias("greatest"),
-            (F.sum(rows).over(device.orderBy("block")) - rows).alias("rows_before"),
-        ).alias(metric.name)
+            F.lit(metric.name).alias("metric"),
+            *(figure.over(device).alias(name) for name, figure in whole.items()),
+            (F.sum(own["rows"]).over(in_order) - own["rows"]).alias("rows_before"),
+            own["scatter"].alias("scatter"),
+            *(F.col(f"points.{metric.name}_{name}").alias(name) for name in ("weight", "mean")),
+        )
 
+    first, last = (F.col(name) / _value_scale() for name in ("first_mean", "last_mean"))
     return (
-        history.groupBy(*keys, "block")
-        .agg(F.sum(F.count("*")).over(device).alias("device_rows"), *map(place, METRICS))
-        .where(F.col("device_rows") >= MIN_HISTORY_ROWS)
+        blocks.select(
+            *keys,
+            "block",
+            "points.minute",
+            F.sum("rows").over(device).alias("rows"),
+            F.min_by("owner", "block").over(device).alias("owner"),
+            F.max("newest_minute").over(device).alias("newest_minute"),
+            F.array(*map(series, METRICS)).alias("series"),
+        )
+        .where(F.col("rows") >= MIN_HISTORY_ROWS)
+        .select(*keys, *_DEVICE, "block", "minute", F.inline("series"))
+        .withColumns(
+            {
+                "value_scale": _value_scale(),
+                "line": F.array(first, last - first),
+                "cycle_terms": F.when(_span() > 0, _cycle_terms()),
+            }
+        )
     )
 
 
@@ -169,6 +205,8 @@ def _describe(series: DataFrame, keys: Sequence[str]) -> DataFrame:
     rise = F.zip_with("slope_changes", "changepoints", lambda change, start: change * (1 - start))
     return series.select(
         *keys,
+        *_DEVICE,
+        F.col("cycle_terms").isNotNull().alias("has_model"),
         "metric",
         "point_count",
         count.alias("changepoint_count"),

@@ -7,20 +7,34 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+from pyspark.sql.pandas.types import from_arrow_type
 
 from linkgauge.forecasting import solver
 from linkgauge.forecasting.cycles import FREQUENCIES, PHASES
 
-SOLVED_SCHEMA = (
-    "offset double, slope double, changepoints array<double>, slope_changes array<double>, "
-    "cycle_weights array<double>, scaled_mean double, scaled_rmse double"
+_NUMBERS = pa.list_(pa.float64())
+_SOLVED = pa.struct(
+    {
+        "offset": pa.float64(),
+        "slope": pa.float64(),
+        "changepoints": _NUMBERS,
+        "slope_changes": _NUMBERS,
+        "cycle_weights": _NUMBERS,
+        "scaled_mean": pa.float64(),
+        "scaled_rmse": pa.float64(),
+    }
 )
+SOLVED_SCHEMA = from_arrow_type(_SOLVED)
 # Keeps the stacked equations of one solve to a few megabytes.
 _SERIES_PER_SOLVE = 256
 
 
 class Block(NamedTuple):
-    """A stretch of one series, with what has to be known about the whole series."""
+    """A stretch of one series, with what has to be known about the whole series.
+
+    ``line`` is the scaled offset and slope from its first to its last mean. A series that is too
+    short for a model has no ``cycle_terms``.
+    """
 
     minute: np.ndarray
     weight: np.ndarray
@@ -31,31 +45,33 @@ class Block(NamedTuple):
     first_minute: int
     last_minute: int
     value_scale: float
-    cycle_terms: int
+    line: np.ndarray
+    cycle_terms: int | None
 
 
 def reduce_blocks(*fields: pa.Array) -> pa.Array:
     """The sums of each block in a batch. The arguments are the fields of :class:`Block`."""
     blocks = (Block(*values) for values in zip(*map(_row_values, fields)))
-    return _as_lists(map(_sums, blocks))
+    return _as_lists(None if block.cycle_terms is None else _sums(block) for block in blocks)
 
 
-def solve_series(block_sums: pa.Array, cycle_terms: pa.Array) -> pa.Array:
+def solve_series(block_sums: pa.Array, lines: pa.Array, cycle_terms: pa.Array) -> pa.Array:
     """Add up each series' block sums and solve. Series of the same shape are solved together."""
-    terms = cycle_terms.to_numpy()
-    places, solved = [], []
-    for shape in np.unique(terms):
+    terms = cycle_terms.fill_null(-1).to_numpy()
+    places, solved = [np.flatnonzero(terms < 0)], [pa.nulls(cycle_terms.null_count, _SOLVED)]
+    for shape in np.unique(terms[terms >= 0]):
         alike = np.flatnonzero(terms == shape)
         for start in range(0, len(alike), _SERIES_PER_SOLVE):
             places.append(alike[start : start + _SERIES_PER_SOLVE])
-            solved.append(_solve(block_sums.take(places[-1]), shape))
+            solved.append(_solve(block_sums.take(places[-1]), lines.take(places[-1]), shape))
     return pa.concat_arrays(solved).take(np.argsort(np.concatenate(places)))
 
 
-def _solve(block_sums: pa.Array, cycle_terms: int) -> pa.Array:
+def _solve(block_sums: pa.Array, lines: pa.Array, cycle_terms: int) -> pa.Array:
     blocks = block_sums.value_lengths().to_numpy()
     vectors = block_sums.flatten().flatten().to_numpy().reshape(blocks.sum(), -1)
-    fitted = solver.fit(np.add.reduceat(vectors, np.cumsum(blocks) - blocks), cycle_terms)
+    sums = np.add.reduceat(vectors, np.cumsum(blocks) - blocks)
+    fitted = solver.fit(sums, lines.flatten().to_numpy().reshape(-1, 2), cycle_terms)
     columns = [values if values.ndim == 1 else _as_lists(values) for values in fitted.values()]
     return pa.StructArray.from_arrays(columns, list(fitted))
 
@@ -63,12 +79,13 @@ def _solve(block_sums: pa.Array, cycle_terms: int) -> pa.Array:
 def _sums(block: Block) -> np.ndarray:
     measured, terms, scale = block.weight > 0, block.cycle_terms, block.value_scale
     elapsed = block.minute[measured] - block.first_minute
+    time = elapsed / (block.last_minute - block.first_minute)
     z = np.column_stack(
         [
             np.ones(len(elapsed)),
-            elapsed / (block.last_minute - block.first_minute),
+            time,
             np.sin(np.outer(elapsed, FREQUENCIES[:terms]) + PHASES[:terms]),
-            block.mean[measured] / scale,
+            block.mean[measured] / scale - block.line[0] - block.line[1] * time,
         ]
     )
     weight, scatter = block.weight[measured], block.scatter / scale / scale
@@ -77,10 +94,10 @@ def _sums(block: Block) -> np.ndarray:
 
 def _row_values(column: pa.Array) -> Iterable:
     if not pa.types.is_list(column.type):
-        return column.to_numpy()
-    values, offsets = column.values.to_numpy(), column.offsets.to_numpy()
+        return column.to_pylist()
+    values, offsets = column.values.to_numpy(zero_copy_only=False), column.offsets.to_numpy()
     return (values[start:end] for start, end in zip(offsets, offsets[1:]))
 
 
-def _as_lists(vectors: Iterable[np.ndarray]) -> pa.Array:
-    return pa.array(list(vectors), pa.list_(pa.float64()))
+def _as_lists(vectors: Iterable[np.ndarray | None]) -> pa.Array:
+    return pa.array(list(vectors), _NUMBERS)

@@ -31,8 +31,14 @@ def additive_forecasts(
     keys: Sequence[str] = DEVICE_KEY,
 ) -> DataFrame:
     """Fit the trend and seasonality models afresh and forecast with them."""
-    devices = device_summary(silver, keys).where("can_forecast")
-    return forecasts_from_models(devices, additive.fit_models(silver, keys), limits, minutes, keys)
+    terms = F.when(F.col("has_model"), additive.forecast_terms())
+    fitted = (
+        additive.fit_all_series(silver, keys)
+        .groupBy(*keys, "owner", F.col("newest_minute"))
+        .agg(*(value_for(metric, terms).alias(metric.name) for metric in METRICS))
+        .withColumns({"client_id": F.col("owner"), "last_minute": F.col("newest_minute")})
+    )
+    return _forecast_table(fitted, additive.predict, limits, minutes)
 
 
 def forecasts_from_models(

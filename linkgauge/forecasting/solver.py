@@ -5,7 +5,9 @@ With time t scaled to [0, 1] and values y scaled by their largest magnitude, the
     y = offset + slope * t + sum(change[j] * max(t - changepoint[j], 0)) + cycles + noise.
 
 Its posterior depends on the points only through sums of products of the columns
-z = (1, t, cycle terms, y), and such sums can be taken block by block and added up.
+z = (1, t, cycle terms, y), and such sums can be taken block by block and added up. In them, y is
+measured from a straight line near the series, since a close fit's error would otherwise be lost in
+the rounding of large sums.
 """
 
 from __future__ import annotations
@@ -25,7 +27,7 @@ NOISE_PRIOR = 0.5
 _MIN_VARIANCE = 1e-10
 _JITTER = 1e-13
 _TOLERANCE = 1e-6
-_MAX_STEPS = 500
+_MAX_STEPS = 100_000
 
 
 def block_sums(
@@ -53,8 +55,11 @@ def block_sums(
     return np.concatenate([changepoints, from_each_point[start].ravel(), products.ravel()])
 
 
-def fit(sums: np.ndarray, cycle_terms: int) -> dict[str, np.ndarray]:
-    """The posterior mode of many series at once, from one row of added-up sums for each."""
+def fit(sums: np.ndarray, lines: np.ndarray, cycle_terms: int) -> dict[str, np.ndarray]:
+    """The posterior mode of many series at once, from one row of added-up sums for each.
+
+    ``lines`` holds the offset and slope of the line from which each series was measured.
+    """
     width = cycle_terms + 3
     changepoints, after, products = np.split(sums, [MAX_CHANGEPOINTS, -width * width], axis=1)
     after = after.reshape(-1, MAX_CHANGEPOINTS, 2, width)
@@ -71,7 +76,9 @@ def fit(sums: np.ndarray, cycle_terms: int) -> dict[str, np.ndarray]:
     # A changepoint on the first or last point, or on an earlier changepoint, adds nothing.
     distinct = (np.diff(changepoints, prepend=0) > 0) & (changepoints < 1)
     rows = products[:, 0, 0]
-    weights = _posterior_mode(gram, rows, distinct)
+    origin = np.pad(lines, [(0, 0), (MAX_CHANGEPOINTS, cycle_terms)])
+    from_line = _posterior_mode(gram, rows, distinct, origin)
+    weights = origin + from_line
     changes, trend, cycles = np.split(weights, [MAX_CHANGEPOINTS, MAX_CHANGEPOINTS + 2], axis=1)
     return {
         "offset": trend[:, 0],
@@ -79,8 +86,8 @@ def fit(sums: np.ndarray, cycle_terms: int) -> dict[str, np.ndarray]:
         "changepoints": changepoints,
         "slope_changes": changes,
         "cycle_weights": cycles,
-        "scaled_mean": products[:, 0, -1] / rows,
-        "scaled_rmse": np.sqrt(_residuals(gram, weights)[1] / rows),
+        "scaled_mean": (products[:, 0, -1] + (products[:, 0, :2] * lines).sum(axis=1)) / rows,
+        "scaled_rmse": np.sqrt(_residuals(gram, from_line)[1] / rows),
     }
 
 
@@ -97,12 +104,15 @@ def _noise_variance(squares: np.ndarray, rows: np.ndarray) -> np.ndarray:
     return np.maximum(variance, _MIN_VARIANCE)
 
 
-def _posterior_mode(gram: np.ndarray, rows: np.ndarray, distinct: np.ndarray) -> np.ndarray:
+def _posterior_mode(
+    gram: np.ndarray, rows: np.ndarray, distinct: np.ndarray, origin: np.ndarray
+) -> np.ndarray:
     """An active-set lasso on the slope changes, alternated with updates of the noise.
 
     Each step solves for the changes in use, with their signs held. A change that would cross zero
     stops the step there and leaves; otherwise the change that the residuals call for most enters.
     A series is finished when none calls for more than its prior resists and the noise has settled.
+    The weights are counted from ``origin``. A series that never finishes is an error.
     """
     size = gram.shape[1] - 1
     prior = np.full(size, CYCLE_PRIOR)
@@ -111,14 +121,16 @@ def _posterior_mode(gram: np.ndarray, rows: np.ndarray, distinct: np.ndarray) ->
 
     result = np.zeros((len(gram), size))
     series, weights, signs = np.arange(len(gram)), result.copy(), result.copy()
-    about_mean = gram[:, -1, -1] - gram[:, MAX_CHANGEPOINTS, -1] ** 2 / rows
+    totals, squares = _residuals(gram, -origin)
+    about_mean = squares - totals[:, MAX_CHANGEPOINTS] ** 2 / rows
     variance = _noise_variance(np.maximum(about_mean, 0), rows)
     for _ in range(_MAX_STEPS):
         free = always_free | (signs != 0)
         resistance = variance[:, None] / CHANGE_PRIOR
         system = gram[:, :-1, :-1] * (free[:, :, None] & free[:, None, :])
-        system[:, diagonal, diagonal] += variance[:, None] / prior**2 + _JITTER * rows[:, None]
-        target = (gram[:, :-1, -1] - resistance * signs) * free
+        shrinkage = variance[:, None] / prior**2
+        system[:, diagonal, diagonal] += shrinkage + _JITTER * rows[:, None]
+        target = (gram[:, :-1, -1] - resistance * signs - shrinkage * origin[series]) * free
         goal = np.linalg.solve(system, target[:, :, None])[:, :, 0]
 
         crosses = goal * signs < 0
@@ -139,8 +151,8 @@ def _posterior_mode(gram: np.ndarray, rows: np.ndarray, distinct: np.ndarray) ->
         settled = np.isclose(variance, previous, rtol=_TOLERANCE, atol=_JITTER)
         going = ~arrived | enters | ~settled
         if not going.any():
-            break
+            return result
         series, gram, rows, distinct, weights, signs, variance = (
             state[going] for state in (series, gram, rows, distinct, weights, signs, variance)
         )
-    return result
+    raise ArithmeticError(f"{len(series)} forecast models did not converge in {_MAX_STEPS} steps")

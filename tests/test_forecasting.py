@@ -7,7 +7,7 @@ import math
 import numpy as np
 import pytest
 
-from linkgauge.forecasting import queries
+from linkgauge.forecasting import queries, solver
 from linkgauge.forecasting.additive import fit_models
 from linkgauge.forecasting.evaluation import backtest
 from linkgauge.forecasting.horizon import (
@@ -22,7 +22,7 @@ from linkgauge.schema import LATENCY
 from linkgauge.sources.dataset import Dataset
 from linkgauge.sources.lake import Lake
 from tests.build import NAN, at, silver, window
-from tests.compare import assert_same_rows, expected_rows, records, tuples
+from tests.compare import assert_same_rows, expected_rows, plan_of, records, tuples
 
 
 def all_series(data_dir: str) -> dict[tuple[str, str], tuple[np.ndarray, np.ndarray, float]]:
@@ -80,6 +80,25 @@ def test_every_stored_model_is_a_posterior_mode(spark, request, tmp_path, folder
         assert_is_posterior_mode(model, *series[model["device_id"], model["metric"]][:2])
 
 
+@pytest.mark.parametrize("level", [5e5, 5e6, 5e7])
+def test_a_noiseless_line_of_large_values_has_no_error(spark, level):
+    rows = [window(minute, level + 1234.5 * minute, level - 0.37 * minute) for minute in range(20)]
+    assert max(model["rmse"] for model in records(fit_models(silver(spark, rows)))) < 0.001
+
+
+def test_a_fit_that_does_not_converge_is_an_error(monkeypatch):
+    time = np.linspace(0, 1, 50)
+    sums = solver.block_sums(np.column_stack([time**0, time, np.sin(9 * time)]), time**0, 0, 0, 50)
+    monkeypatch.setattr(solver, "_MAX_STEPS", 1)
+    with pytest.raises(ArithmeticError, match="did not converge"):
+        solver.fit(sums[None], np.zeros((1, 2)), 0)
+
+
+def test_a_forecast_scans_silver_once_and_joins_nothing(spark, awkward_dir):
+    plan = plan_of(additive_forecasts(Dataset(spark, awkward_dir).silver))
+    assert plan.count("Location:") == 1 and "Join" not in plan
+
+
 def test_known_shapes_are_continued(spark):
     def wave(minute: float, days: float) -> float:
         return 10 * math.sin(2 * math.pi * minute / (1440 * days) + 1)
