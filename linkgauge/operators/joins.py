@@ -35,6 +35,14 @@ def salt(rows: DataFrame, ways: Column | int) -> Column:
     return F.pmod(F.xxhash64(*hashable, F.spark_partition_id()), F.lit(ways))
 
 
+def has_hot_key(rows: DataFrame, keys: Sequence[str]) -> Column:
+    """Whether a sample shows the row's key to be among the 10,000 that most overload a task."""
+    rate, key_hash = min(20 / MAX_ROWS_PER_KEY, 1.0), F.xxhash64(*keys)
+    counts = rows.sample(rate, seed=0).groupBy(key_hash).count()
+    hot = counts.where(F.col("count") > rate * MAX_ROWS_PER_KEY).orderBy(F.desc("count"))
+    return key_hash.isin([key for key, _ in hot.take(10_000)])
+
+
 def broadcast_bytes(rows: DataFrame) -> Column:
     """An aggregate for about the memory that the rows would take. Ids can be of any length."""
     size = F.lit(_ROW_OVERHEAD_BYTES + 8 * len(rows.columns))
@@ -44,9 +52,10 @@ def broadcast_bytes(rows: DataFrame) -> Column:
     return zero_if_null(F.sum(size))
 
 
-def fits_broadcast(table: DataFrame) -> bool:
+def fits_broadcast(table: DataFrame, max_bytes: int | None = None) -> bool:
     """Measure the table. It should be stored, or it is computed again when it is used."""
-    return table.agg(broadcast_bytes(table)).first()[0] <= MAX_BROADCAST_BYTES
+    limit = MAX_BROADCAST_BYTES if max_bytes is None else max_bytes
+    return table.agg(broadcast_bytes(table)).first()[0] <= limit
 
 
 def lookup_join(

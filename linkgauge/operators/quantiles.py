@@ -9,7 +9,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from linkgauge.functions.numeric import clamp, double_array
-from linkgauge.operators.joins import attach_group_figures
+from linkgauge.operators.joins import attach_group_figures, lookup_join
+from linkgauge.sources.scratch import materialize
 
 # The most distinct values of one group that the final, exact aggregate has to hold.
 MAX_EXACT_VALUES = 250_000
@@ -26,7 +27,7 @@ def exact_quantiles(
     keys: Sequence[str],
     value: str,
     quantiles: Mapping[str, float],
-    max_exact_values: int = MAX_EXACT_VALUES,
+    max_exact_values: int | None = None,
 ) -> DataFrame:
     """One row per group, with ``value_count`` and a column for each named quantile.
 
@@ -36,23 +37,26 @@ def exact_quantiles(
     is narrowed, by a factor of 64 per pass over the rows. Clamping the values to that bracket
     leaves the quantile as it is, and leaves few distinct values.
     """
+    limit = max_exact_values or MAX_EXACT_VALUES
     values = rows.select(*keys, F.col(value).cast("double").alias("_value"))
-    row_count, value_count = F.count("*").alias("_rows"), F.count("_value").alias("value_count")
+    value_count = F.count("_value").alias("value_count")
 
-    figures = values.groupBy(*keys).agg(row_count)
-    remaining = figures.agg(F.max("_rows")).first()[0] or 0
-    if remaining <= max_exact_values:
+    def directly(small: DataFrame) -> DataFrame:
         exact = F.percentile("_value", list(quantiles.values()))
         named = (exact[index].alias(name) for index, name in enumerate(quantiles))
-        return values.groupBy(*keys).agg(value_count, *named)
+        return small.groupBy(*keys).agg(value_count, *named)
 
+    sizes = values.groupBy(*keys).count()
+    remaining = sizes.agg(F.max("count")).first()[0] or 0
+    if remaining <= limit:
+        return directly(values)
+
+    large = materialize(sizes.where(F.col("count") > limit))
     unbounded = F.struct(F.lit(-math.inf).alias("low"), F.lit(math.inf).alias("high"))
-    brackets = dict.fromkeys(quantiles, unbounded)
-    is_large = F.col("_rows") > max_exact_values
-    while remaining > max_exact_values:
-        tighter = (_narrowed(brackets[n], q, is_large).alias(n) for n, q in quantiles.items())
-        bracketed = attach_group_figures(values, figures, keys)
-        figures = bracketed.groupBy(*keys).agg(row_count, *tighter)
+    figures, brackets = large, dict.fromkeys(quantiles, unbounded)
+    while remaining > limit:
+        tighter = (_narrowed(brackets[name], q).alias(name) for name, q in quantiles.items())
+        figures = attach_group_figures(values, figures, keys).groupBy(*keys).agg(*tighter)
         brackets = {name: F.col(name) for name in quantiles}
         remaining //= _SHRINKAGE
 
@@ -61,16 +65,17 @@ def exact_quantiles(
         return F.percentile(clamped, quantiles[name]).alias(name)
 
     bracketed = attach_group_figures(values, figures, keys)
-    return bracketed.groupBy(*keys).agg(value_count, *map(within_bracket, quantiles))
+    found = bracketed.groupBy(*keys).agg(value_count, *map(within_bracket, quantiles))
+    return found.union(directly(lookup_join(values, large, keys, "left_anti"))) if keys else found
 
 
-def _narrowed(bracket: Column, quantile: float, is_large: Column) -> Column:
+def _narrowed(bracket: Column, quantile: float) -> Column:
     """An aggregate for a tighter bracket that still holds both values next to the quantile.
 
     Values equal to a bracket's ends stay out of the sketch, so heavy ties cannot stall it.
     """
     value, low, high = F.col("_value"), bracket["low"], bracket["high"]
-    inside = F.when(is_large & (value > low) & (value < high), value)
+    inside = F.when((value > low) & (value < high), value)
     fractions = double_array(step / _STEPS for step in range(_STEPS + 1))
     marks = F.percentile_approx(inside, fractions, 2 * _STEPS)
     place = quantile * (F.count(value) - 1) - F.count_if(value <= low)

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from linkgauge.functions.limits import DIRECTIONS, Limit, any_of
 from linkgauge.functions.numeric import is_finite
-from linkgauge.operators.joins import MAX_BROADCAST_BYTES, broadcast_bytes, salt
+from linkgauge.operators.joins import fits_broadcast, salt
 
 RULE_SCHEMA = "rule_id bigint, metric string, direction string, threshold double"
 
@@ -27,7 +27,7 @@ def rules_from_limits(spark: SparkSession, limits: Sequence[Limit]) -> DataFrame
 
 
 def fire_rules(
-    values: DataFrame, rules: DataFrame, value: str, max_broadcast_bytes: int = MAX_BROADCAST_BYTES
+    values: DataFrame, rules: DataFrame, value: str, max_broadcast_bytes: int | None = None
 ) -> DataFrame:
     """One row for each row of ``values`` and each rule for its ``metric`` that ``value`` breaks.
 
@@ -38,7 +38,7 @@ def fire_rules(
         "rule_id", "metric", "direction", "threshold"
     )
     values = values.where(is_finite(value))
-    if rules.agg(broadcast_bytes(rules)).first()[0] <= max_broadcast_bytes:
+    if fits_broadcast(rules, max_broadcast_bytes):
         paired = values.join(F.broadcast(rules), "metric")
     else:
         copies = rules.withColumn("_copy", F.explode(F.sequence(F.lit(0), F.lit(_RULE_COPIES - 1))))

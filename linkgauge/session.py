@@ -47,6 +47,10 @@ def build_session(name: str, settings: Mapping[str, str]) -> SparkSession:
     return builder.config("spark.python.sql.dataFrameDebugging.enabled", "false").getOrCreate()
 
 
+def shuffle_partitions(spark: SparkSession) -> int:
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
 @contextmanager
 def with_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
     """Apply SQL settings inside the block. A stream that starts there keeps them."""

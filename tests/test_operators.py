@@ -43,7 +43,7 @@ def test_group_figures_reach_every_row_whichever_keys_are_split(spark, monkeypat
 def test_a_split_join_gives_the_rows_of_a_plain_one(spark, cluster_paths, how):
     keys = ["hot"] * 40 + ["unmatched"] * 20 + [None] * 9 + list("abcabd")
     rows = spark.createDataFrame(list(enumerate(keys)), "id int, key string")
-    table = spark.createDataFrame([("hot", 1), ("hot", 2), (None, 3), ("a", 4)], "key string, n int")
+    table = spark.createDataFrame([("hot", 1), ("hot", 2), (None, 3), ("a", 4)], ["key", "n"])
     expected = joins.null_safe_join(rows, table, ["key"], how)
     assert_same_rows(joins.lookup_join(rows, table, ["key"], how), expected)
 
