@@ -2,20 +2,23 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
+from itertools import chain
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame
+import pyarrow.compute as pc
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import DoubleType, StructField, StructType
 
 from linkgauge.functions.numeric import all_finite, present
-from linkgauge.operators.joins import attach_group_figures, salt
+from linkgauge.operators.joins import salt
 from linkgauge.outliers import trees
+from linkgauge.outliers.sampling import CANDIDATE_COLUMNS, draw_samples, is_candidate, with_draws
 from linkgauge.schema import MEAN_COLUMNS
 
 NODE_SCHEMA = (
@@ -35,17 +38,13 @@ class ForestSettings:
     sample_size: int = 256
     seed: int = 42
 
-    @property
-    def pool_size(self) -> int:
-        """The rows that all trees draw, with enough to spare that chance leaves no tree short."""
-        return max(self.tree_count * self.sample_size, 4 * self.sample_size + 100)
-
     def points(self, table: pa.Table | pa.RecordBatch) -> np.ndarray:
         return np.column_stack([table[name].to_numpy() for name in self.features])
 
-    def grow(self, pool: pa.Table) -> trees.Forest:
-        rows = np.repeat(self.points(pool), pool["copies"].to_numpy(), axis=0)
-        return trees.grow(rows, self.tree_count, self.sample_size, self.seed)
+    def grow(self, candidates: pa.Table) -> trees.Forest:
+        random = np.random.default_rng(self.seed)
+        samples = draw_samples(candidates, self.tree_count, self.sample_size, random)
+        return trees.grow(self.points(candidates)[samples], random)
 
 
 DEFAULT_SETTINGS = ForestSettings()
@@ -55,13 +54,12 @@ def fit_forest(rows: DataFrame, settings: ForestSettings = DEFAULT_SETTINGS) ->
     """The nodes of one forest over the rows whose features are all finite.
 
     A tree's root is node 1, and node n has the children 2n (at most ``cut``) and 2n + 1. The
-    forest depends only on the values and the seed, not on row order or partitioning. Spark draws
-    a pool whose size does not grow with the table, and a single short task grows the trees on it.
+    forest depends only on the values and the seed, not on row order or partitioning. Each tree
+    draws from all rows in the scan, and a single short task grows the trees on what they drew.
     """
-    usable = rows.where(all_finite(*settings.features)).select(*settings.features)
 
-    def node_table(pool: pa.Table) -> pa.Table:
-        forest = settings.grow(pool)
+    def node_table(candidates: pa.Table) -> pa.Table:
+        forest = settings.grow(candidates)
         is_leaf = forest["feature"] == trees.LEAF
         splits = {**forest, "feature": np.array(settings.features)[forest["feature"]]}
         return pa.table(
@@ -77,27 +75,21 @@ def fit_forest(rows: DataFrame, settings: ForestSettings = DEFAULT_SETTINGS) ->
             }
         )
 
-    pool = _training_pool(_with_group_size(usable, []), [], settings)
-    return pool.groupBy("_group_size").applyInArrow(node_table, NODE_SCHEMA)
-
+    candidates = sample_candidates(drawn_rows(rows, [], settings), [], settings)
+    return candidates.groupBy("_rows").applyInArrow(node_table, NODE_SCHEMA)
 
-def _with_group_size(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
-    sizes = rows.groupBy(*keys).agg(F.count("*").alias("_group_size"))
-    return attach_group_figures(rows, sizes, keys)
 
+def drawn_rows(rows: DataFrame, keys: Sequence[str], settings: ForestSettings) -> DataFrame:
+    usable = rows.where(all_finite(*settings.features))
+    return with_draws(usable, keys, settings.features, settings.sample_size, settings.seed)
 
-def _training_pool(sized: DataFrame, keys: Sequence[str], settings: ForestSettings) -> DataFrame:
-    """``pool_size`` rows per group, give or take its square root; every row is equally likely.
 
-    The draw is a hash of the values, which would take or leave all equal rows together. So equal
-    rows are counted first, and get their share of the pool as ``copies``, rounded at random.
-    """
-    rate = F.least(settings.pool_size / F.col("_group_size"), F.lit(1.0))
-    draw = F.shiftrightunsigned(F.xxhash64(F.lit(settings.seed), *settings.features), 32) / 2.0**32
+def sample_candidates(drawn: DataFrame, keys: Sequence[str], settings: ForestSettings) -> DataFrame:
+    """The distinct rows that some tree may draw, with their ``copies``."""
     return (
-        sized.groupBy(*keys, "_group_size", *settings.features)
-        .agg(F.floor(F.count("*") * rate + draw).alias("copies"))
-        .where(F.col("copies") > 0)
+        drawn.where(is_candidate(settings.tree_count))
+        .groupBy(*keys, *CANDIDATE_COLUMNS, *settings.features)
+        .agg(F.count("*").alias("copies"))
     )
 
 
@@ -108,10 +100,15 @@ def score_rows(
 
     The forest is broadcast and the rows, which may be a stream, are not shuffled.
     """
+    return rows.withColumn("score", scorer(nodes, features)(*features))
+
+
+def scorer(nodes: DataFrame, features: Sequence[str] = MEAN_COLUMNS) -> Callable[..., Column]:
+    """The forest as a function from one column for each feature to the score."""
     forest = _load_forest(nodes, features)
     if forest is None:
-        return rows.withColumn("score", F.lit(None).cast("double"))
-    shared = rows.sparkSession.sparkContext.broadcast(forest)
+        return lambda *columns: F.lit(None).cast("double")
+    shared = nodes.sparkSession.sparkContext.broadcast(forest)
 
     @F.arrow_udf("double")
     def isolation_score(*columns: pa.Array) -> pa.Array:
@@ -119,7 +116,7 @@ def score_rows(
         return pa.array(trees.scores(shared.value, points), mask=~np.isfinite(points).all(axis=1))
 
     # The mark only keeps Spark from scoring a second time for a filter on the score.
-    return rows.withColumn("score", isolation_score.asNondeterministic()(*features))
+    return isolation_score.asNondeterministic()
 
 
 def _load_forest(nodes: DataFrame, features: Sequence[str]) -> trees.Forest | None:
@@ -166,34 +163,39 @@ def score_within_groups(
 ) -> DataFrame:
     """The rows with keys and finite features, each with a ``score`` from its group's own forest.
 
-    A large group is split into shards that are scored in parallel. Each shard is sent the group's
-    training pool ahead of its rows and grows the same forest from it, which is cheaper than
-    shuffling forests. The rows then stream past that forest, so no shard is held in memory.
+    The rows are shuffled once, into shards. A group of one shard grows its forest from the rows
+    at hand. Each shard of a larger group is sent the group's candidates ahead of its rows and grows
+    the same forest from them; its rows then stream past that forest.
     """
-    usable = rows.where(present(*keys) & all_finite(*settings.features))
-    sized = _with_group_size(usable, keys)
-    shard_count = F.ceil(F.col("_group_size") / rows_per_shard)
-    shards = sized.select(*rows.columns, salt(usable, shard_count).alias("_shard"))
+    drawn = drawn_rows(rows.where(present(*keys)), keys, settings)
+    shard_count = F.ceil(F.col("_rows") / rows_per_shard)
+    shards = drawn.drop("_floods").withColumn("_shard", salt(rows, shard_count))
     every_shard = F.explode(F.sequence(F.lit(0), shard_count - 1))
-    pools = _training_pool(sized, keys, settings).withColumn("_shard", every_shard)
+    sent = sample_candidates(drawn.where(shard_count > 1), keys, settings)
 
     columns = rows.columns
     schema = StructType([*rows.schema, StructField("score", DoubleType())]).toNullable()
     arrow_schema = to_arrow_schema(schema)
 
     def score_shard(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        pool, forest = [], None
-        for batch in batches:
-            pool_rows = len(batch) - batch["copies"].null_count
-            if pool_rows:
-                pool.append(batch[:pool_rows])
-            if len(to_score := batch[pool_rows:]):
-                forest = forest or settings.grow(pa.Table.from_batches(pool))
+        held = [next(batches)]
+        if held[0]["copies"][0].is_valid:
+            while not held[-1]["copies"].null_count and (more := next(batches, None)):
+                held.append(more)
+            candidates = pa.Table.from_batches(held).filter(pc.field("copies").is_valid())
+        else:
+            held.extend(batches)
+            names = [*CANDIDATE_COLUMNS, *settings.features]
+            alike = pa.Table.from_batches(held).group_by(names, use_threads=False)
+            candidates = alike.aggregate([([], "count_all")]).rename_columns([*names, "copies"])
+        forest = settings.grow(candidates)
+        for batch in chain(held, batches):
+            if len(to_score := batch[len(batch) - batch["copies"].null_count :]):
                 values = trees.scores(forest, settings.points(to_score))
                 yield pa.record_batch([*to_score.select(columns).columns, values], arrow_schema)
 
     return (
-        shards.unionByName(pools.drop("_group_size"), allowMissingColumns=True)
+        shards.unionByName(sent.withColumn("_shard", every_shard), allowMissingColumns=True)
         .repartition(*keys, "_shard")
         .sortWithinPartitions(*keys, "_shard", F.asc_nulls_last("copies"))
         .groupBy(*keys, "_shard")

@@ -10,6 +10,7 @@ from linkgauge.outliers.detection import (
     detect_outliers_per_client,
     flag_most_isolated,
 )
+from linkgauge.outliers.explanation import explain_outliers
 from linkgauge.outliers.forest import fit_forest, score_rows
 from linkgauge.sources.dataset import Dataset
 from linkgauge.sources.lake import Lake
@@ -41,3 +42,9 @@ def outlier_cutoff_approx(spark: SparkSession, data_dir: str) -> DataFrame:
 def per_client_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Judge each client's windows against that client's own normal."""
     return detect_outliers_per_client(Dataset(spark, data_dir).silver)
+
+
+def outlier_explanations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Split each flagged window's score among the three metrics, and name the main cause."""
+    data = Dataset(spark, data_dir)
+    return explain_outliers(data.silver, data.forest_nodes)

@@ -16,16 +16,13 @@ _EULER_GAMMA = 0.5772156649
 _ROWS_PER_WALK = 256
 
 
-def grow(pool: np.ndarray, tree_count: int, sample_size: int, seed: int) -> Forest:
-    """Grow each tree on its own draw from the pool, all trees one level at a time."""
-    random = np.random.default_rng(seed)
-    pool = pool[np.lexsort(pool.T)]
-    size = min(sample_size, len(pool))
+def grow(samples: np.ndarray, random: np.random.Generator) -> Forest:
+    """Grow a tree on each sample of points, all trees one level at a time."""
+    tree_count, size, _ = samples.shape
     max_depth = (size - 1).bit_length()
-    draws = [random.choice(len(pool), size, replace=False) for _ in range(tree_count)]
 
     # One column per drawn row, kept in the order of the level's nodes.
-    points = pool.T.take(np.concatenate(draws), axis=1)
+    points = np.ascontiguousarray(samples.reshape(tree_count * size, -1).T)
     tree_id, node_id = np.arange(tree_count), np.ones(tree_count, np.int64)
     count = np.full(tree_count, size)
     levels, nodes_so_far = [], 0

@@ -3,13 +3,15 @@
 from __future__ import annotations
 
 import math
+from itertools import permutations, product
 
 import numpy as np
+import pyarrow as pa
 import pyarrow.compute as pc
 import pytest
 from pyspark.sql import functions as F
 
-from linkgauge.outliers import queries
+from linkgauge.outliers import forest, queries, sampling
 from linkgauge.outliers.detection import detect_outliers, detect_outliers_per_client
 from linkgauge.outliers.forest import ForestSettings, fit_forest, score_rows, score_within_groups
 from linkgauge.plans.queries import outlier_detection_job
@@ -17,7 +19,7 @@ from linkgauge.schema import MEAN_COLUMNS
 from linkgauge.session import with_settings
 from linkgauge.sources.dataset import Dataset
 from tests.build import INF, NAN, silver, window
-from tests.compare import assert_same_rows, expected_rows, records, tuples
+from tests.compare import assert_same_rows, expected_rows, records, shuffled_records, tuples
 
 
 def textbook_scores(points: np.ndarray) -> np.ndarray:
@@ -86,6 +88,27 @@ def test_a_flood_of_copies_gets_its_share_of_the_sample(spark):
     assert_scored_like_the_textbook(detect_outliers(silver(spark, rows)).toArrow().to_pandas())
 
 
+def numbered(spark, rows: int):
+    means = (F.col("id").cast("double").alias(name) for name in MEAN_COLUMNS)
+    return spark.range(rows, numPartitions=8).select(*means)
+
+
+def test_what_a_fit_shuffles_does_not_grow_with_the_table(spark):
+    small, large = (shuffled_records(fit_forest(numbered(spark, n))) for n in (300_000, 3_000_000))
+    assert 25_600 < large < 1.25 * small < 150_000
+
+
+def test_trees_draw_independently_and_evenly_from_all_rows(spark):
+    settings, rows = ForestSettings(), 1_000_000
+    drawn_rows = forest.drawn_rows(numbered(spark, rows), [], settings)
+    candidates = forest.sample_candidates(drawn_rows, [], settings).toArrow()
+    samples = sampling.draw_samples(candidates, 100, 256, np.random.default_rng(1))
+    drawn = candidates["avg_latency"].to_numpy()[samples]
+    assert all(len(set(sample)) == 256 for sample in drawn)
+    assert len(np.unique(drawn)) == pytest.approx(rows * (1 - (1 - 256 / rows) ** 100), rel=0.005)
+    assert np.histogram(drawn, 10, (0, rows))[0] == pytest.approx(2560, rel=0.08)
+
+
 @pytest.mark.parametrize("copies", [1, 2, 300])
 def test_rows_that_are_all_alike_are_not_flagged(spark, copies):
     rows = [window(0)] * copies + [window(1, value) for value in (None, NAN, INF)]
@@ -165,3 +188,30 @@ def test_approximate_cutoffs_hold_their_rank(spark, request, folder):
         place, slack = (1 - percentage / 100) * count, 0.001 * count + 1
         assert count == len(scores) and cutoff in scores and flagged == (scores > cutoff).sum()
         assert (scores < cutoff).sum() + 1 - slack <= place <= count - flagged + slack
+
+
+def test_per_client_scores_are_the_same_on_the_plan_for_large_inputs(spark, awkward_dir, request):
+    expected = queries.per_client_outliers(spark, awkward_dir).toArrow()
+    request.getfixturevalue("cluster_paths")
+    assert_same_rows(queries.per_client_outliers(spark, awkward_dir), expected, tolerance=0)
+
+
+def test_explanations_are_the_shapley_values_of_the_flagged_windows(spark, awkward_dir):
+    data, columns = Dataset(spark, awkward_dir), ["client_id", "device_id", "window_start", "score"]
+    explained = queries.outlier_explanations(spark, awkward_dir)
+    flagged = queries.saved_forest_scores(spark, awkward_dir).where("is_outlier")
+    assert_same_rows(explained.select(columns), flagged.select(columns), tolerance=0)
+
+    scored = score_rows(data.silver, data.forest_nodes).dropna(subset="score").toPandas()
+    means = scored[list(MEAN_COLUMNS)]
+    worst, typical = means.loc[scored["score"].idxmax()], means.median()
+    subsets = list(product([False, True], repeat=3))
+    corners = pa.table(list(np.where(subsets, worst, typical).T), list(MEAN_COLUMNS))
+    scores = score_rows(spark.createDataFrame(corners), data.forest_nodes).toArrow()["score"]
+    value, parts = dict(zip(subsets, scores.to_pylist())), np.zeros(3)
+    for order in permutations(range(3)):
+        steps = [value[tuple(metric in order[:n] for metric in range(3))] for n in range(4)]
+        parts[list(order)] += np.diff(steps) / 6
+    *figures, cause = explained.orderBy(F.desc("score")).drop(*columns).first()
+    assert figures == pytest.approx([steps[0], *parts], abs=1e-8)
+    assert f"avg_{cause}" == MEAN_COLUMNS[parts.argmax()]
