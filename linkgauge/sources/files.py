@@ -3,20 +3,12 @@
 from __future__ import annotations
 
 import uuid
-from collections.abc import Iterator
 from pathlib import PurePosixPath
-from typing import NamedTuple
 from urllib.parse import unquote, urlsplit
 
 from pyspark.sql import SparkSession
 
 
-class FileEntry(NamedTuple):
-    path: str
-    modified_millis: int
-    size_bytes: int
-
-
 def _resolve(spark: SparkSession, path: str):
     hadoop_path = spark._jvm.org.apache.hadoop.fs.Path(path)
     settings = spark._jsparkSession.sessionState().newHadoopConf()
@@ -51,17 +43,11 @@ def child_names(spark: SparkSession, folder: str) -> list[str]:
     return [status.getPath().getName() for status in file_system.listStatus(target)]
 
 
-def walk(spark: SparkSession, folder: str) -> Iterator[FileEntry]:
-    """All files below the folder, with paths relative to it; none if the folder is absent."""
-    file_system, target = _resolve(spark, folder)
-    if not file_system.exists(target):
-        return
-    root = qualified(spark, folder).rstrip("/") + "/"
-    statuses = file_system.listFiles(target, True)
-    while statuses.hasNext():
-        status = statuses.next()
-        path = status.getPath().toString().removeprefix(root)
-        yield FileEntry(path, status.getModificationTime(), status.getLen())
+def resolved(spark: SparkSession, path: str) -> tuple[str, str, str]:
+    """The scheme, authority and path of the place that a path leads to, past any mount points."""
+    file_system, target = _resolve(spark, path)
+    uri = file_system.resolvePath(target).toUri()
+    return uri.getScheme(), uri.getAuthority() or "", uri.getPath()
 
 
 def make_folder(spark: SparkSession, folder: str) -> None:
@@ -69,33 +55,6 @@ def make_folder(spark: SparkSession, folder: str) -> None:
     file_system.mkdirs(target)
 
 
-def move(spark: SparkSession, source: str, destination: str) -> None:
-    file_system, origin = _resolve(spark, source)
-    if not file_system.rename(origin, _resolve(spark, destination)[1]):
-        raise OSError(f"could not move {source} to {destination}")
-
-
-def read_text(spark: SparkSession, path: str) -> str:
-    """The content of a small file, or the empty string if there is no such file."""
-    file_system, target = _resolve(spark, path)
-    if not file_system.exists(target):
-        return ""
-    stream = file_system.open(target)
-    try:
-        return bytes(stream.readAllBytes()).decode()
-    finally:
-        stream.close()
-
-
-def write_text(spark: SparkSession, path: str, text: str) -> None:
-    file_system, target = _resolve(spark, path)
-    stream = file_system.create(target, True)
-    try:
-        stream.write(text.encode())
-    finally:
-        stream.close()
-
-
 class OwnFolder:
     """A new, uniquely named folder. It is the only kind of path that this library removes."""
 

@@ -4,18 +4,19 @@ from __future__ import annotations
 
 from collections.abc import Mapping
 from dataclasses import dataclass, field
-from datetime import date
+from datetime import date, datetime, time
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from linkgauge.functions.time import utc_date
+from linkgauge.functions.time import instant, utc_date
 from linkgauge.schema import BRONZE_SCHEMA, SILVER_KEY, SILVER_SCHEMA, SILVER_VALUES
 from linkgauge.sources.scratch import new_folder
 from linkgauge.sources.tables import Table
 
 STANDARD_FOLDERS = {
     "checkpoints": "checkpoints",
+    "deliveries": "deliveries",
     "bronze": "bronze/kpi-readings",
     "accepted": "bronze/accepted",
     "quarantine": "bronze/quarantine",
@@ -81,13 +82,20 @@ class Lake:
 def read_silver(spark: SparkSession, silver: Table, since: date | None = None) -> DataFrame:
     """A snapshot of the committed windows of a Silver table, optionally from a UTC date on."""
     stored = silver.snapshot(spark, SILVER_SCHEMA)
-    windows = _from_date(stored, since, "window_date", "time_window.start")
-    return windows.select(*SILVER_KEY, *SILVER_VALUES)
+    if since is not None:
+        # A filter on the partition column, if the table has it, leaves earlier dates unopened.
+        dated = "window_date" in stored.columns
+        day = F.col("window_date") if dated else utc_date("time_window.start")
+        stored = stored.where(day >= since)
+    return stored.select(*SILVER_KEY, *SILVER_VALUES)
 
 
 def read_bronze(spark: SparkSession, bronze: Table, since: date | None = None) -> DataFrame:
-    """A snapshot of the committed readings of Bronze, optionally from an arrival date on."""
-    return _from_date(bronze.snapshot(spark, BRONZE_SCHEMA), since, "arrival_date", "arrived_at")
+    """A snapshot of the committed readings of Bronze, optionally from a UTC event date on."""
+    stored = bronze.snapshot(spark, BRONZE_SCHEMA)
+    if since is None:
+        return stored
+    return stored.where(F.col("event_time") >= instant(datetime.combine(since, time.min)))
 
 
 def follow_silver(spark: SparkSession, silver: Table) -> DataFrame:
@@ -101,10 +109,3 @@ def follow_silver(spark: SparkSession, silver: Table) -> DataFrame:
 def follow_bronze(spark: SparkSession, bronze: Table) -> DataFrame:
     """The committed readings of a Bronze table, and those to come, as a stream."""
     return bronze.stream(spark, f"{BRONZE_SCHEMA}, arrival_date date").drop("arrival_date")
-
-
-def _from_date(rows: DataFrame, since: date | None, partition: str, time: str) -> DataFrame:
-    """Filter on the partition column if the table has it, so that earlier dates stay unopened."""
-    if since is None:
-        return rows
-    return rows.where((F.col(partition) if partition in rows.columns else utc_date(time)) >= since)

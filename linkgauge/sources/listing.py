@@ -3,41 +3,72 @@
 from __future__ import annotations
 
 from collections.abc import Iterator
-from itertools import islice
+from urllib.parse import urlencode
 
 import pyarrow as pa
+from pyarrow.fs import FileSelector, FileSystem, FileType
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
 
+from linkgauge.session import shuffle_partitions
 from linkgauge.sources import files
-from linkgauge.sources.scratch import new_folder
+from linkgauge.sources.scratch import materialize
 
-_PAGE_SCHEMA = "path string, modified_millis bigint, size_bytes bigint"
+_ENTRY = pa.schema(
+    {"path": pa.string(), "is_folder": pa.bool_(), "millis": pa.int64(), "size_bytes": pa.int64()}
+)
 
 
-def folder_listing(
-    spark: SparkSession, folder: str, layer: str, key_prefix: str = "", page_size: int = 50_000
-) -> DataFrame:
+def folder_listing(spark: SparkSession, folder: str, layer: str, key_prefix: str = "") -> DataFrame:
     """Every file under the folder, keyed by ``key_prefix`` and its path; none if it is absent.
 
-    Spark's file sources skip empty files and commit logs, which are signs of life too. So the
-    file system is asked directly, and its answer is stored page by page, however long it is.
+    Spark's file sources skip empty files and commit logs, which are signs of life too. So tasks
+    ask the store through Arrow, one level of folders at a time, and no entry reaches the driver.
+    On an object store the executors need its credentials in their environment.
     """
-    pages = new_folder(spark, "listing")
-    for page in _pages(files.walk(spark, folder), page_size):
-        spark.createDataFrame(page, _PAGE_SCHEMA).write.parquet(pages, mode="append")
-    return (
-        spark.read.schema(_PAGE_SCHEMA)
-        .parquet(pages)
-        .select(
-            F.concat(F.lit(key_prefix), "path").alias("object_key"),
-            F.lit(layer).alias("layer"),
-            F.timestamp_millis("modified_millis").alias("modified_at"),
-            "size_bytes",
-        )
+    entries = spark.createDataFrame([], from_arrow_schema(_ENTRY)).limit(0)
+    if files.exists(spark, folder):
+        store, root = _arrow_address(spark, folder)
+        waiting = spark.range(1, numPartitions=1).select(F.lit("").alias("path"))
+        while count := waiting.count():
+            tasks = min(count, shuffle_partitions(spark))
+            level = materialize(_children(waiting.repartition(tasks), store, root))
+            entries, waiting = entries.union(level), level.where("is_folder").select("path")
+    return entries.where("NOT is_folder").select(
+        F.concat(F.lit(key_prefix), "path").alias("object_key"),
+        F.lit(layer).alias("layer"),
+        F.timestamp_millis("millis").alias("modified_at"),
+        "size_bytes",
     )
 
 
-def _pages(entries: Iterator[files.FileEntry], size: int) -> Iterator[pa.Table]:
-    while page := [entry._asdict() for entry in islice(entries, size)]:
-        yield pa.Table.from_pylist(page)
+def _arrow_address(spark: SparkSession, folder: str) -> tuple[str, str]:
+    """The URI by which Arrow knows the folder's store, and the folder's path there."""
+    scheme, authority, path = files.resolved(spark, folder)
+    path = path.rstrip("/") + "/"
+    if scheme in ("s3", "s3a"):
+        endpoint = spark.conf.get("spark.hadoop.fs.s3a.endpoint", None)
+        options = urlencode({"endpoint_override": endpoint} if endpoint else {})
+        return f"s3://{authority}?{options}", authority + path
+    return f"{scheme}://{authority}/", authority + path if scheme == "gs" else path
+
+
+def _children(folders: DataFrame, store: str, root: str) -> DataFrame:
+    def list_each(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        file_system, _ = FileSystem.from_uri(store)
+        for folder in (path for batch in batches for path in batch["path"].to_pylist()):
+            entries = [
+                {
+                    "path": entry.path.removeprefix(root),
+                    "is_folder": entry.type == FileType.Directory,
+                    "millis": (entry.mtime_ns or 0) // 1_000_000,
+                    "size_bytes": entry.size,
+                }
+                for entry in file_system.get_file_info(FileSelector(root + folder, True))
+                # Hadoop keeps a hidden checksum beside each local file.
+                if not (entry.base_name.startswith(".") and entry.extension == "crc")
+            ]
+            yield pa.RecordBatch.from_pylist(entries, _ENTRY)
+
+    return folders.mapInArrow(list_each, from_arrow_schema(_ENTRY))

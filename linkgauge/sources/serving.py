@@ -1,4 +1,4 @@
-"""The relational database that the dashboard reads: over JDBC, or in Spark's own catalog."""
+"""Where the dashboard reads its tables: over JDBC, in Spark's own catalog, or in a folder."""
 
 from __future__ import annotations
 
@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from linkgauge.functions.numeric import finite
 from linkgauge.sources.scratch import new_folder
+from linkgauge.sources.tables import Table
 
 _LOAD_ATTEMPTS = 3
 
@@ -23,9 +24,13 @@ class ServingDatabase(Protocol):
     def read(self, spark: SparkSession, name: str, split_by: str | None = None) -> DataFrame:
         """A whole table. ``split_by`` names a time or number column to read it in parallel by."""
 
+    def count(self, spark: SparkSession, name: str, flag: str | None = None) -> int:
+        """The rows of a table or, with ``flag``, those in which that column is true."""
+        return self.read(spark, name).where(F.col(flag) if flag else F.lit(True)).count()
+
 
 @dataclass(frozen=True)
-class JdbcDatabase:
+class JdbcDatabase(ServingDatabase):
     """A database such as PostgreSQL. ``options`` go to Spark's JDBC source, credentials too."""
 
     url: str
@@ -47,8 +52,10 @@ class JdbcDatabase:
                 return
         raise RuntimeError(f"{name} does not hold the {expected} rows that were loaded into it")
 
-    def count(self, spark: SparkSession, name: str) -> int:
-        return self._ask(spark, f'SELECT COUNT(*) AS "n" FROM {name}').first()[0]
+    def count(self, spark: SparkSession, name: str, flag: str | None = None) -> int:
+        """The database counts, so no row travels."""
+        condition = f' WHERE "{flag}"' if flag else ""
+        return self._ask(spark, f'SELECT COUNT(*) AS "n" FROM {name}{condition}').first()[0]
 
     def read(self, spark: SparkSession, name: str, split_by: str | None = None) -> DataFrame:
         ranges = self._ranges(spark, name, split_by) if split_by else {}
@@ -75,7 +82,7 @@ class JdbcDatabase:
 
 
 @dataclass(frozen=True)
-class CatalogDatabase:
+class CatalogDatabase(ServingDatabase):
     """A database of the session's catalog, for dashboards that query through Spark SQL."""
 
     name: str
@@ -96,3 +103,17 @@ class CatalogDatabase:
     def read(self, spark: SparkSession, name: str, split_by: str | None = None) -> DataFrame:
         """Catalog tables are split by their files, whatever ``split_by`` says."""
         return spark.table(f"{self.name}.{name}")
+
+
+@dataclass(frozen=True)
+class FolderDatabase(ServingDatabase):
+    """One table per sub-folder, for dashboards that read the lake's files."""
+
+    folder: str
+    format: str = "parquet"
+
+    def replace(self, name: str, rows: DataFrame) -> None:
+        Table(f"{self.folder}/{name}", self.format).replace(rows)
+
+    def read(self, spark: SparkSession, name: str, split_by: str | None = None) -> DataFrame:
+        return Table(f"{self.folder}/{name}", self.format).read(spark)

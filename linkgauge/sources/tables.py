@@ -63,6 +63,9 @@ class Table:
         self._overwrite(rows, partition_by, "static")
         return self.read(rows.sparkSession, rows.schema).select(rows.columns)
 
+    def append(self, rows: DataFrame, partition_by: str | None = None) -> None:
+        rows.write.save(self.path, format=self.format, mode="append", partitionBy=partition_by)
+
     def replace_partitions(self, rows: DataFrame, partition_by: str) -> None:
         """Replace the partitions that occur in the rows and leave the others."""
         self._overwrite(rows, partition_by, "dynamic")

@@ -1,4 +1,4 @@
-"""Upserts into a partitioned table that are safe to repeat after a stop at any point."""
+"""A table with one row per key that a stream keeps current, at the cost of what changed."""
 
 from __future__ import annotations
 
@@ -7,66 +7,61 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import LongType, StringType, StructField, StructType
 
-from linkgauge.operators.joins import null_safe_join
-from linkgauge.operators.sorting import sort_evenly
-from linkgauge.sources import files
-from linkgauge.sources.tables import STREAM_LOG, Table
+from linkgauge.sources.tables import Table
 
 
 @dataclass(frozen=True)
 class KeyedTable:
-    """A table with one writer, in which a row's ``keys`` decide its ``partition``.
+    """The table of one stream and its checkpoint. Storing a batch a second time does no harm.
 
-    An upsert rewrites only the partitions it touches. Swapping partitions is not atomic on plain
-    files, so their new content is first stored beside them and named in a marker file. Whoever
-    finds the marker set finishes that swap before doing anything else.
-
-    The merge runs in ``spark`` even when the changes come from a stream's batch, whose session
-    lacks the adaptive execution that sizes files and splits hot keys.
+    Delta merges each batch. On plain files a batch's rows are stored with their batch number, and
+    :meth:`read` takes the latest of each key. Batches take turns in a ring of ``slots`` folders.
+    Whenever the ring is full, the table is folded into one of two base folders, also in turn, so
+    no folder is replaced before its rows are safe in another.
     """
 
-    spark: SparkSession
     table: Table
     keys: Sequence[str]
-    partition: str
+    slots: int = 120
 
-    def read(self, schema: StructType | str) -> DataFrame:
-        """The stored rows, for the table's writer; none before the first upsert."""
-        if staging := files.read_text(self.spark, self._marker):
-            self._swap_in(self._staged(staging).read(self.spark))
-        return self.table.read_or_empty(self.spark, schema)
+    def read(self, spark: SparkSession, schema: StructType | None = None) -> DataFrame:
+        """The current rows. With their ``schema``, a table that is not there yet reads as empty."""
+        if self.table.format == "delta":
+            return self.table.read_or_empty(spark, schema)
+        return self._latest(self._log(spark, schema)).drop("batch")
 
-    def upsert(self, changes: DataFrame) -> None:
-        """Store the changes in place of all stored rows that have one of their keys.
+    def upsert(self, changes: DataFrame, batch: int) -> None:
+        """Store a batch's changes, one row per key. Batches are numbered from 0 without gaps."""
+        if self.table.format == "delta":
+            return self._merge(changes)
+        turn, slot = divmod(batch, self.slots)
+        self._slot(f"ring-{slot}").replace(changes.withColumn("batch", F.lit(batch).cast("long")))
+        if slot == self.slots - 1:
+            base = f"base-{turn % 2}"
+            others = self._log(changes.sparkSession, changes.schema).where(F.col("slot") != base)
+            self._slot(base).replace(self._latest(others))
 
-        The changes are computed once. Their partition values, such as dates or bucket numbers,
-        are collected, and must not be null.
-        """
-        if files.exists(self.spark, f"{self.table.path}/{STREAM_LOG}"):
-            raise ValueError(f"{self.table.path} belongs to a stream's commit log; use a copy")
-        stored = self.read(changes.schema).select(changes.columns)
-        staging = files.OwnFolder(self.spark, self.table.path, "_staged")
-        staged = self._staged(staging.name)
-        changes.write.parquet(staged.path)
-        changes = staged.read(self.spark, changes.schema)
-        if touched := [row[0] for row in changes.select(self.partition).distinct().collect()]:
-            neighbours = stored.where(F.col(self.partition).isin(touched))
-            kept = null_safe_join(neighbours, changes.select(*self.keys), self.keys, "left_anti")
-            kept.write.parquet(staged.path, mode="append")
-            files.write_text(self.spark, self._marker, staging.name)
-            self._swap_in(staged.read(self.spark, changes.schema))
-        staging.remove()
+    def _slot(self, name: str) -> Table:
+        return Table(f"{self.table.path}/slot={name}", self.table.format)
 
-    @property
-    def _marker(self) -> str:
-        return f"{self.table.path}/_pending"
+    def _log(self, spark: SparkSession, schema: StructType | None) -> DataFrame:
+        if schema is None:
+            return self.table.read(spark)
+        own = StructField("batch", LongType()), StructField("slot", StringType())
+        return self.table.read_or_empty(spark, StructType([*schema, *own]))
 
-    def _staged(self, staging: str) -> Table:
-        return Table(f"{self.table.path}/{staging}/rows")
+    def _latest(self, log: DataFrame) -> DataFrame:
+        newest = F.max_by(F.struct(*log.drop("slot").columns), "batch")
+        return log.groupBy(*self.keys).agg(newest.alias("_row")).select("_row.*")
 
-    def _swap_in(self, partitions: DataFrame) -> None:
-        clustered = sort_evenly(partitions, self.partition, *self.keys)
-        self.table.replace_partitions(clustered, self.partition)
-        files.write_text(self.spark, self._marker, "")
+    def _merge(self, changes: DataFrame) -> None:
+        if not self.table.exists(changes.sparkSession):
+            self.table.replace(changes.limit(0))
+        same_key = " AND ".join(f"stored.`{key}` <=> changed.`{key}`" for key in self.keys)
+        changes.sparkSession.sql(
+            f"MERGE INTO delta.`{self.table.path}` stored USING {{changes}} changed ON {same_key}"
+            " WHEN MATCHED THEN UPDATE SET * WHEN NOT MATCHED THEN INSERT *",
+            changes=changes,
+        )

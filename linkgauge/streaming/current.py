@@ -7,47 +7,22 @@ therefore yields whole new rows and not increments, and storing it twice does no
 from __future__ import annotations
 
 from collections.abc import Sequence
-from datetime import timedelta
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from linkgauge.forecasting import linear
 from linkgauge.forecasting.horizon import HORIZON_MINUTES, look_ahead
 from linkgauge.functions.limits import SERVICE_LIMITS, Limit
 from linkgauge.functions.numeric import finite, present
-from linkgauge.functions.time import MINUTE, elapsed, utc_date
-from linkgauge.operators.runs import quiet_periods
 from linkgauge.schema import FORECAST_COLUMNS, READING_COLUMNS
-from linkgauge.sources import files
-from linkgauge.sources.scratch import materialize, scratch_scope
-from linkgauge.sources.tables import Table
 from linkgauge.sources.upsert import KeyedTable
 from linkgauge.streaming.runner import StreamJob
 
-BUCKETS = 8
-SILENCE = timedelta(minutes=5)
-_QUIET_SCHEMA = (
-    "device_id string, silent_since timestamp, resumed_at timestamp, silent_minutes double, "
-    "is_silence boolean, ended string"
-)
 
-
-def keep_current(
-    name: str, rows: DataFrame, key: str, table: Table, job: StreamJob, buckets: int = BUCKETS
-) -> None:
-    """Keep one stored row per key of a streaming aggregate, with its checkpoint under ``name``.
-
-    The table is partitioned by a hash of the key into ``buckets``, a number that must stay the
-    same for its life. A batch rewrites only the buckets in which a row changed.
-    """
-    spark, layout = rows.sparkSession, f"{table.path}/_buckets"
-    if not (stored := files.read_text(spark, layout)):
-        files.write_text(spark, layout, str(buckets))
-    elif int(stored) != buckets:
-        raise ValueError(f"{table.path} has {stored} buckets, not {buckets}")
-    bucketed = rows.withColumn("bucket", F.pmod(F.xxhash64(key), F.lit(buckets)))
-    job.run(job.updating(name, bucketed, KeyedTable(spark, table, [key], "bucket").upsert))
+def keep_current(name: str, rows: DataFrame, table: KeyedTable, job: StreamJob) -> None:
+    """Keep one stored row per key of a streaming aggregate, with its checkpoint under ``name``."""
+    job.run(job.updating(name, rows, table.upsert))
 
 
 def latest_readings(readings: DataFrame) -> DataFrame:
@@ -66,53 +41,3 @@ def half_hour_outlook(silver: DataFrame, limits: Sequence[Limit] = SERVICE_LIMIT
     """Each device's straight-line forecast and alert for 30 minutes after its last window."""
     forecasts = look_ahead(linear.fit_lines(silver), linear.predict, HORIZON_MINUTES, limits)
     return forecasts.select("device_id", "forecast_time", *FORECAST_COLUMNS, "any_alert")
-
-
-def watch_for_silence(
-    readings: DataFrame, table: Table, job: StreamJob, longer_than: timedelta = SILENCE
-) -> None:
-    """Record when devices send nothing for too long. Batches should come in order of arrival.
-
-    The table's partition ``ended=open`` holds every device's last arrival, which is all the state
-    there is. Each batch measures those rows against the newest arrival of any device, so a
-    silence shows while it lasts. Silences that are over lie in the partition of their last day.
-    An arrival from before its device's stored one changes nothing.
-    """
-    periods = KeyedTable(readings.sparkSession, table, ["device_id", "resumed_at"], "ended")
-
-    def record(batch: DataFrame) -> None:
-        known = (
-            periods.read(_QUIET_SCHEMA)
-            .where(F.col("ended") == "open")
-            .select("device_id", F.col("silent_since").alias("arrived_at"))
-        )
-        is_old_news = F.coalesce(F.col("next_seen") <= F.col("arrived_at"), F.lit(False))
-        quiet = (
-            quiet_periods(known.unionByName(batch), ["device_id"], "arrived_at", longer_than)
-            .join(known, "device_id", "left")
-            .where(~is_old_news)
-        )
-        with scratch_scope():
-            periods.upsert(_measured(materialize(quiet), longer_than))
-
-    signs_of_life = readings.where(present("device_id")).select("device_id", "arrived_at")
-    job.run(job.updating("silences", signs_of_life, record))
-
-
-def _measured(quiet: DataFrame, longer_than: timedelta) -> DataFrame:
-    newest = quiet.agg(F.max("last_seen")).scalar()
-    minutes = elapsed("last_seen", F.coalesce("next_seen", newest), MINUTE)
-    return quiet.select(
-        "device_id",
-        F.col("last_seen").alias("silent_since"),
-        F.col("next_seen").alias("resumed_at"),
-        minutes.alias("silent_minutes"),
-        (minutes > longer_than / MINUTE).alias("is_silence"),
-        F.coalesce(utc_date("next_seen").cast("string"), F.lit("open")).alias("ended"),
-    )
-
-
-def read_silences(spark: SparkSession, table: Table) -> DataFrame:
-    """The silences that :func:`watch_for_silence` has found; ongoing ones have not resumed."""
-    silences = table.read_or_empty(spark, _QUIET_SCHEMA).where("is_silence")
-    return silences.drop("is_silence", "ended")

@@ -2,18 +2,18 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
-import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from linkgauge.functions.numeric import present
-from linkgauge.functions.time import utc_date
+from linkgauge.functions.time import HOUR, slot_number, utc_date
 from linkgauge.layers.bronze import parse_messages, split_by_validity
 from linkgauge.layers.silver import window_kpis, with_window_date
-from linkgauge.schema import READING_COLUMNS, READING_IDENTITY
+from linkgauge.operators.joins import null_safe_join
+from linkgauge.schema import READING_IDENTITY
+from linkgauge.sources.scratch import stored_for_now
 from linkgauge.sources.tables import Table
+from linkgauge.streaming.clock import real_window, watermarked
 from linkgauge.streaming.runner import Output, StreamJob
 
 # How long after its end a window stays open for readings, by the newest event time seen.
@@ -30,7 +30,8 @@ def silver_output(
     readings: DataFrame, silver: Table, job: StreamJob, delay: str = WATERMARK_DELAY
 ) -> Output:
     """Append each one-minute window once, when it closes. Later readings for it are dropped."""
-    windows = window_kpis(readings.withWatermark("event_time", delay))
+    windows = window_kpis(watermarked(readings, delay))
+    windows = windows.withColumn("time_window", real_window("time_window"))
     return job.appending("silver", with_window_date(windows), silver, "window_date")
 
 
@@ -56,30 +57,22 @@ def quarantine_messages(
     job.run(job.appending("accepted", sound, accepted), job.appending("faulty", faulty, quarantine))
 
 
-def distinct_readings(readings: DataFrame, memory: str = "24 hours") -> DataFrame:
-    """Each reading that has a device and an event time once, however often it is delivered.
+def store_distinct_readings(readings: DataFrame, table: Table, job: StreamJob) -> None:
+    """Append each reading that has a device and an event time once, however often it is delivered.
 
-    A reading is remembered for ``memory`` after it first arrived. Going by arrival and not by event
-    time means that no reading is ever lost to a wrong device clock.
+    The table itself is the memory, so nothing expires and no reading is late. It is partitioned by
+    ``event_hour``, counted from 1970, and a batch is compared only with the hours that it touches.
+    A batch that is run again after a failure adds just what is still missing.
     """
-    # The state compares bytes, so all NaNs, and both zeros, are given one form.
-    one_form = {name: F.nanvl(F.col(name) + 0.0, F.lit(float("nan"))) for name in READING_COLUMNS}
-    timed = readings.where(present("device_id", "event_time"))
-    deliveries = timed.withColumns(one_form).select(*READING_IDENTITY, "arrived_at")
-    return (
-        deliveries.mapInArrow(_distinct_in_each_batch, deliveries.schema)
-        .withWatermark("arrived_at", memory)
-        .dropDuplicatesWithinWatermark(list(READING_IDENTITY))
-        .drop("arrived_at")
-    )
-
 
-def _distinct_in_each_batch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Drop copies before the shuffle, which Spark's streaming deduplication does not do itself.
+    def store(batch: DataFrame, _: int) -> None:
+        with stored_for_now(batch.distinct()) as distinct:
+            hours = [hour for (hour,) in distinct.select("event_hour").distinct().collect()]
+            stored = table.read_or_empty(batch.sparkSession, distinct.schema)
+            known = stored.where(F.col("event_hour").isin(hours))
+            new = null_safe_join(distinct, known, distinct.columns, "left_anti")
+            table.append(new, "event_hour")
 
-    Without this, a flood of one reading would all go to the one task that holds its state.
-    """
-    for batch in batches:
-        copies = pa.Table.from_batches([batch]).group_by(READING_IDENTITY, use_threads=False)
-        distinct = copies.aggregate([("arrived_at", "max")])
-        yield from distinct.rename_columns(batch.column_names).to_batches()
+    timed = readings.where(present("device_id", "event_time"))
+    hourly = timed.select(*READING_IDENTITY, slot_number("event_time", HOUR).alias("event_hour"))
+    job.run(job.updating("distinct-readings", hourly, store))

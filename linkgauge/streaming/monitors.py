@@ -2,15 +2,19 @@
 
 from __future__ import annotations
 
+from datetime import timedelta
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from linkgauge.functions.metrics import per_metric
 from linkgauge.functions.numeric import all_finite, finite, present, stable
+from linkgauge.functions.time import MINUTE
 from linkgauge.layers.silver import window_kpis, with_window_start
 from linkgauge.operators.rules import fire_rules
 from linkgauge.outliers.forest import score_rows
 from linkgauge.schema import MEAN_COLUMNS, METRICS, SILVER_KEY, Metric
+from linkgauge.streaming.clock import exact_sessions, real_window, watermarked
 from linkgauge.streaming.ingest import WATERMARK_DELAY
 
 SCORE_CUTOFF = 0.6
@@ -23,7 +27,8 @@ def sliding_client_kpis(
     delay: str = WATERMARK_DELAY,
 ) -> DataFrame:
     """Each client's KPIs over a sliding window, in which every reading weighs the same."""
-    return window_kpis(readings.withWatermark("event_time", delay), ["client_id"], size, slide)
+    windows = window_kpis(watermarked(readings, delay), ["client_id"], size, slide)
+    return windows.withColumn("time_window", real_window("time_window"))
 
 
 def threshold_alerts(
@@ -41,26 +46,26 @@ def threshold_alerts(
         return {"mean_value": summed["mean"], "value_count": summed["count"]}
 
     means = (
-        readings.where(present("device_id"))
-        .withWatermark("event_time", delay)
+        watermarked(readings.where(present("device_id")), delay)
         .groupBy("device_id", F.window("event_time", "1 minute"))
         .agg(*map(summary, METRICS))
-        .select("device_id", F.col("window.start").alias("window_start"), per_metric(fields))
+        .withColumn("window_start", real_window("window")["start"])
+        .select("device_id", "window_start", per_metric(fields))
     )
     return fire_rules(means, rules, "mean_value").drop("metric", "direction")
 
 
 def anomaly_bursts(
-    readings: DataFrame, gap: str = "1 minute", delay: str = WATERMARK_DELAY
+    readings: DataFrame, gap: timedelta = MINUTE, delay: timedelta = 2 * MINUTE
 ) -> DataFrame:
     """Each device's labelled readings in bursts, which end at a pause of more than ``gap``.
 
     A burst is finished once the newest labelled reading is ``gap`` and ``delay`` past its last.
     """
+    labelled = readings.where(F.col("is_anomaly") & present("device_id", "event_time"))
+    clocked, session = exact_sessions(labelled, gap, delay)
     return (
-        readings.where(F.col("is_anomaly") & present("device_id", "event_time"))
-        .withWatermark("event_time", delay)
-        .groupBy("device_id", F.session_window("event_time", gap))
+        clocked.groupBy("device_id", session)
         .agg(
             F.min("event_time").alias("first_event_time"),
             F.max("event_time").alias("last_event_time"),

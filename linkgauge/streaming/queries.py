@@ -1,8 +1,8 @@
 """The streaming jobs, run over the tables of a data folder. Each takes ``(spark, data_dir)``.
 
-A query runs its job until the table is used up and returns what the job stored. Some take the
-table as one backlog, and resume when called again with the same ``output``. The others replay it
-in several deliveries, stopping after each and resuming from the checkpoint.
+A query runs its job until the table is used up and returns what the job stored. Called again with
+the same ``output``, it resumes. Some take the table as one backlog. The others replay it in several
+deliveries, stopping after each and resuming from the checkpoint.
 """
 
 from __future__ import annotations
@@ -12,17 +12,20 @@ from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 
-from linkgauge.functions.time import slot_number
+from linkgauge.functions.time import HOUR, slot_number
 from linkgauge.layers.bronze import parse_messages
 from linkgauge.layers.gold import client_summary
 from linkgauge.layers.silver import with_window_bounds
 from linkgauge.reports.quality import layer_balance
+from linkgauge.schema import READING_IDENTITY
 from linkgauge.sources.dataset import Dataset
 from linkgauge.sources.lake import Lake, read_silver
-from linkgauge.streaming import current, ingest, monitors
+from linkgauge.sources.messages import MessageFolder, Topic
+from linkgauge.sources.upsert import KeyedTable
+from linkgauge.streaming import current, ingest, monitors, silence
 from linkgauge.streaming.live import run_live
-from linkgauge.streaming.replay import deliveries, even_deliveries, ordered_deliveries
-from linkgauge.streaming.runner import StreamJob
+from linkgauge.streaming.replay import deliveries, even_deliveries
+from linkgauge.streaming.runner import DEFAULT_TRIGGER, StreamJob
 
 RESTART_INTERVAL = timedelta(minutes=10)
 
@@ -39,14 +42,18 @@ def _appended(rows: DataFrame, name: str, output: str | None) -> DataFrame:
 
 
 def _kept_current(
-    rows: DataFrame, aggregate: Callable[[DataFrame], DataFrame], key: str, runs: int
+    rows: DataFrame,
+    aggregate: Callable[[DataFrame], DataFrame],
+    key: str,
+    runs: int,
+    output: str | None,
 ) -> DataFrame:
-    lake = Lake.at(rows.sparkSession, None)
-    table = lake.table("current")
-    for stream in even_deliveries(rows, runs):
-        summary = aggregate(stream)
-        current.keep_current("current", summary, key, table, _backlog_job(lake))
-    return table.read_or_empty(rows.sparkSession, summary.schema).select(summary.columns)
+    lake = Lake.at(rows.sparkSession, output)
+    name = aggregate.__name__.replace("_", "-")
+    table = KeyedTable(lake.table(name), [key])
+    for stream in even_deliveries(rows, runs, lake, name):
+        current.keep_current(name, aggregate(stream), table, _backlog_job(lake))
+    return table.read(rows.sparkSession, aggregate(rows).schema)
 
 
 def telemetry_stream_job(
@@ -60,35 +67,49 @@ def telemetry_stream_job(
 
 
 def live_topic_ingest(
-    spark: SparkSession, data_dir: str, output: str | None = None, trigger: str = "250 milliseconds"
+    spark: SparkSession,
+    data_dir: str,
+    output: str | None = None,
+    source: Topic | MessageFolder | None = None,
+    table_format: str = "parquet",
+    trigger: str | None = None,
 ) -> DataFrame:
-    """Rehearse the unattended job, with the stored messages standing in for the broker's topic.
+    """Ingest unattended on a timer, and return the readings that reached each layer per minute.
 
-    It runs on a timer, as in production, until it has caught up, and returns the readings that
-    reached each layer per minute. For a real topic use :func:`linkgauge.streaming.live.run_live`.
+    With a ``source``, such as a topic from its latest offset, the job takes a batch every 30
+    seconds until it is stopped; pass ``delta`` and an ``s3a://`` output for transactional tables on
+    an object store. Without one it works off the stored messages on a short timer and ends.
     """
-    lake = Lake.at(spark, output)
-    messages = Dataset(spark, data_dir, streaming=True).messages
-    run_live(messages, lake, trigger, until_idle=True)
+    lake = Lake(Lake.at(spark, output).root, table_format)
+    if source:
+        run_live(source.stream(spark), lake, trigger or DEFAULT_TRIGGER)
+    else:
+        stored = Dataset(spark, data_dir, streaming=True).messages
+        run_live(stored, lake, trigger or "250 milliseconds", until_idle=True)
     readings = lake.bronze.read(spark, "event_time timestamp")
     return layer_balance(readings, read_silver(spark, lake.silver))
 
 
-def stream_bronze_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_bronze_ingest(
+    spark: SparkSession, data_dir: str, output: str | None = None
+) -> DataFrame:
     """Land every message in Bronze exactly once, with a stop and a restart halfway."""
-    lake = Lake.at(spark, None)
-    job = _backlog_job(lake)
-    for messages in even_deliveries(Dataset(spark, data_dir).messages, 2):
+    lake = Lake.at(spark, output)
+    job, backlog = _backlog_job(lake), Dataset(spark, data_dir, streaming=True).messages
+    for messages in even_deliveries(backlog, 2, lake, "messages"):
         readings = parse_messages(messages)
         job.run(ingest.bronze_output(readings, lake.bronze, job))
     return lake.bronze.read(spark, readings.schema).drop("arrived_at", "arrival_date")
 
 
-def stream_silver_restart(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_silver_restart(
+    spark: SparkSession, data_dir: str, output: str | None = None
+) -> DataFrame:
     """Build Silver in one run for every ten minutes of arrivals, carrying open windows over."""
-    lake = Lake.at(spark, None)
+    lake = Lake.at(spark, output)
     slot = slot_number("arrived_at", RESTART_INTERVAL)
-    for readings in deliveries(Dataset(spark, data_dir).readings, slot):
+    backlog = Dataset(spark, data_dir, streaming=True).readings
+    for readings in deliveries(backlog, slot, lake, "readings"):
         ingest.ingest_readings(readings, lake.bronze, lake.silver, _backlog_job(lake))
     return with_window_bounds(read_silver(spark, lake.silver))
 
@@ -107,7 +128,10 @@ def stream_dedup_readings(
 ) -> DataFrame:
     """Store each reading once, however often it was delivered."""
     readings = Dataset(spark, data_dir, streaming=True).readings
-    return _appended(ingest.distinct_readings(readings), "distinct-readings", output)
+    lake = Lake.at(spark, output)
+    table = lake.table("distinct-readings")
+    ingest.store_distinct_readings(readings, table, _backlog_job(lake))
+    return table.read_or_empty(spark, readings.schema).select(*READING_IDENTITY)
 
 
 def stream_sliding_client_kpis(
@@ -148,28 +172,37 @@ def stream_outlier_scoring(
     return _appended(flagged, "outlying-windows", output)
 
 
-def stream_client_summary_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_client_summary_upsert(
+    spark: SparkSession, data_dir: str, output: str | None = None
+) -> DataFrame:
     """Keep Gold current over three deliveries of Silver, without rereading earlier ones."""
-    return _kept_current(Dataset(spark, data_dir).silver, client_summary, "client_id", runs=3)
+    silver = Dataset(spark, data_dir, streaming=True).silver
+    return _kept_current(silver, client_summary, "client_id", runs=3, output=output)
 
 
-def stream_device_status(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_device_status(
+    spark: SparkSession, data_dir: str, output: str | None = None
+) -> DataFrame:
     """Keep each device's latest reading over two deliveries that are out of order."""
-    readings = Dataset(spark, data_dir).readings
-    return _kept_current(readings, current.latest_readings, "device_id", runs=2)
+    readings = Dataset(spark, data_dir, streaming=True).readings
+    return _kept_current(readings, current.latest_readings, "device_id", runs=2, output=output)
 
 
-def stream_forecast_update(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_forecast_update(
+    spark: SparkSession, data_dir: str, output: str | None = None
+) -> DataFrame:
     """Keep each device's straight-line forecast current over two deliveries of Silver."""
-    silver = Dataset(spark, data_dir).silver
-    return _kept_current(silver, current.half_hour_outlook, "device_id", runs=2)
+    silver = Dataset(spark, data_dir, streaming=True).silver
+    return _kept_current(silver, current.half_hour_outlook, "device_id", runs=2, output=output)
 
 
-def stream_silent_devices(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_silent_devices(
+    spark: SparkSession, data_dir: str, output: str | None = None
+) -> DataFrame:
     """Every period of over five minutes in which a device sent nothing, ongoing ones included."""
-    lake = Lake.at(spark, None)
+    lake = Lake.at(spark, output)
     table = lake.table("quiet-periods")
-    arrivals = Dataset(spark, data_dir).readings.select("device_id", "arrived_at")
-    for stream in ordered_deliveries(arrivals, "arrived_at", 2):
-        current.watch_for_silence(stream, table, _backlog_job(lake))
-    return current.read_silences(spark, table)
+    arrivals = Dataset(spark, data_dir, streaming=True).readings.select("device_id", "arrived_at")
+    for stream in deliveries(arrivals, slot_number("arrived_at", HOUR), lake, "arrivals"):
+        silence.watch_for_silence(stream, table, _backlog_job(lake))
+    return silence.read_silences(spark, table)

@@ -8,39 +8,38 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from linkgauge.sources import files
-from linkgauge.sources.scratch import new_folder
+from linkgauge.sources.lake import Lake
+from linkgauge.streaming.runner import StreamJob
 
 
-def deliveries(rows: DataFrame, number: Column) -> Iterator[DataFrame]:
-    """Release all rows to one stream in the order of their delivery ``number``.
+def deliveries(stream: DataFrame, number: Column, lake: Lake, name: str) -> Iterator[DataFrame]:
+    """Hand a stream's backlog on in the order of each row's delivery ``number``.
 
-    The stream is yielded after each release, for the caller to run its job once more from the
-    same checkpoint. The rows are written once, and a release only moves a folder into view.
-    An empty table is one empty delivery.
+    A stream is yielded for each delivery, for the caller to run its job once more from the same
+    checkpoint. A file source cannot stop inside a file, so new rows are first dealt into one folder
+    per delivery. That step has a checkpoint too: a later call passes on only the files that have
+    been added since. An empty table is one empty delivery.
     """
-    spark = rows.sparkSession
-    folder = new_folder(spark, "replay")
-    waiting, inbox = f"{folder}/waiting", f"{folder}/inbox"
-    rows.withColumn("delivery", number).write.parquet(waiting, partitionBy="delivery")
-    files.make_folder(spark, inbox)
-    stream = spark.readStream.schema(rows.schema).parquet(inbox, recursiveFileLookup=True)
-
-    parts = (name.partition("=") for name in files.child_names(spark, waiting))
-    numbers = sorted(int(value) for column, _, value in parts if column == "delivery")
-    for delivery in numbers:
-        files.move(spark, f"{waiting}/delivery={delivery}", f"{inbox}/{delivery}")
-        yield stream
-    if not numbers:
-        yield stream
+    spark, inbox = stream.sparkSession, f"{lake.path('deliveries')}/{name}"
 
+    def deal(rows: DataFrame, batch: int) -> None:
+        numbered = rows.withColumn("delivery", number)
+        numbered.write.parquet(f"{inbox}/{batch}", mode="overwrite", partitionBy="delivery")
 
-def even_deliveries(rows: DataFrame, count: int) -> Iterator[DataFrame]:
+    files.make_folder(spark, inbox)
+    job = StreamJob(lake.checkpoints, trigger=None)
+    job.run(job.updating(f"deliveries/{name}", stream, deal))
+    numbers = {
+        int(folder.removeprefix("delivery="))
+        for batch in files.child_names(spark, inbox)
+        for folder in files.child_names(spark, f"{inbox}/{batch}")
+        if folder.startswith("delivery=")
+    }
+    for delivery in sorted(numbers) or [0]:
+        reader = spark.readStream.schema(stream.schema)
+        yield reader.parquet(f"{inbox}/*/delivery={delivery}", recursiveFileLookup=True)
+
+
+def even_deliveries(stream: DataFrame, count: int, lake: Lake, name: str) -> Iterator[DataFrame]:
     """All rows in ``count`` deliveries of about the same size, in no order of time."""
-    return deliveries(rows, F.pmod(F.xxhash64(*rows.columns), F.lit(count)))
-
-
-def ordered_deliveries(rows: DataFrame, time: str, count: int) -> Iterator[DataFrame]:
-    """All rows in ``count`` deliveries that each cover an equal stretch of time, oldest first."""
-    instant = F.unix_micros(time)
-    first, last = (bound or 0 for bound in rows.agg(F.min(instant), F.max(instant)).first())
-    return deliveries(rows, F.floor((instant - first) / (last - first + 1) * count))
+    return deliveries(stream, F.pmod(F.xxhash64(*stream.columns), F.lit(count)), lake, name)

@@ -67,12 +67,14 @@ class StreamJob:
             writer = writer.partitionBy(partition_by)
         return Output(rows.sparkSession, writer)
 
-    def updating(self, name: str, rows: DataFrame, store: Callable[[DataFrame], None]) -> Output:
-        """An output that hands each batch's new or changed rows to ``store``.
+    def updating(
+        self, name: str, rows: DataFrame, store: Callable[[DataFrame, int], None]
+    ) -> Output:
+        """An output that hands each batch's new or changed rows, and its number, to ``store``.
 
         After a failure ``store`` may see its last batch again, so it has to be idempotent.
         """
-        writer = self._writer(name, rows, "update").foreachBatch(lambda batch, _: store(batch))
+        writer = self._writer(name, rows, "update").foreachBatch(store)
         return Output(rows.sparkSession, writer)
 
     def run(self, *outputs: Output) -> None:

@@ -3,9 +3,11 @@
 from __future__ import annotations
 
 import os
+from contextlib import suppress
 from pathlib import Path
 from types import SimpleNamespace
 
+import pyarrow.parquet as pq
 import pytest
 
 from linkgauge.session import session_settings, side_by_side
@@ -19,7 +21,7 @@ from linkgauge.sources.upsert import KeyedTable
 from tests.build import at, window, write_folder
 from tests.compare import tuples
 
-KEYED = "key string, value int, part int"
+KEYED = "key string, value int"
 
 
 def test_scratch_lies_in_the_shared_folder_until_its_scope_ends(spark):
@@ -46,30 +48,36 @@ def test_only_the_output_of_a_batch_job_is_replaced(spark, tmp_path, content):
     assert (tmp_path / content).exists()
 
 
-def test_an_upsert_replaces_null_keys_too_and_spares_other_partitions(spark, tmp_path):
-    keyed = KeyedTable(spark, Table(str(tmp_path / "table")), ["key"], "part")
-    keyed.upsert(spark.createDataFrame([("a", 1, 0), (None, 1, 0), ("b", 1, 1)], KEYED))
-    spared = set(tmp_path.glob("table/part=1/*"))
-    keyed.upsert(spark.createDataFrame([(None, 2, 0), ("c", 2, 2)], KEYED))
-    assert tuples(keyed.table.read(spark)) == [(None, 2, 0), ("a", 1, 0), ("b", 1, 1), ("c", 2, 2)]
-    assert set(tmp_path.glob("table/part=1/*")) == spared
-    assert not list(tmp_path.glob("table/_staged*"))
+def test_an_upsert_writes_only_what_changed(spark, tmp_path):
+    keyed = KeyedTable(Table(str(tmp_path)), ["id"])
+    keyed.upsert(spark.range(100_000).selectExpr("id", "1 AS value"), 0)
+    before = set(tmp_path.rglob("*.parquet"))
+    keyed.upsert(spark.range(0, 100_000, 1000).selectExpr("id", "2 AS value"), 1)
+    after = set(tmp_path.rglob("*.parquet"))
+    assert before < after and sum(pq.read_metadata(file).num_rows for file in after - before) == 100
+    assert tuples(keyed.read(spark).groupBy("value").count()) == [(1, 99_900), (2, 100)]
 
 
-def test_an_upsert_that_stops_in_mid_swap_loses_nothing(spark, tmp_path, monkeypatch):
-    keyed = KeyedTable(spark, Table(str(tmp_path / "table")), ["key"], "part")
-    keyed.upsert(spark.createDataFrame([("a", 1, 0), ("bystander", 1, 0)], KEYED))
-    swap = Table.replace_partitions
+def test_upserts_survive_replays_and_stops_while_the_ring_turns(spark, tmp_path, monkeypatch):
+    keyed, expected = KeyedTable(Table(str(tmp_path)), ["key"], slots=2), {}
+    replace = Table.replace
 
-    def lose_rows_then_fail(self, rows, partition) -> None:
-        swap(self, rows.where("key = 'a'"), partition)
-        raise OSError("stopped while the partition was being swapped")
+    def lose_the_base_then_fail(self, rows):
+        if "slot=base" in self.path:
+            replace(self, rows.limit(0))
+            raise OSError("stopped while the table was being folded")
+        return replace(self, rows)
 
-    with monkeypatch.context() as patch, pytest.raises(OSError):
-        patch.setattr(Table, "replace_partitions", lose_rows_then_fail)
-        keyed.upsert(spark.createDataFrame([("a", 2, 0)], KEYED))
-    keyed.upsert(spark.createDataFrame([("b", 3, 0)], KEYED))
-    assert tuples(keyed.table.read(spark), "key", "value") == [("a", 2), ("b", 3), ("bystander", 1)]
+    for batch in range(7):
+        changes = {None: batch, f"key {batch}": batch}
+        rows = spark.createDataFrame(list(changes.items()), KEYED)
+        with monkeypatch.context() as patch, suppress(OSError):
+            patch.setattr(Table, "replace", lose_the_base_then_fail)
+            keyed.upsert(rows, batch)
+        keyed.upsert(rows, batch)
+        expected |= changes
+    assert tuples(keyed.read(spark)) == list(expected.items())
+    assert len(list(tmp_path.iterdir())) == 4
 
 
 def test_a_catalog_table_is_replaced_after_the_catalog_forgot_it(spark):
@@ -94,13 +102,25 @@ def test_a_listing_has_log_files_and_empty_files(spark, tmp_path):
         file.parent.mkdir(exist_ok=True)
         file.write_bytes(content)
         os.utime(file, (0, at(minute).timestamp()))
-    assert tuples(folder_listing(spark, str(tmp_path), "silver", "kpis/", page_size=2)) == [
+    assert tuples(folder_listing(spark, str(tmp_path), "silver", "kpis/")) == [
         (f"kpis/{name}", "silver", at(minute), len(content))
         for minute, (name, content) in enumerate(contents.items())
     ]
     assert folder_listing(spark, str(tmp_path / "absent"), "silver").isEmpty()
 
 
+def test_a_listing_makes_no_call_from_python_to_the_jvm_for_each_file(spark, tmp_path, monkeypatch):
+    for day in range(50):
+        (folder := tmp_path / f"date={day}").mkdir()
+        for number in range(1000):
+            (folder / f"{number}.parquet").touch()
+    client, calls = spark.sparkContext._gateway._gateway_client, []
+    send = client.send_command
+    monkeypatch.setattr(client, "send_command", lambda *a, **k: calls.append(1) or send(*a, **k))
+    assert folder_listing(spark, str(tmp_path), "silver").count() == 50_000
+    assert len(calls) < 10_000
+
+
 def test_session_settings_for_delta_on_an_object_store():
     settings = session_settings("delta", "http://store.example:9000")
     assert settings["spark.hadoop.fs.s3a.endpoint"] == "http://store.example:9000"

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import ExitStack
+from datetime import UTC, datetime, timedelta
 from time import sleep
 
 import pytest
@@ -13,11 +14,12 @@ from pyspark.sql import functions as F
 from linkgauge.functions.limits import SERVICE_LIMITS
 from linkgauge.layers.gold import client_summary
 from linkgauge.operators.rules import fire_rules, rules_from_limits
+from linkgauge.plans.queries import messages_to_client_summary
 from linkgauge.sources.lake import Lake, follow_bronze, follow_silver, read_silver
 from linkgauge.sources.upsert import KeyedTable
-from linkgauge.streaming import current, ingest, live, monitors, queries
+from linkgauge.streaming import current, ingest, live, monitors, queries, silence
 from linkgauge.streaming.runner import STREAM_DEFAULTS, StreamJob
-from tests.build import NAN, Feed, at, messages, payload, reading, window
+from tests.build import NAN, Feed, at, messages, payload, reading, window, write_folder
 from tests.compare import assert_same_rows, tuples
 
 
@@ -59,6 +61,13 @@ def test_windows_close_by_the_watermark_across_restarts(spark, feed, lake, job):
         queries.stream_sliding_client_kpis,
         queries.stream_threshold_alerts,
         queries.stream_outlier_scoring,
+        queries.stream_dedup_readings,
+        queries.stream_bronze_ingest,
+        queries.stream_silver_restart,
+        queries.stream_client_summary_upsert,
+        queries.stream_device_status,
+        queries.stream_forecast_update,
+        queries.stream_silent_devices,
     ],
 )
 def test_a_restart_without_news_changes_nothing(spark, awkward_dir, tmp_path, query):
@@ -73,7 +82,7 @@ def test_redelivered_readings_are_stored_once(spark, feed, lake, job):
     table = lake.table("distinct")
     for latencies in ([NAN, -NAN, None, None, 0.0], [NAN, -NAN, None, -0.0, 1.0]):
         feed.add(reading(at(0), latency) for latency in latencies)
-        job.run(job.appending("distinct", ingest.distinct_readings(feed.stream), table))
+        ingest.store_distinct_readings(feed.stream, table, job)
     stored = table.read(spark).select(F.col("latency_ms").cast("string"))
     assert tuples(stored) == [(None,), ("0.0",), ("1.0",), ("NaN",)]
 
@@ -82,10 +91,49 @@ def test_wrong_clocks_cost_no_distinct_reading(spark, feed, lake, job):
     table, years = lake.table("distinct"), [2099, 2025, 1969]
     for minute, year in enumerate(years):
         feed.add([reading(at(0).replace(year=year), arrived=at(minute))])
-        job.run(job.appending("distinct", ingest.distinct_readings(feed.stream), table))
+        ingest.store_distinct_readings(feed.stream, table, job)
     assert [time.year for (time,) in tuples(table.read(spark), "event_time")] == sorted(years)
 
 
+def test_a_reading_is_remembered_however_long_ago_it_arrived(spark, feed, lake, job):
+    first, much_later, early = reading(at(0), 1.0), reading(at(3000), 2.0), reading(at(1), 3.0)
+    for delivery in ([first], [much_later], [first, early]):
+        feed.add(delivery)
+        ingest.store_distinct_readings(feed.stream, lake.table("distinct"), job)
+    assert tuples(lake.table("distinct").read(spark), "latency_ms") == [(1.0,), (2.0,), (3.0,)]
+
+
+@pytest.mark.parametrize(
+    ("query", "rows"),
+    [
+        (queries.telemetry_stream_job, 2),
+        (messages_to_client_summary, 1),
+        (queries.stream_silver_restart, 2),
+        (queries.stream_sliding_client_kpis, 10),
+        (queries.stream_threshold_alerts, 2),
+        (queries.stream_anomaly_bursts, 2),
+    ],
+)
+def test_readings_from_before_1970_are_not_late(spark, tmp_path, query, rows):
+    reset = [datetime(1901, 12, 13, tzinfo=UTC), datetime(1969, 12, 31, 23, 0, 5, tzinfo=UTC)]
+    times = [*reset, at(0)]
+    data_dir = write_folder(
+        tmp_path,
+        kpi_messages=messages(map(payload, times)),
+        bronze_readings=[reading(time, label=True, arrived=at(0)) for time in times],
+        alert_rules=[(1, "latency", "above", 0.0)],
+    )
+    assert query(spark, data_dir).count() == rows
+
+
+@pytest.mark.parametrize(("micros_short", "finished"), [(0, 1), (1, 0)])
+def test_a_burst_finishes_to_the_microsecond(spark, tmp_path, micros_short, finished):
+    newest = at(3, 0.0005) - timedelta(microseconds=micros_short)
+    readings = [reading(at(0, 0.0005), label=True), reading(newest, device="e", label=True)]
+    data_dir = write_folder(tmp_path, bronze_readings=readings)
+    assert queries.stream_anomaly_bursts(spark, data_dir).count() == finished
+
+
 def test_an_unfinished_burst_waits_in_the_checkpoint(spark, feed, lake, job):
     def bursts_after(*seconds: int) -> list[tuple]:
         feed.add(reading(at(0, second), label=True) for second in seconds)
@@ -101,8 +149,8 @@ def test_an_unfinished_burst_waits_in_the_checkpoint(spark, feed, lake, job):
 def test_a_silence_shows_while_it_lasts(spark, feed, lake, job):
     def silences_after(**arrivals: list[int]) -> list[tuple]:
         feed.add(reading(at(m), device=name) for name, times in arrivals.items() for m in times)
-        current.watch_for_silence(feed.stream, lake.table("quiet"), job)
-        return tuples(current.read_silences(spark, lake.table("quiet")))
+        silence.watch_for_silence(feed.stream, lake.table("quiet"), job)
+        return tuples(silence.read_silences(spark, lake.table("quiet")))
 
     assert silences_after(quiet=[0], busy=[0, 5]) == []
     assert silences_after(busy=[6]) == [("quiet", at(0), None, 6.0)]
@@ -111,14 +159,14 @@ def test_a_silence_shows_while_it_lasts(spark, feed, lake, job):
 
 
 def test_a_batch_replayed_after_a_failure_counts_once(spark, tmp_path, lake, job, monkeypatch):
-    feed, table = Feed(spark, tmp_path, "silver_windows"), lake.table("summary")
-    upsert = KeyedTable.upsert
+    feed = Feed(spark, tmp_path, "silver_windows")
+    table, upsert = KeyedTable(lake.table("summary"), ["client_id"]), KeyedTable.upsert
 
     def run() -> None:
-        current.keep_current("summary", client_summary(feed.stream), "client_id", table, job)
+        current.keep_current("summary", client_summary(feed.stream), table, job)
 
-    def store_then_fail(self, changes) -> None:
-        upsert(self, changes)
+    def store_then_fail(self, changes, batch) -> None:
+        upsert(self, changes, batch)
         raise OSError("stopped before the batch was committed")
 
     feed.add([window(0, 10.0), window(0, 7.0, client=None)])
