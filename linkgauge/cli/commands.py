@@ -19,6 +19,7 @@ from linkgauge.plans import catch_up as catch_up_plan
 from linkgauge.plans import publish as publish_plan
 from linkgauge.plans import refresh as refresh_plan
 from linkgauge.plans import upkeep
+from linkgauge.reports import dashboard, quality
 from linkgauge.reports.freshness import GOLD_WATCH, SILVER_WATCH, layer_status
 from linkgauge.sources.lake import (
     STANDARD_FOLDERS,
@@ -30,10 +31,11 @@ from linkgauge.sources.lake import (
 )
 from linkgauge.sources.listing import folder_listing
 from linkgauge.sources.messages import MessageFolder, Topic
-from linkgauge.sources.serving import CatalogDatabase, JdbcDatabase, ServingDatabase
+from linkgauge.sources.serving import CatalogDatabase, FolderDatabase, JdbcDatabase, ServingDatabase
 from linkgauge.sources.tables import Table
-from linkgauge.streaming import current, monitors
-from linkgauge.streaming.ingest import distinct_readings, ingest_messages, quarantine_messages
+from linkgauge.sources.upsert import KeyedTable
+from linkgauge.streaming import current, monitors, silence
+from linkgauge.streaming.ingest import ingest_messages, quarantine_messages, store_distinct_readings
 from linkgauge.streaming.live import run_live
 from linkgauge.streaming.runner import StreamJob
 
@@ -96,11 +98,11 @@ def monitor(spark: SparkSession, options: Namespace) -> Outcome:
         job.run(job.appending(name, rows, table))
 
     def upsert(rows: DataFrame, key: str) -> None:
-        current.keep_current(name, rows, key, table, job, options.buckets)
+        current.keep_current(name, rows, KeyedTable(table, [key]), job)
 
     match name:
         case "distinct-readings":
-            append(distinct_readings(readings()))
+            store_distinct_readings(readings(), table, job)
         case "client-kpis":
             append(monitors.sliding_client_kpis(readings()))
         case "threshold-alerts":
@@ -117,7 +119,7 @@ def monitor(spark: SparkSession, options: Namespace) -> Outcome:
         case "device-outlook":
             upsert(current.half_hour_outlook(windows()), "device_id")
         case "silences":
-            current.watch_for_silence(readings(), table, job)
+            silence.watch_for_silence(readings(), table, job)
     return {"table": table.path}
 
 
@@ -173,6 +175,19 @@ def refresh(spark: SparkSession, options: Namespace) -> Outcome:
     return {name: {"rows": rows, "flagged": flagged} for name, rows, flagged in audit.collect()}
 
 
+def report(spark: SparkSession, options: Namespace) -> Outcome:
+    """Show or save a page of the dashboard from the published tables, for one client or all."""
+    tables = publish_plan.read_published(spark, _database(options))
+    return _deliver(dashboard.page(tables, options.page, options.client, options.metric), options)
+
+
+def describe(spark: SparkSession, options: Namespace) -> Outcome:
+    """Show or save the profile and the first rows of the Silver table that the stream stored."""
+    silver = _silver(spark, options)
+    results = {"profile": quality.profile(silver), "preview": quality.preview(silver)}
+    return _deliver(results, options)
+
+
 def check_freshness(spark: SparkSession, options: Namespace) -> Outcome:
     """Fail unless Silver was written in the last 5 minutes, or Gold in the last 24 hours."""
     watch = WATCHES[options.layer]
@@ -192,8 +207,8 @@ def backfill(spark: SparkSession, options: Namespace) -> Outcome:
 def repair(spark: SparkSession, options: Namespace) -> Outcome:
     """Merge missing and undercounted windows from Bronze into a copy of Silver."""
     copy = _lake(options).table("repaired")
-    upkeep.copy_for_repair(read_silver(spark, _lake(options).silver), copy)
-    repaired = upkeep.repair_silver(_bronze(spark, options), copy)
+    silver, readings = _silver(spark, options), _bronze(spark, options)
+    repaired = upkeep.repair_silver(silver, readings, copy, options.since)
     return dict(repaired.groupBy("merge_action").count().collect())
 
 
@@ -221,12 +236,23 @@ def replay(spark: SparkSession, options: Namespace) -> Outcome:
 def query(spark: SparkSession, options: Namespace) -> Outcome:
     """Run a named query over a data folder."""
     result = named_queries()[options.name](spark, options.data_dir)
-    if options.save:
-        result.write.save(options.save, format=options.format)
-        result = Table(options.save, options.format).read(spark)
+    return {"rows": _show_or_save(result, options.save, options.format)}
+
+
+def _deliver(results: dict[str, DataFrame], options: Namespace) -> Outcome:
+    return {
+        name: _show_or_save(result, options.save and f"{options.save}/{name}", options.format)
+        for name, result in results.items()
+    }
+
+
+def _show_or_save(result: DataFrame, path: str | None, table_format: str) -> int:
+    if path:
+        result.write.save(path, format=table_format)
+        result = Table(path, table_format).read(result.sparkSession)
     else:
         result.show(truncate=40)
-    return {"rows": result.count()}
+    return result.count()
 
 
 def _lake(options: Namespace) -> Lake:
@@ -269,6 +295,8 @@ def _rules(spark: SparkSession, options: Namespace) -> DataFrame:
 
 
 def _database(options: Namespace) -> ServingDatabase:
+    if options.serving_folder:
+        return FolderDatabase(options.serving_folder, options.format)
     if options.database:
         return CatalogDatabase(options.database)
     settings = dict(options.jdbc_option)

@@ -10,8 +10,8 @@ from linkgauge.catalog import named_queries, purpose
 from linkgauge.cli import commands
 from linkgauge.functions.limits import Limit
 from linkgauge.outliers.detection import CONTAMINATION
+from linkgauge.reports.dashboard import PAGES
 from linkgauge.schema import METRICS
-from linkgauge.streaming.current import BUCKETS
 from linkgauge.streaming.ingest import WATERMARK_DELAY
 from linkgauge.streaming.monitors import SCORE_CUTOFF
 from linkgauge.streaming.runner import DEFAULT_TRIGGER
@@ -43,18 +43,20 @@ def build_parser() -> ArgumentParser:
     command(commands.catch_up, _source, _run_time, tables=f"{streamed} gold")
     command(commands.monitor, _monitor, _trigger, _once, tables=f"{streamed} forest")
     command(commands.gold, _run_time, tables="silver gold")
-    command(commands.outliers, _contamination, _since, tables="silver outliers")
-    command(commands.forecast, _limits, _since, tables="silver forecasts")
-    command(commands.save_models, _since, tables="silver forest forecast_models")
+    command(commands.outliers, _contamination, tables="silver outliers")
+    command(commands.forecast, _limits, tables="silver forecasts")
+    command(commands.save_models, tables="silver forest forecast_models")
     command(commands.publish, _database, tables=served)
     command(commands.refresh, _database, _run_time, _limits, _contamination, tables=served)
+    command(commands.report, _page, _database, _save)
+    command(commands.describe, _save, tables="silver")
     command(commands.check_freshness, _freshness)
     command(commands.backfill, tables="bronze backfilled")
     command(commands.repair, _since, tables="bronze silver repaired")
     command(commands.compact, _since, tables="silver compacted")
     command(commands.rollups, tables="silver rollups")
     command(commands.replay, _channel, tables="bronze")
-    command(commands.query, _query)
+    command(commands.query, _query, _save)
     return parser
 
 
@@ -97,7 +99,6 @@ def _monitor(sub: ArgumentParser) -> None:
     sub.add_argument("name", choices=commands.MONITORS)
     sub.add_argument("--rules", metavar="PATH", help="alert rules (default: the service limits)")
     sub.add_argument("--cutoff", type=float, default=SCORE_CUTOFF, help="least outlier score")
-    sub.add_argument("--buckets", type=int, default=BUCKETS, help="partitions of an upserted table")
 
 
 def _run_time(sub: ArgumentParser) -> None:
@@ -106,7 +107,7 @@ def _run_time(sub: ArgumentParser) -> None:
 
 
 def _since(sub: ArgumentParser) -> None:
-    about = "read only the partitions from this UTC date on (default: all history)"
+    about = "renew only the dates from this UTC date on and keep the others (default: all)"
     sub.add_argument("--since", type=date.fromisoformat, metavar="DATE", help=about)
 
 
@@ -125,6 +126,7 @@ def _database(sub: ArgumentParser) -> None:
     about = f"a JDBC database; its password is read from {commands.PASSWORD_VARIABLE}"
     target.add_argument("--jdbc-url", metavar="URL", help=about)
     target.add_argument("--database", metavar="NAME", help="a database of Spark's catalog")
+    target.add_argument("--serving-folder", metavar="PATH", help="a folder of tables in a lake")
     _pairs(sub, "--jdbc-option", "option of the JDBC source, such as user=NAME")
 
 
@@ -143,6 +145,15 @@ def _query(sub: ArgumentParser) -> None:
     sub.formatter_class = RawDescriptionHelpFormatter
     sub.add_argument("name", choices=queries, metavar="NAME", help="one of the queries below")
     sub.add_argument("data_dir", help="folder that holds each table as <name>.parquet")
+
+
+def _page(sub: ArgumentParser) -> None:
+    sub.add_argument("page", choices=PAGES)
+    sub.add_argument("--client", metavar="ID", help="one client (default: all)")
+    sub.add_argument("--metric", choices=[metric.name for metric in METRICS], default="latency")
+
+
+def _save(sub: ArgumentParser) -> None:
     sub.add_argument("--save", metavar="PATH", help="store the result in this new folder")
 
 

@@ -69,16 +69,17 @@ def with_window_date(windows: DataFrame) -> DataFrame:
     return windows.withColumn("window_date", utc_date(WINDOW_START))
 
 
-def fullest_windows(silver: DataFrame) -> DataFrame:
-    """One whole row per window, client and device, with the number of ``copies`` it stands for.
+def fullest_windows(counted: DataFrame) -> DataFrame:
+    """One whole row per date, client, device and window, with the sum of the rows' ``copies``.
 
     The row with the most readings wins. Its other values settle ties, so every run agrees.
     """
     others = [name for name in SILVER_VALUES if name != "reading_count"]
+    best = F.max(F.struct("reading_count", *others))
     return (
-        silver.groupBy(*SILVER_KEY)
-        .agg(F.max(F.struct("reading_count", *others)).alias("best"), F.count("*").alias("copies"))
-        .select(*SILVER_KEY, *(f"best.{name}" for name in SILVER_VALUES), "copies")
+        counted.groupBy("window_date", *SILVER_KEY)
+        .agg(best.alias("best"), F.sum("copies").alias("copies"))
+        .select(*SILVER_KEY, *(f"best.{name}" for name in SILVER_VALUES), "window_date", "copies")
     )
 
 

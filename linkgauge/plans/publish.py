@@ -3,11 +3,11 @@
 from __future__ import annotations
 
 from dataclasses import dataclass
-from functools import partial, reduce
+from functools import partial
 from typing import NamedTuple
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from linkgauge.layers.silver import with_window_start, with_window_struct
 from linkgauge.session import side_by_side
@@ -30,6 +30,7 @@ SERVING_TABLES = (
     ServingTable("ml_anomalies", "window_start", "is_outlier"),
     ServingTable("ml_predictions", "forecast_time", "any_alert"),
 )
+_AUDIT = pa.schema({"table_name": "string", "row_count": "int64", "flagged_count": "int64"})
 
 
 class Published(NamedTuple):
@@ -39,8 +40,8 @@ class Published(NamedTuple):
     forecasts: DataFrame
 
 
-def publish(database: ServingDatabase, tables: Published) -> DataFrame:
-    """Replace the four serving tables and return the :func:`audit` of what arrived.
+def load(database: ServingDatabase, tables: Published) -> None:
+    """Replace the four serving tables.
 
     Each table is replaced whole, but not all four in one transaction. Pass frames that are already
     stored, so that no table stands empty while a model is being fitted.
@@ -48,7 +49,12 @@ def publish(database: ServingDatabase, tables: Published) -> DataFrame:
     spark = tables.silver.sparkSession
     loads = zip(SERVING_TABLES, tables._replace(silver=with_window_start(tables.silver)))
     side_by_side(spark, *(partial(database.replace, table.name, rows) for table, rows in loads))
-    return audit(spark, database)
+
+
+def publish(database: ServingDatabase, tables: Published) -> DataFrame:
+    """:func:`load` the tables and return the :func:`audit` of what arrived."""
+    load(database, tables)
+    return audit(tables.silver.sparkSession, database)
 
 
 def read_published(spark: SparkSession, database: ServingDatabase) -> Published:
@@ -58,22 +64,13 @@ def read_published(spark: SparkSession, database: ServingDatabase) -> Published:
 
 
 def audit(spark: SparkSession, database: ServingDatabase) -> DataFrame:
-    """The rows read back from each serving table and their total, with the flagged rows."""
-
-    def counts(table: ServingTable, rows: DataFrame) -> DataFrame:
-        flagged = F.count_if(table.flag) if table.flag in rows.columns else F.lit(None)
-        return rows.agg(
-            F.lit(table.name).alias("name"), F.count("*").alias("rows"), flagged.alias("flagged")
-        )
-
-    is_table = F.grouping("name") == 0
-    return (
-        reduce(DataFrame.unionByName, map(counts, SERVING_TABLES, read_published(spark, database)))
-        .rollup("name")
-        .agg(
-            F.coalesce("name", F.lit("total")).alias("table_name"),
-            F.sum("rows").alias("row_count"),
-            F.when(is_table, F.sum(F.col("flagged").cast("bigint"))).alias("flagged_count"),
-        )
-        .drop("name")
-    )
+    """The rows that the database counts in each table and in all, with the flagged rows."""
+
+    def counts(table: ServingTable) -> tuple[str, int, int | None]:
+        has_flag = table.flag and table.flag in database.read(spark, table.name).columns
+        flagged = database.count(spark, table.name, table.flag) if has_flag else None
+        return table.name, database.count(spark, table.name), flagged
+
+    rows = side_by_side(spark, *(partial(counts, table) for table in SERVING_TABLES))
+    rows.append(("total", sum(count for _, count, _ in rows), None))
+    return spark.createDataFrame(pa.table(list(map(list, zip(*rows))), schema=_AUDIT))

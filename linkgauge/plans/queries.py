@@ -13,14 +13,17 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from linkgauge.functions.limits import SERVICE_LIMITS, Limit
+from linkgauge.functions.numeric import present
 from linkgauge.functions.wire import decode_reading
 from linkgauge.layers.bronze import to_messages
 from linkgauge.layers.silver import with_window_bounds
 from linkgauge.outliers.detection import CONTAMINATION
 from linkgauge.plans import refresh, upkeep
 from linkgauge.plans.catch_up import catch_up
-from linkgauge.plans.publish import Published, publish
-from linkgauge.sources.dataset import EXTRACTED_AT, Dataset
+from linkgauge.plans.publish import Published, load, publish, read_published
+from linkgauge.reports import dashboard
+from linkgauge.reports.selection import busiest_client, metric_named
+from linkgauge.sources.dataset import Dataset
 from linkgauge.sources.lake import Lake
 from linkgauge.sources.messages import MessageFolder
 from linkgauge.sources.scratch import new_folder
@@ -31,7 +34,7 @@ def client_summary_job(
     spark: SparkSession,
     data_dir: str,
     output: str | None = None,
-    run_time: datetime | None = EXTRACTED_AT,
+    run_time: datetime | None = None,
 ) -> DataFrame:
     """Summarise all Silver history per client and replace the stored Gold table."""
     silver = Dataset(spark, data_dir).silver
@@ -60,14 +63,45 @@ def forecast_alert_job(
     return refresh.rebuild_forecasts(silver, Lake.at(spark, output).forecasts, limits)
 
 
+def _publishable(spark: SparkSession, data_dir: str) -> Published:
+    data = Dataset(spark, data_dir)
+    gold = client_summary_job(spark, data_dir)
+    return Published(data.silver, gold, data.outliers, data.forecasts)
+
+
+def _published(spark: SparkSession, data_dir: str, database: ServingDatabase | None) -> Published:
+    database = database or CatalogDatabase.in_scratch(spark)
+    load(database, _publishable(spark, data_dir))
+    return read_published(spark, database)
+
+
 def publish_serving_tables(
     spark: SparkSession, data_dir: str, database: ServingDatabase | None = None
 ) -> DataFrame:
     """Load Silver, Gold and the stored model outputs into the serving tables; count each."""
-    data = Dataset(spark, data_dir)
-    gold = client_summary_job(spark, data_dir)
-    tables = Published(data.silver, gold, data.outliers, data.forecasts)
-    return publish(database or CatalogDatabase.in_scratch(spark), tables).drop("flagged_count")
+    database = database or CatalogDatabase.in_scratch(spark)
+    return publish(database, _publishable(spark, data_dir)).drop("flagged_count")
+
+
+def published_dashboard_job(
+    spark: SparkSession, data_dir: str, database: ServingDatabase | None = None
+) -> DataFrame:
+    """Publish the serving tables, then give the headline figures for every choice of client."""
+    return dashboard.headlines_by_choice(_published(spark, data_dir, database))
+
+
+def client_device_report(
+    spark: SparkSession,
+    data_dir: str,
+    database: ServingDatabase | None = None,
+    client: str | None = None,
+    metric: str = "latency",
+) -> DataFrame:
+    """Publish, then report one metric for each device of a client, by default the busiest."""
+    chosen = metric_named(metric)
+    tables = _published(spark, data_dir, database)
+    own = dashboard.of_client(tables, busiest_client(tables.silver) if client is None else client)
+    return dashboard.device_report(own, chosen).where(present("client_id"))
 
 
 def hourly_refresh(
@@ -75,7 +109,7 @@ def hourly_refresh(
     data_dir: str,
     output: str | None = None,
     database: ServingDatabase | None = None,
-    run_time: datetime | None = EXTRACTED_AT,
+    run_time: datetime | None = None,
 ) -> DataFrame:
     """Rebuild Gold, outliers, forecasts and the serving tables from one Silver snapshot."""
     silver = Dataset(spark, data_dir).silver
@@ -102,8 +136,8 @@ def window_kpis_backfill(
 def silver_repair_merge(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Copy Silver, then insert the windows it lacks and replace those that Bronze knows better."""
     data, copy = Dataset(spark, data_dir), Lake.at(spark, output).table("repaired")
-    upkeep.copy_for_repair(data.silver, copy)
-    return with_window_bounds(upkeep.repair_silver(data.readings, copy)).drop("window_end")
+    repaired = upkeep.repair_silver(data.silver, data.readings, copy)
+    return with_window_bounds(repaired).drop("window_end")
 
 
 def silver_compaction(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:

@@ -19,7 +19,7 @@ from linkgauge.outliers.detection import CONTAMINATION, detect_outliers
 from linkgauge.plans.publish import Published, publish
 from linkgauge.session import side_by_side
 from linkgauge.sources.lake import Lake
-from linkgauge.sources.scratch import materialize
+from linkgauge.sources.scratch import scratch_scope, stored_for_now
 from linkgauge.sources.serving import ServingDatabase
 from linkgauge.sources.tables import Table
 
@@ -32,7 +32,8 @@ def rebuild_gold(silver: DataFrame, gold: Table, run_time: datetime | None = Non
     The stored summary is also made available to SQL as the view ``client_summary``.
     """
     summary = client_summary(silver).withColumn("computed_at", instant(run_time))
-    stored = gold.replace(materialize(summary))
+    with stored_for_now(summary) as ready:
+        stored = gold.replace(ready)
     stored.createOrReplaceTempView(GOLD_VIEW)
     return stored
 
@@ -41,14 +42,16 @@ def rebuild_outliers(
     silver: DataFrame, outliers: Table, contamination: float = CONTAMINATION
 ) -> DataFrame:
     """Fit the isolation forest afresh, replace the scored windows and return them."""
-    return outliers.replace(detect_outliers(silver, contamination))
+    with scratch_scope():
+        return outliers.replace(detect_outliers(silver, contamination))
 
 
 def rebuild_forecasts(
     silver: DataFrame, forecasts: Table, limits: Sequence[Limit] = SERVICE_LIMITS
 ) -> DataFrame:
     """Fit every device's models afresh, replace the forecasts and alerts and return them."""
-    return forecasts.replace(materialize(additive_forecasts(silver, limits)))
+    with stored_for_now(additive_forecasts(silver, limits)) as ready:
+        return forecasts.replace(ready)
 
 
 def refresh(

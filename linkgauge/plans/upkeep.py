@@ -2,21 +2,19 @@
 
 from __future__ import annotations
 
-from datetime import date
+from collections import Counter
+from datetime import date, timedelta
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
 from linkgauge.layers.silver import fullest_windows, rollups, window_kpis, with_window_date
-from linkgauge.operators.joins import null_safe_join
+from linkgauge.operators.joins import has_hot_key, lookup_join, null_safe_join
 from linkgauge.operators.sorting import sort_evenly
-from linkgauge.schema import SILVER_KEY, SILVER_SCHEMA
+from linkgauge.schema import SILVER_KEY, SILVER_VALUES
 from linkgauge.sources import files
-from linkgauge.sources.scratch import materialize
+from linkgauge.sources.scratch import materialize, scratch_scope
 from linkgauge.sources.tables import Table
-from linkgauge.sources.upsert import KeyedTable
-
-_REPAIRED_SCHEMA = f"{SILVER_SCHEMA}, merge_action string, window_date date"
 
 
 def store_windows(windows: DataFrame, target: Table, since: date | None = None) -> DataFrame:
@@ -27,14 +25,21 @@ def store_windows(windows: DataFrame, target: Table, since: date | None = None)
     client skip most of each date. The target must not hold the windows' own input, which replacing
     it would destroy.
     """
-    folder = files.qualified(windows.sparkSession, target.path)
-    if any(files.lies_in(source, folder) for source in windows.inputFiles()):
+    return _store(_clustered(with_window_date(windows)), target, since)
+
+
+def _clustered(dated: DataFrame) -> DataFrame:
+    return sort_evenly(dated, "window_date", *SILVER_KEY)
+
+
+def _store(clustered: DataFrame, target: Table, since: date | None) -> DataFrame:
+    folder = files.qualified(clustered.sparkSession, target.path)
+    if any(files.lies_in(source, folder) for source in clustered.inputFiles()):
         raise ValueError(f"cannot replace {target.path} with rows that are read from it")
-    clustered = sort_evenly(with_window_date(windows), "window_date", *SILVER_KEY)
     if since is None:
         return target.replace(clustered, "window_date")
     target.replace_partitions(clustered, "window_date")
-    stored = target.read_or_empty(windows.sparkSession, clustered.schema)
+    stored = target.read_or_empty(clustered.sparkSession, clustered.schema)
     return stored.where(F.col("window_date") >= since)
 
 
@@ -43,70 +48,99 @@ def backfill_silver(readings: DataFrame, target: Table) -> DataFrame:
     return store_windows(window_kpis(readings), target).drop("window_date")
 
 
-def copy_for_repair(silver: DataFrame, target: Table) -> None:
-    """Store a copy of Silver that repairs can change; the stream's own table is append-only.
-
-    A finished copy is left as it is, since repairs bring in all later windows from Bronze.
-    """
-    finished = f"{target.path}/_copied"
-    if not files.exists(silver.sparkSession, finished):
-        store_windows(silver.withColumn("merge_action", F.lit("kept")), target)
-        files.write_text(silver.sparkSession, finished, "")
-
-
-def repair_silver(readings: DataFrame, silver: Table) -> DataFrame:
-    """Merge windows recomputed from Bronze into a table made by :func:`copy_for_repair`.
+def repair_silver(
+    silver: DataFrame, readings: DataFrame, copy: Table, since: date | None = None
+) -> DataFrame:
+    """Bring a copy of Silver up to date, with the windows recomputed from Bronze merged in.
 
     A missing window is inserted. A stored one is replaced only if Bronze has more readings for it
-    than every stored copy, so a second merge changes nothing. Only the dates that Bronze covers
-    are read, and only those that change are rewritten. The whole table is returned, with each
-    row's ``merge_action``: ``inserted``, ``replaced`` or ``kept``.
+    than every stored row. The whole copy is returned, with each row's ``merge_action``:
+    ``inserted``, ``replaced`` or ``kept``.
+
+    Each date's content follows from Silver and Bronze alone, and a date is written only if the copy
+    holds something else for it. So Silver may have changed since the last run, and that run may
+    have stopped anywhere. With ``since``, the copy's earlier dates are left as they are.
     """
-    table = KeyedTable(readings.sparkSession, silver, SILVER_KEY, "window_date")
-    recomputed = materialize(with_window_date(window_kpis(readings)))
+    spark, day = silver.sparkSession, F.col("window_date")
+    in_scope = F.lit(True) if since is None else day >= since
+    windows = with_window_date(silver.select(*SILVER_KEY, *SILVER_VALUES)).where(in_scope)
+    with scratch_scope():
+        merged = _merged(windows, with_window_date(window_kpis(readings)).where(in_scope))
+        held = _content_by_date(copy.read_or_empty(spark, merged.schema).where(in_scope))
+        wanted = _content_by_date(merged) if held else {}
+        if not held or held.keys() - wanted.keys():
+            _store(_clustered(merged), copy, since)
+        elif outdated := [one for one, content in wanted.items() if content != held.get(one)]:
+            _store(_clustered(merged.where(day.isin(outdated))), copy, min(outdated))
+    return copy.read_or_empty(spark, merged.schema).drop("window_date")
+
+
+def _merged(windows: DataFrame, recomputed: DataFrame) -> DataFrame:
+    """Only the dates that Bronze covers go through a join."""
+    recomputed = materialize(recomputed)
     dates = [row[0] for row in recomputed.select("window_date").distinct().collect()]
-    fullest = (
-        table.read(_REPAIRED_SCHEMA)
-        .where(F.col("window_date").isin(dates))
-        .groupBy(*SILVER_KEY)
-        .agg(F.max("reading_count").alias("stored_count"))
-    )
-    stored_count = F.col("stored_count")
+    is_covered, stored_count = F.col("window_date").isin(dates), F.col("stored_count")
+    covered = windows.where(is_covered)
+    fullest = covered.groupBy(*SILVER_KEY).agg(F.max("reading_count").alias("stored_count"))
     action = F.when(stored_count.isNull(), "inserted").when(
         F.col("reading_count") > stored_count, "replaced"
     )
-    table.upsert(
+    changes = materialize(
         null_safe_join(recomputed, fullest, SILVER_KEY, "left")
         .where(action.isNotNull())
         .select(*recomputed.columns, action.alias("merge_action"))
     )
-    return table.read(_REPAIRED_SCHEMA).drop("window_date")
+    spared = lookup_join(covered, changes.select(*SILVER_KEY), SILVER_KEY, "left_anti")
+    kept = windows.where(~is_covered).union(spared).withColumn("merge_action", F.lit("kept"))
+    return kept.unionByName(changes)
+
+
+def _content_by_date(merged: DataFrame) -> dict[date, int]:
+    """For each date, a checksum of its rows that does not depend on their order."""
+    names = (*SILVER_KEY, *SILVER_VALUES, "merge_action")
+    checksum = F.sum(F.xxhash64(*names, *map(F.isnull, names)).cast("decimal(38, 0)"))
+    return dict(merged.groupBy("window_date").agg(checksum).collect())
 
 
 def compact_silver(silver: DataFrame, target: Table, since: date | None = None) -> DataFrame:
     """Rewrite Silver with each window once, in few files per date; report what that removed.
 
-    To compact only recent dates, pass the same ``since`` that ``silver`` was read with.
+    One range shuffle serves the deduplication, the files and the count of repeated keys. Only
+    windows with a flood of rows are reduced before it. To compact only recent dates, pass the same
+    ``since`` that ``silver`` was read with.
     """
-    fullest = fullest_windows(silver)
+    rows = with_window_date(silver.select(*SILVER_KEY, *SILVER_VALUES))
+    rows_before = dict(rows.groupBy("window_date").count().collect())
+    rows, is_hot = rows.withColumn("copies", F.lit(1)), has_hot_key(rows, SILVER_KEY)
+    evened = rows.where(~is_hot).unionByName(fullest_windows(rows.where(is_hot)))
+    fullest = fullest_windows(evened.repartitionByRange("window_date", *SILVER_KEY))
+
+    seen = Observation()
+    observed = fullest.observe(seen, _repeats_by_date(len(rows_before)).alias("bins"))
+    clustered = observed.drop("copies").sortWithinPartitions("window_date", *SILVER_KEY)
     after = (
-        store_windows(fullest.drop("copies"), target, since)
+        _store(clustered, target, since)
         .groupBy("window_date")
         .agg(F.count("*").alias("rows_after"), F.sum("reading_count").alias("total_readings"))
     )
-    before = (
-        with_window_date(fullest)
-        .groupBy("window_date")
-        .agg(
-            F.sum("copies").alias("rows_before"),
-            F.count_if(F.col("copies") > 1).alias("repeated_keys"),
-        )
+    repeated = Counter()
+    for day, keys in rows_before and seen.get["bins"] or ():
+        repeated[date(1970, 1, 1) + timedelta(round(day))] += int(keys)
+    before = silver.sparkSession.createDataFrame(
+        [(day, count, repeated[day]) for day, count in rows_before.items()],
+        "window_date date, rows_before long, repeated_keys long",
     )
     return before.join(after, "window_date", "left").select(
         "window_date", "rows_before", "rows_after", "repeated_keys", "total_readings"
     )
 
 
+def _repeats_by_date(dates: int) -> Column:
+    """An observation cannot be grouped, but a histogram with a bin for every date is exact."""
+    day = F.when(F.col("copies") > 1, F.unix_date("window_date").cast("double"))
+    return F.histogram_numeric(day, F.lit(dates + 2))
+
+
 def rebuild_rollups(silver: DataFrame, target: Table) -> DataFrame:
     """Replace the hourly and daily KPIs, partitioned by grain, and return them."""
     return target.replace(rollups(silver), "grain")

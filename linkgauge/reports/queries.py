@@ -1,6 +1,6 @@
 """The reports as ready-made queries over a data folder. Each takes ``(spark, data_dir)``.
 
-Where a query takes ``client``, ``None`` selects all clients.
+Where a query takes ``client``, ``None`` selects all clients. ``as_of`` defaults to now.
 """
 
 from __future__ import annotations
@@ -13,6 +13,7 @@ from linkgauge.functions.numeric import present
 from linkgauge.layers.gold import client_summary, device_summary
 from linkgauge.reports import (
     anomalies,
+    drift,
     fleet,
     freshness,
     maintenance,
@@ -22,7 +23,8 @@ from linkgauge.reports import (
     supervision,
 )
 from linkgauge.reports.selection import busiest_client, for_client
-from linkgauge.sources.dataset import EXTRACTED_AT, Dataset
+from linkgauge.sources.dataset import Dataset
+from linkgauge.sources.scratch import only_result
 
 
 def _gold(spark: SparkSession, data_dir: str, client: str | None) -> DataFrame:
@@ -171,6 +173,7 @@ def client_incidents(spark: SparkSession, data_dir: str) -> DataFrame:
     return outages.incidents(Dataset(spark, data_dir).silver)
 
 
+@only_result
 def co_failure_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """A client's devices that fail together, directly or through others."""
     return outages.co_failing_devices(Dataset(spark, data_dir).silver)
@@ -201,6 +204,11 @@ def silver_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality.profile(Dataset(spark, data_dir).silver)
 
 
+def metric_drift(spark: SparkSession, data_dir: str, recent_minutes: int = 60) -> DataFrame:
+    """How far each client's latest hour of each metric has shifted from its history."""
+    return drift.drift_by_client(Dataset(spark, data_dir).silver, recent_minutes)
+
+
 def silver_preview(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten earliest Silver rows."""
     return quality.preview(Dataset(spark, data_dir).silver)
@@ -222,21 +230,21 @@ def fast_clock_devices(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def silver_freshness_check(
-    spark: SparkSession, data_dir: str, as_of: datetime | None = EXTRACTED_AT
+    spark: SparkSession, data_dir: str, as_of: datetime | None = None
 ) -> DataFrame:
     """Whether the Silver table has been written in the last 5 minutes."""
     return freshness.layer_status(Dataset(spark, data_dir).listing, freshness.SILVER_WATCH, as_of)
 
 
 def gold_freshness_check(
-    spark: SparkSession, data_dir: str, as_of: datetime | None = EXTRACTED_AT
+    spark: SparkSession, data_dir: str, as_of: datetime | None = None
 ) -> DataFrame:
     """Whether the Gold bucket has been written in the last 24 hours."""
     return freshness.layer_status(Dataset(spark, data_dir).listing, freshness.GOLD_WATCH, as_of)
 
 
 def freshness_history(
-    spark: SparkSession, data_dir: str, as_of: datetime | None = EXTRACTED_AT
+    spark: SparkSession, data_dir: str, as_of: datetime | None = None
 ) -> DataFrame:
     """Every past period in which Silver or Gold was stale."""
     return freshness.stale_periods(Dataset(spark, data_dir).listing, as_of=as_of)

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from linkgauge.functions.numeric import present
+from linkgauge.schema import METRICS, Metric
 
 
 def for_client(rows: DataFrame, client: str | None) -> DataFrame:
@@ -21,6 +22,11 @@ def chosen_column(name: str, allowed: Sequence[str]) -> str:
     return name
 
 
+def metric_named(name: str) -> Metric:
+    metrics = {metric.name: metric for metric in METRICS}
+    return metrics[chosen_column(name, list(metrics))]
+
+
 def busiest_client(silver: DataFrame) -> str | None:
     """The client with the most rows, the least id among ties; ``None`` if no row names one."""
     sizes = silver.where(present("client_id")).groupBy("client_id").count()

@@ -3,15 +3,11 @@
 from __future__ import annotations
 
 from dataclasses import dataclass
-from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
 from linkgauge.sources.tables import Table
 
-# Queries over an extract take this as the present unless told otherwise, so that they repeat.
-EXTRACTED_AT = datetime(2025, 3, 18, 11, 30, tzinfo=UTC)
-
 
 @dataclass(frozen=True)
 class Dataset:

@@ -10,6 +10,7 @@ import pytest
 from linkgauge.cli import main
 from linkgauge.cli.commands import MONITORS
 from linkgauge.cli.parser import build_parser
+from linkgauge.reports.dashboard import PAGES
 from linkgauge.session import session_settings, with_settings
 from linkgauge.sources.serving import CatalogDatabase
 from tests.build import at, payload
@@ -61,10 +62,23 @@ def test_the_refresh_into_another_lake(spark, run, lake, tmp_path):
     assert stamps.to_pylist() == [at(60)]
 
 
-def test_history_can_be_bounded(run, lake, tmp_path):
-    places = ["--lake", lake, "--outliers", tmp_path]
-    assert run("outliers", *places, "--since", "2025-03-18")["windows"] == 25
-    assert run("outliers", *places, "--since", "2025-03-19")["windows"] == 0
+@pytest.mark.parametrize("command", ["gold", "outliers", "forecast", "save-models"])
+def test_a_part_of_the_history_cannot_replace_a_full_result(command):
+    with pytest.raises(SystemExit):
+        build_parser().parse_args([command, "--lake", "x", "--since", "2025-03-19"])
+
+
+def test_the_dashboard_is_served_from_what_the_refresh_published(spark, run, lake, tmp_path):
+    served = ["--serving-folder", tmp_path / "served"]
+    run("refresh", "--lake", tmp_path, "--silver", lake / "silver/kpi-windows", *served)
+    chosen = [*served, "--client", "c", "--metric", "throughput"]
+    sizes = {page: run("report", page, *chosen, "--save", tmp_path / page) for page in PAGES}
+    assert (sizes["overview"]["clients"], sizes["anomalies"]["scatter"]) == (1, 25)
+    assert sizes["devices"] == {"report": 3, "observed": 25, "forecast": 60, "exit": 0}
+    series = spark.read.parquet(str(tmp_path / "supervision/series"))
+    assert {value for (value,) in series.select("metric_value").collect()} == {100.0}
+    assert run("report", "supervision", *served, "--client", "unknown")["devices"] == 0
+    assert run("describe", "--lake", lake) == {"profile": 5, "preview": 10, "exit": 0}
 
 
 def test_upkeep(run, lake):

@@ -12,13 +12,16 @@ from pyspark.sql import functions as F
 
 from linkgauge.functions.numeric import finite
 from linkgauge.plans import queries, refresh, upkeep
-from linkgauge.plans.publish import read_published
+from linkgauge.plans.publish import Published, read_published
+from linkgauge.reports import dashboard
 from linkgauge.reports.overview import dashboard_tiles, headline_figures
 from linkgauge.reports.queries import client_dashboard_tiles, fleet_overview
 from linkgauge.schema import MEAN_COLUMNS
+from linkgauge.sources import files
 from linkgauge.sources.dataset import Dataset
 from linkgauge.sources.lake import Lake, read_silver
-from linkgauge.sources.serving import CatalogDatabase, JdbcDatabase
+from linkgauge.sources.scratch import shared_folder
+from linkgauge.sources.serving import CatalogDatabase, FolderDatabase, JdbcDatabase
 from linkgauge.sources.tables import Table
 from tests.build import Feed, at, frame, reading, silver, table, window
 from tests.compare import assert_same_rows, records, tuples
@@ -121,11 +124,11 @@ def test_a_jdbc_load_with_the_wrong_count_is_repeated(spark, monkeypatch):
 def test_a_repair_rewrites_only_changed_dates_and_only_once(spark, tmp_path):
     copy = Table(str(tmp_path))
     stored = [window(-1, 1.0), window(0, 2.0), window(0, 3.0), window(1, 4.0, readings=2)]
-    upkeep.copy_for_repair(silver(spark, stored), copy)
+    upkeep.repair_silver(silver(spark, stored), frame(spark, "bronze_readings", []), copy)
     day_before = set(tmp_path.glob("window_date=2025-03-17/*"))
     bronze = frame(spark, "bronze_readings", [reading(at(m), 9.0) for m in (-1, 0, 0, 1, 1, 2)])
 
-    repaired = upkeep.repair_silver(bronze, copy)
+    repaired = upkeep.repair_silver(silver(spark, stored), bronze, copy)
     assert tuples(repaired, "time_window.start", "avg_latency", "merge_action") == [
         (at(-1), 1.0, "kept"),
         (at(0), 9.0, "replaced"),
@@ -134,10 +137,41 @@ def test_a_repair_rewrites_only_changed_dates_and_only_once(spark, tmp_path):
     ]
     assert day_before and set(tmp_path.glob("window_date=2025-03-17/*")) == day_before
     after_first = set(tmp_path.rglob("*"))
-    upkeep.repair_silver(bronze, copy)
+    upkeep.repair_silver(silver(spark, stored), bronze, copy)
     assert set(tmp_path.rglob("*")) == after_first
 
 
+@pytest.mark.parametrize("first_minute", [-1, -5000], ids=["grown", "with a date gone"])
+def test_a_second_repair_of_a_changed_silver_equals_a_fresh_one(spark, tmp_path, first_minute):
+    again, fresh = Table(str(tmp_path / "again")), Table(str(tmp_path / "fresh"))
+    bronze = frame(spark, "bronze_readings", [reading(at(minute), 9.0) for minute in (1, 2)])
+    upkeep.repair_silver(silver(spark, [window(first_minute), window(0)]), bronze, again)
+    later = silver(spark, [window(-1), window(0), window(1, readings=5), window(-3000)])
+    repaired = upkeep.repair_silver(later, bronze, again)
+    assert_same_rows(repaired, upkeep.repair_silver(later, bronze, fresh))
+    assert repaired.count() == 5
+
+
+def test_the_overview_page_reads_only_published_gold(spark, awkward_dir, tmp_path):
+    database = FolderDatabase(str(tmp_path))
+    queries.publish_serving_tables(spark, awkward_dir, database)
+    published = read_published(spark, database)
+    only_gold = Published(None, published.gold, None, None)
+    panels = dashboard.page(only_gold, "overview", None, "latency")
+    assert_same_rows(panels["headline"], fleet_overview(spark, awkward_dir))
+    with pytest.raises(ValueError, match="unknown metric"):
+        dashboard.page(published, "devices", None, "jitter")
+
+
+@pytest.mark.parametrize(
+    "job", [queries.outlier_detection_job, queries.forecast_alert_job, queries.silver_repair_merge]
+)
+def test_a_job_leaves_no_intermediate_table(spark, awkward_dir, tmp_path, job):
+    before = set(files.child_names(spark, shared_folder(spark)))
+    assert job(spark, awkward_dir, str(tmp_path)).count() > 0
+    assert set(files.child_names(spark, shared_folder(spark))) == before
+
+
 @pytest.mark.parametrize("folder", ["sample_dir", "awkward_dir"])
 def test_compaction_keeps_whole_rows_and_then_has_nothing_to_do(spark, request, tmp_path, folder):
     windows = Dataset(spark, request.getfixturevalue(folder)).silver

@@ -2,28 +2,59 @@
 
 from __future__ import annotations
 
+from inspect import signature
 from pathlib import Path
 
 import pytest
 
 from linkgauge.catalog import named_queries, purpose
 from linkgauge.expected import has_expected_sql
+from tests.build import at
 from tests.compare import assert_same_rows, expected_rows, plan_of, records
 
 QUERIES = named_queries()
 WITH_SQL = [name for name in QUERIES if has_expected_sql(name)]
 WITHOUT_SQL = [name for name in QUERIES if not has_expected_sql(name)]
+# The queries with a second plan for large inputs.
+SWITCHING = [
+    "chart_downsample",
+    "co_failure_groups",
+    "reading_quality",
+    "rolling_latency_baseline",
+    "rule_alerts",
+    "saved_forest_scores",
+    "silver_compaction",
+    "silver_profile",
+    "silver_repair_merge",
+    "watermark_loss_audit",
+]
+
+
+def run(spark, name: str, data_dir: str):
+    """A query that looks at the clock is given the time that its SQL assumes."""
+    clocks = {"as_of", "run_time"} & signature(QUERIES[name]).parameters.keys()
+    return QUERIES[name](spark, data_dir, **dict.fromkeys(clocks, at(11 * 60 + 30)))
 
 
 @pytest.mark.parametrize("name", WITH_SQL)
 @pytest.mark.parametrize("folder", ["sample_dir", "awkward_dir", "empty_dir"])
 def test_query_matches_its_sql_without_a_cross_join(spark, request, folder, name):
     data_dir = request.getfixturevalue(folder)
-    result = QUERIES[name](spark, data_dir)
+    result = run(spark, name, data_dir)
     assert_same_rows(result, expected_rows(name, data_dir))
     assert "Cartesian" not in plan_of(result) and "NestedLoop" not in plan_of(result)
 
 
+@pytest.mark.parametrize("name", SWITCHING)
+def test_the_plan_for_large_inputs_matches_the_sql_too(spark, cluster_paths, awkward_dir, name):
+    assert_same_rows(run(spark, name, awkward_dir), expected_rows(name, awkward_dir))
+
+
+def test_freshness_is_judged_as_of_now_by_default(spark, sample_dir):
+    [status] = records(QUERIES["silver_freshness_check"](spark, sample_dir))
+    assert status["status"] == "stale" and status["age_minutes"] > 24 * 60
+
+
 @pytest.mark.parametrize("name", WITHOUT_SQL)
 def test_query_copes_with_empty_tables(spark, empty_dir, name):
     fixed_rows = {"hourly_refresh": 5, "outlier_cutoff_approx": 4}
