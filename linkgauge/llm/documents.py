@@ -28,7 +28,7 @@ def ref() -> Column:
 
     Only copies of a row share a name, and a name does not depend on where the row is stored.
     """
-    return F.struct(doc_id(), F.xxhash64(doc_id(), text()).alias("tag")).alias("ref")
+    return F.struct(doc_id(), F.xxhash64(doc_id(), text())).cast(REF_TYPE).alias("ref")
 
 
 def in_id_order(name: str = "ref") -> Column:
