@@ -97,3 +97,12 @@ def whole_groups(
         waiting.append(batch[last_group:])
     if waiting:
         yield (ready := pa.concat_batches(waiting)), np.array([0, ready.num_rows])
+
+
+def sliced_groups(
+    batches: Iterable[pa.RecordBatch], key: str, column: str
+) -> Iterator[tuple[pa.RecordBatch, np.ndarray]]:
+    """As ``whole_groups``, with about a megabyte of the given column in a batch."""
+    for batch, offsets in whole_groups(batches, key):
+        for first, stop in slice_bounds(bytes_of(batch[column])[1][offsets]):
+            yield batch[offsets[first] : offsets[stop]], offsets[first : stop + 1] - offsets[first]

@@ -41,7 +41,7 @@ class CorpusStatistics(NamedTuple):
         return documents, terms, self.idf[terms] * counts * (K1 + 1) / (counts + damping[documents])
 
     def leading_terms(self, ids: np.ndarray, offsets: np.ndarray) -> np.ndarray:
-        """The term of greatest weight in each document, none of which is empty; the last on a tie."""
+        """The heaviest term of each document, none of which is empty; the last on a tie."""
         documents, terms, weights = self.weigh(ids, offsets)
         # Floats that are not negative sort like their bits.
         ranked = weights.view(np.int32).astype(np.int64) << 32 | terms

@@ -33,7 +33,8 @@ def edit_similar(one: Column, other: Column, percent: int) -> Column:
     allowed = F.floor(longer.cast("long") * (100 - percent) / 100).cast("int")
 
     def add_chunk(edits: Column, start: Column) -> Column:
-        return edits + F.levenshtein(*(F.substring(side, start, _CHUNK_WORDS) for side in (one, other)))
+        chunks = (F.substring(side, start, _CHUNK_WORDS) for side in (one, other))
+        return edits + F.levenshtein(*chunks)
 
     by_chunks = F.aggregate(F.sequence(F.lit(1), longer, F.lit(_CHUNK_WORDS)), F.lit(0), add_chunk)
     return (

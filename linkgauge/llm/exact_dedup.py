@@ -34,7 +34,7 @@ _UNEVEN_SPACE = r"[\x09-\x0D][\x20\x09-\x0D]*|\x20[\x20\x09-\x0D]+"
 
 
 class Snapshot(NamedTuple):
-    """A batch's ``documents``, the ``index`` (key, ref) of those that stayed, and its ``filters``."""
+    """A batch's ``documents``, the ``index`` (key, ref) of those kept, and its ``filters``."""
 
     documents: DataFrame
     index: DataFrame
@@ -42,7 +42,7 @@ class Snapshot(NamedTuple):
 
     @classmethod
     def write(cls, documents: DataFrame, matched: DataFrame, folder: str) -> Snapshot:
-        """Seal a batch, given its result from ``match_batch``, in a folder that holds no snapshot."""
+        """Seal a batch, given its result from ``match_batch``, in a folder without a snapshot."""
         spark = documents.sparkSession
         stayed = matched.where(F.col("ref") == F.col("keeper"))
         stayed.select("key", "ref").write.parquet(f"{folder}/index")
@@ -73,7 +73,8 @@ class Snapshot(NamedTuple):
         asked = keys.select(F.pmod("key", F.lit(shards * ways)).alias("part"), "key")
         parts = F.sequence("shard", F.col("shard") + shards * (ways - 1), F.lit(shards))
         offered = self.filters.withColumn("part", F.explode(parts))
-        return asked.groupBy("part").cogroup(offered.groupBy("part")).applyInArrow(_pass, "key long")
+        paired = asked.groupBy("part").cogroup(offered.groupBy("part"))
+        return paired.applyInArrow(_pass, "key long")
 
 
 def match_batch(
@@ -97,7 +98,7 @@ def match_batch(
     ]
     repeated = keys.where(F.col("count") > 1)
     doubtful = materialize(_union([rows.select("key") for rows in (repeated, *buckets)]))
-    suspects = materialize(lookup_join(digests.select("key", "ref"), doubtful, ["key"], "left_semi"))
+    suspects = materialize(lookup_join(digests["key", "ref"], doubtful, ["key"], "left_semi"))
     new_texts = materialize(_with_text(batch, suspects))
 
     claims = [new_texts.withColumn("is_new", F.lit(True))]

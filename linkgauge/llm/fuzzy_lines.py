@@ -14,7 +14,7 @@ against one pivot, and only the pairs that this leaves in different groups are c
 from __future__ import annotations
 
 from functools import reduce
-from itertools import combinations
+from itertools import combinations, starmap
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -23,6 +23,7 @@ from linkgauge.llm.documents import fetch_texts, in_id_order, ref, text
 from linkgauge.llm.edit_similarity import edit_similar, spelt
 from linkgauge.operators.components import connected_components
 from linkgauge.operators.joins import lookup_join
+from linkgauge.session import shuffle_partitions
 from linkgauge.sources.scratch import materialize, materialize_alone
 
 TILE_LINES = 512
@@ -76,7 +77,8 @@ def fingerprint_lines(docs: DataFrame, min_key_words: int) -> DataFrame:
     """
     blocks, bounds = range(4), [F.lit(bound).cast("long") for bound in _BLOCK_BOUNDS]
     # The bounds are sorted in with the hashes, and so mark where each block's voters end.
-    marks = [F.lit(0), *(F.array_position("sorted", bound) for bound in bounds), F.size("sorted") + 1]
+    inner_marks = (F.array_position("sorted", bound) for bound in bounds)
+    marks = [F.lit(0), *inner_marks, F.size("sorted") + 1]
 
     def voters(block: int) -> Column:
         return F.slice("sorted", marks[block] + 1, marks[block + 1] - marks[block] - 1)
@@ -97,7 +99,7 @@ def fingerprint_lines(docs: DataFrame, min_key_words: int) -> DataFrame:
             "ref",
             "position",
             F.when(F.size("hashes") > 0, F.xxhash64("hashes")).alias("line"),
-            F.array_compact(F.array(*(key(*pair) for pair in combinations(blocks, 2)))).alias("keys"),
+            F.array_compact(F.array(*starmap(key, combinations(blocks, 2)))).alias("keys"),
         )
     )
 
@@ -128,7 +130,8 @@ def _majority(hashes: Column) -> Column:
         return F.shiftleft(tops.bitwiseAND(lanes), shift)
 
     def in_lanes(width: int) -> Column:
-        return reduce(Column.bitwiseOR, (elected(width, bit) for bit in _VOTING_BITS if bit < width))
+        firsts = (bit for bit in _VOTING_BITS if bit < width)
+        return reduce(Column.bitwiseOR, (elected(width, first) for first in firsts))
 
     return F.when(n < 1 << 6, in_lanes(6)).when(n < 1 << 12, in_lanes(12)).otherwise(in_lanes(30))
 
@@ -145,7 +148,8 @@ def _linked_groups(docs: DataFrame, occurrences: DataFrame, percent: int) -> Dat
         return _verified(materialize(pairs.distinct()), texts, percent)
 
     def groups_of(edges: DataFrame) -> DataFrame:
-        return materialize(connected_components(edges.toDF("node", "other"), []).toDF("line", "root"))
+        components = connected_components(edges.toDF("node", "other"), [])
+        return materialize(components.toDF("line", "root"))
 
     others = members.where(F.col("line") != F.col("other"))
     groups = groups_of(links(others.select("line", "other")))
@@ -181,7 +185,9 @@ def _open_pairs(members: DataFrame, groups: DataFrame) -> DataFrame:
     partners. Both sides are dealt into tiles, which spreads a large bucket over many tasks.
     """
     labelled = materialize(
-        lookup_join(members, groups, ["line"], "left").withColumn("root", F.coalesce("root", "line"))
+        lookup_join(members, groups, ["line"], "left").select(
+            "key", "line", F.coalesce("root", "line").alias("root")
+        )
     )
     size, core = F.sum("count"), F.max(F.struct("count", "root"))
     buckets = materialize(
@@ -213,10 +219,11 @@ def _open_pairs(members: DataFrame, groups: DataFrame) -> DataFrame:
 def _verified(pairs: DataFrame, texts: DataFrame, percent: int) -> DataFrame:
     """The pairs (``line``, ``other``) whose edit similarity is high enough."""
     # Pairs are small but slow to check, so they get more tasks than their bytes would call for.
-    pairs = pairs.repartition(int(pairs.sparkSession.conf.get("spark.sql.shuffle.partitions")), "line")
+    pairs = pairs.repartition(shuffle_partitions(pairs.sparkSession), "line")
     both = lookup_join(pairs, texts.toDF("line", "first"), ["line"])
     both = lookup_join(both, texts.toDF("other", "second"), ["other"])
-    return both.where(edit_similar(F.col("first"), F.col("second"), percent)).select("line", "other")
+    similar = edit_similar(F.col("first"), F.col("second"), percent)
+    return both.where(similar).select("line", "other")
 
 
 def _without_lines(rows: DataFrame) -> DataFrame:

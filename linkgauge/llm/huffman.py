@@ -71,7 +71,7 @@ class CanonicalCode:
         byte_offsets = offsets_of((np.diff(run_starts) + 7) >> 3)
         positions = unpadded[:-1] + np.repeat((8 * byte_offsets - run_starts)[:-1], counts)
 
-        # The codes that start in one 32-bit cell are joined, and what is left over goes to the next.
+        # The codes that start in one 32-bit cell are joined, and what overhangs goes to the next.
         placed = self._words[symbols] >> (positions & 31).view(np.uint64)
         firsts = run_offsets(positions >> 5)[:-1]
         joined, at = np.bitwise_or.reduceat(placed, firsts), positions[firsts] >> 5

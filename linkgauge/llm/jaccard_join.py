@@ -15,7 +15,8 @@ shingle has, it is the one whole sequence. The join loses no link and never list
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -25,18 +26,17 @@ from pyspark.sql import functions as F
 from linkgauge.llm import parity
 from linkgauge.llm.arrays import (
     binary_array,
-    bytes_of,
     list_array,
     numbers_of,
     offsets_of,
-    slice_bounds,
     sliced,
+    sliced_groups,
     whole_groups,
 )
 from linkgauge.llm.documents import REF_TYPE, boxed, doc_id, fetch_texts, ref, text, unboxed
 from linkgauge.llm.words import Words, mix
 from linkgauge.operators.components import connected_components
-from linkgauge.operators.joins import lookup_join
+from linkgauge.operators.joins import attach_group_figures, lookup_join
 from linkgauge.sources.scratch import materialize
 
 # A shard of a group holds about this many documents or shingles, whichever is reached first.
@@ -70,13 +70,32 @@ def drop_near_duplicates(docs: DataFrame, shingle_words: int = 5, percent: int =
     return unboxed(lookup_join(boxed(docs, doc_id()), dropped, ["doc_id"], "left_anti"))
 
 
+def similar_pairs(
+    docs: DataFrame, shingle_words: int = 5, percent: int = 80
+) -> tuple[DataFrame, DataFrame]:
+    """Every link itself: pairs of representatives, and the documents that each stands for.
+
+    Documents with equal sets are represented by their smallest id. Returns the links (``doc_id``,
+    a greater ``other_id``) and the members (``doc_id``, ``representative``) that have an id and a
+    word. Unlike the classes, the links of a group of different near copies grow with its square.
+    """
+    profiles = materialize(_profiles(docs, shingle_words, percent))
+    sets = profiles.where(F.col("ref.doc_id").isNotNull() & (F.col("n_shingles") > 0))
+    equal = ["n_shingles", "digest"]
+    sets = attach_group_figures(sets, sets.groupBy(equal).agg(F.min("ref").alias("first")), equal)
+    members = _group_members(sets.where(F.col("ref") == F.col("first")))
+    tiles = _covering_tiles(members.withColumn("label", F.col("ref.doc_id")))
+    links = _links(docs, tiles, shingle_words, percent, parity.all_links)
+    return (
+        links.select(F.col("other").alias("doc_id"), F.col("node").alias("other_id"))
+        .where("doc_id < other_id")
+        .distinct(),
+        sets.select("ref.doc_id", F.col("first.doc_id").alias("representative")).distinct(),
+    )
+
+
 def _join(docs: DataFrame, width: int, percent: int) -> tuple[DataFrame, DataFrame]:
     """The stored profiles, and the ``root`` of each linked ``doc_id``."""
-    if width < 1 or not 0 < percent <= 100:
-        raise ValueError("a shingle needs a word, and the similarity is from 1 to 100 percent")
-
-    def links(tiles: DataFrame) -> DataFrame:
-        return _verified_links(docs, materialize(_cells(tiles, percent)), width, percent)
 
     def components_of(edges: DataFrame) -> DataFrame:
         return materialize(connected_components(edges, []).withColumnRenamed("node", "doc_id"))
@@ -84,15 +103,19 @@ def _join(docs: DataFrame, width: int, percent: int) -> tuple[DataFrame, DataFra
     profiles = materialize(_profiles(docs, width, percent))
     members = materialize(_group_members(profiles))
     large = materialize(members.groupBy("pivot").agg(_shard_count()).where(F.col("shards") > 1))
-    components = components_of(links(_random_tiles(members, large)))
+    components = components_of(_links(docs, _random_tiles(members, large), width, percent))
     if not large.isEmpty():
-        rest = _covering_tiles(lookup_join(members, large, ["pivot"], "left_semi"), components)
-        components = components_of(links(rest).union(components))
+        rest = lookup_join(members.select("*", "ref.doc_id"), large, ["pivot"], "left_semi")
+        rest = lookup_join(rest, components, ["doc_id"], "left")
+        tiles = _covering_tiles(rest.withColumn("label", F.coalesce("root", "doc_id")))
+        components = components_of(_links(docs, tiles, width, percent).union(components))
     return profiles, components
 
 
 def _profiles(docs: DataFrame, width: int, percent: int) -> DataFrame:
     """One row for each row and size band. The last of a row's bands also has its dense sketch."""
+    if width < 1 or not 0 < percent <= 100:
+        raise ValueError("a shingle needs a word, and the similarity is from 1 to 100 percent")
 
     def profile(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in sliced(batches):
@@ -176,36 +199,32 @@ def _random_tiles(members: DataFrame, large: DataFrame) -> DataFrame:
     return dealt.withColumns({"tile": tile, "label": F.col("ref.doc_id")})
 
 
-def _covering_tiles(members: DataFrame, components: DataFrame) -> DataFrame:
+def _covering_tiles(labelled: DataFrame) -> DataFrame:
     """Tiles of two shards that hold every pair of a group with a member outside its core.
 
-    The core is the group's largest component. Of equal sets in one component, one is enough.
+    Members with one ``label`` are connected, so of their equal sets one is enough. The core is the
+    most frequent label of the group.
     """
-    members = materialize(
-        lookup_join(members.withColumn("doc_id", F.col("ref.doc_id")), components, ["doc_id"], "left")
-        .withColumn("label", F.coalesce("root", "doc_id"))
-        .dropDuplicates(["pivot", "label", "n_shingles", "digest"])
-    )
+    members = materialize(labelled.dropDuplicates(["pivot", "label", "n_shingles", "digest"]))
     classes = members.groupBy("pivot", "label").count()
     cores = classes.groupBy("pivot").agg(F.max(F.struct("count", "label"))["label"].alias("core"))
-    members = lookup_join(members, materialize(cores), ["pivot"])
+    members = attach_group_figures(members, cores, ["pivot"])
     members = members.withColumn("in_core", F.col("label") == F.col("core"))
+    in_core, outer, every = F.col("in_core"), F.col("outer"), F.col("all")
     layouts = (
         members.groupBy("pivot", "in_core")
         .agg(_shard_count())
         .groupBy("pivot")
-        .agg(F.sum(F.when(~F.col("in_core"), F.col("shards"))).alias("outer"), F.sum("shards").alias("all"))
-        .where(F.col("outer") > 0)
+        .agg(F.sum(F.when(~in_core, F.col("shards"))).alias("outer"), F.sum("shards").alias("all"))
+        .where(outer > 0)
     )
     # The shards outside the core are numbered first.
-    outer, every, draw = F.col("outer"), F.col("all"), F.xxhash64("ref")
-    own = F.when(F.col("in_core"), outer + F.pmod(draw, every - outer)).otherwise(F.pmod(draw, outer))
-    partners = F.sequence(F.lit(0), F.when(F.col("in_core"), outer).otherwise(every) - 1)
-    return (
-        lookup_join(members, materialize(layouts), ["pivot"])
-        .withColumn("partner", F.explode(partners))
-        .withColumn("tile", F.xxhash64("pivot", F.least(own, "partner"), F.greatest(own, "partner")))
-    )
+    draw = F.xxhash64("ref")
+    own = F.when(in_core, outer + F.pmod(draw, every - outer)).otherwise(F.pmod(draw, outer))
+    partners = F.sequence(F.lit(0), F.when(in_core, outer).otherwise(every) - 1)
+    tile = F.xxhash64("pivot", F.least(own, "partner"), F.greatest(own, "partner"))
+    members = attach_group_figures(members, layouts, ["pivot"])
+    return members.withColumn("partner", F.explode(partners)).withColumn("tile", tile)
 
 
 def _cells(tiles: DataFrame, percent: int) -> DataFrame:
@@ -228,7 +247,7 @@ def _cells(tiles: DataFrame, percent: int) -> DataFrame:
 
     def find_cells(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch, offsets in whole_groups(batches, "tile"):
-            bounds = ((a, b) for a, b in zip(offsets, offsets[1:]) if b - a > 1)
+            bounds = ((a, b) for a, b in pairwise(offsets) if b - a > 1)
             if cells := [a + group for a, b in bounds for group in groups_in(batch[a:b])]:
                 rows, sizes = np.concatenate(cells), np.array([len(cell) for cell in cells])
                 # Named by its members, a cell that several tiles find is verified once.
@@ -246,10 +265,19 @@ def _cells(tiles: DataFrame, percent: int) -> DataFrame:
     )
 
 
-def _verified_links(docs: DataFrame, cells: DataFrame, width: int, percent: int) -> DataFrame:
-    """Edges (``node``, ``other``) that connect exactly what true links connect in each cell."""
+def _links(
+    docs: DataFrame,
+    tiles: DataFrame,
+    width: int,
+    percent: int,
+    choose: Callable[[np.ndarray, parity.Linked], list[np.ndarray]] = parity.flood,
+) -> DataFrame:
+    """Edges (``node``, ``other``) that connect exactly what true links connect in each tile.
+
+    ``choose`` turns a cell into stars, and each member of a star gets an edge to its first.
+    """
 
-    def groups_in(texts: pa.Array, offsets: np.ndarray) -> Iterator[np.ndarray]:
+    def stars_in(texts: pa.Array, offsets: np.ndarray) -> list[np.ndarray]:
         sets = parity.ranked_shingles(Words(texts, fold_ascii_case=True), width)
         table, sizes = parity.SetTable(sets), sets.sizes
 
@@ -257,21 +285,17 @@ def _verified_links(docs: DataFrame, cells: DataFrame, width: int, percent: int)
             differences = table.differences(one, others)
             return parity.is_similar(sizes[one], sizes[others], differences, percent)
 
-        for start, stop in zip(offsets, offsets[1:]):
-            yield from parity.flood(np.arange(start, stop), linked)
+        return [star for cell in pairwise(offsets) for star in choose(np.arange(*cell), linked)]
 
     def verify(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch, offsets in whole_groups(batches, "cell"):
-            for first, stop in slice_bounds(bytes_of(batch["text"])[1][offsets]):
-                part = batch[offsets[first] : offsets[stop]]
-                ids = part["doc_id"].to_numpy()
-                groups = list(groups_in(part["text"], offsets[first : stop + 1] - offsets[first]))
-                if groups:
-                    leaders = np.concatenate([np.full(len(group), group[0]) for group in groups])
-                    yield pa.record_batch({"node": ids[np.concatenate(groups)], "other": ids[leaders]})
+        for cells, offsets in sliced_groups(batches, "cell", "text"):
+            if stars := stars_in(cells["text"], offsets):
+                ids = cells["doc_id"].to_numpy()
+                centres = np.concatenate([np.full(len(star), star[0]) for star in stars])
+                yield pa.record_batch({"node": ids[np.concatenate(stars)], "other": ids[centres]})
 
     return (
-        fetch_texts(docs, cells)
+        fetch_texts(docs, materialize(_cells(tiles, percent)))
         .select(F.explode("cells").alias("cell"), "ref.doc_id", "text")
         .repartition("cell")
         .sortWithinPartitions("cell", "doc_id")

@@ -47,7 +47,7 @@ class OrdinalModel(NamedTuple):
 def fit(
     rows: SparseRows, ratings: np.ndarray, dimensions: int, epochs: int = 4, l1: float = 4.0
 ) -> OrdinalModel:
-    """Maximise the likelihood less an L1 penalty, which keeps rare words from being learnt by heart.
+    """Maximise the likelihood less an L1 penalty, which keeps rare words from being memorised.
 
     This is Adagrad with dual averaging (Duchi, Hazan and Singer, 2011). The same rows in the same
     order give the same model. With fewer than two grades there is nothing to learn.

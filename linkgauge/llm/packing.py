@@ -86,7 +86,8 @@ def assemble_sequences(pieces: DataFrame) -> DataFrame:
     in_order = F.array_sort(F.collect_list(F.struct("offset", "ids"))).alias("pieces")
     ids = F.aggregate("pieces.ids", F.lit(b""), lambda so_far, more: F.concat(so_far, more))
     sequences = pieces.groupBy("sequence_id").agg(in_order)
-    return sequences.select("sequence_id", ids.alias("ids"), F.col("pieces.offset").alias("offsets"))
+    offsets = F.col("pieces.offset").alias("offsets")
+    return sequences.select("sequence_id", ids.alias("ids"), offsets)
 
 
 def fill_sequences(

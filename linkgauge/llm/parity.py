@@ -24,6 +24,9 @@ from linkgauge.llm.words import Words, mix, rolling_hashes, window_ranks
 # The largest set size of each band. A pair is looked for in the band of its smaller set.
 _BAND_TOPS = np.ceil(8 * 1.5 ** np.arange(50)).astype(np.int64)
 
+# Tells for one node which of some others it is linked with.
+Linked = Callable[[int, np.ndarray], np.ndarray]
+
 
 class Sets(NamedTuple):
     """Sets of integers, one after another."""
@@ -32,7 +35,8 @@ class Sets(NamedTuple):
     sizes: np.ndarray
 
     def take(self, rows: np.ndarray) -> Sets:
-        return Sets(self.members[ranges(offsets_of(self.sizes)[rows], self.sizes[rows])], self.sizes[rows])
+        sizes = self.sizes[rows]
+        return Sets(self.members[ranges(offsets_of(self.sizes)[rows], sizes)], sizes)
 
 
 def hashed_shingles(words: Words, width: int) -> Sets:
@@ -153,7 +157,13 @@ class SetTable:
         return sizes[one] + sizes[others] - 2 * shared
 
 
-def flood(nodes: np.ndarray, linked: Callable[[int, np.ndarray], np.ndarray]) -> list[np.ndarray]:
+def all_links(nodes: np.ndarray, linked: Linked) -> list[np.ndarray]:
+    """Each node but the last, followed by all later nodes that it is linked with."""
+    splits = ((nodes[place], nodes[place + 1 :]) for place in range(len(nodes) - 1))
+    return [np.append(node, later[linked(node, later)]) for node, later in splits]
+
+
+def flood(nodes: np.ndarray, linked: Linked) -> list[np.ndarray]:
     """The connected groups of two or more nodes, each led by the one that is listed first.
 
     A node is compared only with those not reached yet, so a group of copies costs one comparison

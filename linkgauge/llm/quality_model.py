@@ -50,7 +50,8 @@ def fit_quality_model(
     def featurise(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in sliced(batches):
             columns, values, offsets = hashed_features(batch["text"])
-            sparse = {"columns": list_array(columns, offsets), "values": list_array(values, offsets)}
+            columns, values = list_array(columns, offsets), list_array(values, offsets)
+            sparse = {"columns": columns, "values": values}
             labelled = {"draw": batch["draw"], "grade": batch["grade"], "size": np.diff(offsets)}
             yield pa.record_batch(labelled | sparse)
 

@@ -1,4 +1,4 @@
-"""Each corpus operator applied to all ``documents`` of a data folder. Each takes ``(spark, data_dir)``.
+"""Each operator applied to all ``documents`` of a data folder. Each takes ``(spark, data_dir)``.
 
 Where an operator returns texts or ids, the query reports counts and digests of them, by which two
 runs or two engines can be compared.
@@ -31,7 +31,7 @@ TOXIC, JUNK, CLEAN = 0, 1, 2
 
 
 def secret_spans(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The credentials in each document: counts and a digest of the patterns' spans, and all spans."""
+    """Each document's credentials: counts and a digest of the patterns' spans, and all spans."""
 
     def listed(spans: Column) -> Column:
         fields = ("kind", "start", "end")

@@ -99,7 +99,8 @@ def _measure(words: Words, lengths: Sequence[int]) -> dict[str, np.ndarray]:
     owner = words.texts()
     trailing_bytes = np.flatnonzero(words.data & 0xC0 == 0x80)
     in_word = np.searchsorted(words.starts, trailing_bytes, "right") - 1
-    chars_before = offsets_of(words.ends - words.starts - np.bincount(in_word, minlength=len(owner)))
+    extra_bytes = np.bincount(in_word, minlength=len(owner))
+    chars_before = offsets_of(words.ends - words.starts - extra_bytes)
 
     def by_text(first_words: np.ndarray, amounts: np.ndarray | None = None) -> np.ndarray:
         return np.bincount(owner[first_words], amounts, len(words.counts))

@@ -21,15 +21,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from linkgauge.llm.arrays import (
-    bytes_of,
     list_array,
     offsets_of,
     owners,
     ranges,
     run_offsets,
-    slice_bounds,
     sliced,
-    whole_groups,
+    sliced_groups,
 )
 from linkgauge.llm.documents import REF_TYPE, fetch_texts, ref, text
 from linkgauge.llm.words import Words, rolling_hashes, window_ranks
@@ -79,9 +77,7 @@ def _repeated_windows(docs: DataFrame, width: int, minimiser_words: int) -> Data
         return (_pack(batch, width) for batch in sliced(batches))
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch, offsets in whole_groups(batches, "bucket"):
-            for first, stop in slice_bounds(bytes_of(batch["packed"])[1][offsets]):
-                yield _count(batch[offsets[first] : offsets[stop]], width)
+        return (_count(batch, width) for batch, _ in sliced_groups(batches, "bucket", "packed"))
 
     run = f"ref {REF_TYPE}, first long, windows long"
     texts = docs.where(F.col("doc_id").isNotNull()).select(ref(), text())
@@ -147,7 +143,7 @@ def _pack(batch: pa.RecordBatch, width: int) -> pa.RecordBatch:
 
 
 def _count(buckets: pa.RecordBatch, width: int) -> pa.RecordBatch:
-    """The runs of repeated windows, and with a ``digest`` the first occurrences in dealt buckets."""
+    """The runs of repeated windows and, with a ``digest``, first occurrences in dealt buckets."""
     words, windows = Words(buckets["packed"]), buckets["windows"].to_numpy()
     row, at = owners(windows), ranges(words.offsets[:-1], windows)
     ranks = window_ranks(words.codes(), width)[at]
@@ -160,7 +156,7 @@ def _count(buckets: pa.RecordBatch, width: int) -> pa.RecordBatch:
     in_repeats = is_repeat[edges[:-1]]
     runs, lengths = edges[:-1][in_repeats], np.diff(edges)[in_repeats]
     unsettled = np.flatnonzero(~is_repeat & np.asarray(buckets["is_dealt"])[row])
-    spans = zip(words.starts[at[unsettled]].tolist(), words.ends[at[unsettled] + width - 1].tolist())
+    spans = zip(words.starts[at[unsettled]], words.ends[at[unsettled] + width - 1])
     digests = [sha256(words.data[start:end]).digest() for start, end in spans]
     found = np.concatenate([runs, unsettled])
     return pa.record_batch(
@@ -178,7 +174,8 @@ def _cut(batch: pa.RecordBatch, width: int) -> pa.RecordBatch:
     rows = owners(batch["runs"].value_lengths().fill_null(0).to_numpy())
     starts = words.offsets[rows] + runs.field("first").to_numpy()
     ends, size = starts + runs.field("windows").to_numpy() + width - 1, words.offsets[-1]
-    depth = np.cumsum(np.bincount(starts, minlength=size + 1) - np.bincount(ends, minlength=size + 1))
+    opened, closed = (np.bincount(edges, minlength=size + 1) for edges in (starts, ends))
+    depth = np.cumsum(opened - closed)
     is_removed, owner = depth[:-1] > 0, words.texts()
     kept = np.flatnonzero(~is_removed)
     n_kept = np.diff(np.searchsorted(kept, words.offsets))

@@ -83,7 +83,7 @@ class Vocabulary:
 
 
 def tokenize(docs: DataFrame, vocabulary: Vocabulary, end_id: int) -> DataFrame:
-    """``doc_id`` and ``ids`` for every row. Each document ends with ``end_id``, so none is empty."""
+    """``doc_id`` and ``ids`` for every row. Each ends with ``end_id``, so none is empty."""
     if not 0 <= end_id < vocabulary.size:
         raise ValueError(f"the end id {end_id} is not in the vocabulary")
 
@@ -185,7 +185,8 @@ class PieceCache:
         taken, first = np.unique(slots[new], return_index=True)
         new = new[first]
         self._keys[taken], self._counts[taken] = keys[new], counts[new]
-        self._ids[ranges(taken * self.MAX_IDS, counts[new])] = pool[ranges(starts[new], counts[new])]
+        kept = pool[ranges(starts[new], counts[new])]
+        self._ids[ranges(taken * self.MAX_IDS, counts[new])] = kept
         return pool, starts, counts
 
 

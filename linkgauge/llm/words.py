@@ -99,7 +99,7 @@ class Words:
         return self._as_array(np.arange(len(self.starts))).dictionary_encode().indices.to_numpy()
 
     def joined(self, chosen: np.ndarray, counts: np.ndarray) -> pa.Array:
-        """The chosen words with single spaces between them, ``counts[i]`` of them in string ``i``."""
+        """The chosen words joined by single spaces, ``counts[i]`` of them in string ``i``."""
         words = self._as_array(chosen).view(pa.string())
         return pc.binary_join(list_array(words, offsets_of(counts)), " ")
 

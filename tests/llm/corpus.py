@@ -28,7 +28,8 @@ def prose(seed: int, words: int) -> str:
     """Invented words, nearly all different."""
     random = Random(seed)
     syllables = [consonant + vowel for consonant in "bdgklmnprstv" for vowel in "aeiou"]
-    return " ".join("".join(random.choices(syllables, k=random.randint(2, 4))) for _ in range(words))
+    drawn = (random.choices(syllables, k=random.randint(2, 4)) for _ in range(words))
+    return " ".join(map("".join, drawn))
 
 
 def edited(text: str, seed: int, changes: int) -> str:

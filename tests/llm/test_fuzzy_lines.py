@@ -76,7 +76,7 @@ def test_edit_similarity_is_exact_when_chunks_are_tried_first(spark, monkeypatch
             changed[at : at + random.randint(0, 3)] = prose(at, random.randint(0, 3)).split()
         pairs.append((" ".join(words), " ".join(changed) or "x"))
     sides = (spelt(F.transform(F.split(side, " "), lambda w: F.xxhash64(w))) for side in "ab")
-    judged = spark.createDataFrame(pairs, "a string, b string").withColumn("ok", edit_similar(*sides, 85))
+    judged = spark.createDataFrame(pairs, ["a", "b"]).withColumn("ok", edit_similar(*sides, 85))
     assert bag(judged) == Counter((*pair, is_similar(*pair, 85)) for pair in pairs)
 
 
@@ -103,7 +103,8 @@ def test_crowded_buckets_are_covered_by_tiles(spark, cluster_paths, monkeypatch)
 
 
 def test_one_changed_word_nearly_always_leaves_a_shared_key(spark):
-    lines = [prose(n, size) for n, size in enumerate([14, 20, 40, 100] * 25 + [250, 260, 5000, 30_000])]
+    sizes = [14, 20, 40, 100] * 25 + [250, 260, 5000, 30_000]
+    lines = [prose(n, size) for n, size in enumerate(sizes)]
     rows = [(n, f"{line}\n{edited(line, n, 1)}") for n, line in enumerate(lines)]
     keys = Counter()
     for row in records(fingerprint_lines(documents(spark, rows), min_key_words=4)):

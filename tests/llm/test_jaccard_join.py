@@ -10,7 +10,7 @@ import pyarrow as pa
 import pytest
 
 from linkgauge.llm import jaccard_join, parity
-from linkgauge.llm.jaccard_join import drop_near_duplicates, similarity_classes
+from linkgauge.llm.jaccard_join import drop_near_duplicates, similar_pairs, similarity_classes
 from linkgauge.llm.queries import near_duplicate_classes
 from linkgauge.llm.words import Words
 from tests.llm.corpus import bag, documents, edited, odd_rows, prose, roots, words_of
@@ -21,15 +21,18 @@ def shingles(text: str | None, width: int) -> set[tuple]:
     return {tuple(words[at : at + width]) for at in range(max(len(words) - width + 1, bool(words)))}
 
 
-def classes(rows, width: int, percent: int) -> Counter:
-    sets = [(doc_id, shingles(text, width)) for doc_id, text in rows]
-    linkable = [(doc_id, found) for doc_id, found in sets if found and doc_id is not None]
-    root = roots(
+def links(rows, width: int, percent: int) -> list[tuple]:
+    sets = [(doc_id, shingles(text, width)) for doc_id, text in rows if doc_id is not None]
+    return [
         (one, other)
-        for (one, a), (other, b) in combinations(linkable, 2)
-        if 100 * (shared := len(a & b)) >= percent * (len(a) + len(b) - shared)
-    )
-    return Counter((doc_id, len(found), root.get(doc_id, doc_id)) for doc_id, found in sets)
+        for (one, a), (other, b) in combinations(sets, 2)
+        if (shared := len(a & b)) and 100 * shared >= percent * (len(a) + len(b) - shared)
+    ]
+
+
+def classes(rows, width: int, percent: int) -> Counter:
+    root = roots(links(rows, width, percent))
+    return Counter((n, len(shingles(text, width)), root.get(n, n)) for n, text in rows)
 
 
 def around_the_threshold() -> list[tuple]:
@@ -61,6 +64,16 @@ def test_large_loose_groups_are_covered_by_tiles(spark, cluster_paths, monkeypat
     assert bag(similarity_classes(documents(spark, rows), 4, 85)) == expected
 
 
+def test_every_link_between_different_texts_can_be_listed(spark, monkeypatch):
+    monkeypatch.setattr(jaccard_join, "SHARD_DOCUMENTS", 10)
+    distinct = [(n, edited(prose(n % 2, 150), n, 1 + n % 3)) for n in range(80)]
+    copies = [(100 + n, distinct[n % 5][1].upper()) for n in range(20)]
+    docs = documents(spark, [*distinct, *copies, (None, distinct[0][1]), (200, None)])
+    pairs, members = similar_pairs(docs, 4, 85)
+    assert bag(pairs) == Counter(links(distinct, 4, 85))
+    assert bag(members) == Counter((n, n % 5 if n >= 100 else n) for n, _ in distinct + copies)
+
+
 def test_sketch_distances_are_tight_lower_bounds():
     texts = [edited(prose(1, size), size, 12) for size in range(240, 280)]
     sets = parity.hashed_shingles(Words(pa.array(texts)), 4)

@@ -70,7 +70,8 @@ def test_every_id_of_odd_rows_is_packed_once(spark, word_bpe):
 
 def test_sequences_keep_to_one_topic_however_the_table_is_split(spark, word_bpe):
     random = Random(2)
-    docs = documents(spark, [(n, " ".join(random.choices(TOPICS[n % 3], k=12))) for n in range(300)])
+    texts = (" ".join(random.choices(TOPICS[n % 3], k=12)) for n in range(300))
+    docs = documents(spark, enumerate(texts))
     pieces = pack_by_retrieval(docs, word_bpe, 2, 64)
     sequences = sequences_of(records(pieces), 64)
     mixed = [held for held in sequences.values() if len({p["doc_id"] % 3 for p in held}) > 1]
@@ -83,7 +84,7 @@ def test_sequences_keep_to_one_topic_however_the_table_is_split(spark, word_bpe)
 def test_the_sample_is_packed_whole(spark, sample_dir, sample_rows):
     pieces = records(packed_sequences(spark, sample_dir))
     sequences_of(pieces, 4096)
-    ids = {doc_id: np.array([*library_ids(WORD_BPE, text), 2], "<u4") for doc_id, text in sample_rows}
+    ids = {n: np.array([*library_ids(WORD_BPE, text), 2], "<u4") for n, text in sample_rows}
     done = dict.fromkeys(ids, 0)
     for piece in sorted(pieces, key=lambda piece: piece["start"]):
         doc_id, start = piece["doc_id"], piece["start"]

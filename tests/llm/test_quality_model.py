@@ -29,7 +29,8 @@ def test_gradients_are_those_of_the_likelihood():
         below = 1 / (1 + np.exp(at[:5, None] - np.array([-np.inf, *at[5:], np.inf])))
         return np.log(np.diff(below)[np.arange(5), level]).sum()
 
-    slopes = [(likelihood(point + step) - likelihood(point - step)) / 2e-6 for step in 1e-6 * np.eye(8)]
+    steps = 1e-6 * np.eye(8)
+    slopes = [(likelihood(point + step) - likelihood(point - step)) / 2e-6 for step in steps]
     found = np.concatenate(ordinal.gradients(point[:5], point[5:], level))
     assert found == pytest.approx(slopes, abs=1e-6)
 

@@ -40,12 +40,12 @@ def test_passages_of_fifty_words_go_and_shorter_ones_stay(spark):
     for size in (49, 50, 51, 300):
         passage = prose(size, size)
         rows += [(size, f"{prose(1, 3)} {passage} x"), (1000 + size, passage.replace(" ", "\n \t"))]
-    rows += [(1, "same " * 500), (2, "same " * 60), (3, "SAME " * 60), (4, (prose(7, 60) + " ") * 2)]
+    rows += enumerate(["same " * 500, "same " * 60, "SAME " * 60, (prose(7, 60) + " ") * 2], 1)
     assert bag(remove_repeated_passages(documents(spark, rows)), *COLUMNS) == cleaned(rows, 50)
 
 
 @pytest.mark.parametrize(("width", "minimiser"), [(9, 2), (8, 8)])
-def test_crowded_buckets_are_dealt_without_loss(spark, cluster_paths, monkeypatch, width, minimiser):
+def test_crowded_buckets_lose_no_window(spark, cluster_paths, monkeypatch, width, minimiser):
     monkeypatch.setattr(substring_dedup, "BUCKET_STRETCHES", 4)
     random = Random(width)
     rows = [(n, " ".join(random.choices(["a", "é"], k=random.randint(0, 40)))) for n in range(80)]
@@ -56,7 +56,8 @@ def test_crowded_buckets_are_dealt_without_loss(spark, cluster_paths, monkeypatc
 def test_removed_ranges_are_merged(spark):
     rows = [(1, "a b c x c d e"), (2, "z a b c d e y a b c")]
     result = records(remove_repeated_passages(documents(spark, rows), 3, 2).orderBy("doc_id"))
-    assert [row["removed"] for row in result] == [[], [{"start": 1, "end": 6}, {"start": 7, "end": 10}]]
+    merged = [{"start": 1, "end": 6}, {"start": 7, "end": 10}]
+    assert [row["removed"] for row in result] == [[], merged]
 
 
 def test_the_sample_matches_its_sql(spark, sample_dir):

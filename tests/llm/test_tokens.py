@@ -51,7 +51,8 @@ def test_cutting_and_remembering_pieces_changes_no_id(spark, name):
     vocabulary, texts = Vocabulary(spark, tokenizer_file(name)), awkward_texts(8000)
     assert vocabulary.splits_at_words
     for _ in range(2):
-        assert as_lists(*vocabulary.encode(pa.array(texts))) == [library_ids(name, t) for t in texts]
+        found = as_lists(*vocabulary.encode(pa.array(texts)))
+        assert found == [library_ids(name, text) for text in texts]
 
 
 def test_an_unknown_kind_of_tokenizer_gets_whole_texts(spark, tmp_path):
@@ -80,7 +81,7 @@ def test_any_merge_table_is_followed_even_with_unreachable_tokens(seed):
         if (token := "".join(pair)) not in tokens and len(token) < 7:
             tokens.append(token)
             merges.append(pair)
-    splitter = {"type": "ByteLevel", "add_prefix_space": False, "trim_offsets": True, "use_regex": True}
+    splitter = spec_of(BYTE_BPE)["pre_tokenizer"]
     model = {"type": "BPE", "vocab": {token: n for n, token in enumerate(tokens)}, "merges": merges}
     spec = {"added_tokens": [], "normalizer": None, "pre_tokenizer": splitter, "model": model}
     texts = ["".join(random.choices("ab", k=length)) for length in range(200)]
