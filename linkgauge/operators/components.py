@@ -9,10 +9,10 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from linkgauge.operators.joins import attach_group_figures
+from linkgauge.operators import joins
 from linkgauge.sources.scratch import materialize
 
 
@@ -26,46 +26,56 @@ def connected_components(edges: DataFrame, keys: Sequence[str]) -> DataFrame:
     edges = edges.where(node != other).select(
         *keys, F.greatest(node, other).alias("node"), F.least(node, other).alias("other")
     )
-    edges = materialize(edges.distinct())
-    while not _only_stars(edges, keys):
-        edges = materialize(_small_star(_large_star(edges, keys), keys).distinct())
+    while True:
+        edges = materialize(edges.distinct())
+        unsettled, has_hub = _inspect(edges, keys)
+        if not unsettled:
+            break
+        edges = _small_star(_large_star(edges, keys, has_hub), keys, has_hub)
     leaves = edges.select(*keys, node, other.alias("root"))
     return leaves.unionByName(leaves.withColumn("node", F.col("root")).distinct())
 
 
 def _both_ways(edges: DataFrame, keys: Sequence[str]) -> DataFrame:
-    flipped = edges.select(*keys, F.col("other").alias("node"), F.col("node").alias("other"))
-    return edges.unionByName(flipped)
+    flipped = F.struct(F.col("other").alias("node"), F.col("node").alias("other"))
+    return edges.select(*keys, F.inline(F.array(F.struct("node", "other"), flipped)))
 
 
-def _only_stars(edges: DataFrame, keys: Sequence[str]) -> bool:
-    """Whether each node that has a smaller neighbour has no other neighbour."""
+def _inspect(edges: DataFrame, keys: Sequence[str]) -> tuple[bool, bool]:
+    """Whether a node has a smaller neighbour and another, and whether one is a hub."""
+    degree = F.col("degree")
     return (
         _both_ways(edges, keys)
         .groupBy(*keys, "node")
-        .agg(((F.count("*") > 1) & F.bool_or(F.col("other") < F.col("node"))).alias("unsettled"))
-        .where("unsettled")
-        .isEmpty()
+        .agg(F.count("*").alias("degree"), F.bool_or(F.col("other") < F.col("node")).alias("inner"))
+        .agg(F.bool_or((degree > 1) & F.col("inner")), F.max(degree) > joins.MAX_ROWS_PER_KEY)
+        .first()
     )
 
 
-def _with_least_neighbour(edges: DataFrame, keys: Sequence[str]) -> DataFrame:
-    least = edges.groupBy(*keys, "node").agg(F.least(F.min("other"), F.col("node")).alias("least"))
-    return attach_group_figures(edges, least, [*keys, "node"])
+def _with_least_neighbour(edges: DataFrame, keys: Sequence[str], has_hub: bool) -> DataFrame:
+    """A window takes one shuffle but gathers each node's edges, so a hub calls for a join."""
+    node, least = [*keys, "node"], F.min("other")
+    if has_hub:
+        figures = edges.groupBy(node).agg(least.alias("least"))
+        edges = joins.attach_group_figures(edges, figures, node)
+    else:
+        edges = edges.withColumn("least", least.over(Window.partitionBy(node)))
+    return edges.withColumn("least", F.least("least", "node"))
 
 
-def _large_star(edges: DataFrame, keys: Sequence[str]) -> DataFrame:
+def _large_star(edges: DataFrame, keys: Sequence[str], has_hub: bool) -> DataFrame:
     """Link each node's larger neighbours to the least node around it."""
     return (
-        _with_least_neighbour(_both_ways(edges, keys), keys)
+        _with_least_neighbour(_both_ways(edges, keys), keys, has_hub)
         .where(F.col("other") > F.col("node"))
         .select(*keys, F.col("other").alias("node"), F.col("least").alias("other"))
     )
 
 
-def _small_star(edges: DataFrame, keys: Sequence[str]) -> DataFrame:
+def _small_star(edges: DataFrame, keys: Sequence[str], has_hub: bool) -> DataFrame:
     """Link each node and its smaller neighbours to the least of them."""
     moved = F.when(F.col("other") == F.col("least"), F.col("node")).otherwise(F.col("other"))
-    return _with_least_neighbour(edges, keys).select(
+    return _with_least_neighbour(edges, keys, has_hub).select(
         *keys, moved.alias("node"), F.col("least").alias("other")
     )

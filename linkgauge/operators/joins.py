@@ -64,12 +64,20 @@ def lookup_join(
     """Join rows whose keys may be hot to a stored table that has few rows for each key.
 
     Null keys match, and ``how`` is inner, left, left_semi or left_anti. The table is broadcast if
-    it is small. Otherwise the rows of each hot key are dealt over several tasks and the table's
-    rows for that key are copied to each of them.
+    it is small, and otherwise this is a :func:`salted_join`.
     """
     if fits_broadcast(table):
         return null_safe_join(rows, F.broadcast(table), keys, how)
+    return salted_join(rows, table, keys, how)
 
+
+def salted_join(
+    rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "inner"
+) -> DataFrame:
+    """A shuffled join that deals the rows of each hot key over several tasks.
+
+    The rows' keys are counted first. The table's rows for a hot key are copied to each task.
+    """
     # Hot keys are known by their hashes, so this broadcast is bounded in bytes as well as in rows.
     key_hash = F.xxhash64(*keys)
     hot = materialize(

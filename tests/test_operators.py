@@ -168,7 +168,9 @@ def test_moving_frames_see_the_neighbouring_days(spark):
     assert_same_rows(with_moving_frames(minutes, ["key"], total, back=30, ahead=20), whole)
 
 
-def test_components_of_chains_stars_and_random_graphs(spark):
+@pytest.mark.parametrize("hub_degree", [100_000, 3])
+def test_components_of_chains_stars_and_random_graphs(spark, monkeypatch, hub_degree):
+    monkeypatch.setattr(joins, "MAX_ROWS_PER_KEY", hub_degree)
     random = Random(4)
     chain = random.sample(range(150), 150)
     graphs = {
