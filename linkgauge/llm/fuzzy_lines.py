@@ -22,8 +22,7 @@ from pyspark.sql import functions as F
 from linkgauge.llm.documents import fetch_texts, in_id_order, ref, text
 from linkgauge.llm.edit_similarity import edit_similar, spelt
 from linkgauge.operators.components import connected_components
-from linkgauge.operators.joins import lookup_join
-from linkgauge.session import shuffle_partitions
+from linkgauge.operators.joins import lookup_join, salted_join
 from linkgauge.sources.scratch import materialize, materialize_alone
 
 TILE_LINES = 512
@@ -218,10 +217,8 @@ def _open_pairs(members: DataFrame, groups: DataFrame) -> DataFrame:
 
 def _verified(pairs: DataFrame, texts: DataFrame, percent: int) -> DataFrame:
     """The pairs (``line``, ``other``) whose edit similarity is high enough."""
-    # Pairs are small but slow to check, so they get more tasks than their bytes would call for.
-    pairs = pairs.repartition(shuffle_partitions(pairs.sparkSession), "line")
-    both = lookup_join(pairs, texts.toDF("line", "first"), ["line"])
-    both = lookup_join(both, texts.toDF("other", "second"), ["other"])
+    both = salted_join(pairs, texts.toDF("line", "first"), ["line"])
+    both = salted_join(materialize(both), texts.toDF("other", "second"), ["other"])
     similar = edit_similar(F.col("first"), F.col("second"), percent)
     return both.where(similar).select("line", "other")
 
