@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 
 from linkgauge.llm.documents import boxed, doc_id, fetch_texts, in_id_order, ref, text, unboxed
 from linkgauge.llm.fuse import FuseFilter
-from linkgauge.operators.joins import lookup_join
+from linkgauge.operators.joins import lookup_join, salted_join
 from linkgauge.sources.scratch import materialize, new_folder
 
 KEYS_PER_SHARD = 1 << 20
@@ -106,7 +106,7 @@ def match_batch(
         claims.append(_with_text(snapshot.documents, bucket).withColumn("is_new", F.lit(False)))
     earliest = F.min(F.struct("is_new", in_id_order().alias("place")))["place"]["ref"]
     keepers = materialize(_union(claims).groupBy("key", "text").agg(earliest.alias("keeper")))
-    copies = lookup_join(new_texts, keepers, ["key", "text"]).select("ref", "keeper")
+    copies = salted_join(new_texts, keepers, ["key", "text"]).select("ref", "keeper")
     copies = materialize(copies.where(F.col("ref") != F.col("keeper")))
     matched = lookup_join(digests, copies, ["ref"], "left")
     return matched.withColumn("keeper", F.coalesce("keeper", "ref"))
