@@ -31,7 +31,7 @@ from linkgauge.llm.arrays import (
 )
 from linkgauge.llm.documents import REF_TYPE, fetch_texts, ref, text
 from linkgauge.llm.words import Words, rolling_hashes, window_ranks
-from linkgauge.operators.joins import lookup_join
+from linkgauge.operators.joins import lookup_join, salted_join
 from linkgauge.sources.scratch import materialize, materialize_alone
 
 BUCKET_STRETCHES = 2000
@@ -93,7 +93,7 @@ def _repeated_windows(docs: DataFrame, width: int, minimiser_words: int) -> Data
     )
     bucket = F.xxhash64("minimiser", F.pmod(F.xxhash64("ref", "first"), "ways")).alias("bucket")
     route = F.struct("first", "windows", bucket, (F.col("ways") > 1).alias("is_dealt"))
-    travelling = lookup_join(stretches, shared, ["minimiser"])
+    travelling = salted_join(stretches, shared, ["minimiser"])
     routes = materialize(travelling.groupBy("ref").agg(F.collect_set(route).alias("routes")))
     counted = materialize(
         fetch_texts(docs, routes)
@@ -107,7 +107,7 @@ def _repeated_windows(docs: DataFrame, width: int, minimiser_words: int) -> Data
         F.min("ref.doc_id").alias("least"), F.max("ref.doc_id").alias("greatest")
     )
     holders = materialize(holders.where(F.col("least") < F.col("greatest")))
-    later = lookup_join(unsettled, holders, ["digest"]).where(F.col("ref.doc_id") > F.col("least"))
+    later = salted_join(unsettled, holders, ["digest"]).where(F.col("ref.doc_id") > F.col("least"))
     return counted.where(F.col("digest").isNull()).unionByName(later.select(counted.columns))
 
 
