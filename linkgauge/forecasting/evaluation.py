@@ -29,8 +29,7 @@ def backtest(silver: DataFrame, held_out_minutes: int = HORIZON_MINUTES) -> Data
     """
     rows = silver.where(present("device_id"))
     splits = rows.groupBy("device_id").agg(
-        (F.max(minute_number(WINDOW_START)) - held_out_minutes).alias("split"),
-        F.count("*").alias("rows"),
+        (F.max(minute_number(WINDOW_START)) - held_out_minutes).alias("split")
     )
     rows = attach_group_figures(rows, splits, ["device_id"])
     trains = minute_number(WINDOW_START) <= F.col("split")
@@ -38,9 +37,8 @@ def backtest(silver: DataFrame, held_out_minutes: int = HORIZON_MINUTES) -> Data
     models = (
         additive.fit_models(rows.where(trains))
         .where(F.col("point_count") >= MIN_HISTORY_ROWS)
-        .join(splits, "device_id")
         .withColumn("model", additive.forecast_terms())
-        .select("device_id", "metric", "rows", "point_count", "mean_value", "model")
+        .select("device_id", "metric", "point_count", "mean_value", "model")
     )
     actual, predicted = F.col("actual"), additive.predict(F.col("model"), F.col("minute"))
     held_out = (

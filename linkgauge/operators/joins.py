@@ -37,10 +37,19 @@ def salt(rows: DataFrame, ways: Column | int) -> Column:
 
 def has_hot_key(rows: DataFrame, keys: Sequence[str]) -> Column:
     """Whether a sample shows the row's key to be among the 10,000 that most overload a task."""
-    rate, key_hash = min(20 / MAX_ROWS_PER_KEY, 1.0), F.xxhash64(*keys)
-    counts = rows.sample(rate, seed=0).groupBy(key_hash).count()
-    hot = counts.where(F.col("count") > rate * MAX_ROWS_PER_KEY).orderBy(F.desc("count"))
-    return key_hash.isin([key for key, _ in hot.take(10_000)])
+    return F.xxhash64(*keys).isin([key for key, _ in _hot_keys(rows, keys).take(10_000)])
+
+
+def _hot_keys(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The hash of each hot key and the tasks it needs, hottest first, as a small sample shows."""
+    rate = min(100 / MAX_ROWS_PER_KEY, 1.0)
+    return (
+        rows.sample(rate, seed=0)
+        .groupBy(F.xxhash64(*keys).alias("_hot_key"))
+        .agg(F.ceil(F.count("*") / (rate * MAX_ROWS_PER_KEY)).alias("_ways"))
+        .where(F.col("_ways") > 1)
+        .orderBy(F.desc("_ways"))
+    )
 
 
 def broadcast_bytes(rows: DataFrame) -> Column:
@@ -76,17 +85,12 @@ def salted_join(
 ) -> DataFrame:
     """A shuffled join that deals the rows of each hot key over several tasks.
 
-    The rows' keys are counted first. The table's rows for a hot key are copied to each task.
+    The table's rows for a hot key are copied to each of its tasks. A sample decides which keys are
+    hot, and has no bearing on the result.
     """
     # Hot keys are known by their hashes, so this broadcast is bounded in bytes as well as in rows.
     key_hash = F.xxhash64(*keys)
-    hot = materialize(
-        rows.groupBy(key_hash.alias("_hot_key"))
-        .agg(F.ceil(F.count("*") / MAX_ROWS_PER_KEY).alias("_ways"))
-        .where(F.col("_ways") > 1)
-        .orderBy(F.desc("_ways"))
-        .limit(MAX_HOT_KEYS)
-    )
+    hot = materialize(_hot_keys(rows, keys).limit(MAX_HOT_KEYS))
     ways = F.coalesce("_ways", F.lit(1))
 
     def dealt(side: DataFrame, way: Column) -> DataFrame:

@@ -136,12 +136,12 @@ def co_failing_devices(
         .where(F.col("length") >= min_minutes)
         .select(*episode, F.col("device_id").alias("node"))
     )
-    hubs = outages.groupBy(*episode).agg(F.min("node").alias("other"), F.count("*").alias("size"))
-    links = attach_group_figures(outages, hubs, episode, "size")
+    hubs = outages.groupBy(*episode).agg(F.min("node").alias("other"))
+    links = attach_group_figures(outages, hubs, episode)
     members = connected_components(links, ["client_id"])
 
     group = ["client_id", "root"]
     sizes = members.groupBy(*group).agg(F.count("*").alias("group_size"))
-    return attach_group_figures(members, sizes, group, "group_size").select(
+    return attach_group_figures(members, sizes, group).select(
         "client_id", F.col("node").alias("device_id"), F.col("root").alias("group_id"), "group_size"
     )

@@ -172,7 +172,7 @@ def _newest_minute_before(arrivals: DataFrame) -> DataFrame:
     """
     batches = (
         arrivals.groupBy("batch")
-        .agg(F.max("minute").alias("newest"), F.count("*").alias("readings"))
+        .agg(F.max("minute").alias("newest"))
         .withColumn("day", slot_number("batch", DAY))
     )
     days = batches.groupBy("day").agg(F.max("newest").alias("newest"))
@@ -183,4 +183,4 @@ def _newest_minute_before(arrivals: DataFrame) -> DataFrame:
     )
     newest = F.greatest(F.array_max(earlier_days), F.max("newest").over(earlier_today))
     with_days = batches.withColumn("days", all_days)
-    return with_days.select("batch", "readings", newest.alias("newest_before"))
+    return with_days.select("batch", newest.alias("newest_before"))

@@ -9,7 +9,7 @@ from linkgauge.functions.numeric import finite, is_finite, present, round_half_e
 from linkgauge.functions.time import minute_start
 from linkgauge.layers.silver import WINDOW_START, window_minute
 from linkgauge.operators.frames import with_moving_frames
-from linkgauge.operators.joins import attach_group_figures
+from linkgauge.operators.joins import attach_group_figures, salted_join
 from linkgauge.operators.numbering import number_rows
 from linkgauge.reports.selection import chosen_column
 from linkgauge.schema import MEAN_COLUMNS
@@ -85,7 +85,6 @@ def downsample_latency(silver: DataFrame, max_points: int = 100) -> DataFrame:
     spans = rows.groupBy("device_id").agg(
         F.min("minute").alias("origin"),
         F.ceil((F.max("minute") - F.min("minute") + 1) / max_points).alias("bucket_minutes"),
-        F.count("*").alias("rows"),
     )
     into_bucket = F.pmod(F.col("minute") - F.col("origin"), "bucket_minutes")
     bucket_start = minute_start(F.col("minute") - into_bucket).alias("bucket_start")
@@ -120,10 +119,10 @@ def latency_baselines(
         ["device_id"],
         lambda in_order: _pooled_moments(in_order.rangeBetween(-minutes_back, -1)),
         back=minutes_back,
-    ).drop("mean", "scatter")
+    ).drop("weight", "mean", "scatter")
     excess = F.col("avg_latency") - (F.col("baseline_mean") + deviations * F.col("baseline_stddev"))
     is_spike = (F.col("baseline_count") >= min_rows) & (excess > _SPIKE_TOLERANCE)
-    return attach_group_figures(rows, baselines, ["device_id", "minute"]).select(
+    return salted_join(rows, baselines, ["device_id", "minute"]).select(
         "device_id",
         minute_start("minute").alias("window_start"),
         "avg_latency",
