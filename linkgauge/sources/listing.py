@@ -24,7 +24,7 @@ def folder_listing(spark: SparkSession, folder: str, layer: str, key_prefix: str
     """Every file under the folder, keyed by ``key_prefix`` and its path; none if it is absent.
 
     Spark's file sources skip empty files and commit logs, which are signs of life too. So tasks
-    ask the store through Arrow, one level of folders at a time, and no entry reaches the driver.
+    ask the store through Arrow, one level of folders at a time, and store what they find.
     On an object store the executors need its credentials in their environment.
     """
     entries = spark.createDataFrame([], from_arrow_schema(_ENTRY)).limit(0)
