@@ -85,7 +85,8 @@ def block_keys(sets: Sets, bands: np.ndarray, percent: int) -> tuple[Sets, np.nd
     blocks say nothing, so they must come last in that order: their keys are negative, and they are
     left out at once if the set has enough others.
     """
-    blocks = (max_difference(_BAND_TOPS[bands], percent) + 1) * 6 // 5 + 8
+    tops = _BAND_TOPS[bands]
+    blocks = (max_difference(tops, percent) + 1) * 6 // 5 + 8
     starts, owner = offsets_of(blocks), owners(blocks)
     scaled = (sets.members >> np.uint64(33)).view(np.int64) * np.repeat(blocks, sets.sizes)
     parity = np.zeros(starts[-1], np.uint64)
@@ -93,7 +94,7 @@ def block_keys(sets: Sets, bands: np.ndarray, percent: int) -> tuple[Sets, np.nd
     keys = (mix(parity + mix(ranges(bands << 40, blocks))) >> np.uint64(1)).view(np.int64)
 
     filled = parity != 0
-    needed = np.where(sets.sizes > 0, max_difference(sets.sizes, percent) + 1, 0)
+    needed = np.where(sets.sizes > 0, max_difference(np.minimum(sets.sizes, tops), percent) + 1, 0)
     used = filled | (np.bincount(owner[filled], minlength=len(blocks)) < needed)[owner]
     counts = np.bincount(owner[used], minlength=len(blocks))
     return Sets(np.where(filled, keys, ~keys)[used], counts), counts - needed
