@@ -118,13 +118,12 @@ def match_corpus(docs: DataFrame, batches: int = 2, key_bits: int = 64) -> DataF
     Earlier batches have the smaller ids, so the result does not depend on their number.
     """
     least, greatest = (bound or 0 for bound in docs.agg(F.min(doc_id()), F.max(doc_id())).first())
-    number = F.lit(0)
-    for step in range(1, batches):
-        later = doc_id() > least + (greatest - least) * step // batches
-        number += F.coalesce(later, F.lit(True)).cast("int")
+    edges = [least + (greatest - least) * step // batches for step in range(batches)]
+    after = [F.lit(True), *((doc_id() > edge) | doc_id().isNull() for edge in edges[1:])]
+    up_to = [*(doc_id() <= edge for edge in edges[1:]), F.lit(True)]
     snapshots, results = [], []
     for step in range(batches):
-        batch = docs.where(number == step)
+        batch = docs.where(after[step] & up_to[step])
         results.append(match_batch(batch, snapshots, key_bits))
         if step + 1 < batches:
             folder = new_folder(docs.sparkSession, "snapshot")
