@@ -12,7 +12,7 @@ from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 
-from linkgauge.functions.time import HOUR, slot_number
+from linkgauge.functions.time import slot_number
 from linkgauge.layers.bronze import parse_messages
 from linkgauge.layers.gold import client_summary
 from linkgauge.layers.silver import with_window_bounds
@@ -202,7 +202,6 @@ def stream_silent_devices(
     """Every period of over five minutes in which a device sent nothing, ongoing ones included."""
     lake = Lake.at(spark, output)
     table = lake.table("quiet-periods")
-    arrivals = Dataset(spark, data_dir, streaming=True).readings.select("device_id", "arrived_at")
-    for stream in deliveries(arrivals, slot_number("arrived_at", HOUR), lake, "arrivals"):
-        silence.watch_for_silence(stream, table, _backlog_job(lake))
+    readings = Dataset(spark, data_dir, streaming=True).readings
+    silence.watch_for_silence(readings, table, _backlog_job(lake))
     return silence.read_silences(spark, table)
