@@ -67,10 +67,12 @@ def decode_reading(payload: Column | str) -> Column:
     )
 
     def opened(pair: Column) -> Column:
-        values = {name: F.get(pair, 0)[name] for name, _, _ in WIRE_FIELDS}
+        message, closing = F.get(pair, 0), F.get(pair, 1)
+        sealed = (F.size(pair) == 2) & (closing["timestamp"] == seal)
+        values = {name: message[name] for name, _, _ in WIRE_FIELDS}
         values |= {name: F.coalesce(_unquoted_id(raw, name), values[name]) for name in _ID_FIELDS}
         reading = F.struct(*(values[name].alias(column) for name, column, _ in WIRE_FIELDS))
-        return F.when((F.size(pair) == 2) & (F.get(pair, 1)["timestamp"] == seal), reading)
+        return F.when(sealed & message.isNotNull(), reading)
 
     # The lambda names the parsed value, so that reading several of its fields parses only once.
     return F.transform(F.array(envelope), opened)[0]
