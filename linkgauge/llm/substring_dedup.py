@@ -53,8 +53,13 @@ def remove_repeated_passages(
         raise ValueError("a minimiser has at least one word and at most those of a window")
 
     def runs_by_row() -> DataFrame:
-        runs = F.collect_list(F.struct("first", "windows")).alias("runs")
-        return _repeated_windows(docs, window_words, minimiser_words).groupBy("ref").agg(runs)
+        """Runs never overlap, and where one ends at the start of the next, both edges go."""
+        runs = _repeated_windows(docs, window_words, minimiser_words)
+        firsts, stops = F.collect_list("first"), F.collect_list(F.col("first") + F.col("windows"))
+        return runs.groupBy("ref").agg(
+            F.array_except(firsts, stops).alias("firsts"),
+            F.array_except(stops, firsts).alias("stops"),
+        )
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         return (_cut(batch, window_words) for batch in sliced(batches))
@@ -170,10 +175,10 @@ def _count(buckets: pa.RecordBatch, width: int) -> pa.RecordBatch:
 
 
 def _cut(batch: pa.RecordBatch, width: int) -> pa.RecordBatch:
-    words, runs = Words(batch["text"]), batch["runs"].flatten()
-    rows = owners(batch["runs"].value_lengths().fill_null(0).to_numpy())
-    starts = words.offsets[rows] + runs.field("first").to_numpy()
-    ends, size = starts + runs.field("windows").to_numpy() + width - 1, words.offsets[-1]
+    words = Words(batch["text"])
+    base = np.repeat(words.offsets[:-1], batch["firsts"].value_lengths().fill_null(0).to_numpy())
+    starts, size = base + batch["firsts"].flatten().to_numpy(), words.offsets[-1]
+    ends = base + batch["stops"].flatten().to_numpy() + width - 1
     opened, closed = (np.bincount(edges, minlength=size + 1) for edges in (starts, ends))
     depth = np.cumsum(opened - closed)
     is_removed, owner = depth[:-1] > 0, words.texts()
