@@ -24,7 +24,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from tokenizers.pre_tokenizers import ByteLevel
 
-from linkgauge.llm.arrays import binary_array, bytes_of, numbers_of, slices
+from linkgauge.llm.arrays import binary_array, bytes_of, numbers_of, sliced, slices
 from linkgauge.llm.documents import doc_id, text
 from linkgauge.llm.tokens import PieceCache, Vocabulary, flatten, splits_at_words
 
@@ -32,22 +32,27 @@ from linkgauge.llm.tokens import PieceCache, Vocabulary, flatten, splits_at_word
 _PRINTABLE_BYTES = (*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100))
 
 
-def encode_documents(docs: DataFrame, vocabulary: Vocabulary) -> DataFrame:
+def encode_documents(docs: DataFrame, vocabulary: Vocabulary, decode: bool = False) -> DataFrame:
     """``doc_id`` and ``ids`` for every row, whatever its id, repeated rows included.
 
     The ids are little-endian unsigned 32-bit integers. No special token is added, but the string of
-    one in a text becomes its id. A null or empty text has no ids.
+    one in a text becomes its id. A null or empty text has no ids. With ``decode``, the same pass
+    also adds the text that the ids decode to, as ``decoded``.
     """
 
-    @F.arrow_udf("binary")
-    def encode(texts: pa.Array) -> pa.Array:
+    def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         cache = vocabulary.per_worker(
             "prefixes", lambda source: PieceCache(PrefixEncoder(source).encode, vocabulary.dtype)
         )
-        encoded = map(cache.encode, slices(texts))
-        return pa.concat_arrays([binary_array(ids.astype("<u4"), at) for ids, at in encoded])
+        for batch in sliced(batches):
+            ids, offsets = cache.encode(batch["text"])
+            columns = {"doc_id": batch["doc_id"], "ids": binary_array(ids.astype("<u4"), offsets)}
+            if decode:
+                columns["decoded"] = _spell(columns["ids"], vocabulary).cast(pa.string())
+            yield pa.record_batch(columns)
 
-    return docs.select(doc_id(), encode(text()).alias("ids"))
+    schema = "doc_id long, ids binary" + (", decoded string" if decode else "")
+    return docs.select(doc_id(), text()).mapInArrow(encode, schema)
 
 
 def decoded(ids: Column | str, vocabulary: Vocabulary) -> Column:
@@ -58,16 +63,18 @@ def decoded(ids: Column | str, vocabulary: Vocabulary) -> Column:
 
     @F.arrow_udf("binary")
     def decode(values: pa.Array) -> pa.Array:
-        spellings, parts = vocabulary.per_worker("spellings", token_bytes), []
-        for part in slices(values.fill_null(b"")):
-            tokens, offsets = numbers_of(part, "<u4")
-            data, token_offsets = bytes_of(spellings.take(tokens))
-            parts.append(binary_array(data, token_offsets[offsets]))
-        return pa.concat_arrays(parts)
+        parts = slices(values.fill_null(b""))
+        return pa.concat_arrays([_spell(part, vocabulary) for part in parts])
 
     return F.make_valid_utf8(decode(ids).cast("string"))
 
 
+def _spell(ids: pa.Array, vocabulary: Vocabulary) -> pa.Array:
+    tokens, offsets = numbers_of(ids, "<u4")
+    data, token_offsets = bytes_of(vocabulary.per_worker("spellings", token_bytes).take(tokens))
+    return binary_array(data, token_offsets[offsets])
+
+
 def token_bytes(source: str) -> pa.Array:
     """The bytes that each id of a tokenizer file stands for."""
     spec = json.loads(source)

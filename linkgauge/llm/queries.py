@@ -102,11 +102,11 @@ def bpe_round_trip(
 ) -> DataFrame:
     """The number and digest of each document's byte-level BPE ids, and the digest of their text."""
     vocabulary = Vocabulary(spark, tokenizer_file(BYTE_BPE, tokenizer_dir))
-    return bpe.encode_documents(read_table(spark, data_dir), vocabulary).select(
+    return bpe.encode_documents(read_table(spark, data_dir), vocabulary, decode=True).select(
         "doc_id",
         (F.octet_length("ids") / 4).cast("long").alias("n_tokens"),
         F.sha2("ids", 256).alias("ids_sha256"),
-        F.sha2(bpe.decoded("ids", vocabulary), 256).alias("decoded_sha256"),
+        F.sha2("decoded", 256).alias("decoded_sha256"),
     )
 
 
