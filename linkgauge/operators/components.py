@@ -28,54 +28,51 @@ def connected_components(edges: DataFrame, keys: Sequence[str]) -> DataFrame:
     )
     while True:
         edges = materialize(edges.distinct())
-        unsettled, has_hub = _inspect(edges, keys)
-        if not unsettled:
+        unsettled = materialize(_unsettled_nodes(edges, keys))
+        most_smaller = unsettled.agg(F.max("smaller")).first()[0]
+        if most_smaller is None:
             break
-        edges = _small_star(_large_star(edges, keys, has_hub), keys, has_hub)
+        edges = _small_star(_large_star(edges, unsettled, keys), keys, most_smaller)
     leaves = edges.select(*keys, node, other.alias("root"))
     return leaves.unionByName(leaves.withColumn("node", F.col("root")).distinct())
 
 
-def _both_ways(edges: DataFrame, keys: Sequence[str]) -> DataFrame:
-    flipped = F.struct(F.col("other").alias("node"), F.col("node").alias("other"))
-    return edges.select(*keys, F.inline(F.array(F.struct("node", "other"), flipped)))
-
+def _unsettled_nodes(edges: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The nodes with a smaller neighbour and any other. Without them, all components are stars.
 
-def _inspect(edges: DataFrame, keys: Sequence[str]) -> tuple[bool, bool]:
-    """Whether a node has a smaller neighbour and another, and whether one is a hub."""
-    degree = F.col("degree")
+    Each comes with its ``least`` neighbour and the number of ``smaller`` ones.
+    """
+    flipped = F.struct(F.col("other").alias("node"), F.col("node").alias("other"))
     return (
-        _both_ways(edges, keys)
+        edges.select(*keys, F.inline(F.array(F.struct("node", "other"), flipped)))
         .groupBy(*keys, "node")
-        .agg(F.count("*").alias("degree"), F.bool_or(F.col("other") < F.col("node")).alias("inner"))
-        .agg(F.bool_or((degree > 1) & F.col("inner")), F.max(degree) > joins.MAX_ROWS_PER_KEY)
-        .first()
+        .agg(
+            F.min("other").alias("least"),
+            F.count_if(F.col("other") < F.col("node")).alias("smaller"),
+            F.count("*").alias("degree"),
+        )
+        .where("smaller > 0 AND degree > 1")
     )
 
 
-def _with_least_neighbour(edges: DataFrame, keys: Sequence[str], has_hub: bool) -> DataFrame:
-    """A window takes one shuffle but gathers each node's edges, so a hub calls for a join."""
-    node, least = [*keys, "node"], F.min("other")
-    if has_hub:
-        figures = edges.groupBy(node).agg(least.alias("least"))
-        edges = joins.attach_group_figures(edges, figures, node)
-    else:
-        edges = edges.withColumn("least", least.over(Window.partitionBy(node)))
-    return edges.withColumn("least", F.least("least", "node"))
-
-
-def _large_star(edges: DataFrame, keys: Sequence[str], has_hub: bool) -> DataFrame:
+def _large_star(edges: DataFrame, unsettled: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Link each node's larger neighbours to the least node around it."""
-    return (
-        _with_least_neighbour(_both_ways(edges, keys), keys, has_hub)
-        .where(F.col("other") > F.col("node"))
-        .select(*keys, F.col("other").alias("node"), F.col("least").alias("other"))
+    targets = unsettled.select(*keys, F.col("node").alias("other"), "least")
+    return joins.lookup_join(edges, targets, [*keys, "other"], "left").select(
+        *keys, "node", F.coalesce("least", "other").alias("other")
     )
 
 
-def _small_star(edges: DataFrame, keys: Sequence[str], has_hub: bool) -> DataFrame:
-    """Link each node and its smaller neighbours to the least of them."""
+def _small_star(edges: DataFrame, keys: Sequence[str], most_smaller: int) -> DataFrame:
+    """Link each node and its smaller neighbours to the least of them.
+
+    A window does that in one shuffle, but only so long as no node has too many edges for a task.
+    """
+    node, least = [*keys, "node"], F.min("other")
+    if most_smaller <= joins.MAX_ROWS_PER_KEY:
+        edges = edges.withColumn("least", least.over(Window.partitionBy(node)))
+    else:
+        figures = edges.groupBy(node).agg(least.alias("least"))
+        edges = joins.attach_group_figures(edges, figures, node)
     moved = F.when(F.col("other") == F.col("least"), F.col("node")).otherwise(F.col("other"))
-    return _with_least_neighbour(edges, keys, has_hub).select(
-        *keys, moved.alias("node"), F.col("least").alias("other")
-    )
+    return edges.select(*keys, moved.alias("node"), F.col("least").alias("other"))
