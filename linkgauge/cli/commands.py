@@ -19,6 +19,7 @@ from linkgauge.plans import catch_up as catch_up_plan
 from linkgauge.plans import publish as publish_plan
 from linkgauge.plans import refresh as refresh_plan
 from linkgauge.plans import upkeep
+from linkgauge.plans.retention import apply_retention
 from linkgauge.reports import dashboard, quality
 from linkgauge.reports.freshness import GOLD_WATCH, SILVER_WATCH, layer_status
 from linkgauge.sources.lake import (
@@ -220,6 +221,14 @@ def compact(spark: SparkSession, options: Namespace) -> Outcome:
     return report.agg(*totals).first().asDict()
 
 
+def retire(spark: SparkSession, options: Namespace) -> Outcome:
+    """Move old windows from a copy of Silver to an archive, and rebuild Gold over both."""
+    silver, lake = _silver(spark, options), _lake(options)
+    summary = apply_retention(silver, lake, options.days, options.run_date)
+    totals = (F.sum(name).alias(name) for name in ("kept_count", "archived_count"))
+    return summary.agg(*totals).first().asDict()
+
+
 def rollups(spark: SparkSession, options: Namespace) -> Outcome:
     """Roll the minute windows up to hours and days."""
     stored = upkeep.rebuild_rollups(_silver(spark, options), _lake(options).table("rollups"))

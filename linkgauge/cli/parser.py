@@ -10,6 +10,7 @@ from linkgauge.catalog import named_queries, purpose
 from linkgauge.cli import commands
 from linkgauge.functions.limits import Limit
 from linkgauge.outliers.detection import CONTAMINATION
+from linkgauge.plans.retention import DAYS_TO_KEEP
 from linkgauge.reports.dashboard import PAGES
 from linkgauge.schema import METRICS
 from linkgauge.streaming.ingest import WATERMARK_DELAY
@@ -54,6 +55,7 @@ def build_parser() -> ArgumentParser:
     command(commands.backfill, tables="bronze backfilled")
     command(commands.repair, _since, tables="bronze silver repaired")
     command(commands.compact, _since, tables="silver compacted")
+    command(commands.retire, _retention, tables="silver recent archive totals gold")
     command(commands.rollups, tables="silver rollups")
     command(commands.replay, _channel, tables="bronze")
     command(commands.query, _query, _save)
@@ -111,6 +113,12 @@ def _since(sub: ArgumentParser) -> None:
     sub.add_argument("--since", type=date.fromisoformat, metavar="DATE", help=about)
 
 
+def _retention(sub: ArgumentParser) -> None:
+    sub.add_argument("--days", type=int, default=DAYS_TO_KEEP, help="days to keep (%(default)s)")
+    about = "the UTC date from which they are counted back (default: today)"
+    sub.add_argument("--run-date", type=date.fromisoformat, metavar="DATE", help=about)
+
+
 def _contamination(sub: ArgumentParser) -> None:
     about = "share of the windows to flag (default: %(default)s)"
     sub.add_argument("--contamination", type=float, default=CONTAMINATION, help=about)

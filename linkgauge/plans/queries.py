@@ -7,7 +7,7 @@ Serving tables go to ``database``, or to a new database in the session's catalog
 from __future__ import annotations
 
 from collections.abc import Sequence
-from datetime import datetime
+from datetime import date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -21,6 +21,7 @@ from linkgauge.outliers.detection import CONTAMINATION
 from linkgauge.plans import refresh, upkeep
 from linkgauge.plans.catch_up import catch_up
 from linkgauge.plans.publish import Published, load, publish, read_published
+from linkgauge.plans.retention import DAYS_TO_KEEP, apply_retention
 from linkgauge.reports import dashboard
 from linkgauge.reports.selection import busiest_client, metric_named
 from linkgauge.sources.dataset import Dataset
@@ -146,6 +147,18 @@ def silver_compaction(spark: SparkSession, data_dir: str, output: str | None = N
     return upkeep.compact_silver(Dataset(spark, data_dir).silver, target)
 
 
+def silver_retention_job(
+    spark: SparkSession,
+    data_dir: str,
+    output: str | None = None,
+    days_to_keep: int = DAYS_TO_KEEP,
+    run_date: date | None = None,
+) -> DataFrame:
+    """Move old windows from a copy of Silver to an archive, and rebuild Gold over both."""
+    silver = Dataset(spark, data_dir).silver
+    return apply_retention(silver, Lake.at(spark, output), days_to_keep, run_date)
+
+
 def kpi_rollups(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Roll the minute windows up to hours and days, weighted by readings."""
     target = Lake.at(spark, output).table("rollups")

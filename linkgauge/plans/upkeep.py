@@ -111,12 +111,8 @@ def compact_silver(silver: DataFrame, target: Table, since: date | None = None)
     """
     rows = with_window_date(silver.select(*SILVER_KEY, *SILVER_VALUES))
     rows_before = dict(rows.groupBy("window_date").count().collect())
-    rows, is_hot = rows.withColumn("copies", F.lit(1)), has_hot_key(rows, SILVER_KEY)
-    evened = rows.where(~is_hot).unionByName(fullest_windows(rows.where(is_hot)))
-    fullest = fullest_windows(evened.repartitionByRange("window_date", *SILVER_KEY))
-
     seen = Observation()
-    observed = fullest.observe(seen, _repeats_by_date(len(rows_before)).alias("bins"))
+    observed = each_window_once(rows).observe(seen, _repeats_by_date(len(rows_before)))
     clustered = observed.drop("copies").sortWithinPartitions("window_date", *SILVER_KEY)
     after = (
         _store(clustered, target, since)
@@ -135,10 +131,17 @@ def compact_silver(silver: DataFrame, target: Table, since: date | None = None)
     )
 
 
+def each_window_once(dated: DataFrame) -> DataFrame:
+    """The fullest row of each window with its ``copies``, in range partitions by date and key."""
+    rows, is_hot = dated.withColumn("copies", F.lit(1)), has_hot_key(dated, SILVER_KEY)
+    evened = rows.where(~is_hot).unionByName(fullest_windows(rows.where(is_hot)))
+    return fullest_windows(evened.repartitionByRange("window_date", *SILVER_KEY))
+
+
 def _repeats_by_date(dates: int) -> Column:
     """An observation cannot be grouped, but a histogram with a bin for every date is exact."""
     day = F.when(F.col("copies") > 1, F.unix_date("window_date").cast("double"))
-    return F.histogram_numeric(day, F.lit(dates + 2))
+    return F.histogram_numeric(day, F.lit(dates + 2)).alias("bins")
 
 
 def rebuild_rollups(silver: DataFrame, target: Table) -> DataFrame:

@@ -24,6 +24,10 @@ STANDARD_FOLDERS = {
     "backfilled": "silver/backfilled",
     "repaired": "silver/repaired",
     "compacted": "silver/compacted",
+    "recent": "silver/recent",
+    "archive": "archive/kpi-windows",
+    "totals": "archive/totals",
+    "staying": "archive/staying",
     "gold": "gold/client-summary",
     "rollups": "silver/rollups",
     "outliers": "models/outliers",

@@ -89,6 +89,11 @@ def test_upkeep(run, lake):
     assert run("rollups", "--lake", lake) == {"hour": 3, "day": 3, "exit": 0}
 
 
+def test_old_windows_are_retired_as_of_today(run, lake, tmp_path):
+    outcome = run("retire", "--lake", tmp_path, "--silver", lake / "silver/kpi-windows")
+    assert outcome == {"kept_count": 0, "archived_count": 25, "exit": 0}
+
+
 def test_replayed_messages_can_be_ingested_again(run, lake, tmp_path):
     folder = ["--message-folder", tmp_path / "replayed"]
     assert run("replay", "--lake", lake, *folder)["messages"] == 32

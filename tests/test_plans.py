@@ -11,8 +11,10 @@ import pytest
 from pyspark.sql import functions as F
 
 from linkgauge.functions.numeric import finite
+from linkgauge.layers.silver import with_window_date
 from linkgauge.plans import queries, refresh, upkeep
 from linkgauge.plans.publish import Published, read_published
+from linkgauge.plans.retention import Retention, apply_retention
 from linkgauge.reports import dashboard
 from linkgauge.reports.overview import dashboard_tiles, headline_figures
 from linkgauge.reports.queries import client_dashboard_tiles, fleet_overview
@@ -24,7 +26,7 @@ from linkgauge.sources.scratch import shared_folder
 from linkgauge.sources.serving import CatalogDatabase, FolderDatabase, JdbcDatabase
 from linkgauge.sources.tables import Table
 from tests.build import Feed, at, frame, reading, silver, table, window
-from tests.compare import assert_same_rows, records, tuples
+from tests.compare import assert_same_rows, records, shuffled_records, tuples
 
 
 def test_gold_is_replaced_stamped_and_named(spark, tmp_path):
@@ -207,3 +209,31 @@ def test_compaction_refuses_to_overwrite_its_input(spark, tmp_path):
     with pytest.raises(ValueError, match="read from it"):
         upkeep.compact_silver(read_silver(spark, stored), stored)
     assert read_silver(spark, stored).count() == 1
+
+
+def test_compaction_shuffles_each_row_once(spark, awkward_dir):
+    windows = with_window_date(Dataset(spark, awkward_dir).silver)
+    assert shuffled_records(upkeep.each_window_once(windows).select("copies")) == windows.count()
+
+
+@pytest.mark.parametrize("stop_in", ["archive/totals", "silver/recent"])
+def test_retention_survives_a_stop_and_counts_late_rows(spark, tmp_path, monkeypatch, stop_in):
+    lake, fresh, today = Lake(f"{tmp_path}/lake"), Lake(f"{tmp_path}/fresh"), at(0).date()
+    rows = [window(-1440 * days, float(days)) for days in (0, 7, 8, 20, 20)]
+    apply_retention(silver(spark, rows), lake, 10, today)
+    replace = Table.replace
+
+    def lose_rows_then_fail(self, new, partition_by=None):
+        if stop_in not in self.path:
+            return replace(self, new, partition_by)
+        replace(self, new.withColumn("x", F.raise_error("made-up fault").cast("int")), partition_by)
+
+    with monkeypatch.context() as patch, pytest.raises(Exception, match="made-up fault"):
+        patch.setattr(Table, "replace", lose_rows_then_fail)
+        apply_retention(silver(spark, rows), lake, 7, today)
+    grown = silver(spark, [*rows, rows[-1], window(-1440 * 30, 1.0), window(1)])
+    summary = apply_retention(grown, lake, 7, today)
+    assert tuples(summary, "kept_count", "archived_count", "avg_latency") == [(3, 5, 12.0)]
+    assert_same_rows(summary, apply_retention(grown, fresh, 7, today))
+    assert read_silver(spark, lake.table("archive")).count() == 5
+    assert not any("kpi-windows" in file for file in Retention(spark, lake).summary().inputFiles())

@@ -32,8 +32,9 @@ SWITCHING = [
 
 def run(spark, name: str, data_dir: str):
     """A query that looks at the clock is given the time that its SQL assumes."""
-    clocks = {"as_of", "run_time"} & signature(QUERIES[name]).parameters.keys()
-    return QUERIES[name](spark, data_dir, **dict.fromkeys(clocks, at(11 * 60 + 30)))
+    now, accepted = at(11 * 60 + 30), signature(QUERIES[name]).parameters
+    clock = {"as_of": now, "run_time": now, "run_date": now.date()}
+    return QUERIES[name](spark, data_dir, **{key: clock[key] for key in clock if key in accepted})
 
 
 @pytest.mark.parametrize("name", WITH_SQL)
