@@ -58,6 +58,8 @@ def broadcast_bytes(rows: DataFrame) -> Column:
     for name, kind in rows.dtypes:
         if kind.startswith(("string", "binary", "array", "map", "struct")):
             size += zero_if_null(F.octet_length(F.col(name).cast("string")))
+        if kind.startswith("array"):
+            size += 8 * zero_if_null(F.array_size(name))
     return zero_if_null(F.sum(size))
 
 
@@ -89,7 +91,7 @@ def salted_join(
     hot, and has no bearing on the result.
     """
     # Hot keys are known by their hashes, so this broadcast is bounded in bytes as well as in rows.
-    key_hash = F.xxhash64(*keys)
+    key_hash = F.xxhash64(*(F.col(key).cast(dict(rows.dtypes)[key]) for key in keys))
     hot = materialize(_hot_keys(rows, keys).limit(MAX_HOT_KEYS))
     ways = F.coalesce("_ways", F.lit(1))
 

@@ -48,6 +48,11 @@ def test_a_split_join_gives_the_rows_of_a_plain_one(spark, cluster_paths, how):
     assert_same_rows(joins.lookup_join(rows, table, ["key"], how), expected)
 
 
+def test_a_split_join_matches_keys_of_different_widths(spark, cluster_paths):
+    rows, table = spark.range(50).selectExpr("id", "1L AS key"), spark.sql("SELECT 1 AS key")
+    assert joins.lookup_join(rows, table, ["key"]).count() == 50
+
+
 def test_long_ids_count_towards_the_size_of_a_broadcast(spark):
     rows = spark.createDataFrame([("é" * 5000, 1), (None, 2)], "key string, n int")
     assert 10_000 < rows.agg(broadcast_bytes(rows)).first()[0] < 10_200
