@@ -158,9 +158,13 @@ def drop_exact_duplicates(docs: DataFrame, batches: int = 2) -> DataFrame:
 
     Of rows that agree in id and text but not in other columns, any one stays.
     """
-    stays = F.col("ref") == F.col("keeper")
-    affected = match_corpus(docs, batches).where(~stays | (F.col("copies") > 1))
-    affected = materialize(affected.select("ref", stays.alias("stays")))
+
+    def copied_rows() -> DataFrame:
+        stays = F.col("ref") == F.col("keeper")
+        copied = match_corpus(docs, batches).where(~stays | (F.col("copies") > 1))
+        return copied.select("ref", stays.alias("stays"))
+
+    affected = materialize_alone(docs.sparkSession, copied_rows)
     rows = boxed(docs, ref())
     kept = lookup_join(rows, affected, ["ref"], "left_anti")
     if not (repeated := affected.where("stays")).isEmpty():

@@ -37,7 +37,7 @@ from linkgauge.llm.documents import REF_TYPE, boxed, doc_id, fetch_texts, ref, t
 from linkgauge.llm.words import Words, mix
 from linkgauge.operators.components import connected_components
 from linkgauge.operators.joins import attach_group_figures, lookup_join
-from linkgauge.sources.scratch import materialize
+from linkgauge.sources.scratch import materialize, materialize_alone
 
 # A shard of a group holds about this many documents or shingles, whichever is reached first.
 SHARD_DOCUMENTS = 512
@@ -65,8 +65,11 @@ def similarity_classes(docs: DataFrame, shingle_words: int = 5, percent: int = 8
 
 def drop_near_duplicates(docs: DataFrame, shingle_words: int = 5, percent: int = 80) -> DataFrame:
     """The rows whose id is null or the smallest of its ``similarity_classes``, unchanged."""
-    _, components = _join(docs, shingle_words, percent)
-    dropped = components.where(F.col("doc_id") != F.col("root"))
+
+    def later_members() -> DataFrame:
+        return _join(docs, shingle_words, percent)[1].where("doc_id != root").select("doc_id")
+
+    dropped = materialize_alone(docs.sparkSession, later_members)
     return unboxed(lookup_join(boxed(docs, doc_id()), dropped, ["doc_id"], "left_anti"))
 
 
@@ -130,27 +133,30 @@ def _profiles(docs: DataFrame, width: int, percent: int) -> DataFrame:
                     "n_shingles": sets.sizes[rows],
                     "digest": parity.set_digests(sets)[rows],
                     "sketch": binary_array(sketches.members, offsets_of(sketches.sizes)).take(once),
-                    "band": bands,
                     "spare": spare,
                     "keys": list_array(keys.members, offsets_of(keys.sizes)),
                 }
             )
 
-    schema = "n_shingles long, digest long, sketch binary, band long, spare long, keys array<long>"
+    schema = "n_shingles long, digest long, sketch binary, spare long, keys array<long>"
     return docs.select(ref(), text()).mapInArrow(profile, f"ref {REF_TYPE}, {schema}")
 
 
 def _group_members(profiles: DataFrame) -> DataFrame:
-    """The sketch of each document in each of its groups, which are named by their ``pivot``."""
+    """The sketch of each document in each of its groups, which are named by their ``pivot``.
+
+    A document's bands are told apart by their ``spare`` keys. Should two agree in that, their keys
+    are ranked together, which only keeps more of them.
+    """
     profiles = profiles.where(F.col("ref.doc_id").isNotNull())
-    keys = profiles.select("ref.tag", "band", "spare", F.explode("keys").alias("key"))
+    keys = profiles.select("ref.tag", "spare", F.explode("keys").alias("key"))
     sample = profiles.sample(_SAMPLE_RATE, seed=0).select("ref.tag", F.explode("keys").alias("key"))
     rarity = F.struct((F.col("key") < 0).alias("is_empty"), "rows", "key", "pivot")
     needed = F.greatest(F.size("ranked") - F.col("spare"), F.lit(0)).cast("int")
     groups = materialize(
         _with_bucket_figures(keys, sample)
         .where((F.col("rows") > 1) | (F.col("key") < 0))
-        .groupBy("tag", "band", "spare")
+        .groupBy("tag", "spare")
         .agg(F.sort_array(F.collect_set(rarity)).alias("ranked"))
         .select("tag", F.explode(F.slice("ranked.pivot", 1, needed)).alias("pivot"))
         .distinct()
@@ -175,9 +181,10 @@ def _with_bucket_figures(keys: DataFrame, sample: DataFrame) -> DataFrame:
         .orderBy(F.desc("sampled"))
         .limit(_MAX_HOT_KEYS)
     )
-    salt = F.when(F.col("sampled").isNotNull(), F.spark_partition_id())
-    salted = keys.join(F.broadcast(hot), "key", "left").withColumn("salt", salt)
-    bucket = Window.partitionBy("key", "salt")
+    salted = keys.join(F.broadcast(hot), "key", "left").withColumn(
+        "sampled", F.col("sampled").withField("salt", F.spark_partition_id())
+    )
+    bucket = Window.partitionBy("key", "sampled")
     return salted.select(
         *keys.columns,
         F.coalesce("sampled.rows", F.count("*").over(bucket)).alias("rows"),
