@@ -19,7 +19,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from linkgauge.llm.arrays import binary_array, numbers_of, offsets_of, ranges, run_offsets, sliced
+from linkgauge.llm.arrays import binary_array, numbers_of, offsets_of, run_offsets, sliced
 from linkgauge.llm.bm25 import CorpusStatistics, InvertedIndex, term_counts
 from linkgauge.llm.tokens import Vocabulary, count_ids, sum_by_id, tokenize
 from linkgauge.llm.words import mix
@@ -63,7 +63,8 @@ def pack_by_retrieval(
         *places, scores = zip(*fill_sequences(index, sizes, sequence_tokens))
         rows, starts, lengths = map(np.array, places)
         positions = offsets_of(lengths)
-        packed = ids[ranges(offsets[rows] + starts, lengths)].astype("<u4")
+        parts = [ids[first : first + n] for first, n in zip(offsets[rows] + starts, lengths)]
+        packed = np.concatenate(parts, dtype="<u4")
         return pa.table(
             {
                 "doc_id": shard["doc_id"].take(rows),

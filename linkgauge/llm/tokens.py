@@ -142,9 +142,9 @@ class PieceCache:
     """
 
     KEY_BYTES = 23
-    MAX_IDS = 12
+    MAX_IDS = 8
 
-    def __init__(self, encoder: Encoder, dtype: np.dtype, slots: int = 1 << 21) -> None:
+    def __init__(self, encoder: Encoder, dtype: np.dtype, slots: int = 1_500_000) -> None:
         self._encoder = encoder
         self._keys = np.zeros((slots, 3), np.uint64)
         self._ids = np.zeros(slots * self.MAX_IDS, dtype)
