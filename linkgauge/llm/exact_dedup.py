@@ -26,7 +26,7 @@ from pyspark.sql import functions as F
 from linkgauge.llm.documents import boxed, doc_id, fetch_texts, in_id_order, ref, text, unboxed
 from linkgauge.llm.fuse import FuseFilter
 from linkgauge.operators.joins import lookup_join, salted_join
-from linkgauge.sources.scratch import materialize, new_folder
+from linkgauge.sources.scratch import materialize, materialize_alone, new_folder
 
 KEYS_PER_SHARD = 1 << 20
 # Every run of white space but a lone space, which needs no replacing.
