@@ -6,14 +6,20 @@ those arrays, ``feature`` is a column number, and a leaf has ``feature`` -1.
 
 from __future__ import annotations
 
+from functools import reduce
+from itertools import pairwise
+
 import numpy as np
 
 Forest = dict[str, np.ndarray]
 
 LEAF = -1
 _EULER_GAMMA = 0.5772156649
-# This many rows walk all trees at once, which keeps the working arrays in the processor's cache.
-_ROWS_PER_WALK = 256
+_WORD_BITS = 64
+# Leaves are taken in blocks, which keeps the look-up tables of any forest to about 8 MB.
+_WORDS_PER_BLOCK = 128
+# This many rows are scored at once, which keeps the working arrays in the processor's cache.
+_ROWS_PER_STEP = 128
 
 
 def grow(samples: np.ndarray, random: np.random.Generator) -> Forest:
@@ -70,24 +76,72 @@ def expected_depth(rows: np.ndarray) -> np.ndarray:
 
 
 def scores(forest: Forest, points: np.ndarray) -> np.ndarray:
-    """The isolation score of each point, in (0, 1]. It never depends on the rest of the batch."""
-    is_leaf = forest["feature"] == LEAF
-    own = np.arange(len(is_leaf))
-    feature = np.where(is_leaf, 0, forest["feature"])
-    children = np.where(is_leaf, own, [forest["left"], forest["right"]]).T.ravel()
-    path_length = forest["node_depth"] + expected_depth(forest["sample_count"])
-    roots = own[forest["node_depth"] == 0]
-    typical = expected_depth(forest["sample_count"][roots]).sum()
+    """The isolation score of each finite point, in (0, 1]. It never depends on the other points.
+
+    No tree is walked. Every leaf has one bit, a look-up for each feature gives the leaves whose
+    range holds the point's value, and just one bit of each tree survives all look-ups. The idea is
+    that of Lucchese et al., "QuickScorer" (SIGIR 2015).
+    """
+    typical = expected_depth(forest["sample_count"][forest["node_depth"] == 0]).sum()
     if typical == 0:
         return np.full(len(points), 0.5)
 
-    total = np.empty(len(points))
-    for start in range(0, len(points), _ROWS_PER_WALK):
-        rows = points[start : start + _ROWS_PER_WALK]
-        values, row_offset = rows.ravel(), np.arange(len(rows)) * rows.shape[1]
-        node = roots[:, None]
-        for _ in range(forest["node_depth"].max()):
-            goes_right = values.take(feature.take(node) + row_offset) > forest["cut"].take(node)
-            node = children.take(2 * node + goes_right)
-        total[start : start + len(rows)] = path_length.take(node).cumsum(axis=0)[-1]
+    tree, node, boxes = _leaves(forest, points.shape[1])
+    path_length = forest["node_depth"][node] + expected_depth(forest["sample_count"][node])
+    # Each tree starts a new word, so that at most one bit of a word survives.
+    padding = -np.bincount(tree) % _WORD_BITS
+    place = np.arange(len(tree)) + (np.cumsum(padding) - padding)[tree]
+    block, place = np.divmod(place, _WORDS_PER_BLOCK * _WORD_BITS)
+
+    total = np.zeros(len(points))
+    for start, stop in pairwise(np.searchsorted(block, np.arange(block[-1] + 2))):
+        _add_paths(total, points, place[start:stop], boxes[start:stop], path_length[start:stop])
     return np.exp2(-total / typical)
+
+
+def _leaves(forest: Forest, feature_count: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The tree, node and box of every leaf. A box has a range (low, high] for each feature."""
+    node = np.flatnonzero(forest["node_depth"] == 0)
+    tree, boxes = np.arange(len(node)), np.tile([-np.inf, np.inf], (len(node), feature_count, 1))
+    for _ in range(forest["node_depth"].max()):
+        splits = forest["feature"][node] != LEAF
+        parent = node[splits]
+        tree, node, boxes = (column.repeat(1 + splits, axis=0) for column in (tree, node, boxes))
+        left, feature = np.flatnonzero(splits) + np.arange(len(parent)), forest["feature"][parent]
+        node[left], node[left + 1] = forest["left"][parent], forest["right"][parent]
+        cut = np.clip(forest["cut"][parent], *boxes[left, feature].T)
+        boxes[left, feature, 1] = boxes[left + 1, feature, 0] = cut
+    return tree, node, boxes
+
+
+def _leaves_holding(
+    values: np.ndarray, ranges: np.ndarray, word: np.ndarray, bit: np.ndarray
+) -> tuple[np.ndarray, np.ndarray]:
+    """For one feature, a table of the leaves whose range holds a value, and each value's row."""
+    ends, ranks = np.unique(ranges.ravel(), return_inverse=True)
+    interval = np.searchsorted(ends, values)
+    # Only the intervals in which some value lies get a row, so a few points cost little.
+    rows_up_to = np.cumsum(np.bincount(interval, minlength=len(ends)) > 0)
+    flips = np.zeros((rows_up_to[-1] + 1, word[-1] + 1), np.uint64)
+    for rank in ranks.reshape(-1, 2).T:
+        np.bitwise_xor.at(flips, (rows_up_to[rank], word), 1 << bit.astype(np.uint64))
+    return np.bitwise_xor.accumulate(flips, out=flips), rows_up_to[interval] - 1
+
+
+def _add_paths(
+    total: np.ndarray, points: np.ndarray, place: np.ndarray, boxes: np.ndarray, length: np.ndarray
+) -> None:
+    """Add to each point's total the path lengths of those of the leaves that hold it, in order."""
+    word, bit = np.divmod(place, _WORD_BITS)
+    features = zip(points.T, boxes.swapaxes(0, 1))
+    tables = [_leaves_holding(values, ranges, word, bit) for values, ranges in features]
+    # A word without a bit has 64 trailing zeros, and so gets a length of zero.
+    lengths = np.zeros((word[-1] + 1, _WORD_BITS + 1))
+    lengths[word, bit] = length
+    word_offsets = np.arange(0, lengths.size, _WORD_BITS + 1)
+    for start in range(0, len(points), _ROWS_PER_STEP):
+        rows = slice(start, start + _ROWS_PER_STEP)
+        holding = (bits.take(row_of[rows], axis=0) for bits, row_of in tables)
+        found = lengths.take(word_offsets + np.bitwise_count(reduce(np.bitwise_and, holding) - 1))
+        found[:, 0] += total[rows]
+        total[rows] = found.cumsum(axis=1)[:, -1]
