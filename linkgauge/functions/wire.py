@@ -70,19 +70,23 @@ def decode_reading(payload: Column | str) -> Column:
         message, closing = F.get(pair, 0), F.get(pair, 1)
         sealed = (F.size(pair) == 2) & (closing["timestamp"] == seal)
         values = {name: message[name] for name, _, _ in WIRE_FIELDS}
-        values |= {name: F.coalesce(_unquoted_id(raw, name), values[name]) for name in _ID_FIELDS}
-        reading = F.struct(*(values[name].alias(column) for name, column, _ in WIRE_FIELDS))
-        return F.when(sealed & message.isNotNull(), reading)
+        as_sent = {name: F.coalesce(_unquoted_id(raw, name), values[name]) for name in _ID_FIELDS}
+        reading = F.when(raw.rlike(_UNQUOTED_ID), _reading(values | as_sent))
+        return F.when(sealed & message.isNotNull(), reading.otherwise(_reading(values)))
 
     # The lambda names the parsed value, so that reading several of its fields parses only once.
     return F.transform(F.array(envelope), opened)[0]
 
 
+def _reading(values: dict[str, Column]) -> Column:
+    return F.struct(*(values[name].alias(column) for name, column, _ in WIRE_FIELDS))
+
+
 def _unquoted_id(message: Column, name: str) -> Column:
     """The JSON text of an id that is a number, array or object, which Spark would write anew."""
     field = rf'"{name}"\s*:\s*({_STRING}|{_NESTED}|[^\s,}}]++)'
     token = F.regexp_extract(message, rf"\A\s*\{{(?:{field}|{_FLAT}|{_NESTED})*+\}}", 1)
-    return F.when(message.rlike(_UNQUOTED_ID), F.regexp_substr(token, F.lit(r"(?s)\A[-\d\[{].*")))
+    return F.regexp_substr(token, F.lit(r"(?s)\A[-\d\[{].*"))
 
 
 def parse_time(text: Column | str) -> Column:
