@@ -20,8 +20,8 @@ def as_column(value: Column | str) -> Column:
 
 
 def double_array(values: Iterable[float]) -> Column:
-    """A constant array of doubles, made in one call to the JVM and not in one per element."""
-    return F.expr(f"array({', '.join(f'{value!r}D' for value in values)})")
+    """A constant array of one or more doubles. As a single literal, it is cheap to plan."""
+    return F.split(F.lit(",".join(map(str, values))), ",").cast("array<double>")
 
 
 def array_total(values: Column | str) -> Column:

@@ -19,6 +19,16 @@ DELTA_SETTINGS = {
     "spark.sql.catalog.spark_catalog": "org.apache.spark.sql.delta.catalog.DeltaCatalog",
 }
 
+# A job has its application to itself, so it can do without these fixed costs of planning.
+_PLANNING_SETTINGS = {
+    # Noting the Python call site of every column takes longer than planning the larger jobs.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # With a class loader for each session, every stream compiles the same generated code anew.
+    "spark.sql.artifact.isolation.enabled": "false",
+    # One refresh generates more classes than the default of 100.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+}
+
 
 def session_settings(
     table_format: str = "parquet", s3_endpoint: str | None = None
@@ -42,9 +52,8 @@ def session_settings(
 
 def build_session(name: str, settings: Mapping[str, str]) -> SparkSession:
     """A session on whatever cluster ``spark-submit`` names."""
-    builder = SparkSession.builder.appName(name).config(map=dict(settings))
-    # Noting the Python call site of every column takes longer than planning the larger jobs.
-    return builder.config("spark.python.sql.dataFrameDebugging.enabled", "false").getOrCreate()
+    builder = SparkSession.builder.appName(name)
+    return builder.config(map={**_PLANNING_SETTINGS, **settings}).getOrCreate()
 
 
 def shuffle_partitions(spark: SparkSession) -> int:
