@@ -22,7 +22,7 @@ from linkgauge.schema import MEAN_COLUMNS
 from linkgauge.sources import files
 from linkgauge.sources.dataset import Dataset
 from linkgauge.sources.lake import Lake, read_silver
-from linkgauge.sources.scratch import shared_folder
+from linkgauge.sources.scratch import new_folder
 from linkgauge.sources.serving import CatalogDatabase, FolderDatabase, JdbcDatabase
 from linkgauge.sources.tables import Table
 from tests.build import Feed, at, frame, reading, silver, table, window
@@ -168,10 +168,12 @@ def test_the_overview_page_reads_only_published_gold(spark, awkward_dir, tmp_pat
 @pytest.mark.parametrize(
     "job", [queries.outlier_detection_job, queries.forecast_alert_job, queries.silver_repair_merge]
 )
-def test_a_job_leaves_no_intermediate_table(spark, awkward_dir, tmp_path, job):
-    before = set(files.child_names(spark, shared_folder(spark)))
+def test_a_job_leaves_no_intermediate_table(spark, awkward_dir, tmp_path, monkeypatch, job):
+    """Other sessions may be writing to the shared folder, so the job is given one of its own."""
+    own = new_folder(spark, "watched")
+    monkeypatch.setattr("linkgauge.sources.scratch.shared_folder", lambda _: own)
     assert job(spark, awkward_dir, str(tmp_path)).count() > 0
-    assert set(files.child_names(spark, shared_folder(spark))) == before
+    assert files.child_names(spark, own) == []
 
 
 @pytest.mark.parametrize("folder", ["sample_dir", "awkward_dir"])
