@@ -1,44 +1,46 @@
 """Removing lines that repeat across the corpus, exactly or nearly. Built-in functions only.
 
 A line is normalised to its lower-cased words, without punctuation, and is known by a 64-bit hash of
-them. Its SimHash has four blocks of 20 bits, and each distinct word votes on the bits of one block.
-Changing a word therefore leaves two blocks as they were, in a short line as in a long one, and by
-the pigeonhole principle the two versions agree on one of the six pairs of blocks.
-
-Two lines are linked if they are equal once normalised, or if they agree on a pair of blocks that
-stands for enough words and their edit similarity is high enough. Of each connected group the first
-occurrence stays. No group's pairs are listed: equal lines are counted once, each bucket is checked
-against one pivot, and only the pairs that this leaves in different groups are checked after that.
+them. Two lines are linked if their edit similarity is high enough, and no link is lost: a line that
+is allowed d edits has d + 1 disjoint segments, and an edit spoils at most one of them. By the
+pigeonhole principle, every similar line that is no longer holds one of those segments unchanged and
+near the same place (Li et al., "Pass-Join", VLDB 2012). Lines therefore meet in a bucket for each
+run of words that is a segment of one of them.
+
+Of each connected group the first occurrence stays. No group's pairs are listed: equal lines are
+counted once, each bucket is checked against one pivot, and only the pairs that this leaves in
+different groups are checked after that.
 """
 
 from __future__ import annotations
 
 from functools import reduce
-from itertools import combinations, starmap
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from linkgauge.llm.documents import fetch_texts, in_id_order, ref, text
+from linkgauge.llm.documents import in_id_order, ref, text
 from linkgauge.llm.edit_similarity import edit_similar, spelt
 from linkgauge.operators.components import connected_components
 from linkgauge.operators.joins import lookup_join, salted_join
+from linkgauge.session import with_settings
 from linkgauge.sources.scratch import materialize, materialize_alone
 
 TILE_LINES = 512
+# There is about one key for each word, which is several times the bytes of the stored text. Keys are
+# therefore shuffled a share at a time, and Spark drops each shuffle's files once they are read.
+MAX_PASSES = 8
+MIN_PASS_WORDS = 4_000_000
+_DROP_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
 # What parts words beside a space: the controls and punctuation of Latin-1, and Unicode's blocks of
 # punctuation and symbols. The former are listed one by one, which Java matches by a single look-up.
 _LATIN_SEPARATORS = "".join(
     rf"\x{code:02x}" for code in range(256) if not chr(code).isalnum() and chr(code) != " "
 )
 _SEPARATOR = rf"[{_LATIN_SEPARATORS}\u2000-\u303f]"
-# A word's block is the quarter of all longs that its hash lies in.
-_BLOCK_BOUNDS = (-(1 << 62), 0, 1 << 62)
-# A hash votes with two of every six of its lower 60 bits.
-_VOTING_BITS = tuple(bit for bit in range(60) if bit % 6 < 2)
 
 
-def remove_repeated_lines(docs: DataFrame, percent: int = 80, min_key_words: int = 4) -> DataFrame:
+def remove_repeated_lines(docs: DataFrame, percent: int = 80) -> DataFrame:
     """``doc_id``, ``n_lines``, the ``removed`` line numbers (from 0) and the ``text`` left.
 
     Lines end at line feeds. Edit similarity is one less the distance in words over the greater
@@ -46,14 +48,17 @@ def remove_repeated_lines(docs: DataFrame, percent: int = 80, min_key_words: int
     smallest id, and rows without an id come last. Lines without a word always stay, and a null or
     empty text gives an empty one. Every row is returned, and repeated rows get the same result.
     """
-    removals = materialize_alone(docs.sparkSession, lambda: _removals(docs, percent, min_key_words))
+    if not 0 < percent <= 100:
+        raise ValueError(f"percent must be above 0 and at most 100, not {percent}")
+    with with_settings(docs.sparkSession, _DROP_SHUFFLES):
+        removals = materialize_alone(docs.sparkSession, lambda: _removals(docs, percent))
     return _without_lines(lookup_join(docs.select(ref(), text()), removals, ["ref"], "left"))
 
 
-def _removals(docs: DataFrame, percent: int, min_key_words: int) -> DataFrame:
+def _removals(docs: DataFrame, percent: int) -> DataFrame:
     """The ``removed`` line numbers of each row (``ref``) that loses any."""
-    occurrences = materialize(fingerprint_lines(docs, min_key_words)).dropna(subset="line")
-    groups = _linked_groups(docs, occurrences, percent)
+    occurrences = materialize(fingerprint_lines(docs, percent)).dropna(subset="line")
+    groups = _linked_groups(occurrences, percent)
     repeated = occurrences.groupBy("line").count().where(F.col("count") > 1)
     repeated = repeated.select("line", F.col("line").alias("root"))
     groups = materialize(lookup_join(repeated, groups, ["line"], "left_anti").union(groups))
@@ -69,123 +74,136 @@ def _removals(docs: DataFrame, percent: int, min_key_words: int) -> DataFrame:
     )
 
 
-def fingerprint_lines(docs: DataFrame, min_key_words: int) -> DataFrame:
-    """For each line: ``ref``, ``position``, its hash ``line`` if it has a word, and its ``keys``.
+def fingerprint_lines(docs: DataFrame, percent: int) -> DataFrame:
+    """For each line: ``ref``, ``position``, its hash ``line`` if it has a word, and ``widths``.
 
-    A key stands for a pair of blocks on which at least ``min_key_words`` words have voted.
+    The widths are those of its own segments and of any longer line's that it could be similar to.
+    ``hashes`` stands for its words.
     """
-    blocks, bounds = range(4), [F.lit(bound).cast("long") for bound in _BLOCK_BOUNDS]
-    # The bounds are sorted in with the hashes, and so mark where each block's voters end.
-    inner_marks = (F.array_position("sorted", bound) for bound in bounds)
-    marks = [F.lit(0), *inner_marks, F.size("sorted") + 1]
-
-    def voters(block: int) -> Column:
-        return F.slice("sorted", marks[block] + 1, marks[block + 1] - marks[block] - 1)
-
-    def key(one: int, other: int) -> Column:
-        words = F.size(f"voters{one}") + F.size(f"voters{other}")
-        pair = F.xxhash64(F.lit(one), F.lit(other), f"block{one}", f"block{other}")
-        return F.when(words >= min_key_words, pair)
-
+    parts = F.split(F.lower(F.regexp_replace("raw", _SEPARATOR, " ")), " ")
+    size = F.size("words").cast("long")
+    sizes = F.sequence(size, F.floor(size * 100 / percent))
     return (
         docs.select(ref(), text())
         .select("ref", F.posexplode(F.split("text", "\n")).alias("position", "raw"))
-        .withColumn("hashes", _word_hashes("raw"))
-        .withColumn("sorted", F.sort_array(F.array_union("hashes", F.array(*bounds))))
-        .withColumns({f"voters{block}": voters(block) for block in blocks})
-        .withColumns({f"block{block}": _majority(F.col(f"voters{block}")) for block in blocks})
+        .withColumn("words", F.array_remove(parts, ""))
         .select(
             "ref",
             "position",
-            F.when(F.size("hashes") > 0, F.xxhash64("hashes")).alias("line"),
-            F.array_compact(F.array(*starmap(key, combinations(blocks, 2)))).alias("keys"),
+            F.when(size > 0, F.xxhash64("words")).alias("line"),
+            F.transform("words", lambda word: F.hash(word)).alias("hashes"),
+            F.array_distinct(F.transform(sizes, lambda n: _width(n, percent))).alias("widths"),
         )
     )
 
 
-def _word_hashes(line: str) -> Column:
-    parts = F.split(F.lower(F.regexp_replace(line, _SEPARATOR, " ")), " ")
-    return F.array_remove(F.transform(parts, lambda word: F.xxhash64(word)), F.xxhash64(F.lit("")))
-
-
-def _majority(hashes: Column) -> Column:
-    """The voting bits that more than half of the hashes have set.
+def line_keys(lines: DataFrame, percent: int, share: int = 0, shares: int = 1) -> DataFrame:
+    """A ``key`` for each run of words of one of a ``line``'s widths, or for one share of the runs.
 
-    One sum counts several bits at once, each in a lane of a long. The fewer the hashes, the
-    narrower the lanes can be and the fewer sums it takes.
+    Each comes with its ``start``, the line's ``size``, and whether it is a ``segment`` of the line.
+    Equal runs are in the same share.
     """
-    n = F.size(hashes)
-
-    def elected(width: int, first: int) -> Column:
-        shift = first - first % 6
-        lanes = sum(1 << bit for bit in range(first % 6, 60, width))
+    size, start, width = F.col("size"), F.col("start"), F.col("width")
+    segments = F.when(width == _width(size, percent), _edits(size, percent) + 1).otherwise(0)
+    return (
+        lines.withColumn("size", F.size("hashes"))
+        .withColumn("width", F.explode("widths"))
+        .withColumn("covered", segments * width)
+        .withColumn("start", F.explode(F.sequence(F.lit(0), size - width)))
+        .where(F.pmod(F.col("hashes")[start], F.lit(shares)) == share)
+        .select(
+            "line",
+            F.xxhash64(F.slice("hashes", start + 1, width)).alias("key"),
+            "size",
+            "start",
+            ((start % width == 0) & (start < F.col("covered"))).alias("segment"),
+        )
+    )
 
-        def add_vote(votes: Column, word: Column) -> Column:
-            return votes + (F.shiftright(word, shift) if shift else word).bitwiseAND(lanes)
 
-        # Each lane starts so far below its top bit that only a majority reaches it.
-        start = ((1 << width - 1) - 1 - F.shiftright(n, 1)).cast("long") * lanes
-        tops = F.shiftright(F.aggregate(hashes, start, add_vote), width - 1)
-        return F.shiftleft(tops.bitwiseAND(lanes), shift)
+def _edits(size: Column, percent: int) -> Column:
+    """The edits allowed between a line of so many words and one that is no longer."""
+    return F.floor(size.cast("long") * (100 - percent) / 100)
 
-    def in_lanes(width: int) -> Column:
-        firsts = (bit for bit in _VOTING_BITS if bit < width)
-        return reduce(Column.bitwiseOR, (elected(width, first) for first in firsts))
 
-    return F.when(n < 1 << 6, in_lanes(6)).when(n < 1 << 12, in_lanes(12)).otherwise(in_lanes(30))
+def _width(size: Column, percent: int) -> Column:
+    """The words in each segment of a line of this size."""
+    return F.floor(size / (_edits(size, percent) + 1)).cast("int")
 
 
-def _linked_groups(docs: DataFrame, occurrences: DataFrame, percent: int) -> DataFrame:
+def _linked_groups(occurrences: DataFrame, percent: int) -> DataFrame:
     """The ``root`` of each distinct ``line`` that is linked with another."""
-    keyed = occurrences.select("line", F.explode("keys").alias("key"))
-    pivots = keyed.groupBy("key").agg(F.min("line").alias("other"), F.max("line").alias("last"))
-    pivots = materialize(pivots.where(F.col("other") < F.col("last")).drop("last"))
-    members = materialize(lookup_join(keyed, pivots, ["key"]).distinct())
-    texts = materialize(_member_words(docs, occurrences, members))
+    words = occurrences.agg(F.sum(F.size("hashes"))).first()[0] or 0
+    passes = min(max(words // MIN_PASS_WORDS, 1), MAX_PASSES)
+    shares = (line_keys(occurrences, percent, share, passes) for share in range(passes))
+    members = reduce(DataFrame.union, map(_bucket_members, shares))
+    pivots = members.where("run.segment").groupBy("key")
+    pivots = pivots.agg(F.min(F.struct("line", "run")).alias("pivot"))
+    others = lookup_join(members, materialize(pivots), ["key"])
+    others = materialize(others.where(F.col("line") != F.col("pivot.line")))
 
     def links(pairs: DataFrame) -> DataFrame:
-        return _verified(materialize(pairs.distinct()), texts, percent)
+        pairs = materialize(pairs.distinct())
+        return _verified(pairs, materialize(_paired_words(occurrences, pairs)), percent)
 
     def groups_of(edges: DataFrame) -> DataFrame:
         components = connected_components(edges.toDF("node", "other"), [])
         return materialize(components.toDF("line", "root"))
 
-    others = members.where(F.col("line") != F.col("other"))
-    groups = groups_of(links(others.select("line", "other")))
-    further = materialize(links(_open_pairs(others.drop("other"), groups)))
+    near_pivot = others.where(_aligned(F.col("run"), F.col("pivot.run"), percent))
+    groups = groups_of(links(near_pivot.select("line", F.col("pivot.line").alias("other"))))
+    further = materialize(links(_open_pairs(others.drop("pivot"), groups, percent)))
     return groups if further.isEmpty() else groups_of(further.union(groups))
 
 
-def _member_words(docs: DataFrame, occurrences: DataFrame, members: DataFrame) -> DataFrame:
-    """The ``words`` of each member ``line``, taken from one of its occurrences."""
-    places = materialize(
-        lookup_join(occurrences.drop("keys"), members.select("line"), ["line"], "left_semi")
-        .groupBy("line")
-        .agg(F.min(F.struct("ref", "position")).alias("at"))
-        .groupBy("at.ref")
-        .agg(F.collect_list(F.struct("line", "at.position")).alias("places"))
+def _bucket_members(keyed: DataFrame) -> DataFrame:
+    """One row for each ``line`` of each ``key`` that is a segment and lies in several lines.
+
+    ``run`` holds the line's ``size``, the key's ``first`` and ``last`` start in it, and whether it
+    is a ``segment`` at any of them.
+    """
+    wanted = (F.min("line") < F.max("line")) & F.max("segment")
+    buckets = keyed.groupBy("key").agg(wanted.alias("wanted")).where("wanted").select("key")
+    run = F.struct(
+        F.max("size").alias("size"),
+        F.min("start").alias("first"),
+        F.max("start").alias("last"),
+        F.max("segment").alias("segment"),
     )
-    picked = F.transform(
-        "places",
-        lambda at: F.struct(at["line"].alias("line"), F.col("parts")[at["position"]].alias("raw")),
+    members = lookup_join(keyed, materialize(buckets), ["key"], "left_semi")
+    return materialize(members.groupBy("key", "line").agg(run.alias("run")))
+
+
+def _aligned(one: Column, other: Column, percent: int) -> Column:
+    """Whether the allowed edits can make up for the different lengths before and after a run."""
+    edits = _edits(F.greatest(one["size"], other["size"]), percent)
+    gap = one["size"] - other["size"]
+    return (
+        (F.abs(gap) <= edits)
+        & (2 * (one["last"] - other["first"]) >= gap - edits)
+        & (2 * (one["first"] - other["last"]) <= gap + edits)
     )
+
+
+def _paired_words(occurrences: DataFrame, pairs: DataFrame) -> DataFrame:
+    """The ``words`` of each ``line`` of the pairs, taken from one of its occurrences."""
+    lines = materialize(pairs.select(F.explode(F.array("line", "other")).alias("line")).distinct())
     return (
-        fetch_texts(docs, places)
-        .select("places", F.split("text", "\n").alias("parts"))
-        .select(F.inline(picked))
-        .select("line", spelt(_word_hashes("raw")).alias("words"))
+        lookup_join(occurrences.select("line", "hashes"), lines, ["line"], "left_semi")
+        .dropDuplicates(["line"])
+        .select("line", spelt(F.col("hashes")).alias("words"))
     )
 
 
-def _open_pairs(members: DataFrame, groups: DataFrame) -> DataFrame:
-    """The pairs in a bucket that are in different groups.
+def _open_pairs(members: DataFrame, groups: DataFrame, percent: int) -> DataFrame:
+    """The pairs in a bucket that are in different groups and align on a segment of the longer.
 
     Such a pair has a line outside the bucket's largest group, so only those lines look for
     partners. Both sides are dealt into tiles, which spreads a large bucket over many tasks.
     """
     labelled = materialize(
         lookup_join(members, groups, ["line"], "left").select(
-            "key", "line", F.coalesce("root", "line").alias("root")
+            "key", "line", "run", F.coalesce("root", "line").alias("root")
         )
     )
     size, core = F.sum("count"), F.max(F.struct("count", "root"))
@@ -207,10 +225,15 @@ def _open_pairs(members: DataFrame, groups: DataFrame) -> DataFrame:
         return lines.withColumn(f"of_{copied}", F.explode(F.sequence(F.lit(0), F.col(copied) - 1)))
 
     outer = side(tiled.where(F.col("root") != F.col("core")), "rows", "columns").alias("a")
-    ends = "a.line", "b.line"
+    ends, one, other = ("a.line", "b.line"), F.col("a.run"), F.col("b.run")
+    in_order = F.col("a.line") > F.col("b.line")
+    one_leads = (one["size"] > other["size"]) | (one["size"] == other["size"]) & in_order
     return (
         outer.join(side(tiled, "columns", "rows").alias("b"), ["key", "of_rows", "of_columns"])
         .where(F.col("a.root") != F.col("b.root"))
+        .where(in_order | (F.col("b.root") == F.col("b.core")))
+        .where(F.when(one_leads, one["segment"]).otherwise(other["segment"]))
+        .where(_aligned(one, other, percent))
         .select(F.greatest(*ends).alias("line"), F.least(*ends).alias("other"))
     )
 

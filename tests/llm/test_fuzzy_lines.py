@@ -2,18 +2,18 @@
 
 from __future__ import annotations
 
-from collections import Counter
-from itertools import combinations
+from collections import Counter, defaultdict
+from collections.abc import Iterator
 from random import Random
 
 import numpy as np
+import pytest
 import regex
 from pyspark.sql import functions as F
-from xxhash import xxh64_intdigest
 
 from linkgauge.llm import edit_similarity, fuzzy_lines
 from linkgauge.llm.edit_similarity import edit_similar, spelt
-from linkgauge.llm.fuzzy_lines import fingerprint_lines, remove_repeated_lines
+from linkgauge.llm.fuzzy_lines import fingerprint_lines, line_keys, remove_repeated_lines
 from linkgauge.llm.queries import deduplicated_lines
 from tests.compare import plan_of, records
 from tests.llm.corpus import bag, documents, edited, odd_rows, prose, roots
@@ -26,13 +26,13 @@ def normalised(line: str) -> str:
     return " ".join("".join(" " if parts_words(char) else char for char in line).lower().split())
 
 
-def block_pairs(line: str) -> set[tuple]:
-    hashes = {xxh64_intdigest(word.encode(), seed=42) for word in line.split()}
-    voters = [[word for word in hashes if word >> 62 == block] for block in range(4)]
-    bits = [6 * lane + shift for lane in range(10) for shift in range(2)]
-    blocks = [tuple(2 * sum(w >> bit & 1 for w in ws) > len(ws) for bit in bits) for ws in voters]
-    pairs = ((a, b) for a, b in combinations(range(4), 2) if len(voters[a] + voters[b]) >= 4)
-    return {(a, b, blocks[a], blocks[b]) for a, b in pairs}
+def reworded(line: str, seed: int, edits: int) -> str:
+    """The line after so many replacements, insertions and deletions of a word."""
+    words, random = line.split(), Random(seed)
+    for _ in range(edits):
+        at, (old, new) = random.randrange(len(words)), random.choice([(1, 1), (0, 1), (1, 0)])
+        words[at : at + old] = prose(random.getrandbits(40), new).split()
+    return " ".join(words)
 
 
 def is_similar(first: str, second: str, percent: int) -> bool:
@@ -44,14 +44,23 @@ def is_similar(first: str, second: str, percent: int) -> bool:
     return 100 * row[-1] <= (100 - percent) * max(len(one), len(other))
 
 
+def similar_pairs(lines: list[str], percent: int) -> Iterator[tuple[str, str]]:
+    """Judges all pairs. Those with too few words in common need no edit distance."""
+    sizes, holders = np.array([len(line.split()) for line in lines]), defaultdict(list)
+    for n, line in enumerate(lines):
+        common = np.zeros(n, int)
+        for word, count in Counter(line.split()).items():
+            for repeat in range(count):
+                common[holders[word, repeat]] += 1
+                holders[word, repeat].append(n)
+        for other in np.flatnonzero(100 * common >= percent * np.maximum(sizes[:n], sizes[n])):
+            if is_similar(line, lines[other], percent):
+                yield line, lines[other]
+
+
 def cleaned(rows, percent: int = 80) -> Counter:
     lines = {normalised(line) for _, text in rows for line in (text or "").split("\n")} - {""}
-    buckets: dict[tuple, list[str]] = {}
-    for line in sorted(lines):
-        for key in block_pairs(line):
-            buckets.setdefault(key, []).append(line)
-    pairs = {pair for bucket in buckets.values() for pair in combinations(bucket, 2)}
-    root = roots(pair for pair in pairs if is_similar(*pair, percent))
+    root = roots(similar_pairs(sorted(lines), percent))
 
     seen, left = set(), {}
     for doc_id, text in sorted(set(rows), key=lambda row: (row[0] is None, row[0])):
@@ -102,16 +111,35 @@ def test_crowded_buckets_are_covered_by_tiles(spark, cluster_paths, monkeypatch)
     assert bag(remove_repeated_lines(documents(spark, rows), 90), "doc_id", "text") == expected
 
 
-def test_one_changed_word_nearly_always_leaves_a_shared_key(spark):
+def test_one_changed_word_always_leaves_a_shared_key(spark):
     sizes = [14, 20, 40, 100] * 25 + [250, 260, 5000, 30_000]
     lines = [prose(n, size) for n, size in enumerate(sizes)]
     rows = [(n, f"{line}\n{edited(line, n, 1)}") for n, line in enumerate(lines)]
-    keys = Counter()
-    for row in records(fingerprint_lines(documents(spark, rows), min_key_words=4)):
-        keys.update((row["ref"]["doc_id"], key) for key in row["keys"])
+    fingerprints = fingerprint_lines(documents(spark, rows), 80)
+    segments = line_keys(fingerprints, 80).where("segment").join(fingerprints, "line")
+    keys = bag(segments, "ref.doc_id", "key")
     shared = Counter(doc_id for (doc_id, _), count in keys.items() if count == 2)
-    expected = {n: len(set.intersection(*map(block_pairs, text.split("\n")))) for n, text in rows}
-    assert shared == +Counter(expected) and len(shared) >= 0.97 * len(lines)
+    assert all(shared[n] in (size // 5, size // 5 + 1) for n, size in enumerate(sizes))
+
+
+@pytest.mark.parametrize("percent", [60, 80])
+def test_lines_with_several_edits_match_all_pairs(spark, percent):
+    rows = []
+    for n, size in enumerate([*range(14, 60), 100, 250] * 3):
+        line, edits = prose(n, size), size * (100 - percent) // 100
+        changed = edited(line, n, edits + n // 48) if n < 96 else reworded(line, n, edits)
+        rows += [(2 * n, line), (2 * n + 1, changed)]
+    expected = cleaned(rows, percent)
+    assert sum(not text for _, text in expected) == 96
+    assert bag(remove_repeated_lines(documents(spark, rows), percent), "doc_id", "text") == expected
+
+
+def test_repetitive_lines_match_all_pairs_over_several_passes(spark, monkeypatch):
+    monkeypatch.setattr(fuzzy_lines, "MIN_PASS_WORDS", 1500)
+    random = Random(3)
+    lines = [" ".join(random.choices("abcd", k=random.randint(4, 30))) for _ in range(150)]
+    rows = list(enumerate(lines + [reworded(line, n, 3) for n, line in enumerate(lines)]))
+    assert bag(remove_repeated_lines(documents(spark, rows)), "doc_id", "text") == cleaned(rows)
 
 
 def test_the_sample_matches_brute_force_without_python(spark, sample_dir, sample_rows):
