@@ -142,6 +142,20 @@ def test_repetitive_lines_match_all_pairs_over_several_passes(spark, monkeypatch
     assert bag(remove_repeated_lines(documents(spark, rows)), "doc_id", "text") == cleaned(rows)
 
 
+def test_short_lines_match_all_pairs(spark):
+    # The company and its notice are made up for the test.
+    lines = [f"Copyright {year} Acme Inc all rights reserved" for year in (2023, 2024)]
+    lines += ["la la la la la", "la la di la la"]
+    for n, size in enumerate([*range(5, 14)] * 20):
+        lines += [prose(n, size), reworded(prose(n, size), n, size // 5)]
+    too_far = [prose(200 + size, size) for size in range(1, 14)]
+    lines += too_far + [edited(line, 1, 1 + len(line.split()) // 5) for line in too_far[1:]]
+    rows = list(enumerate(lines))
+    expected = cleaned(rows)
+    assert sum(not text for _, text in expected) == 182
+    assert bag(remove_repeated_lines(documents(spark, rows)), "doc_id", "text") == expected
+
+
 def test_the_sample_matches_brute_force_without_python(spark, sample_dir, sample_rows):
     result = deduplicated_lines(spark, sample_dir)
     assert bag(result, "doc_id", "text") == cleaned(sample_rows)
