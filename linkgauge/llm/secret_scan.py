@@ -4,7 +4,8 @@ Every long token is tested against the hypothesis that it is random. Rejecting t
 clears the token as ordinary text, and what is not cleared is reported. The tests gain power with
 length, so the cutoff is set for each encoding and band of lengths, over the whole corpus, by the
 Benjamini-Hochberg procedure: among the cleared tokens of a band, the expected share of random ones
-is at most ``false_discovery_rate``.
+is at most ``false_discovery_rate``. A token has 20 characters or more. A run that fits no encoding,
+such as a path with both ``/`` and ``-``, is tested in parts, and overlapping finds become one span.
 
 The corpus is scanned twice, first for a histogram of p-values and then for the spans. Only the
 histogram is shuffled, and its size does not depend on the corpus.
@@ -60,6 +61,11 @@ PATTERNS = {
     "hex": _Rule("[0-9a-f]{16,}", group=0, min_length=16, hint="[0-9a-f]{16}"),
 }
 _TOKEN = _Rule("([A-Za-z0-9+/_-]{20,})={0,2}", group=1, min_length=20, hint="[A-Za-z0-9+/_-]{20}")
+# Either pair of signs may belong to a key or set it apart from its surroundings.
+_PARTS = [
+    re.compile(f"([A-Za-z0-9{signs}]{{{_TOKEN.min_length},}})={{0,2}}")
+    for signs in ("", "+/", "_-")
+]
 
 
 def find_secrets(docs: DataFrame, false_discovery_rate: float = FALSE_DISCOVERY_RATE) -> DataFrame:
@@ -138,11 +144,20 @@ def _matches(texts: pa.Array, rule: _Rule) -> Iterator[tuple[int, re.Match]]:
                 yield row, match
 
 
+def _tokens(run: re.Match) -> list[re.Match]:
+    """The run if it fits an encoding, or else its long parts that do, ordered by start."""
+    if infer_encoding(run[_TOKEN.group]):
+        return [run]
+    parts = (part for pattern in _PARTS for part in pattern.finditer(run.string, *run.span()))
+    return sorted({part.span(): part for part in parts}.values(), key=re.Match.span)
+
+
 def _tested(texts: pa.Array) -> Iterator[tuple[int, re.Match, Stratum, int]]:
-    """Each token that fits an encoding, with its row, its stratum and the level of its p-value."""
-    for row, match in _matches(texts, _TOKEN):
-        token = match[_TOKEN.group]
-        if encoding := infer_encoding(token):
+    """Each token, with its row, its stratum and the level of its p-value."""
+    for row, run in _matches(texts, _TOKEN):
+        for match in _tokens(run):
+            token = match[_TOKEN.group]
+            encoding = infer_encoding(token)
             p_value = combined_p_value(token, encoding)
             level = int(-_LEVELS_PER_BIT * math.log2(p_value)) if p_value else _LAST_LEVEL
             band = int(2 * math.log2(len(token)))
@@ -158,7 +173,11 @@ def _spans(texts: pa.Array, cutoffs: Mapping[Stratum, int]) -> dict[int, list[Sp
             fixed[row].append((kind, *match.span()))
     for row, match, stratum, level in _tested(texts):
         if level < cutoffs.get(stratum, math.inf):
-            random[row].append((RANDOM, *match.span()))
+            start, end = match.span()
+            if random[row] and start < random[row][-1][2]:
+                _, start, reached = random[row].pop()
+                end = max(end, reached)
+            random[row].append((RANDOM, start, end))
     return {row: _merged(fixed[row], random[row]) for row in fixed.keys() | random.keys()}
 
 
