@@ -11,6 +11,8 @@ from linkgauge.llm.arrays import offsets_of, ranges, run_offsets
 # The usual saturation of term frequency and strength of length normalisation.
 K1 = 1.2
 B = 0.75
+# For a term in this share of the documents, adding a full row is faster than following postings.
+_DENSE_SHARE = 1 / 8
 
 
 def term_counts(ids: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -49,23 +51,26 @@ class CorpusStatistics(NamedTuple):
 
 
 class InvertedIndex:
-    """The postings of some documents. A document is its own query, by its heaviest terms."""
+    """The postings of some documents. A document is its own query, by all of its terms."""
 
-    def __init__(
-        self, ids: np.ndarray, offsets: np.ndarray, statistics: CorpusStatistics, query_terms: int
-    ) -> None:
-        documents, self._terms, self._weights = statistics.weigh(ids, offsets)
-        self._size, self._query_terms = len(offsets) - 1, query_terms
+    def __init__(self, ids: np.ndarray, offsets: np.ndarray, statistics: CorpusStatistics) -> None:
+        documents, terms, weights = statistics.weigh(ids, offsets)
+        self._size, self._terms = len(offsets) - 1, terms
         self._by_document = run_offsets(documents)
-        self._by_term = offsets_of(np.bincount(self._terms))
-        order = np.argsort(self._terms, kind="stable")
-        self._posted_documents, self._posted_weights = documents[order], self._weights[order]
+        frequencies = np.bincount(terms)
+        self._is_dense = frequencies >= _DENSE_SHARE * self._size
+        self._row_of = np.cumsum(self._is_dense) - 1
+        self._rows = np.zeros((self._is_dense.sum(), self._size), np.float32)
+        dense = self._is_dense[terms]
+        self._rows[self._row_of[terms[dense]], documents[dense]] = weights[dense]
+        self._by_term = offsets_of(np.where(self._is_dense, 0, frequencies))
+        order = np.flatnonzero(~dense)[np.argsort(terms[~dense], kind="stable")]
+        self._posted_documents, self._posted_weights = documents[order], weights[order]
 
     def scores(self, seed: int) -> np.ndarray:
         """The BM25 score of every document for the seed's query."""
-        own = slice(*self._by_document[seed : seed + 2])
-        heaviest = np.argsort(self._weights[own], kind="stable")[-self._query_terms :]
-        query = self._terms[own][heaviest].astype(np.int64)
+        query = self._terms[slice(*self._by_document[seed : seed + 2])].astype(np.int64)
+        rows = self._rows[self._row_of[query[self._is_dense[query]]]]
         postings = ranges(self._by_term[query], self._by_term[query + 1] - self._by_term[query])
         documents, weights = self._posted_documents[postings], self._posted_weights[postings]
-        return np.bincount(documents, weights, self._size)
+        return rows.sum(axis=0, dtype=np.float64) + np.bincount(documents, weights, self._size)

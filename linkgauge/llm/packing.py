@@ -37,7 +37,6 @@ def pack_by_retrieval(
     end_id: int,
     sequence_tokens: int = 4096,
     shard_tokens: int = 1 << 21,
-    query_terms: int = 32,
 ) -> DataFrame:
     """One row for each piece of a document. Every id of every row lies in exactly one piece.
 
@@ -59,7 +58,7 @@ def pack_by_retrieval(
     def pack(shard: pa.Table) -> pa.Table:
         shard = shard.sort_by([("doc_id", "ascending"), ("ids", "ascending")])
         ids, offsets = numbers_of(shard["ids"].combine_chunks(), dtype)
-        index, sizes = InvertedIndex(ids, offsets, statistics, query_terms), np.diff(offsets)
+        index, sizes = InvertedIndex(ids, offsets, statistics), np.diff(offsets)
         *places, scores = zip(*fill_sequences(index, sizes, sequence_tokens))
         rows, starts, lengths = map(np.array, places)
         positions = offsets_of(lengths)

@@ -37,23 +37,43 @@ def sequences_of(pieces: list[dict], capacity: int) -> dict[int, list[dict]]:
     return sequences
 
 
-def test_scores_are_those_of_the_bm25_formula():
+@pytest.mark.parametrize(("terms", "lengths"), [(30, (5, 60)), (900, (100, 200))])
+def test_scores_are_those_of_the_bm25_formula(terms, lengths):
     random = Random(1)
-    texts = [random.choices(range(30), k=random.randint(5, 60)) for _ in range(25)]
+    texts = [random.choices(range(terms), k=random.randint(*lengths)) for _ in range(25)]
     frequencies = np.bincount([term for text in texts for term in set(text)])
     offsets = offsets_of(np.array([len(text) for text in texts]))
     statistics = CorpusStatistics.of(frequencies, 25, offsets[-1])
-    index = InvertedIndex(np.array(sum(texts, []), np.uint16), offsets, statistics, query_terms=30)
+    index = InvertedIndex(np.array(sum(texts, []), np.uint16), offsets, statistics)
 
     def weight(term: int, text: list[int]) -> float:
         idf = math.log(1 + (25 - frequencies[term] + 0.5) / (frequencies[term] + 0.5))
         damping = 1.2 * (0.25 + 0.75 * len(text) * 25 / offsets[-1])
         return idf * text.count(term) * 2.2 / (text.count(term) + damping)
 
-    expected = [sum(weight(term, text) for term in set(texts[3])) for text in texts]
+    query = [term for term in set(texts[3]) if frequencies[term] > 1]
+    expected = [sum(weight(term, text) for term in query) for text in texts]
     assert index.scores(3) == pytest.approx(expected, rel=1e-5)
 
 
+def test_neighbours_are_scored_by_all_terms_of_a_long_seed(spark, word_bpe):
+    rows = [(n, prose(n, 80)) for n in range(8)]
+    texts = [[*library_ids(WORD_BPE, text), 2] for _, text in rows]
+    frequencies = Counter(term for text in texts for term in set(text))
+    query = [term for term in set(texts[0]) if frequencies[term] > 1]
+    assert len(query) > 50
+
+    def weight(term: int, text: list[int]) -> float:
+        idf = math.log(1 + (8 - frequencies[term] + 0.5) / (frequencies[term] + 0.5))
+        damping = 1.2 * (0.25 + 0.75 * len(text) * 8 / sum(map(len, texts)))
+        return idf * text.count(term) * 2.2 / (text.count(term) + damping)
+
+    pieces = records(pack_by_retrieval(documents(spark, rows), word_bpe, 2))
+    scores = {piece["doc_id"]: piece["score"] for piece in pieces if piece["offset"]}
+    expected = {n: sum(weight(term, texts[n]) for term in query) for n in range(1, 8)}
+    assert scores == pytest.approx(expected, rel=1e-5)
+
+
 def test_every_id_of_odd_rows_is_packed_once(spark, word_bpe):
     rows = odd_rows() + [(n, prose(n, n)) for n in range(60)] + [(77, prose(77, 20))] * 300
     pieces = records(pack_by_retrieval(documents(spark, rows), word_bpe, 2, 128, shard_tokens=2000))
