@@ -8,11 +8,19 @@ vector of sums, and the model is solved on the sum of those vectors.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-
-from linkgauge.forecasting.batches import SOLVED_SCHEMA, Block, reduce_blocks, solve_series
+from pyspark.sql.types import StructType
+
+from linkgauge.forecasting.batches import (
+    POINT_FIELDS,
+    POINTS_PER_ROW,
+    SOLVED_SCHEMA,
+    Block,
+    fit_series,
+)
 from linkgauge.forecasting.cycles import CYCLES, FREQUENCIES, PHASES, Cycle
 from linkgauge.forecasting.solver import MAX_CHANGEPOINTS
 from linkgauge.functions.numeric import array_total, double_array, finite, present, zero_if_null
@@ -49,17 +57,11 @@ def fit_all_series(
     ``has_model`` tells the series apart. ``owner`` is the least client on the device's earliest
     window, and ``newest_minute`` is the minute of its latest.
     """
-    sums = F.arrow_udf(reduce_blocks, "array<double>")(*Block._fields)
-    # The mark only keeps Spark from solving again for each field or filter that reads the result.
-    solve = F.arrow_udf(solve_series, SOLVED_SCHEMA).asNondeterministic()
-    solved = (
-        _series_blocks(_blocks(silver, keys, block_minutes), keys)
-        .select(*keys, *_SERIES, "block", sums.alias("sums"))
-        .groupBy(*keys, *_SERIES)
-        .agg(F.sort_array(F.collect_list(F.struct("block", "sums")))["sums"].alias("sums"))
-        .withColumn("fitted", solve("sums", "line", "cycle_terms"))
-    )
-    return _describe(solved, keys)
+    kept = [*keys, *_SERIES]
+    rows = _in_short_rows(_series_blocks(_blocks(silver, keys, block_minutes), keys))
+    rows = rows.select(*dict.fromkeys([*kept, *Block._fields]), "ends_block", "ends_series")
+    schema = StructType([rows.schema[name] for name in kept]).add("fitted", SOLVED_SCHEMA)
+    return _describe(rows.mapInArrow(partial(fit_series, kept=kept), schema), keys)
 
 
 def predict(model: Column, minute: Column) -> Column:
@@ -141,7 +143,10 @@ def _blocks(silver: DataFrame, keys: Sequence[str], block_minutes: int) -> DataF
 
 
 def _series_blocks(blocks: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """The fields of :class:`Block` for each metric and block of each device with enough rows."""
+    """The fields of :class:`Block` for each metric and block of each device with enough rows.
+
+    A device's blocks lie together in one partition, in time order.
+    """
     in_order = Window.partitionBy(*keys).orderBy("block")
     device = in_order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
 
@@ -173,10 +178,12 @@ def _series_blocks(blocks: DataFrame, keys: Sequence[str]) -> DataFrame:
             F.sum("rows").over(device).alias("rows"),
             F.min_by("owner", "block").over(device).alias("owner"),
             F.max("newest_minute").over(device).alias("newest_minute"),
+            (F.col("block") == F.max("block").over(device)).alias("ends_series"),
             F.array(*map(series, METRICS)).alias("series"),
         )
         .where(F.col("rows") >= MIN_HISTORY_ROWS)
-        .select(*keys, *_DEVICE, "block", "minute", F.inline("series"))
+        .sortWithinPartitions(*keys, "block")
+        .select(*keys, *_DEVICE, "ends_series", "minute", F.inline("series"))
         .withColumns(
             {
                 "value_scale": _value_scale(),
@@ -187,6 +194,18 @@ def _series_blocks(blocks: DataFrame, keys: Sequence[str]) -> DataFrame:
     )
 
 
+def _in_short_rows(blocks: DataFrame) -> DataFrame:
+    """Deal each block's points over consecutive rows, the last of which ``ends_block``."""
+    size = F.size("minute")
+
+    def row(start: Column) -> Column:
+        points = (F.slice(name, start, POINTS_PER_ROW).alias(name) for name in POINT_FIELDS)
+        return F.struct(*points, (start + POINTS_PER_ROW > size).alias("ends_block"))
+
+    rows = F.transform(F.sequence(F.lit(1), size, F.lit(POINTS_PER_ROW)), row)
+    return blocks.select(*blocks.drop(*POINT_FIELDS).columns, F.inline(rows))
+
+
 def _describe(series: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Lay out the solved series as the model table.
 

@@ -1,8 +1,11 @@
-"""The solver's two steps as functions over Arrow batches, for Spark to call inside its tasks."""
+"""The solver's two steps as one pass over Arrow batches, for Spark to run inside its tasks.
+
+A task holds one batch and the running sums of one device, however many and long its series are.
+"""
 
 from __future__ import annotations
 
-from collections.abc import Iterable
+from collections.abc import Iterable, Iterator, Sequence
 from typing import NamedTuple
 
 import numpy as np
@@ -25,8 +28,12 @@ _SOLVED = pa.struct(
     }
 )
 SOLVED_SCHEMA = from_arrow_type(_SOLVED)
-# Keeps the stacked equations of one solve to a few megabytes.
+POINT_FIELDS = ("minute", "weight", "mean")
+# Spark fills a batch with up to 10,000 rows, so short rows keep it to about ten megabytes.
+POINTS_PER_ROW = 32
+# Keep the stacked equations of one solve, and the sums that wait for it, to a few megabytes.
 _SERIES_PER_SOLVE = 256
+_BLOCKS_PER_STEP = 1024
 
 
 class Block(NamedTuple):
@@ -49,29 +56,58 @@ class Block(NamedTuple):
     cycle_terms: int | None
 
 
-def reduce_blocks(*fields: pa.Array) -> pa.Array:
-    """The sums of each block in a batch. The arguments are the fields of :class:`Block`."""
-    blocks = (Block(*values) for values in zip(*map(_row_values, fields)))
-    return _as_lists(None if block.cycle_terms is None else _sums(block) for block in blocks)
-
+def fit_series(batches: Iterable[pa.RecordBatch], kept: Sequence[str]) -> Iterator[pa.RecordBatch]:
+    """The ``kept`` columns and the ``fitted`` model of each series.
 
-def solve_series(block_sums: pa.Array, lines: pa.Array, cycle_terms: pa.Array) -> pa.Array:
-    """Add up each series' block sums and solve. Series of the same shape are solved together."""
+    A row holds the fields of :class:`Block`, with some of its points. The rows of a block follow
+    each other up to the one that ``ends_block``. The blocks of a device do so too, and for each
+    ``metric`` the last one ``ends_series``.
+    """
+    running: dict[str, np.ndarray] = {}
+    for blocks in _whole_blocks(batches):
+        totals, columns = [], blocks.select(["metric", "ends_series", *Block._fields]).columns
+        for metric, ends_series, *fields in zip(*map(_row_values, columns)):
+            block = Block(*fields)
+            if block.cycle_terms is not None:
+                running[metric] = running.get(metric, 0) + _sums(block)
+            if ends_series:
+                totals.append(running.pop(metric, None))
+        if totals:
+            series = blocks.drop_columns(POINT_FIELDS).filter(blocks["ends_series"])
+            fitted = _solve_series(_as_lists(totals), series["line"], series["cycle_terms"])
+            yield series.select(kept).append_column("fitted", fitted)
+
+
+def _whole_blocks(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """One row for each block, with all its points. A block may begin in an earlier batch."""
+    waiting: list[pa.RecordBatch] = []
+    for batch in batches:
+        rows = pa.concat_batches([*waiting, batch])
+        ends = np.flatnonzero(rows["ends_block"].to_numpy(zero_copy_only=False))
+        edges = np.append(0, ends + 1)
+        blocks, waiting = rows.drop_columns(POINT_FIELDS).take(ends), [rows[edges[-1] :]]
+        for name in POINT_FIELDS:
+            points = pa.ListArray.from_arrays(rows[name].offsets.take(edges), rows[name].values)
+            blocks = blocks.append_column(name, points)
+        for start in range(0, len(ends), _BLOCKS_PER_STEP):
+            yield blocks[start : start + _BLOCKS_PER_STEP]
+
+
+def _solve_series(sums: pa.Array, lines: pa.Array, cycle_terms: pa.Array) -> pa.Array:
+    """Solve each series on its sums. Series of the same shape are solved together."""
     terms = cycle_terms.fill_null(-1).to_numpy()
     places, solved = [np.flatnonzero(terms < 0)], [pa.nulls(cycle_terms.null_count, _SOLVED)]
     for shape in np.unique(terms[terms >= 0]):
         alike = np.flatnonzero(terms == shape)
         for start in range(0, len(alike), _SERIES_PER_SOLVE):
             places.append(alike[start : start + _SERIES_PER_SOLVE])
-            solved.append(_solve(block_sums.take(places[-1]), lines.take(places[-1]), shape))
+            solved.append(_solve(sums.take(places[-1]), lines.take(places[-1]), shape))
     return pa.concat_arrays(solved).take(np.argsort(np.concatenate(places)))
 
 
-def _solve(block_sums: pa.Array, lines: pa.Array, cycle_terms: int) -> pa.Array:
-    blocks = block_sums.value_lengths().to_numpy()
-    vectors = block_sums.flatten().flatten().to_numpy().reshape(blocks.sum(), -1)
-    sums = np.add.reduceat(vectors, np.cumsum(blocks) - blocks)
-    fitted = solver.fit(sums, lines.flatten().to_numpy().reshape(-1, 2), cycle_terms)
+def _solve(sums: pa.Array, lines: pa.Array, cycle_terms: int) -> pa.Array:
+    matrices = (lists.flatten().to_numpy().reshape(len(lists), -1) for lists in (sums, lines))
+    fitted = solver.fit(*matrices, cycle_terms)
     columns = [values if values.ndim == 1 else _as_lists(values) for values in fitted.values()]
     return pa.StructArray.from_arrays(columns, list(fitted))
 

@@ -7,7 +7,7 @@ import math
 import numpy as np
 import pytest
 
-from linkgauge.forecasting import queries, solver
+from linkgauge.forecasting import additive, queries, solver
 from linkgauge.forecasting.additive import fit_models
 from linkgauge.forecasting.evaluation import backtest
 from linkgauge.forecasting.horizon import (
@@ -19,6 +19,7 @@ from linkgauge.functions.limits import Limit
 from linkgauge.layers.gold import device_summary
 from linkgauge.plans.queries import forecast_alert_job
 from linkgauge.schema import LATENCY
+from linkgauge.session import with_settings
 from linkgauge.sources.dataset import Dataset
 from linkgauge.sources.lake import Lake
 from tests.build import NAN, at, silver, window
@@ -187,6 +188,26 @@ def test_blocks_and_other_devices_do_not_change_a_forecast(spark, awkward_dir):
     assert_same_rows(in_small_blocks, in_the_fleet, tolerance=1e-6)
 
 
+def test_a_fit_crosses_into_python_once(spark):
+    plan = plan_of(fit_models(silver(spark, [window(m, 10.0 + m, 50.0, None) for m in range(20)])))
+    tree = plan.split("\n\n")[0]
+    assert tree.count("EvalPython") + tree.count("InArrow") == 1
+
+
+def test_long_series_reach_python_in_small_batches_and_keep_their_models(spark, monkeypatch):
+    windows = silver(spark, [window(m, 10.0 + m % 97, 50.0 + m, None) for m in range(12_000)])
+    expected, fit = tuples(fit_models(windows)), additive.fit_series
+
+    def small(batch):
+        if batch.nbytes > 50_000:
+            raise MemoryError(f"a batch of {batch.nbytes} bytes")
+        return batch
+
+    monkeypatch.setattr(additive, "fit_series", lambda rows, kept: fit(map(small, rows), kept))
+    with with_settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": "50"}):
+        assert tuples(fit_models(windows)) == expected
+
+
 def test_the_backtest_learns_nothing_from_held_out_minutes(spark):
     rows = [window(m, 10.0 + m, 50.0 if m < 70 else 60.0, None) for m in range(100)]
     assert tuples(backtest(silver(spark, rows))) == [
