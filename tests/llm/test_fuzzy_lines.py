@@ -12,7 +12,7 @@ import regex
 from pyspark.sql import functions as F
 
 from linkgauge.llm import edit_similarity, fuzzy_lines
-from linkgauge.llm.edit_similarity import edit_similar, spelt
+from linkgauge.llm.edit_similarity import edit_similar, least_edits, spelt, word_bitmaps
 from linkgauge.llm.fuzzy_lines import fingerprint_lines, line_keys, remove_repeated_lines
 from linkgauge.llm.queries import deduplicated_lines
 from tests.compare import plan_of, records
@@ -142,6 +142,52 @@ def test_repetitive_lines_match_all_pairs_over_several_passes(spark, monkeypatch
     assert bag(remove_repeated_lines(documents(spark, rows)), "doc_id", "text") == cleaned(rows)
 
 
+def test_lines_that_only_quote_one_passage_are_not_verified_in_pairs(spark, monkeypatch):
+    passage, verified, loads = prose(0, 40), fuzzy_lines._verified, []
+
+    def counted(pairs, texts, percent):
+        loads.append(pairs.count())
+        return verified(pairs, texts, percent)
+
+    monkeypatch.setattr(fuzzy_lines, "_verified", counted)
+    lines = [f"{prose(n, 10)} {passage} {prose(1000 + n, 10)}" for n in range(1, 201)]
+    rows = list(enumerate(lines + [edited(line, n, 12) for n, line in enumerate(lines[:20])]))
+    expected = cleaned(rows)
+    assert sum(not text for _, text in expected) == 20
+    assert bag(remove_repeated_lines(documents(spark, rows)), "doc_id", "text") == expected
+    assert sum(loads) < 5 * len(rows)
+
+
+def test_pairs_that_pass_the_screen_are_verified_a_share_at_a_time(spark, monkeypatch):
+    random, verified, loads = Random(5), fuzzy_lines._verified, []
+
+    def counted(pairs, texts, percent):
+        loads.append(pairs.count())
+        return verified(pairs, texts, percent)
+
+    monkeypatch.setattr(fuzzy_lines, "_verified", counted)
+    monkeypatch.setattr(fuzzy_lines, "MIN_PASS_WORDS", 30 * 2000)
+    passage, tail = prose(0, 20), prose(1, 10).split()
+    rows = [(n, " ".join([passage, *random.sample(tail, 10)])) for n in range(100)]
+    expected = cleaned(rows, 85)
+    assert 2 < sum(not text for _, text in expected) < 90
+    assert bag(remove_repeated_lines(documents(spark, rows), 85), "doc_id", "text") == expected
+    assert max(loads) < 2500 and sum(loads) > 4000
+
+
+def test_bitmaps_never_claim_more_edits_than_the_words_that_are_missing(spark):
+    random = Random(4)
+    sizes = [1, 2, 5, 30, 31, 200, 900, 1024, 1500] * 4
+    lines = [random.choices(range(random.choice([3, 50, 10**6])), k=size) for size in sizes]
+    table = spark.createDataFrame(list(enumerate(lines)), "line long, hashes array<int>")
+    bitmaps = table.select("line").join(word_bitmaps(table), "line", "left")
+    pairs = bitmaps.toDF("a", "one").crossJoin(bitmaps.toDF("b", "other"))
+    bounds = bag(pairs.select("a", "b", least_edits(F.col("one"), F.col("other")).alias("edits")))
+    for a, b, edits in bounds:
+        common = Counter(lines[a]) & Counter(lines[b])
+        assert 0 <= edits <= max(sizes[a], sizes[b]) - common.total()
+
+
 def test_short_lines_match_all_pairs(spark):
     # The company and its notice are made up for the test.
     lines = [f"Copyright {year} Acme Inc all rights reserved" for year in (2023, 2024)]
