@@ -15,6 +15,8 @@ from linkgauge.llm import edit_similarity, fuzzy_lines
 from linkgauge.llm.edit_similarity import edit_similar, least_edits, spelt, word_bitmaps
 from linkgauge.llm.fuzzy_lines import fingerprint_lines, line_keys, remove_repeated_lines
 from linkgauge.llm.queries import deduplicated_lines
+from linkgauge.session import with_settings
+from linkgauge.sources.scratch import cached_for_now
 from tests.compare import plan_of, records
 from tests.llm.corpus import bag, documents, edited, odd_rows, prose, roots
 
@@ -175,6 +177,57 @@ def test_pairs_that_pass_the_screen_are_verified_a_share_at_a_time(spark, monkey
     assert max(loads) < 2500 and sum(loads) > 4000
 
 
+def test_near_copies_of_many_lengths_are_not_verified_in_pairs(spark, monkeypatch):
+    verified, loads = fuzzy_lines._verified, []
+
+    def counted(pairs, texts, percent):
+        loads.append(pairs.count())
+        return verified(pairs, texts, percent)
+
+    monkeypatch.setattr(fuzzy_lines, "_verified", counted)
+    # These junk lines are made up for the test.
+    rows = [(size, " ".join(["la"] * size)) for size in range(50, 250)]
+    result = bag(remove_repeated_lines(documents(spark, rows)), "doc_id", "text")
+    assert result == Counter([rows[0], *((size, "") for size, _ in rows[1:])])
+    assert sum(loads) < 2 * len(rows)
+
+
+@pytest.mark.parametrize("percent", [50, 80, 95])
+def test_the_bounds_on_words_leave_edit_similarity_exact(spark, percent):
+    random, pairs = Random(6), []
+    for n, size in enumerate([*range(2, 80)] * 4):
+        words = random.choices(prose(n, random.choice([2, 5, 200])).split(), k=size)
+        edits, at = min(size * (100 - percent) // 100 + n % 3, size - 1), random.randrange(size)
+        line, cut = " ".join(words), " ".join(words[:at] + words[at + edits :])
+        turned = " ".join(words[edits // 2 :] + words[: edits // 2])
+        for other in (cut, turned, edited(line, n, edits), reworded(line, n, edits)):
+            pairs += [(line, other), (other, line)]
+    sides = (F.transform(F.split(side, " "), lambda word: F.hash(word)) for side in "ab")
+    similar = edit_similarity.words_similar(*sides, percent)
+    judged = spark.createDataFrame(pairs, ["a", "b"]).withColumn("ok", similar)
+    assert bag(judged) == Counter((*pair, is_similar(*pair, percent)) for pair in pairs)
+
+
+@pytest.mark.parametrize("percent", [80, 95, 100])
+def test_copies_beyond_the_commonest_lines_match_all_pairs(spark, monkeypatch, percent):
+    monkeypatch.setattr(fuzzy_lines, "MAX_COMMON_LINES", 2)
+    monkeypatch.setattr(fuzzy_lines, "MIN_SCREENED_LINES", 8)
+    lines = [reworded(prose(n % 2, 40), n, n % 9) for n in range(80)]
+    rows = list(enumerate(lines + lines[:60] + lines[:5]))
+    result = remove_repeated_lines(documents(spark, rows), percent)
+    assert bag(result, "doc_id", "text") == cleaned(rows, percent)
+
+
+@pytest.mark.parametrize("hot_keys", [[], [1, 2]])
+def test_a_pass_shuffles_its_keys_once(spark, hot_keys):
+    lines = fingerprint_lines(documents(spark, [(1, prose(1, 30))]), 80)
+    with cached_for_now(lines), with_settings(spark, fuzzy_lines._FIXED_PLANS):
+        members = fuzzy_lines._in_buckets(line_keys(lines, 80), F.col("key").isin(hot_keys), 80, 4)
+        assert not members.collect()
+        assert "ReusedExchange" in plan_of(members)
+    assert not lines.storageLevel.useDisk
+
+
 def test_bitmaps_never_claim_more_edits_than_the_words_that_are_missing(spark):
     random = Random(4)
     sizes = [1, 2, 5, 30, 31, 200, 900, 1024, 1500] * 4
