metric_drift: sort each value once, in tasks of bounded size

Symptom: Tasks held more as Silver grew, 185 MB already on 25 MB of input, and spilled on larger tables.
Evidence: A hash aggregate on every value held 168 MB a task and still wrote 4.6 million rows. These were shuffled again and sorted twice, the second time with their series' figures attached.
Fix: Rows are shuffled once, into one task per 150,000 rows, and split by metric afterwards. Only clients above a task's share are sliced, on narrow keys, and their most common values are counted instead of sorted.
Effect: at 1 GB of input CPU 722 -> 411 s, shuffle 3.34 -> 0.41 GB, spill 0.14 -> 0.00 GB, read 0.65 -> 0.90 GB, longest task 25 -> 3 s, peak JVM execution memory of a task 738 -> 118 MB; at 6 GB of input CPU 3580 -> 1499 s, shuffle 18.67 -> 2.30 GB, spill 3.16 -> 0.00 GB, read 3.88 -> 5.41 GB, longest task 71 -> 6 s, peak JVM execution memory of a task 1225 -> 570 MB; with hot keys, at 1 GB of input CPU 634 -> 407 s, shuffle 3.07 -> 0.42 GB, spill 0.00 -> 0.00 GB, read 0.65 -> 0.92 GB, longest task 15 -> 4 s, peak JVM execution memory of a task 709 -> 109 MB.

@@ -5,62 +5,126 @@ from __future__ import annotations
 import math
 
 from pyspark.ml.feature import Bucketizer
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from linkgauge.functions.metrics import per_metric
-from linkgauge.functions.numeric import is_finite
+from linkgauge.functions.numeric import is_finite, zero_if_null
 from linkgauge.layers.silver import window_minute
+from linkgauge.operators.joins import null_safe_join
+from linkgauge.schema import METRICS, Metric
 from linkgauge.session import shuffle_partitions
+from linkgauge.sources.scratch import materialize
+
+# The values of this many Silver rows take about 60 MB to sort.
+ROWS_PER_TASK = 150_000
 
 _PERIODS = ("history", "recent")
+_SERIES = ("client_id", "metric")
+_REPORTED = tuple(f"{period}_{figure}" for figure in ("count", "mean") for period in _PERIODS)
 
 
 def drift_by_client(silver: DataFrame, recent_minutes: int = 60) -> DataFrame:
     """For each client and metric, the exact Kolmogorov-Smirnov distance of recent from older means.
 
-    The range of all values is cut into slices. Values are counted up within a slice, and the slices
-    before it are added as one offset, so no task sorts the whole of a large client.
+    Values are sorted once, in as many tasks as the table needs. A client with more than one task's
+    share of the rows is cut into slices, so no task sorts the whole of a large client.
     """
     windows = silver.select("*", window_minute())
-    is_recent = windows.agg(F.max("minute")).scalar() - F.col("minute") < recent_minutes
-    values = windows.select(
-        "client_id",
-        (~is_recent).cast("long").alias("history"),
-        is_recent.cast("long").alias("recent"),
-        per_metric(lambda metric: {"value": F.col(metric.mean) + 0.0}),
-    ).where(is_finite("value"))
-    # As one struct the keys match when null, and the join's shuffle also serves the window.
-    values = _with_slices(values).withColumn("part", F.struct("client_id", "metric", "slice"))
-
-    counts = [F.sum(period).alias(period) for period in _PERIODS]
-    sums = [F.sum(F.col(period) * F.col("value")).alias(f"{period}_sum") for period in _PERIODS]
-    series, figures = Window.partitionBy("part.client_id", "part.metric"), {}
+    clients = materialize(
+        windows.groupBy("client_id")
+        .agg(F.max("minute").alias("latest"), F.count("*").alias("rows"))
+        .withColumn("client_no", F.monotonically_increasing_id())
+    )
+    latest, rows = clients.agg(F.max("latest"), zero_if_null(F.sum("rows"))).first()
+    tasks = max(shuffle_partitions(silver.sparkSession), rows // ROWS_PER_TASK)
+    windows = windows.withColumn("is_recent", F.lit(latest) - F.col("minute") < recent_minutes)
+
+    # There are fewer large clients than tasks.
+    large = F.broadcast(clients.where(F.col("rows") > rows / tasks).drop("latest", "rows"))
+    whole = _whole_gaps(null_safe_join(windows, large, ["client_id"], "left_anti"), tasks)
+    sliced = _sliced_gaps(null_safe_join(windows, large, ["client_id"]), tasks)
+    return (
+        whole.unionByName(sliced)
+        .groupBy(*_SERIES)
+        .agg(*(F.max(name).alias(name) for name in _REPORTED), F.max("gap").alias("distance"))
+    )
+
+
+def _whole_gaps(windows: DataFrame, tasks: int) -> DataFrame:
+    """The gap at every value. A row crosses the shuffle whole and is split by metric after it."""
+    values = _values(windows.repartition(tasks, "client_id"))
+    return _gaps(_counted_up(values.withColumns(_tallies()), "value"))
+
+
+def _sliced_gaps(windows: DataFrame, tasks: int) -> DataFrame:
+    """The same gaps, counted up within slices, with the slices before added as one offset."""
+    # In the shuffle a number stands in for the client's id and the metric's name.
+    series_no = F.col("client_no") * len(METRICS) + F.col("metric_no")
+    values = _with_slices(_values(windows), tasks).withColumn("series_no", series_no)
+    part = ["slice", "series_no"]
+    totals = (F.sum(tally).alias(name) for name, tally in _tallies().items())
+    ends = _counted_up(values.groupBy(*_SERIES, *part).agg(*totals), "slice")
+
+    in_part = Window.partitionBy(*part).orderBy("value")
+    running, so_far = [], {}
+    for period in _PERIODS:
+        running.append(F.sum(_tallies()[period]).over(in_part).alias(f"{period}_in_part"))
+        before = F.col(f"{period}_so_far") - F.col(period)
+        so_far[f"{period}_so_far"] = before + F.col(f"{period}_in_part")
+    # A slice of equal values has no gap but the one at its end, so its rows are never shuffled.
+    inside = (
+        values.where(~F.col("all_equal"))
+        .repartition(tasks, *part)
+        .select(*part, *running)
+        .join(ends, part)
+        .withColumns(so_far)
+    )
+    return _gaps(inside).unionByName(_gaps(ends))
+
+
+def _values(windows: DataFrame) -> DataFrame:
+    def fields(metric: Metric) -> dict[str, Column]:
+        return {"metric_no": F.lit(METRICS.index(metric)), "value": F.col(metric.mean) + 0.0}
+
+    return windows.select("*", per_metric(fields)).where(is_finite("value"))
+
+
+def _tallies() -> dict[str, Column]:
+    """What a value adds to the count and to the sum of each period."""
+    recent = F.col("is_recent").cast("long")
+    counts = {"history": 1 - recent, "recent": recent}
+    return counts | {f"{period}_sum": count * F.col("value") for period, count in counts.items()}
+
+
+def _counted_up(tallies: DataFrame, order: str) -> DataFrame:
+    """Add each period's count up to the row, and its count and mean over the whole series."""
+    up_to, figures = Window.partitionBy(*_SERIES).orderBy(order), {}
+    series = up_to.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     for period in _PERIODS:
-        count, so_far = (F.sum(period).over(w) for w in (series, series.orderBy("part.slice")))
+        count = F.sum(period).over(series)
+        figures[f"{period}_so_far"] = F.sum(period).over(up_to)
         figures[f"{period}_count"] = count
         figures[f"{period}_mean"] = F.try_divide(F.sum(f"{period}_sum").over(series), count)
-        figures[f"{period}_before"] = so_far - F.col(period)
-    parts = values.groupBy("part").agg(*counts, *sums).withColumns(figures).select("part", *figures)
+    return tallies.withColumns(figures)
 
-    in_part = Window.partitionBy("part").orderBy("value")
-    old, new = (
-        F.try_divide(F.col(f"{period}_before") + F.sum(period).over(in_part), f"{period}_count")
-        for period in _PERIODS
-    )
-    reported = [f"{period}_{figure}" for figure in ("count", "mean") for period in _PERIODS]
-    return (
-        values.groupBy("part", "value")
-        .agg(*counts)
-        .join(parts, "part")
-        .withColumn("gap", F.abs(old - new))
-        .groupBy("part.client_id", "part.metric")
-        .agg(*(F.max(name).alias(name) for name in reported), F.max("gap").alias("distance"))
-    )
+
+def _gaps(counted: DataFrame) -> DataFrame:
+    """How far apart the two periods' shares of values are, up to each row."""
+    old, new = (F.try_divide(f"{period}_so_far", f"{period}_count") for period in _PERIODS)
+    return counted.select(*_SERIES, *_REPORTED, F.abs(old - new).alias("gap"))
 
 
-def _with_slices(values: DataFrame) -> DataFrame:
-    count = shuffle_partitions(values.sparkSession)
+def _with_slices(values: DataFrame, count: int) -> DataFrame:
+    """Cut the values at ``count`` quantiles, among which is any very common value.
+
+    Each quantile is a slice of its own, marked ``all_equal``.
+    """
     marks = values.approxQuantile("value", [step / count for step in range(count)], 0.5 / count)
-    splits = sorted({-math.inf, 0.0, *marks, math.inf})
-    return Bucketizer(splits=splits, inputCol="value", outputCol="slice").transform(values)
+    past_marks = (math.nextafter(mark, math.inf) for mark in marks)
+    splits = sorted({-math.inf, 0.0, *marks, *past_marks, math.inf})
+    # Spark may look at a value's slice before it has dropped NaN.
+    slicer = Bucketizer(splits=splits, inputCol="value", outputCol="slice", handleInvalid="keep")
+    return slicer.transform(values).withColumns(
+        {"slice": F.col("slice").cast("int"), "all_equal": F.col("value").isin(marks)}
+    )
