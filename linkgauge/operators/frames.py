rolling_latency_baseline: shuffle the rows once instead of four times

Symptom: On 25 MB of input the query wrote and read 233 MB of shuffle.
Evidence: About two million rows crossed four shuffles: a per-minute aggregate that reduced almost nothing (73 MB), the day windows (59 MB) and both sides of the join back to the rows (101 MB).
Fix: Rows are shuffled by device and day and get their minute's moments and their baseline there, with each frame aggregate computed once. Only a device that floods a day is still aggregated first and joined back over several tasks.
Effect: at 1 GB of input CPU 596 -> 315 s, shuffle 2.57 -> 0.34 GB, spill 0.00 -> 0.00 GB, read 0.31 -> 0.20 GB, longest task 24 -> 18 s, peak JVM execution memory of a task 302 -> 201 MB; at 6 GB of input CPU 2601 -> 1303 s, shuffle 15.33 -> 2.02 GB, spill 1.58 -> 0.00 GB, read 1.84 -> 3.06 GB, longest task 27 -> 41 s, peak JVM execution memory of a task 906 -> 403 MB; with hot keys, at 1 GB of input CPU 496 -> 346 s, shuffle 2.21 -> 0.32 GB, spill 0.00 -> 0.00 GB, read 0.32 -> 0.53 GB, longest task 20 -> 19 s, peak JVM execution memory of a task 268 -> 201 MB.

@@ -9,30 +9,43 @@ from pyspark.sql import functions as F
 
 from linkgauge.functions.time import MINUTES_PER_DAY
 
+MAX_ROWS_PER_DAY = 5 * MINUTES_PER_DAY
+
 
 def with_moving_frames(
     minutes: DataFrame,
     keys: Sequence[str],
-    columns: Callable[[WindowSpec], Mapping[str, Column]],
-    *,
+    *steps: Callable[[WindowSpec], Mapping[str, Column]],
     back: int,
     ahead: int = 0,
 ) -> DataFrame:
     """Add window columns that look at most ``back`` minutes back and ``ahead`` minutes ahead.
 
-    ``minutes`` has at most one row for each key and ``minute`` number. ``columns`` receives a
-    window ordered by minute and adds its own ``rangeBetween`` frames. The window covers one day
-    of one key, with the edges of the neighbouring days copied in, so it is small for any history.
+    ``minutes`` has few rows for each key and ``minute`` number; see :func:`has_crowded_day`. Each
+    step receives a window ordered by minute, adds its own ``rangeBetween`` frames and may use the
+    columns of the steps before it. The window covers one day of one key, with the edges of the
+    neighbouring days copied in, so it is small for any history.
     """
     minute = F.col("minute")
+    days_that_see_it = F.sequence(_day_of(minute - ahead), _day_of(minute + back))
+    in_order = Window.partitionBy(*keys, "_day").orderBy("minute")
+    framed = minutes.withColumn("_day", F.explode(days_that_see_it))
+    for columns in steps:
+        framed = framed.withColumns(dict(columns(in_order)))
+    return framed.where(F.col("_day") == _day_of(minute)).drop("_day")
+
+
+def has_crowded_day(rows: DataFrame, keys: Sequence[str]) -> Column:
+    """Whether a sample shows the row's key to be among the 10,000 that most overfill a day.
+
+    The rows of such a key should be reduced to one a minute before they enter a moving frame.
+    """
+    key, rate = F.xxhash64(*keys), min(50 / MAX_ROWS_PER_DAY, 1.0)
+    days = rows.sample(rate, seed=0).groupBy(key.alias("key"), _day_of(F.col("minute"))).count()
+    crowded = days.where(F.col("count") > rate * MAX_ROWS_PER_DAY)
+    fullest = crowded.groupBy("key").agg(F.max("count").alias("rows")).orderBy(F.desc("rows"))
+    return key.isin([row.key for row in fullest.take(10_000)])
 
-    def day_of(number: Column) -> Column:
-        return F.floor(number / MINUTES_PER_DAY)
 
-    days_that_see_it = F.sequence(day_of(minute - ahead), day_of(minute + back))
-    return (
-        minutes.withColumn("_day", F.explode(days_that_see_it))
-        .withColumns(dict(columns(Window.partitionBy(*keys, "_day").orderBy("minute"))))
-        .where(F.col("_day") == day_of(minute))
-        .drop("_day")
-    )
+def _day_of(minute: Column) -> Column:
+    return F.floor(minute / MINUTES_PER_DAY)

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from linkgauge.functions.numeric import finite, is_finite, present, round_half_even, zero_if_null
 from linkgauge.functions.time import minute_start
 from linkgauge.layers.silver import WINDOW_START, window_minute
-from linkgauge.operators.frames import with_moving_frames
+from linkgauge.operators.frames import has_crowded_day, with_moving_frames
 from linkgauge.operators.joins import attach_group_figures, salted_join
 from linkgauge.operators.numbering import number_rows
 from linkgauge.reports.selection import chosen_column
@@ -106,23 +106,31 @@ def latency_baselines(
     """Every window's latency beside the mean and deviation of its device's preceding minutes.
 
     A spike lies more than ``deviations`` standard deviations above a baseline of ``min_rows`` or
-    more. Rows are reduced to moments per minute first, so repeats do not lengthen a frame.
+    more. Rows are shuffled once, by device and day, and get their baseline there. Only a device
+    that would overfill a day is reduced to moments per minute first and joined to its rows again.
     """
+
+    def preceding(in_order: WindowSpec) -> dict[str, Column]:
+        return _frame_figures(in_order.rangeBetween(-minutes_back, -1))
+
     rows = _latencies(silver)
-    minutes = rows.groupBy("device_id", "minute").agg(
+    is_crowded = has_crowded_day(rows, ["device_id"])
+    framed = with_moving_frames(
+        rows.where(~is_crowded), ["device_id"], _minute_moments, preceding, back=minutes_back
+    ).select(*rows.columns, *_pooled_moments())
+
+    crowded, keys = rows.where(is_crowded), ["device_id", "minute"]
+    minutes = crowded.groupBy(*keys).agg(
         F.count("*").alias("weight"),
         F.avg("avg_latency").alias("mean"),
         (F.var_pop("avg_latency") * F.count("*")).alias("scatter"),
     )
-    baselines = with_moving_frames(
-        minutes,
-        ["device_id"],
-        lambda in_order: _pooled_moments(in_order.rangeBetween(-minutes_back, -1)),
-        back=minutes_back,
-    ).drop("weight", "mean", "scatter")
+    baselines = with_moving_frames(minutes, ["device_id"], preceding, back=minutes_back)
+    joined = salted_join(crowded, baselines.select(*keys, *_pooled_moments()), keys)
+
     excess = F.col("avg_latency") - (F.col("baseline_mean") + deviations * F.col("baseline_stddev"))
     is_spike = (F.col("baseline_count") >= min_rows) & (excess > _SPIKE_TOLERANCE)
-    return salted_join(rows, baselines, ["device_id", "minute"]).select(
+    return framed.unionByName(joined).select(
         "device_id",
         minute_start("minute").alias("window_start"),
         "avg_latency",
@@ -133,24 +141,47 @@ def latency_baselines(
     )
 
 
-def _pooled_moments(frame: WindowSpec) -> dict[str, Column]:
-    """The count, mean and sample deviation of the rows behind a frame of per-minute moments.
+def _minute_moments(in_order: WindowSpec) -> dict[str, Column]:
+    """Each minute's moments on its first row. They are null on the others, which frames skip."""
+    minute = in_order.rangeBetween(0, 0)
+    is_first = ~F.lag("minute").over(in_order).eqNullSafe(F.col("minute"))
+    weight = F.count("*").over(minute)
+    return {
+        "weight": F.when(is_first, weight),
+        "mean": F.when(is_first, F.avg("avg_latency").over(minute)),
+        "scatter": F.when(is_first, F.var_pop("avg_latency").over(minute) * weight),
+    }
+
+
+def _frame_figures(frame: WindowSpec) -> dict[str, Column]:
+    """Aggregates of a frame of per-minute moments. Unnamed, each would be computed at every use."""
+    weight, mean = F.col("weight"), F.col("mean")
+    figures = {
+        "frame_rows": F.sum(weight),
+        "frame_minutes": F.count(weight),
+        "frame_total": F.sum(weight * mean),
+        "frame_scatter": F.sum("scatter"),
+        "mean_of_means": F.avg(mean),
+        "weight_covariance": F.covar_pop(weight, mean),
+        "total_covariance": F.covar_pop(weight * mean, mean),
+    }
+    return {name: figure.over(frame) for name, figure in figures.items()}
+
+
+def _pooled_moments() -> list[Column]:
+    """The count, mean and sample deviation of the rows behind a frame's figures.
 
     The weighted scatter between minutes is written in covariances. Spark updates those around a
     running mean, so a steady series gives zero where a sum of squares would leave rounding noise.
     """
-    weight, mean = F.col("weight"), F.col("mean")
-    count = F.sum(weight).over(frame)
-    minutes = F.count("*").over(frame)
-    tilt = minutes * F.covar_pop(weight, mean).over(frame)
+    count, minutes = F.col("frame_rows"), F.col("frame_minutes")
+    tilt = minutes * F.col("weight_covariance")
     between = (
-        minutes * F.covar_pop(weight * mean, mean).over(frame)
-        - F.avg(mean).over(frame) * tilt
-        - tilt * tilt / count
+        minutes * F.col("total_covariance") - F.col("mean_of_means") * tilt - tilt * tilt / count
     )
-    scatter = F.sum("scatter").over(frame) + F.greatest(between, F.lit(0.0))
-    return {
-        "baseline_count": zero_if_null(count),
-        "baseline_mean": F.sum(weight * mean).over(frame) / count,
-        "baseline_stddev": F.sqrt(F.try_divide(scatter, count - 1)),
-    }
+    scatter = F.col("frame_scatter") + F.greatest(between, F.lit(0.0))
+    return [
+        zero_if_null(count).alias("baseline_count"),
+        (F.col("frame_total") / count).alias("baseline_mean"),
+        F.sqrt(F.try_divide(scatter, count - 1)).alias("baseline_stddev"),
+    ]

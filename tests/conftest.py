@@ -8,7 +8,7 @@ from pathlib import Path
 import pytest
 from pyspark.sql import SparkSession
 
-from linkgauge.operators import joins, quantiles
+from linkgauge.operators import frames, joins, quantiles
 from linkgauge.sources.scratch import scratch_scope
 from tests import awkward
 from tests.build import write_folder
@@ -46,6 +46,7 @@ def cluster_paths(monkeypatch):
     """Give small inputs the plans of large ones: nothing fits a broadcast, and keys are hot."""
     monkeypatch.setattr(joins, "MAX_BROADCAST_BYTES", -1)
     monkeypatch.setattr(joins, "MAX_ROWS_PER_KEY", 5)
+    monkeypatch.setattr(frames, "MAX_ROWS_PER_DAY", 5)
     monkeypatch.setattr(quantiles, "MAX_EXACT_VALUES", 50)
 
 
